@@ -14,8 +14,8 @@ from cohortlens.sources.folders import Folder
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-SMALL_TABLE_SETTING = "spark.cohortlens.smallTableBytes"
-DEFAULT_SMALL_TABLE_BYTES = 8 * 1024 * 1024
+SMALL_TABLE_SETTING, DEFAULT_SMALL_TABLE_BYTES = "spark.cohortlens.smallTableBytes", 8 * 1024**2
+CHUNK_SETTING, DEFAULT_CHUNK_ROWS = "spark.cohortlens.chunkRows", 10_000
 
 
 def work_folder(spark: SparkSession, label: str) -> str:
@@ -34,7 +34,7 @@ def checkpoint_table(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into shared storage and return it as read from there.
 
     The result survives the loss of any executor. Being Parquet, it also has a known size and can
-    be read column by column, and adaptive execution can split skewed joins against it.
+    be read column by column.
     """
     spark = df.sparkSession
     path = work_folder(spark, "table")
@@ -58,6 +58,11 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return df.hint("broadcast") if is_small(df) else df
 
 
+def rows_per_chunk(df: DataFrame) -> int:
+    """How many rows of one key may stay together before the key counts as hot and is split."""
+    return int(df.sparkSession.conf.get(CHUNK_SETTING, str(DEFAULT_CHUNK_ROWS)))
+
+
 def run_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], threads: int = 8
 ) -> list[Result]:

@@ -26,10 +26,16 @@ def split_record(record: str) -> str:
         END"""
 
 
-def typed_field(field: str, sql_type: str) -> str:
-    """A field as ``sql_type``; null if it is empty, or no plain number that fits the type."""
-    if sql_type == "string":
-        return f"nullif({field}, '')"
-    if sql_type == "double":
-        return f"IF({field} RLIKE {_DECIMAL}, {finite(f'try_cast({field} AS DOUBLE)')}, NULL)"
-    return f"IF({field} RLIKE {_INTEGER}, try_cast({field} AS {sql_type}), NULL)"
+def fields_fit(fields: str, types: str) -> str:
+    """Whether there is one field per SQL type name, and each is empty or fits its type.
+
+    A number is an optional minus and ASCII digits, to which a double may add a point and digits.
+    """
+    fits = f"""field = '' OR CASE type
+        WHEN 'int' THEN field RLIKE {_INTEGER} AND try_cast(field AS INT) IS NOT NULL
+        WHEN 'bigint' THEN field RLIKE {_INTEGER} AND try_cast(field AS BIGINT) IS NOT NULL
+        WHEN 'double' THEN field RLIKE {_DECIMAL}
+            AND {finite("try_cast(field AS DOUBLE)")} IS NOT NULL
+        ELSE true END"""
+    each = f"zip_with({fields}, {types}, (field, type) -> {fits})"
+    return f"(size({fields}) = size({types}) AND NOT array_contains({each}, false))"

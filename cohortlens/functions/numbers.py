@@ -1,5 +1,7 @@
 """Rounding, formatting and scaling of numbers."""
 
+from collections.abc import Sequence
+
 
 def finite(value: str) -> str:
     """``value``, or null if it is NaN or infinite."""
@@ -7,6 +9,17 @@ def finite(value: str) -> str:
     return f"IF(abs({value}) < double('Infinity'), {value}, NULL)"
 
 
+def count_present(values: Sequence[str]) -> str:
+    """How many of a row's ``values`` are not null."""
+    return f"({' + '.join(f'int({value} IS NOT NULL)' for value in values)})"
+
+
+def mean_present(values: Sequence[str]) -> str:
+    """The mean of those of a row's ``values`` that are not null; null if all are."""
+    total = " + ".join(f"coalesce({value}, 0D)" for value in values)
+    return f"try_divide({total}, {count_present(values)})"
+
+
 def round_rate(rate: str) -> str:
     """Round a rate of 0-100 half up to 2 places.
 

@@ -1,5 +1,6 @@
 """Quoting and small building blocks for SQL expression text."""
 
+import re
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
@@ -17,8 +18,13 @@ def idents(names: Iterable[str]) -> str:
 
 
 def literal(text: str) -> str:
-    """Quote a string value."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """Quote a string value, so that Spark neither unescapes it nor fills in a ``${variable}``."""
+    return "'" + re.sub(r"(['\\{])", r"\\\1", text) + "'"
+
+
+def literals(texts: Iterable[str]) -> str:
+    """Quote string values into a comma-separated list."""
+    return ", ".join(map(literal, texts))
 
 
 def number(value: float | None) -> str:

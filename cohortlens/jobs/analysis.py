@@ -22,7 +22,8 @@ def high_performer_report(
     The data is cleaned and widened once. Each table is named after, and equals, its query.
     """
     study = Study(HrTables(spark, data_dir))
-    master, raw, final, series = study.master, study.raw_datasets, study.final_datasets, study.clean_series
+    master, series = study.master, study.clean_series
+    raw, final = study.raw_datasets, study.final_datasets
     mentions, papi_gaps = study.theme_mentions, checkpoint_table(study.papi_gaps)
     profile_columns = ["employee_id", "iq", "gtq", "mbti", "disc"]
     sections = {
@@ -62,7 +63,9 @@ def high_performer_report(
     return profiling.table_shapes(written).withColumnRenamed("dataset", "table_name")
 
 
-def forest_importance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def forest_importance(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Fit the forest on the whole population, save it, and rank the features by importance."""
     forest = Study(HrTables(spark, data_dir)).forest
     return publish_forest(spark, forest, output_dir or work_folder(spark, "forest"))

@@ -32,7 +32,8 @@ def apply_requests(benchmarks: DataFrame, requests: DataFrame, tables: HrTables)
     """``benchmarks`` after ``requests`` have set their cohorts from the ratings in ``tables``."""
     roles = cohorts.employee_roles(tables[EMPLOYEES], tables[DIM_VALUES])
     members = cohorts.requested_cohorts(requests, tables[PERFORMANCE], roles)
-    return cohorts.upsert_benchmarks(benchmarks, cohorts.select_benchmark_cohorts(requests, members))
+    incoming = cohorts.select_benchmark_cohorts(requests, members)
+    return cohorts.upsert_benchmarks(benchmarks, incoming)
 
 
 def benchmark_refresh(
@@ -74,7 +75,9 @@ def benchmark_and_match(
         benchmarks = benchmarks.where(F.col("job_vacancy_id").isin(*vacancy_ids))
     tables = HrTables(spark, output_dir, data_dir)
     scoring = Scoring(tables, benchmarks)
-    ranked = rankings.rank_workforce(scoring.final_rates, tables[EMPLOYEES], benchmarks, scoring.members)
+    ranked = rankings.rank_workforce(
+        scoring.final_rates, tables[EMPLOYEES], benchmarks, scoring.members
+    )
     stored = PublishedTable(spark, output_dir, RANKINGS, partition_by="job_vacancy_id")
     if vacancy_ids:
         stored.replace_partitions(ranked, vacancy_ids)
@@ -84,7 +87,9 @@ def benchmark_and_match(
     return stored.read().fillna({"job_vacancy_id": ""})
 
 
-def rematch_after_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def rematch_after_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load new export lines, update the stored match rates, and return the rates that changed.
 
     The first run stores the rates as they are before the load. The stored rates follow loads only:
@@ -99,7 +104,8 @@ def rematch_after_load(spark: SparkSession, data_dir: str, output_dir: str | Non
     loader.run()
     scored_load, latest_load = rates.progress()["load"], loader.ledger.version()
     if scored_load < latest_load:
-        kept, stale, fresh = _rescore(rates.read(), loader.lines_after(scored_load), loader.tables())
+        lines = loader.lines_after(scored_load)
+        kept, stale, fresh = _rescore(rates.read(), lines, loader.tables())
         changes.write(rankings.rate_changes(stale, fresh))
         rates.write(fresh.unionByName(kept), {"load": latest_load})
     return changes.read()
@@ -126,6 +132,9 @@ def _rescore(
 
     of_steady = rates.join(vacancies, "job_vacancy_id", "anti")
     stale = union_all(
-        [rates.join(vacancies, "job_vacancy_id", "semi"), of_steady.join(people, "employee_id", "semi")]
+        [
+            rates.join(vacancies, "job_vacancy_id", "semi"),
+            of_steady.join(people, "employee_id", "semi"),
+        ]
     )
     return of_steady.join(people, "employee_id", "anti"), stale, fresh

@@ -91,7 +91,8 @@ def merge_employee_exports(
     tables = HrTables(spark, output_dir, data_dir)
     parsed = checkpoint_table(exports.parse_upserts(tables[EXPORT_LINES], EMPLOYEES))
     publish(exports.rejected_lines(parsed), output_dir, EMPLOYEE_QUARANTINE)
-    merged = checkpoint_table(exports.merge_employees(tables[EMPLOYEES], parsed.where("status IS NULL")))
+    records = parsed.where("status IS NULL")
+    merged = checkpoint_table(exports.merge_employees(tables[EMPLOYEES], records))
     employees = PublishedTable.of(spark, output_dir, EMPLOYEES)
     employees.write(merged.drop("change_type"), employees.progress())
     return merged

@@ -60,7 +60,9 @@ def load_lookup_files(
     return entries
 
 
-def load_variable_map(spark: SparkSession, csv_path: str, output_dir: str | None = None) -> DataFrame:
+def load_variable_map(
+    spark: SparkSession, csv_path: str, output_dir: str | None = None
+) -> DataFrame:
     """Load the Latin-1 file that places every scale, trait and theme in a test and group.
 
     A variable that is listed twice would be matched twice, so such a file is refused.

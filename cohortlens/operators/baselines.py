@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 
 from cohortlens.execution import broadcast_if_small, with_known_size
 from cohortlens.functions.sqltext import exprs, over
-from cohortlens.operators.histograms import value_counts, with_quantiles
+from cohortlens.operators.histograms import quantiles, value_counts
+from cohortlens.operators.joins import join_skewed
 from cohortlens.operators.reshape import union_all
 from cohortlens.operators.variables import Assessments
 
 _VARIABLE = ("job_vacancy_id", "tv", "sub_tv", "tgv")
+_SCALE = (*_VARIABLE, "is_inverse")
 
 
 @dataclass(frozen=True)
@@ -43,14 +45,6 @@ class Baselines:
         """
         return replace(self, categorical=mark_modal(self.categorical).where("is_modal"))
 
-    def available_variables(self) -> DataFrame:
-        """Per vacancy and group, the number of tests that have a baseline in it."""
-        return (
-            union_all([self.numeric, self.categorical])
-            .groupBy("job_vacancy_id", "tgv")
-            .agg(*exprs("size(collect_set(tv)) AS total_tv_count"))
-        )
-
 
 def cohort_baselines(assessments: Assessments, members: DataFrame) -> Baselines:
     """Derive all baselines in one pass over the assessments.
@@ -60,23 +54,24 @@ def cohort_baselines(assessments: Assessments, members: DataFrame) -> Baselines:
     cohort = assessments.narrowed_to(members)
     observed = union_all(
         [
-            cohort.scores().selectExpr("*", "'score' AS kind"),
-            cohort.traits().selectExpr("*", "'trait' AS kind"),
-            cohort.themes().selectExpr("*", "'theme' AS kind"),
+            cohort.counted_scores().selectExpr("*", "'score' AS kind"),
+            cohort.traits().selectExpr("*", "'trait' AS kind", "1L AS copies"),
+            cohort.themes().selectExpr("*", "'theme' AS kind", "1L AS copies"),
         ]
     )
-    counts = _cohort_counts(observed, members, "kind", "pos")
+    held = observed.join(broadcast_if_small(members), "employee_id")
+    counts = value_counts(held, [*_SCALE, "kind", "pos"], "tv_score", "listings * copies")
+    values = counts.selectExpr(*_VARIABLE, "kind", "pos", "n AS holder_count")
     return Baselines(
         numeric=_medians(counts.where("kind = 'score'")),
-        categorical=with_known_size(
-            counts.where("kind != 'score'").selectExpr(*_VARIABLE, "kind", "pos", "n AS holder_count")
-        ),
+        categorical=with_known_size(values.where("kind != 'score'")),
     )
 
 
 def numeric_baselines(scores: DataFrame, members: DataFrame) -> DataFrame:
     """Only the ``numeric`` part of `Baselines`, for a table of scores."""
-    return _medians(_cohort_counts(scores, members))
+    held = join_skewed(scores, members, ["employee_id"])
+    return _medians(value_counts(held, _SCALE, "tv_score", "listings"))
 
 
 def categorical_baselines(variables: DataFrame, members: DataFrame) -> DataFrame:
@@ -91,16 +86,6 @@ def mark_modal(categorical: DataFrame) -> DataFrame:
     return categorical.selectExpr("*", f"row_number() {by_holders} = 1 AS is_modal")
 
 
-def _cohort_counts(variables: DataFrame, members: DataFrame, *extra_keys: str) -> DataFrame:
-    held = variables.join(broadcast_if_small(members), "employee_id")
-    return value_counts(held, [*_VARIABLE, "is_inverse", *extra_keys], "tv_score", "listings")
-
-
 def _medians(counts: DataFrame) -> DataFrame:
-    keys = [*_VARIABLE, "is_inverse"]
-    medians = (
-        with_quantiles(counts, keys)
-        .groupBy(*keys)
-        .agg(*exprs("max(median_value) AS baseline_score", "sum(n) AS score_count"))
-    )
-    return with_known_size(medians)
+    medians = quantiles(counts, _SCALE, {"baseline_score": 0.5})
+    return with_known_size(medians.withColumnRenamed("value_count", "score_count"))

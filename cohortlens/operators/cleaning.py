@@ -15,7 +15,7 @@ from cohortlens.execution import broadcast_if_small, with_known_size
 from cohortlens.functions.sqltext import exprs, ident, number, over, within
 from cohortlens.functions.text import initials
 from cohortlens.operators.histograms import quantiles, value_counts, with_quantiles
-from cohortlens.operators.population import restrict_to_population
+from cohortlens.operators.joins import join_skewed
 from cohortlens.operators.reshape import expand_copies, melt, split_copies
 
 MAX_MISSING_SCORES = 3
@@ -24,13 +24,14 @@ MAX_MISSING_SCORES = 3
 def group_medians(df: DataFrame, column: str, by: str) -> DataFrame:
     """The exact ``median_value`` of ``column`` for each non-null value of ``by``."""
     observed = df.where(f"{ident(by)} IS NOT NULL AND {ident(column)} IS NOT NULL")
-    return with_known_size(quantiles(value_counts(observed, [by], ident(column)), [by]))
+    medians = quantiles(value_counts(observed, [by], ident(column)), [by])
+    return with_known_size(medians.drop("value_count"))
 
 
 def fill_from_medians(df: DataFrame, column: str, by: str, medians: DataFrame) -> DataFrame:
     """Fill the nulls of ``column`` from `group_medians`, and mark them in ``was_imputed``."""
     value = ident(column)
-    return df.join(broadcast_if_small(medians), by, "left").selectExpr(
+    return join_skewed(df, medians, [by], "left").selectExpr(
         *(
             f"coalesce({value}, median_value) AS {value}" if name == column else ident(name)
             for name in df.columns
@@ -44,14 +45,17 @@ def impute_group_median(df: DataFrame, column: str, by: str) -> DataFrame:
     return fill_from_medians(df, column, by, group_medians(df, column, by)).drop("was_imputed")
 
 
-def impute_global_median(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Fill the nulls of each of ``columns`` with its median, if it has one. They become doubles."""
+def impute_global_median(
+    df: DataFrame, columns: Sequence[str], default: float | None = None
+) -> DataFrame:
+    """Fill the nulls of each of ``columns`` with its median, or with ``default`` if it has none."""
     counts = value_counts(melt(df, [], columns).where("value IS NOT NULL"), ["feature"])
-    medians = dict(quantiles(counts, ["feature"]).collect())
+    medians = quantiles(counts, ["feature"]).select("feature", "median_value").collect()
+    fills = dict.fromkeys(columns, default) | dict(medians)
     return df.selectExpr(
         *(
-            f"coalesce(double({ident(name)}), {number(medians.get(name))}) AS {ident(name)}"
-            if name in columns
+            f"coalesce({ident(name)}, {number(fills[name])}) AS {ident(name)}"
+            if name in fills
             else ident(name)
             for name in df.columns
         )
@@ -113,7 +117,8 @@ def competency_medians(
         f"IF({within(filled, valid)}, {filled}, NULL) AS value",
         "n",
     )
-    return with_known_size(quantiles(in_range, ["pillar_code", "raw_median"], {"valid_median": 0.5}))
+    medians = quantiles(in_range, ["pillar_code", "raw_median"], {"valid_median": 0.5})
+    return with_known_size(medians.drop("value_count"))
 
 
 def repair_competencies(
@@ -121,7 +126,7 @@ def repair_competencies(
 ) -> DataFrame:
     """Fill missing scores into ``filled_score``, then replace those out of range in ``score``."""
     filled = "coalesce(score, raw_median)"
-    return competencies.join(broadcast_if_small(medians), "pillar_code", "left").selectExpr(
+    return join_skewed(competencies, medians, ["pillar_code"], "left").selectExpr(
         "* EXCEPT (score, raw_median, valid_median)",
         f"{filled} AS filled_score",
         f"IF({within(filled, valid)}, {filled}, valid_median) AS score",
@@ -140,7 +145,8 @@ def rerank_present_strengths(strengths: DataFrame, population: DataFrame) -> Dat
         .agg(*exprs("count(*) AS copies"))
     )
     by_rank = over(["employee_id"], "rank NULLS LAST, theme")
-    placed = restrict_to_population(distinct, population).selectExpr(
+    members = broadcast_if_small(population.select("employee_id"))
+    placed = distinct.join(members, "employee_id", "semi").selectExpr(
         "*", f"sum(copies) {by_rank} - copies AS rows_before"
     )
     return expand_copies(split_copies(placed).repartition("employee_id", "first_copy")).selectExpr(

@@ -71,7 +71,8 @@ def role_cohorts(performance: DataFrame, roles: DataFrame) -> DataFrame:
         for rule, bounds in {"any": None, "valid": RATING_RANGE}.items()
     )
     keys = ["rating_rule", *ROLE_YEAR]
-    return _as_id_lists(top_rated(ratings, keys), [*keys, "top_rating", "rated_count", "cohort_size"])
+    members = top_rated(ratings, keys)
+    return _as_id_lists(members, [*keys, "top_rating", "rated_count", "cohort_size"])
 
 
 def cohort_turnover(members: DataFrame) -> DataFrame:
@@ -107,7 +108,9 @@ def requested_cohorts(requests: DataFrame, performance: DataFrame, roles: DataFr
     """The `top_rated` members, worked out only for the roles and years that ``requests`` name."""
     wanted = broadcast_if_small(requests.selectExpr("role_name", "rating_year AS year"))
     return top_rated(
-        role_ratings(performance.join(wanted, "year", "semi"), roles.join(wanted, "role_name", "semi"))
+        role_ratings(
+            performance.join(wanted, "year", "semi"), roles.join(wanted, "role_name", "semi")
+        )
     )
 
 
@@ -176,7 +179,9 @@ def cohort_members(benchmarks: DataFrame) -> DataFrame:
 def audit_members(benchmarks: DataFrame, employees: DataFrame, dim_values: DataFrame) -> DataFrame:
     """Every entry of every stored cohort, and whether it is an employee in the vacancy's role."""
     entries = benchmarks.selectExpr(
-        "job_vacancy_id", "role_name", "posexplode(selected_talent_ids) AS (list_index, employee_id)"
+        "job_vacancy_id",
+        "role_name",
+        "posexplode(selected_talent_ids) AS (list_index, employee_id)",
     )
     staff = with_dimension_names(employees, dim_values, ["position"]).selectExpr(
         "employee_id", "fullname", "position_name AS role", "true AS is_known"

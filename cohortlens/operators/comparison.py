@@ -143,7 +143,9 @@ def most_common(rows: DataFrame, column: str, k: int) -> DataFrame:
     return (
         top_k(counts, [LABEL], f"count DESC, {name}", k)
         .join(totals, LABEL)
-        .selectExpr(LABEL, "place", name, "count AS employee_count", "100 * count / total AS percent")
+        .selectExpr(
+            LABEL, "place", name, "count AS employee_count", "100 * count / total AS percent"
+        )
     )
 
 

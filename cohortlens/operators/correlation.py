@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cohortlens.catalog import LABEL
-from cohortlens.functions.sqltext import exprs, ident, literal
+from cohortlens.functions.sqltext import exprs, ident, literal, over
 from cohortlens.operators.features import DISC_BLENDS
 from cohortlens.operators.profiling import numeric_columns
 from cohortlens.operators.reshape import melt, top_k
@@ -19,8 +19,8 @@ from cohortlens.operators.reshape import melt, top_k
 TARGETS = (LABEL, "rating")
 
 _NOISE = 1e-9
-_SUMS = ("n", "x", "y", "xx", "yy", "xy")
-_EXTREMES = ("min_x", "min_y", "max_x", "max_y")
+_PAIR = ("feature_a", "feature_b")
+_MOMENTS = ("n", "mean_x", "mean_y", "sxx", "syy", "sxy", "min_x", "min_y", "max_x", "max_y")
 
 
 def correlated_columns(master: DataFrame) -> list[str]:
@@ -58,39 +58,38 @@ def top_correlations(
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The correlation of every two ``columns``; null where either is constant on the shared rows.
 
-    Each task boils its rows down to one set of sums per pair with a few matrix products, and Spark
-    adds those up. ``df`` is read twice, the first time for the means that centre the sums.
+    Each task boils its rows down to one set of moments per pair of columns with a few matrix
+    products, and Spark pools those.
     """
     columns = sorted(columns)
-    means = df.selectExpr(*(f"coalesce(avg({ident(name)}), 0D)" for name in columns)).first()
-    partial = df.selectExpr(*(f"double({ident(name)}) AS {ident(name)}" for name in columns)).mapInArrow(
-        _pair_sums(columns, np.array(means)),
-        "feature_a string, feature_b string, "
-        + ", ".join(f"{name} double" for name in _SUMS + _EXTREMES),
+    numbers = df.selectExpr(*(f"double({ident(name)}) AS {ident(name)}" for name in columns))
+    layout = [f"{name} string" for name in _PAIR] + [f"{name} double" for name in _MOMENTS]
+    parts = numbers.mapInArrow(_pair_moments(columns), ", ".join(layout)).where("n > 0")
+    offsets = (
+        f"mean_{axis} - sum(n * mean_{axis}) {over(_PAIR)} / sum(n) {over(_PAIR)} AS d{axis}"
+        for axis in "xy"
     )
-    totals = partial.groupBy("feature_a", "feature_b").agg(
-        *exprs(
-            *(f"sum({name}) AS {name}" for name in _SUMS),
-            "min(min_x) < max(max_x) AND min(min_y) < max(max_y) AS both_vary",
+    pooled = (
+        parts.selectExpr("*", *offsets)
+        .groupBy(*_PAIR)
+        .agg(
+            *exprs(
+                "bigint(sum(n)) AS pair_count",
+                "sum(sxx + n * dx * dx) AS sxx",
+                "sum(syy + n * dy * dy) AS syy",
+                "sum(sxy + n * dx * dy) AS sxy",
+                "min(min_x) < max(max_x) AND min(min_y) < max(max_y) AS both_vary",
+            )
         )
     )
-    correlations = totals.selectExpr(
-        "*",
-        "xy - try_divide(x * y, n) AS sxy",
-        "xx - try_divide(x * x, n) AS sxx",
-        "yy - try_divide(y * y, n) AS syy",
-    )
-    # An empty table runs no task, so the pairs themselves come from the column names.
+    # Two columns may share no row at all, so the list of pairs comes from their names.
     names = f"array({', '.join(map(literal, columns))})"
     pairs = df.sparkSession.range(0, len(columns), numPartitions=1).selectExpr(
         f"{names}[id] AS feature_a",
         f"explode(slice({names}, int(id) + 2, {len(columns)})) AS feature_b",
     )
-    return pairs.join(correlations, ["feature_a", "feature_b"], "left").selectExpr(
-        "feature_a",
-        "feature_b",
-        f"{_coefficient()} AS correlation",
-        "bigint(coalesce(n, 0)) AS pair_count",
+    return pairs.join(pooled, list(_PAIR), "left").selectExpr(
+        *_PAIR, f"{_coefficient()} AS correlation", "coalesce(pair_count, 0) AS pair_count"
     )
 
 
@@ -100,21 +99,23 @@ def _coefficient() -> str:
     return f"IF(both_vary AND sxx * syy > 0, {clamped}, NULL)"
 
 
-def _pair_sums(columns: Sequence[str], means: np.ndarray) -> Callable:
+def _pair_moments(columns: Sequence[str]) -> Callable:
     """The task function for `correlation_matrix`; a closure, so executors need not import it."""
     names = np.array(columns)
-    fields = ["feature_a", "feature_b", *_SUMS, *_EXTREMES]
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Cell [i, j] of each matrix describes column i over the rows where column j has a value.
         shape = (len(names), len(names))
         count, total, squares, products = (np.zeros(shape) for _ in range(4))
         low, high = np.full(shape, np.inf), np.full(shape, -np.inf)
+        centre = np.zeros((len(names), 1))
         for batch in batches:
             values = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns])
             present = ~np.isnan(values)
-            weights = present.astype(float)
-            centred = np.where(present, values - means[:, None], 0.0)
+            # Sums around a typical value keep their digits, even beside a wild outlier.
+            for i in np.flatnonzero(present.any(axis=1) & (count.diagonal() == 0)):
+                centre[i] = np.median(values[i, present[i]])
+            centred, weights = np.where(present, values - centre, 0.0), present.astype(float)
             count += weights @ weights.T
             total += centred @ weights.T
             squares += centred**2 @ weights.T
@@ -129,9 +130,11 @@ def _pair_sums(columns: Sequence[str], means: np.ndarray) -> Callable:
                 most = np.fmax.reduce(shared, axis=1, keepdims=True, initial=-np.inf)
                 low[:, group] = np.minimum(low[:, group], least)
                 high[:, group] = np.maximum(high[:, group], most)
+        shift = total / np.maximum(count, 1)
+        mean, scatter, cross = centre + shift, squares - total * shift, products - total * shift.T
+        moments = (count, mean, mean.T, scatter, scatter.T, cross, low, low.T, high, high.T)
         a, b = np.triu_indices(len(names), k=1)
-        sums = [count[a, b], total[a, b], total[b, a], squares[a, b], squares[b, a], products[a, b]]
-        extremes = [low[a, b], low[b, a], high[a, b], high[b, a]]
-        yield pa.RecordBatch.from_arrays([names[a], names[b], *sums, *extremes], names=fields)
+        fields = [names[a], names[b], *(matrix[a, b] for matrix in moments)]
+        yield pa.RecordBatch.from_arrays(fields, names=[*_PAIR, *_MOMENTS])
 
     return summarise

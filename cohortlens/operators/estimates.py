@@ -58,10 +58,14 @@ def assessment_coverage(competencies: DataFrame) -> DataFrame:
         .where("employee_id IS NOT NULL AND pillar_code IS NOT NULL AND year IS NOT NULL")
         .groupBy("pillar_code", "year")
         # The sketch skips empty strings, so it is given the hash of the id.
-        .agg(*exprs("count(*) AS n", f"hll_sketch_agg(xxhash64(employee_id), {_SKETCH_BITS}) AS ids"))
+        .agg(
+            *exprs("count(*) AS n", f"hll_sketch_agg(xxhash64(employee_id), {_SKETCH_BITS}) AS ids")
+        )
     )
     return cells.cube("pillar_code", "year").agg(
-        *exprs("sum(n) AS row_count", "hll_sketch_estimate(hll_union_agg(ids)) AS employee_estimate")
+        *exprs(
+            "sum(n) AS row_count", "hll_sketch_estimate(hll_union_agg(ids)) AS employee_estimate"
+        )
     )
 
 
@@ -78,6 +82,11 @@ def match_cutoffs(rates: DataFrame) -> DataFrame:
             )
         )
         .selectExpr(
-            "job_vacancy_id", "employee_count", "q[0] AS p50", "q[1] AS p90", "q[2] AS p99", "max_rate"
+            "job_vacancy_id",
+            "employee_count",
+            "q[0] AS p50",
+            "q[1] AS p90",
+            "q[2] AS p99",
+            "max_rate",
         )
     )

@@ -5,10 +5,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from cohortlens.catalog import PILLAR_CODE_LENGTH
-from cohortlens.execution import broadcast_if_small, checkpoint_table
-from cohortlens.functions.csv_fields import split_record, typed_field
-from cohortlens.functions.sqltext import choose, exprs, idents, literal
+from cohortlens.execution import broadcast_if_small, checkpoint_table, with_known_size
+from cohortlens.functions.csv_fields import fields_fit, split_record
+from cohortlens.functions.sqltext import choose, exprs, idents, literal, literals
 from cohortlens.operators.integrity import unknown_dimension_ids
+from cohortlens.operators.joins import join_skewed
 from cohortlens.operators.reshape import union_all
 from cohortlens.schemas import EMPLOYEES, EXPORT_TARGETS, PERFORMANCE, PROFILES, Table
 
@@ -21,32 +22,26 @@ def parse_lines(lines: DataFrame, targets: Sequence[Table] = EXPORT_TARGETS) ->
     Adds the columns of all ``targets``, and a ``status`` that is 'header', 'malformed' or, for a
     well-formed record, null. Only such a record fills the columns of its own target.
     """
-    types = {column: kind for table in targets for column, kind in table.columns.items()}
+    columns = {name: kind for table in targets for name, kind in table.columns.items()}
+    header = choose("target_table", {t.name: literal(",".join(t.columns)) for t in targets})
+    type_lists = {t.name: f"array({literals(t.columns.values())})" for t in targets}
+    types = choose("target_table", type_lists)
 
-    def text_of(column: str) -> str:
-        fields = {
-            table.name: f"get(_fields, {list(table.columns).index(column)})"
-            for table in targets
-            if column in table.columns
-        }
-        return f"nullif({choose('target_table', fields)}, '')"
+    def typed(name: str) -> str:
+        places = {t.name: str(list(t.columns).index(name)) for t in targets if name in t.columns}
+        field = f"get(_fields, {choose('_target', places)})"
+        return f"try_cast(nullif({field}, '') AS {columns[name]}) AS {name}"
 
-    header = choose("target_table", {t.name: literal(",".join(t.columns)) for t in targets})
-    width = choose("target_table", {t.name: str(len(t.columns)) for t in targets})
-    all_typed = " AND ".join(f"(_{column} IS NULL OR {column} IS NOT NULL)" for column in types)
     return (
         lines.selectExpr("*", f"{split_record('csv_line')} AS _fields")
-        .selectExpr("*", *(f"{text_of(column)} AS _{column}" for column in types))
-        .selectExpr("*", *(f"{typed_field(f'_{name}', kind)} AS {name}" for name, kind in types.items()))
         .selectExpr(
             "*",
             f"""CASE WHEN csv_line = {header} THEN 'header'
-                     WHEN size(_fields) = {width} AND {all_typed} THEN NULL
+                     WHEN {fields_fit("_fields", types)} THEN NULL
                      ELSE 'malformed' END AS status""",
         )
-        .selectExpr(
-            *lines.columns, "status", *(f"IF(status IS NULL, {name}, NULL) AS {name}" for name in types)
-        )
+        .selectExpr("*", "IF(status IS NULL, target_table, NULL) AS _target")
+        .selectExpr(*lines.columns, "status", *map(typed, columns))
     )
 
 
@@ -101,7 +96,7 @@ def rejected_lines(judged: DataFrame) -> DataFrame:
 
 
 def latest_exports(records: DataFrame, table: Table) -> DataFrame:
-    """Per key, the record exported last. A missing time is oldest, and the greater id wins a tie."""
+    """Per key, the record exported last. A missing time is oldest; the greater id wins a tie."""
     rest = [name for name in table.columns if name not in table.primary_key]
     newest = f"max(struct(exported_at, line_id, {idents(rest)})) AS newest"
     latest = records.groupBy(*table.primary_key).agg(*exprs(newest))
@@ -109,7 +104,7 @@ def latest_exports(records: DataFrame, table: Table) -> DataFrame:
 
 
 def merge_employees(employees: DataFrame, records: DataFrame) -> DataFrame:
-    """Replace or insert whole rows from the `latest_exports`, and add each row's ``change_type``."""
+    """Replace or insert whole rows from the `latest_exports`, and add a ``change_type``."""
     row = f"struct({idents(EMPLOYEES.columns)})"
     old = employees.selectExpr("employee_id", f"{row} AS old")
     new = latest_exports(records, EMPLOYEES).selectExpr("employee_id", f"{row} AS new")
@@ -125,7 +120,9 @@ def with_origin(rows: DataFrame) -> DataFrame:
     """Give stored rows a null ``line_id`` and ``exported_at``, unless they have these already."""
     if "line_id" in rows.columns:
         return rows
-    return rows.selectExpr("*", "bigint(NULL) AS line_id", "CAST(NULL AS TIMESTAMP_NTZ) AS exported_at")
+    return rows.selectExpr(
+        "*", "bigint(NULL) AS line_id", "CAST(NULL AS TIMESTAMP_NTZ) AS exported_at"
+    )
 
 
 def upsert_ratings(ratings: DataFrame, records: DataFrame) -> DataFrame:
@@ -136,38 +133,45 @@ def upsert_ratings(ratings: DataFrame, records: DataFrame) -> DataFrame:
     """
     key, ratings = list(PERFORMANCE.primary_key), with_origin(ratings)
     exported = union_all([ratings.where("line_id IS NOT NULL"), records.select(*ratings.columns)])
-    replaced = checkpoint_table(records.select(*key).distinct())
-    untouched = ratings.where("line_id IS NULL").join(broadcast_if_small(replaced), key, "anti")
+    replaced = with_known_size(records.select(*key).distinct())
+    untouched = join_skewed(ratings.where("line_id IS NULL"), replaced, key, "anti")
     return untouched.unionByName(latest_exports(exported, PERFORMANCE))
 
 
-def feed_counts(lines: DataFrame) -> DataFrame:
-    """Per site and export date, how many lines came, came late and were sent again.
+def distinct_exports(lines: DataFrame) -> DataFrame:
+    """Fold the lines that a site sent more than once into one row, known by a ``digest``."""
+    identity = "struct(source_site, target_table, string(exported_at) AS sent, csv_line)"
+    is_late = f"received_at > exported_at + INTERVAL {LATE_AFTER_HOURS} HOURS"
+    return lines.groupBy(
+        *exprs(
+            "source_site",
+            "date(exported_at) AS export_date",
+            f"unhex(sha2(to_json({identity}), 256)) AS digest",
+        )
+    ).agg(
+        *exprs(
+            "count(*) AS line_count",
+            f"count_if({is_late}) AS late_count",
+            "max(received_at) AS last_received_at",
+        )
+    )
+
+
+def add_to_feed_counts(counts: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Add `distinct_exports` to the counts per site and day.
 
-    It works on a stream as well as on a table. A stream keeps one digest per distinct line, since a
-    line may be sent again at any later time.
+    ``is_new`` says that an export was not seen before, so that one of its lines is not a resend.
     """
-    day = ["source_site", "to_date(exported_at) AS export_date"]
-    arrivals = lines.selectExpr(
-        *day,
-        "true AS is_arrival",
-        f"received_at > exported_at + INTERVAL {LATE_AFTER_HOURS} HOURS AS is_late",
-        "received_at",
-    )
-    originals = (
-        lines.selectExpr("source_site", "target_table", "exported_at", "sha2(csv_line, 256) AS digest")
-        .dropDuplicates()
-        .selectExpr(*day, "false AS is_arrival")
-    )
+    added = arrived.selectExpr("*", "line_count - int(is_new) AS resent_count")
     return (
-        union_all([arrivals, originals])
+        union_all([counts, added])
         .groupBy("source_site", "export_date")
         .agg(
             *exprs(
-                "count_if(is_arrival) AS line_count",
-                "count_if(is_late) AS late_count",
-                "count_if(is_arrival) - count_if(NOT is_arrival) AS resent_count",
-                "max(received_at) AS last_received_at",
+                "sum(line_count) AS line_count",
+                "sum(late_count) AS late_count",
+                "sum(resent_count) AS resent_count",
+                "max(last_received_at) AS last_received_at",
             )
         )
     )
@@ -178,7 +182,8 @@ def _has_key(table: Table) -> str:
 
 
 def _rejecting(parsed: DataFrame, condition: str, status: str) -> DataFrame:
-    return parsed.withColumn("status", *exprs(f"coalesce(status, IF({condition}, '{status}', NULL))"))
+    verdict = f"coalesce(status, IF({condition}, {literal(status)}, NULL)) AS status"
+    return parsed.selectExpr("* EXCEPT (status)", verdict)
 
 
 def _orphans(
@@ -190,11 +195,14 @@ def _orphans(
     # Every id among the remaining hires is either stored already or about to be loaded.
     joining = hires.join(misplaced, "line_id", "anti").select("employee_id").distinct()
     known = employees.select("employee_id").union(joining)
-    strangers = children.where("employee_id IS NOT NULL").join(known, "employee_id", "anti")
+    strangers = join_skewed(
+        children.where("employee_id IS NOT NULL"), known, ["employee_id"], "anti"
+    )
     unknown_pillars = children.where("pillar_code IS NOT NULL").join(
         broadcast_if_small(pillars), "pillar_code", "anti"
     )
-    return union_all(df.select("line_id") for df in (misplaced, strangers, unknown_pillars)).distinct()
+    found = union_all(df.select("line_id") for df in (misplaced, strangers, unknown_pillars))
+    return found.distinct()
 
 
 def _first_free_claims(claims: DataFrame, stored: Mapping[str, DataFrame]) -> DataFrame:
@@ -203,11 +211,12 @@ def _first_free_claims(claims: DataFrame, stored: Mapping[str, DataFrame]) -> Da
     firsts = checkpoint_table(
         claims.groupBy("target_table", *key_columns).agg(*exprs("min(line_id) AS line_id"))
     )
-    lookup = broadcast_if_small(firsts)
     taken = union_all(
-        stored[table.name]
-        .join(lookup.where(f"target_table = '{table.name}'"), list(table.primary_key))
-        .select("line_id")
+        join_skewed(
+            stored[table.name].where(_has_key(table)),
+            firsts.where(f"target_table = '{table.name}'").select("line_id", *table.primary_key),
+            table.primary_key,
+        ).select("line_id")
         for table in EXPORT_TARGETS
     )
     return firsts.join(taken.distinct(), "line_id", "anti")

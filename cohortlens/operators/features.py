@@ -14,6 +14,7 @@ from cohortlens.catalog import (
     Catalog,
 )
 from cohortlens.execution import broadcast_if_small, checkpoint_table
+from cohortlens.functions.numbers import mean_present
 from cohortlens.functions.sqltext import exprs, ident, literal, over
 from cohortlens.functions.text import normal_code
 from cohortlens.operators.cleaning import impute_global_median
@@ -91,7 +92,8 @@ def disc_indicators(profiles: DataFrame) -> DataFrame:
 
 def disc_blend(flagged: DataFrame) -> DataFrame:
     """Add each behaviour trait's mean over the two positions: 0, 0.5 or 1."""
-    return flagged.selectExpr("*", *(f"({name}_1 + {name}_2) / 2 AS {name}" for name in DISC_BLENDS))
+    blends = [f"({name}_1 + {name}_2) / 2 AS {name}" for name in DISC_BLENDS]
+    return flagged.selectExpr("*", *blends)
 
 
 def personality_flags(profiles: DataFrame) -> DataFrame:
@@ -108,7 +110,7 @@ def pivot_papi(papi: DataFrame, scales: Sequence[str]) -> DataFrame:
     """One column per scale with the employee's greatest score on it."""
     return papi.groupBy("employee_id").agg(
         *exprs(
-            *(f"max(IF(scale_code = {literal(code)}, score, NULL)) AS {ident(code)}" for code in scales)
+            *(f"max(IF(scale_code = {literal(s)}, score, NULL)) AS {ident(s)}" for s in scales)
         )
     )
 
@@ -126,12 +128,10 @@ def pivot_competencies(competencies: DataFrame, pillars: Sequence[str]) -> DataF
         f"avg(IF(pillar_code = {literal(code)}, score, NULL)) AS {column}"
         for code, column in columns.items()
     )
-    total = " + ".join(f"coalesce({column}, 0)" for column in columns.values())
-    present = " + ".join(f"int({column} IS NOT NULL)" for column in columns.values())
     return (
         competencies.groupBy("employee_id")
         .agg(*exprs(*means))
-        .selectExpr("*", f"try_divide({total}, {present}) AS competency_avg")
+        .selectExpr("*", f"{mean_present(list(columns.values()))} AS competency_avg")
     )
 
 
@@ -171,5 +171,5 @@ def model_matrix(master: DataFrame, groups: FeatureGroups) -> DataFrame:
     """
     measured = [*groups.numeric, *groups.binary]
     features = master.selectExpr("employee_id", LABEL, *map(ident, groups.all))
-    filled = impute_global_median(features, measured).fillna(0.0)
+    filled = impute_global_median(features, measured, default=0.0)
     return encode_categories(filled, groups.categorical)

@@ -55,9 +55,10 @@ def blend_feature_scores(
 
 
 def select_features(scores: DataFrame, fallback: int = FALLBACK_FEATURES) -> DataFrame:
-    """Mark the significant features as ``selected`` or, if there are none, the ``fallback`` best."""
+    """Mark the significant features as ``selected`` or, without any, the ``fallback`` best."""
     among_best = f"row_number() OVER (ORDER BY final_score DESC, feature) <= {fallback}"
-    return scores.selectExpr("*", f"IF(any(significant) OVER (), significant, {among_best}) AS selected")
+    selected = f"IF(any(significant) OVER (), significant, {among_best})"
+    return scores.selectExpr("*", f"{selected} AS selected")
 
 
 def variable_weights(scores: DataFrame) -> DataFrame:
@@ -69,7 +70,7 @@ def variable_weights(scores: DataFrame) -> DataFrame:
 
 def map_business_groups(scores: DataFrame, mapping: Mapping[str, Sequence[str]]) -> DataFrame:
     """The selected features that ``mapping`` lists, each with its group as ``tgv_name``."""
-    pairs = sorted({(group, feature) for group, features in mapping.items() for feature in features})
+    pairs = sorted({(group, name) for group, features in mapping.items() for name in features})
     groups = literal_frame(scores.sparkSession, "tgv_name string, feature string", pairs)
     return scores.where("selected").join(groups, "feature")
 
@@ -79,7 +80,7 @@ def group_weights(mapped: DataFrame) -> DataFrame:
     groups = mapped.groupBy("tgv_name").agg(
         *exprs(
             "int(count(*)) AS tv_count",
-            "array_join(sort_array(collect_list((-final_score, feature))).feature, ', ') AS tv_list",
+            "concat_ws(', ', sort_array(collect_list((-final_score, feature))).feature) AS tv_list",
             "avg(final_score) AS avg_importance",
             "sum(final_score) AS total_importance",
         )
@@ -112,7 +113,9 @@ def scale_features(matrix: DataFrame, features: Sequence[str], groups: FeatureGr
     )
 
 
-def variable_success_score(matrix: DataFrame, formula: DataFrame, groups: FeatureGroups) -> DataFrame:
+def variable_success_score(
+    matrix: DataFrame, formula: DataFrame, groups: FeatureGroups
+) -> DataFrame:
     """One row per employee and selected feature, with the employee's weighted ``success_score``."""
     weights = dict(formula.where("selected").select("feature", "weight").collect())
     terms = {feature: (ident(feature), weight) for feature, weight in weights.items()}
@@ -121,7 +124,7 @@ def variable_success_score(matrix: DataFrame, formula: DataFrame, groups: Featur
 
 def group_success_score(matrix: DataFrame, mapped: DataFrame, groups: FeatureGroups) -> DataFrame:
     """One row per employee and business group, whose score is the mean of its scaled features."""
-    members = mapped.groupBy("tgv_name").agg(*exprs("sort_array(collect_list(feature)) AS features"))
+    members = mapped.groupBy("tgv_name").agg(*exprs("sort_array(collect_set(feature)) AS features"))
     rows = group_weights(mapped).join(members, "tgv_name").collect()
     terms = {
         row.tgv_name: (f"({' + '.join(map(ident, row.features))}) / {row.tv_count}", row.weight)

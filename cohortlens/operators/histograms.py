@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from cohortlens.execution import broadcast_if_small, checkpoint_table, is_small, with_known_size
 from cohortlens.functions.sqltext import exprs, idents, over
-from cohortlens.operators.reshape import join_null_safe
+from cohortlens.operators.joins import join_null_safe
 
 MEDIAN = {"median_value": 0.5}
 QUARTILES = {"q1": 0.25, "median_value": 0.5, "q3": 0.75}
@@ -52,7 +52,8 @@ def running_totals(
     summed = ranged.selectExpr(
         "*", f"sum(_weight) {over(in_range, idents(order))} - _weight AS _before"
     )
-    return join_null_safe(summed, broadcast_if_small(with_known_size(offsets)), in_range).selectExpr(
+    placed = join_null_safe(summed, broadcast_if_small(with_known_size(offsets)), in_range)
+    return placed.selectExpr(
         "* EXCEPT (_range, _weight, _before, _offset)", "_offset + _before AS weight_before"
     )
 
@@ -60,17 +61,18 @@ def running_totals(
 def quantiles(
     counts: DataFrame, keys: Sequence[str], wanted: Mapping[str, float] = MEDIAN
 ) -> DataFrame:
-    """One row per group of a histogram with the ``wanted`` quantiles, linearly interpolated.
+    """One row per group of a histogram with its ``value_count`` and the ``wanted`` quantiles.
 
-    Null values are ignored, and a group that has nothing else gets nulls.
+    Quantiles are linearly interpolated. Null values are ignored, and a group of them gets nulls.
     """
+    present = "sum(IF(value IS NULL, 0, n))"
     if is_small(counts):
         columns = [f"percentile(value, {p}D, n) AS {name}" for name, p in wanted.items()]
-        return counts.groupBy(*keys).agg(*exprs(*columns))
-    distinct = counts.groupBy(*keys, "value").agg(*exprs("sum(IF(value IS NULL, 0, n)) AS n"))
-    ranked = running_totals(distinct, keys, ["value"], "n")
-    columns = [f"{_interpolated(p)} AS {name}" for name, p in wanted.items()]
-    return ranked.groupBy(*keys).agg(*exprs(*columns))
+    else:
+        distinct = counts.groupBy(*keys, "value").agg(*exprs(f"{present} AS n"))
+        counts = running_totals(distinct, keys, ["value"], "n")
+        columns = [f"{_interpolated(p)} AS {name}" for name, p in wanted.items()]
+    return counts.groupBy(*keys).agg(*exprs(f"{present} AS value_count", *columns))
 
 
 def with_quantiles(
@@ -78,9 +80,10 @@ def with_quantiles(
 ) -> DataFrame:
     """Every row of a histogram with the `quantiles` of its group."""
     if is_small(counts):
-        columns = [f"percentile(value, {p}D, n) {over(keys)} AS {name}" for name, p in wanted.items()]
+        group = over(keys)
+        columns = [f"percentile(value, {p}D, n) {group} AS {name}" for name, p in wanted.items()]
         return counts.selectExpr("*", *columns)
-    found = checkpoint_table(quantiles(counts, keys, wanted))
+    found = checkpoint_table(quantiles(counts, keys, wanted).drop("value_count"))
     return join_null_safe(counts, broadcast_if_small(found), keys)
 
 

@@ -25,10 +25,9 @@ from cohortlens.operators.reshape import literal_frame, union_all
 
 FOLDS = 5
 
-# Every partition builds its own split statistics for every open node, so few large partitions
-# train much faster than many small ones.
-_ROWS_PER_PARTITION = 10_000
-_SPLIT_STATISTICS_MB = 256
+# Every partition builds its own split statistics for every open node, so small ones waste work,
+# while large ones no longer fit in an executor's cache.
+_FEWEST_PARTITION_ROWS, _MOST_PARTITION_ROWS = 4_000, 200_000
 
 
 @dataclass(frozen=True)
@@ -62,7 +61,8 @@ class Forest:
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """Each feature's share of the decrease in Gini impurity, with its ``place``."""
-        shares = self.model.featureImportances.toArray() if self.model else [0.0] * len(self.features)
+        nothing = [0.0] * len(self.features)
+        shares = self.model.featureImportances.toArray() if self.model else nothing
         ranked = sorted(zip(self.features, shares), key=lambda pair: (-pair[1], pair[0]))
         return literal_frame(
             spark,
@@ -79,9 +79,11 @@ def fit_forest(
     if len(sizes) < 2:
         return Forest(tuple(features), None, only_class=next(iter(sizes), 0))
     rows = sum(sizes.values())
+    cores = matrix.sparkSession.sparkContext.defaultParallelism
+    partition_rows = min(max(rows / cores, _FEWEST_PARTITION_ROWS), _MOST_PARTITION_ROWS)
     # Bootstrap draws follow the order of the rows, so fixing it makes the seed reproducible.
     training = (
-        matrix.repartition(math.ceil(rows / _ROWS_PER_PARTITION), "employee_id")
+        matrix.repartition(math.ceil(rows / partition_rows), "employee_id")
         .sortWithinPartitions("employee_id")
         .select(
             LABEL,
@@ -98,7 +100,7 @@ def fit_forest(
         minInstancesPerNode=math.ceil(settings.min_split / 2),
         featureSubsetStrategy="sqrt",
         seed=settings.seed,
-        maxMemoryInMB=_SPLIT_STATISTICS_MB,
+        cacheNodeIds=True,
     )
     model = learner.fit(training)
     return Forest(tuple(features), model.setRawPredictionCol("").setPredictionCol(""))
@@ -147,7 +149,9 @@ def cross_validated_auc(probabilities: DataFrame, folds: int = FOLDS) -> DataFra
         .groupBy("fold")
         .agg(
             *exprs(
-                "sum(high) AS high", "sum(other) AS other", "sum(high * (weight_before + other / 2)) AS wins"
+                "sum(high) AS high",
+                "sum(other) AS other",
+                "sum(high * (weight_before + other / 2)) AS wins",
             )
         )
     )
@@ -160,7 +164,9 @@ def cross_validated_auc(probabilities: DataFrame, folds: int = FOLDS) -> DataFra
     ).selectExpr("*", "avg(auc) OVER () AS mean_auc", "stddev_pop(auc) OVER () AS std_auc")
 
 
-def logistic_weights(matrix: DataFrame, features: Sequence[str], penalty: float = 0.01) -> DataFrame:
+def logistic_weights(
+    matrix: DataFrame, features: Sequence[str], penalty: float = 0.01
+) -> DataFrame:
     """The coefficients of an L2-penalised logistic model on standardised features.
 
     One row per feature and one for the 'intercept'; no rows unless both classes occur.
@@ -169,7 +175,8 @@ def logistic_weights(matrix: DataFrame, features: Sequence[str], penalty: float
     if len(_class_sizes(matrix)) == 2:
         rows = matrix.select(LABEL, _vector(features).alias("features"))
         moments = rows.select(Summarizer.metrics("mean", "std").summary(rows.features)).first()[0]
-        model = LogisticRegression(labelCol=LABEL, regParam=penalty, tol=1e-10, maxIter=1000).fit(rows)
+        learner = LogisticRegression(labelCol=LABEL, regParam=penalty, tol=1e-10, maxIter=1000)
+        model = learner.fit(rows)
         # MLlib penalises on the standardised scale, but reports on the original one.
         slopes = model.coefficients.toArray()
         intercept = model.intercept + slopes @ moments.mean.toArray()

@@ -9,6 +9,7 @@ from cohortlens.catalog import HIGH_RATING, LABEL, RATING_RANGE
 from cohortlens.execution import broadcast_if_small
 from cohortlens.functions.numbers import finite
 from cohortlens.functions.sqltext import exprs, literal, within
+from cohortlens.operators.joins import join_skewed
 from cohortlens.schemas import DIMENSIONS, PROFILES
 
 
@@ -19,7 +20,7 @@ def latest_valid_performance(performance: DataFrame) -> DataFrame:
 
 
 def rated_population(employees: DataFrame, performance: DataFrame) -> DataFrame:
-    """The employees with a valid rating this year, with ``year``, their best ``rating`` and label."""
+    """The employees with a valid rating this year, with ``year``, best ``rating`` and label."""
     ratings = (
         latest_valid_performance(performance)
         .groupBy("employee_id")
@@ -34,12 +35,8 @@ def label_high_performers(rated: DataFrame, rating: int = HIGH_RATING) -> DataFr
 
 
 def restrict_to_population(rows: DataFrame, population: DataFrame) -> DataFrame:
-    """The rows that belong to an employee of ``population``, each as often as before.
-
-    Pass a written table as the population. If it is too large to broadcast, adaptive execution can
-    then split the partition of an employee who holds a large share of ``rows``.
-    """
-    return rows.join(broadcast_if_small(population.select("employee_id")), "employee_id", "semi")
+    """The rows that belong to an employee of ``population``, each as often as before."""
+    return join_skewed(rows, population.select("employee_id"), ["employee_id"], "semi")
 
 
 def with_dimension_names(

@@ -24,7 +24,9 @@ def table_shapes(datasets: Mapping[str, DataFrame]) -> DataFrame:
     """The number of rows and columns of each dataset."""
     return union_all(
         df.selectExpr(
-            f"{literal(name)} AS dataset", "count(*) AS row_count", f"{len(df.columns)} AS column_count"
+            f"{literal(name)} AS dataset",
+            "count(*) AS row_count",
+            f"{len(df.columns)} AS column_count",
         )
         for name, df in datasets.items()
     )

@@ -5,16 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.execution import broadcast_if_small, checkpoint_table, with_known_size
+from cohortlens.execution import (
+    broadcast_if_small,
+    checkpoint_table,
+    rows_per_chunk,
+    with_known_size,
+)
 from cohortlens.functions.numbers import round_rate
-from cohortlens.functions.sqltext import exprs, over
-from cohortlens.operators.baselines import Baselines
+from cohortlens.functions.sqltext import exprs, literals, over
 from cohortlens.operators.histograms import describe, value_counts
-from cohortlens.operators.matches import all_matches
 from cohortlens.operators.population import with_dimension_names
-from cohortlens.operators.rates import CANDIDATE, final_match_rates, score_groups
+from cohortlens.operators.rates import CANDIDATE, rate_candidates
 from cohortlens.operators.reshape import expand_copies, melt, split_copies, top_k
-from cohortlens.operators.variables import Assessments
+from cohortlens.operators.scorecards import all_matches
 
 ORG_DIMENSIONS = ("directorate", "position", "grade")
 
@@ -23,56 +26,63 @@ _COVERAGE = "concat(filled_tgv_count, '/', total_tgv_count) AS final_data_filled
 
 
 def match_report(
-    assessments: Assessments, baselines: Baselines, employees: DataFrame, dim_values: DataFrame
+    items: DataFrame,
+    card: DataFrame,
+    groups: list[str],
+    employees: DataFrame,
+    dim_values: DataFrame,
 ) -> DataFrame:
     """Every single match of every employee, beside its group rate and the overall rate.
 
-    Groups without a baseline are left out. Rows are sorted by vacancy, best candidate first, and
-    then by group and variable.
+    Groups without a baseline are left out. The best candidate comes first, and a candidate's rows
+    are in order of group and variable.
     """
-    rates = final_match_rates(
-        score_groups(assessments, baselines),
-        assessments.variable_map,
-        f"""map_from_entries(collect_list(struct(tgv, {round_rate("tgv_match_rate")}))
-                             FILTER (WHERE total_tv_count IS NOT NULL)) AS group_rates""",
+    people = with_dimension_names(employees, dim_values, ORG_DIMENSIONS).selectExpr(
+        "employee_id",
+        "fullname",
+        "directorate_name AS directorate",
+        "position_name AS role",
+        "grade_name AS grade",
     )
-    people = with_dimension_names(employees, dim_values, ORG_DIMENSIONS)
-    person = ["fullname", "directorate", "role", "grade"]
-    candidates = checkpoint_table(
-        rates.join(people, "employee_id").selectExpr(
-            *CANDIDATE,
-            "fullname",
-            "directorate_name AS directorate",
-            "position_name AS role",
-            "grade_name AS grade",
-            "group_rates",
-            _ROUNDED_RATE,
-            _COVERAGE,
+    sheets = checkpoint_table(
+        items.repartition("employee_id")
+        .groupBy("employee_id")
+        .agg(
+            *exprs(
+                "collect_list((item, tv_score, copies, top5_themes)) AS items",
+                "max(copies) AS most_copies",
+            )
         )
+        .join(people, "employee_id")
     )
-    lines = (
-        all_matches(assessments, baselines)
-        .join(broadcast_if_small(candidates), list(CANDIDATE))
-        .selectExpr(
-            *CANDIDATE,
-            *person,
-            "tgv",
-            "tv",
-            "sub_tv",
-            "baseline_score",
-            "user_score",
-            f"{round_rate('tv_match_rate')} AS tv_match_rate",
-            "group_rates[tgv] AS tgv_match_rate",
-            "final_match_rate",
-            "final_data_filled",
-            "copies",
-        )
-        .where("tgv_match_rate IS NOT NULL")
+    rated = rate_candidates(sheets.selectExpr("employee_id", "inline(items)"), card, groups)
+    rounded = f"transform(group_rates.tgv_match_rate, rate -> {round_rate('rate')})"
+    candidates = checkpoint_table(
+        rated.selectExpr(*CANDIDATE, _ROUNDED_RATE, _COVERAGE, f"{rounded} AS group_rates")
+    )
+    ranked = sheets.join(broadcast_if_small(candidates), "employee_id")
+    best_first = F.desc("final_match_rate"), "employee_id"
+    # Placing whole candidates in order first leaves the far more numerous lines only a local sort.
+    # It would also put all repeats of a shared account in one task, so then the lines are shuffled.
+    if sheets.where(f"most_copies > {rows_per_chunk(sheets)}").isEmpty():
+        ranked = ranked.repartitionByRange(*best_first)
+    slots = card.selectExpr("*", f"int(array_position(array({literals(groups)}), tgv)) AS slot")
+    lines = all_matches(ranked.selectExpr("*", "inline(items)"), slots).selectExpr(
+        "job_vacancy_id",
+        *people.columns,
+        "tgv",
+        "tv",
+        "sub_tv",
+        "baseline_score",
+        "user_score",
+        f"{round_rate('tv_match_rate')} AS tv_match_rate",
+        "element_at(group_rates, slot) AS tgv_match_rate",
+        "final_match_rate",
+        "final_data_filled",
+        "copies",
     )
-    # Equal lines are sorted as one row and only then repeated. The last keys let the sort spread
-    # the chunks of a much-repeated line over tasks.
-    order = ["employee_id", "tgv", "sub_tv", "user_score", "baseline_score", "first_copy"]
-    ordered = split_copies(lines).orderBy("job_vacancy_id", F.desc("final_match_rate"), *order)
+    # Equal lines are sorted as one row, in chunks, and only then repeated.
+    ordered = split_copies(lines).orderBy(*best_first, "tgv", "sub_tv", "user_score", "first_copy")
     return expand_copies(ordered).drop("copy")
 
 
@@ -98,7 +108,12 @@ def rank_workforce(
         candidates.join(broadcast_if_small(with_known_size(ranks)), level)
         .join(broadcast_if_small(roles), "job_vacancy_id")
         .selectExpr(
-            *CANDIDATE, "role_name", "in_cohort", "final_match_rate", "match_rank", "final_data_filled"
+            *CANDIDATE,
+            "role_name",
+            "in_cohort",
+            "final_match_rate",
+            "match_rank",
+            "final_data_filled",
         )
     )
 
@@ -124,27 +139,25 @@ def shortlists(
     return best.selectExpr("job_vacancy_id", "place", "* EXCEPT (job_vacancy_id, place)")
 
 
-def best_vacancies(group_rates: DataFrame, employees: DataFrame) -> DataFrame:
+def best_vacancies(candidates: DataFrame, employees: DataFrame) -> DataFrame:
     """Every employee's best vacancy and their weakest group there, compared as rounded."""
-    per_vacancy = group_rates.groupBy(*CANDIDATE).agg(
-        *exprs(
-            f"{round_rate('avg(tgv_match_rate)')} AS rate",
-            f"min(struct({round_rate('tgv_match_rate')} AS rate, tgv)) AS weakest",
-        )
-    )
-    per_employee = per_vacancy.groupBy("employee_id").agg(
+    by_rate = f"struct(-{round_rate('final_match_rate')}, job_vacancy_id)"
+    best = candidates.groupBy("employee_id").agg(
         *exprs(
             "count(*) AS vacancies",
-            "min(struct(-rate AS reversed, job_vacancy_id, rate, weakest)) AS best",
+            f"min_by((job_vacancy_id, final_match_rate, group_rates), {by_rate}) AS best",
         )
     )
-    return employees.join(per_employee, "employee_id", "left").selectExpr(
+    weakest = f"""array_min(transform(filter(best.group_rates, g -> g.tgv_match_rate IS NOT NULL),
+                    g -> named_struct('rate', {round_rate("g.tgv_match_rate")}, 'tgv', g.tgv)))"""
+    found = best.selectExpr("*", f"{weakest} AS weakest")
+    return employees.join(found, "employee_id", "left").selectExpr(
         "employee_id",
         "int(coalesce(vacancies, 0)) AS vacancy_count",
         "best.job_vacancy_id",
-        "best.rate AS final_match_rate",
-        "best.weakest.tgv AS weakest_tgv",
-        "best.weakest.rate AS weakest_rate",
+        f"{round_rate('best.final_match_rate')} AS final_match_rate",
+        "weakest.tgv AS weakest_tgv",
+        "weakest.rate AS weakest_rate",
     )
 
 
@@ -158,7 +171,8 @@ def rates_by_org_unit(rates: DataFrame, employees: DataFrame, dim_values: DataFr
         name="dimension",
         sql_type="string",
     )
-    return summarise_rates(units.withColumnRenamed("value", "unit_name"), ["dimension", "unit_name"])
+    named = units.withColumnRenamed("value", "unit_name")
+    return summarise_rates(named, ["dimension", "unit_name"])
 
 
 def rates_by_rating(rates: DataFrame, members: DataFrame, population: DataFrame) -> DataFrame:

@@ -1,101 +1,121 @@
 """Match rates per variable group and overall.
 
 A group's rate is the mean of the employee's single matches in it, and the overall rate is the mean
-of the group rates. There are some 200 single matches per employee and vacancy, so they are not
-spelt out. Instead each employee is reduced to a few dozen *items* (a score, a trait, a theme), and
-each vacancy to a *scorecard* that says how many matches and points every possible item brings.
+of the group rates. A *candidate* is one employee considered for one vacancy.
 """
 
 from pyspark.sql import DataFrame
 
 from cohortlens.execution import broadcast_if_small, with_known_size
 from cohortlens.functions.json_numbers import number_entries
-from cohortlens.functions.numbers import match_rate
-from cohortlens.functions.sqltext import exprs
-from cohortlens.operators.baselines import Baselines
+from cohortlens.functions.numbers import count_present, mean_present
+from cohortlens.functions.sqltext import exprs, literal, literals
 from cohortlens.operators.matches import numeric_match
-from cohortlens.operators.reshape import union_all
-from cohortlens.operators.variables import Assessments, mapped_variables
+from cohortlens.operators.scorecards import SCORE_POINTS, merge_lines
 
 CANDIDATE = ("job_vacancy_id", "employee_id")
 
-_SCORE_ITEM = "concat('score:', sub_tv)"
-_TRAIT_ITEM = "concat('trait:', pos, ':', sub_tv)"
-_THEME_ITEM = "concat('theme:', sub_tv)"
-_ANY_THEME_ITEM = "'themes'"
 
+def variable_groups(variable_map: DataFrame) -> list[str]:
+    """The names of the map's handful of groups."""
+    return variable_map.selectExpr("sort_array(collect_set(tgv))").first()[0]
 
-def score_groups(assessments: Assessments, baselines: Baselines) -> DataFrame:
-    """One row per vacancy, employee and group in which the employee has any match.
 
-    ``total_tv_count`` is null where the vacancy has no baseline in the group. Such a group gets no
-    say in the overall rate, but does count as covered.
+def rate_candidates(items: DataFrame, card: DataFrame, groups: list[str]) -> DataFrame:
+    """One row per candidate who has a rate: the columns of `final_match_rates`, and two lists.
+
+    ``group_rates`` has the ``tgv_match_rate`` of each of the map's ``groups``, null without a match
+    or a baseline. ``group_details`` adds the numbers of matches and tests.
     """
-    card = with_known_size(_scorecard(baselines, assessments.variable_map))
-    points = f"coalesce(points, {match_rate('tv_score', 'baseline_score', 'is_inverse')})"
-    # Items are few per employee, so partitioning by employee is even. It is the last shuffle:
-    # all vacancies are scored and rolled up where the employee's items lie.
+    # Groups become columns. That makes one aggregate per candidate out of one per group and a
+    # second on top, which is several times faster.
+    slots = dict(enumerate(groups or [""]))
+    lines = merge_lines(card, "sub_tv", "baseline_score").selectExpr(
+        "*",
+        f"array_position(array({literals(slots.values())}), tgv) - 1 AS slot",
+        "shiftleft(1L, dense_rank() OVER (PARTITION BY job_vacancy_id, tgv ORDER BY tv)) AS test",
+    )
+    # Items are few per employee, so partitioning by employee is even. It is the last shuffle: all
+    # vacancies are scored where the employee's items lie.
+    matched = (
+        items.repartition("employee_id")
+        .join(lines, "item")
+        .selectExpr(
+            *CANDIDATE,
+            "slot",
+            "test",
+            "copies * matches AS matches",
+            f"IF(total_tv_count > 0, copies * coalesce(points, {SCORE_POINTS}), NULL) AS points",
+        )
+    )
+    totals = (
+        f"{total}(IF(slot = {slot}, {column}, NULL)) AS {column}_{slot}"
+        for slot in slots
+        for total, column in (("sum", "points"), ("sum", "matches"), ("bit_or", "test"))
+    )
+    rates = [f"(points_{slot} / matches_{slot})" for slot in slots]
+    named = [f"{literal(slots[slot])} AS tgv, {rates[slot]} AS tgv_match_rate" for slot in slots]
+    counts = "matches_{0} AS match_count, bit_count(test_{0}) AS filled_tv_count"
+    details = [f"{named[slot]}, {counts.format(slot)}" for slot in slots]
     return (
-        _items(assessments)
-        .repartition("employee_id")
-        .join(broadcast_if_small(card), "item")
-        .groupBy(*CANDIDATE, "tgv")
-        .agg(
-            *exprs(
-                f"sum(copies * {points}) / sum(copies * matches) AS tgv_match_rate",
-                "sum(copies * matches) AS match_count",
-                "int(count(DISTINCT tv)) AS filled_tv_count",
-                "max(total_tv_count) AS total_tv_count",
-            )
+        matched.groupBy(*CANDIDATE)
+        .agg(*exprs(*totals))
+        .selectExpr(
+            *CANDIDATE,
+            f"{mean_present(rates)} AS final_match_rate",
+            f"{count_present([f'matches_{slot}' for slot in slots])} AS filled_tgv_count",
+            f"{len(groups)} AS total_tgv_count",
+            f"array({', '.join(f'struct({fields})' for fields in named)}) AS group_rates",
+            f"array({', '.join(f'struct({fields})' for fields in details)}) AS group_details",
         )
+        .where("final_match_rate IS NOT NULL")
     )
 
 
-def group_match_rates(scored: DataFrame) -> DataFrame:
-    """The rows of `score_groups` for the groups in which the vacancy has a baseline."""
-    return scored.where("total_tv_count IS NOT NULL")
+def final_match_rates(candidates: DataFrame) -> DataFrame:
+    """Each candidate's overall rate, and in how many groups they have a match, baseline or not."""
+    return candidates.drop("group_rates", "group_details")
 
 
-def final_match_rates(scored: DataFrame, variable_map: DataFrame, *also: str) -> DataFrame:
-    """The mean of each candidate's group rates in `score_groups`, with the groups covered.
-
-    ``also`` names further aggregates over the candidate's groups, to take in the same pass.
-    """
-    rates = scored.groupBy(*CANDIDATE).agg(
-        *exprs(
-            "avg(IF(total_tv_count IS NULL, NULL, tgv_match_rate)) AS final_match_rate",
-            "int(count(*)) AS filled_tgv_count",
-            *also,
-        )
-    )
-    all_groups = variable_map.selectExpr("size(collect_set(tgv))").scalar()
-    return rates.where("final_match_rate IS NOT NULL").withColumn("total_tgv_count", all_groups)
+def group_match_rates(candidates: DataFrame, card: DataFrame) -> DataFrame:
+    """One row per candidate and group with a rate, with the tests matched and available."""
+    available = card.select("job_vacancy_id", "tgv", "total_tv_count").distinct()
+    groups = candidates.selectExpr(*CANDIDATE, "inline_outer(group_details)")
+    rated = groups.where("tgv_match_rate IS NOT NULL").join(available, ["job_vacancy_id", "tgv"])
+    return rated.selectExpr(*groups.columns, "total_tv_count")
 
 
 def configured_weights(benchmarks: DataFrame) -> DataFrame:
-    """The usable entries of each vacancy's ``weights_config``: JSON numbers of 0 or more."""
+    """Per vacancy, a map of the ``weights`` in its config that are JSON numbers of 0 or more.
+
+    Of repeated keys, the last counts.
+    """
     entries = benchmarks.selectExpr(
         "job_vacancy_id", f"posexplode({number_entries('weights_config')}) AS (place, entry)"
     )
     return (
-        entries.groupBy(*exprs("job_vacancy_id", "entry.key AS tgv"))
+        entries.repartition("job_vacancy_id")
+        .groupBy(*exprs("job_vacancy_id", "entry.key AS tgv"))
         .agg(*exprs("max_by(entry.value, place) AS weight"))
         .where("weight >= 0")
+        .groupBy("job_vacancy_id")
+        .agg(*exprs("map_from_entries(collect_list((tgv, weight))) AS weights"))
     )
 
 
-def weighted_match_rates(group_rates: DataFrame, benchmarks: DataFrame) -> DataFrame:
-    """The weighted mean of `group_match_rates`. A group without a usable weight has weight 1."""
+def weighted_match_rates(candidates: DataFrame, benchmarks: DataFrame) -> DataFrame:
+    """The weighted mean of each candidate's group rates. A group without a weight has weight 1."""
     weights = broadcast_if_small(with_known_size(configured_weights(benchmarks)))
-    weight = "coalesce(weight, 1D)"
+
+    def total(factor: str) -> str:
+        term = f"IF(g.tgv_match_rate IS NULL, 0, coalesce(weights[g.tgv], 1) * {factor})"
+        return f"aggregate(group_rates, 0D, (sum, g) -> sum + {term})"
+
     return (
-        group_rates.join(weights, ["job_vacancy_id", "tgv"], "left")
-        .groupBy(*CANDIDATE)
-        .agg(
-            *exprs(
-                f"try_divide(sum({weight} * tgv_match_rate), sum({weight})) AS weighted_match_rate",
-                f"sum({weight}) AS weight_sum",
-            )
+        candidates.join(weights, "job_vacancy_id", "left")
+        .selectExpr("*", f"{total('g.tgv_match_rate')} AS points", f"{total('1')} AS weight_sum")
+        .selectExpr(
+            *CANDIDATE, "try_divide(points, weight_sum) AS weighted_match_rate", "weight_sum"
         )
     )
 
@@ -110,45 +130,3 @@ def score_only_rates(scores: DataFrame, baselines: DataFrame) -> DataFrame:
     return groups.groupBy(*CANDIDATE).agg(
         *exprs("int(sum(scores)) AS score_count", "avg(rate) AS test_match_rate")
     )
-
-
-def _items(assessments: Assessments) -> DataFrame:
-    scores = assessments.counted_scores().selectExpr(
-        "employee_id", f"{_SCORE_ITEM} AS item", "tv_score", "copies"
-    )
-    traits = assessments.traits().selectExpr("employee_id", f"{_TRAIT_ITEM} AS item", "1L AS copies")
-    themes = (
-        assessments.themes()
-        .groupBy("employee_id")
-        .agg(*exprs(f"array_append(collect_set({_THEME_ITEM}), {_ANY_THEME_ITEM}) AS items"))
-        .selectExpr("employee_id", "explode(items) AS item", "1L AS copies")
-    )
-    return union_all([scores, traits, themes])
-
-
-def _scorecard(baselines: Baselines, variable_map: DataFrame) -> DataFrame:
-    place = ("job_vacancy_id", "tgv", "tv")
-    # A score is one match. Its points depend on its value, so they are left null here.
-    scores = baselines.numeric.selectExpr(
-        *place, f"{_SCORE_ITEM} AS item", "1L AS matches", "baseline_score", "is_inverse"
-    )
-    # A trait meets every baseline at its position, and scores against the one that equals it.
-    traits = (
-        baselines.traits.selectExpr("job_vacancy_id", "tv", "pos", "sub_tv AS wanted")
-        .join(mapped_variables(variable_map), "tv")
-        .selectExpr(
-            *place, f"{_TRAIT_ITEM} AS item", "1 AS matches", "IF(sub_tv = wanted, 100D, 0D) AS points"
-        )
-    )
-    # Having any theme brings one match per baseline theme, and having that theme brings its points.
-    themes = baselines.themes.selectExpr(
-        *place,
-        f"stack(2, {_ANY_THEME_ITEM}, 1, 0D, {_THEME_ITEM}, 0, 100D) AS (item, matches, points)",
-    )
-    fixed = (
-        traits.unionByName(themes)
-        .groupBy(*place, "item")
-        .agg(*exprs("sum(matches) AS matches", "sum(points) AS points"))
-    )
-    available = broadcast_if_small(baselines.available_variables())
-    return union_all([scores, fixed]).join(available, ["job_vacancy_id", "tgv"], "left")

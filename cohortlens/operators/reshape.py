@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cohortlens.execution import rows_per_chunk
 from cohortlens.functions.sqltext import ident, literal, over
 
-ROWS_PER_CHUNK = 10_000
-
 
 def literal_frame(spark: SparkSession, ddl: str, rows: Sequence[tuple]) -> DataFrame:
     """A frame of a few Python rows. Through Arrow it gets a known size and needs no Python task."""
@@ -39,16 +38,6 @@ def melt(
     return df.selectExpr(*keep, f"stack({len(values)}, {pairs}) AS ({name}, value)")
 
 
-def join_null_safe(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join on ``keys`` with two nulls being equal, keeping the left side's key columns."""
-    aliases = {key: f"_right_{key}" for key in keys}
-    condition = " AND ".join(f"{ident(key)} <=> {ident(alias)}" for key, alias in aliases.items())
-    joined = left.join(right.withColumnsRenamed(aliases), F.expr(condition), how)
-    return joined.drop(*aliases.values())
-
-
 def top_k(df: DataFrame, keys: Sequence[str], order: str, k: int, name: str = "place") -> DataFrame:
     """The first ``k`` rows of each group in ``order``, numbered from 1 in the column ``name``.
 
@@ -62,9 +51,10 @@ def split_copies(counted: DataFrame) -> DataFrame:
 
     ``first_copy`` is the number, from 0, of a chunk's first copy.
     """
+    size = rows_per_chunk(counted)
     return counted.selectExpr(
-        "*", f"explode(sequence(0L, copies - 1, {ROWS_PER_CHUNK}L)) AS first_copy"
-    ).withColumn("copies", F.expr(f"least(copies - first_copy, {ROWS_PER_CHUNK})"))
+        "*", f"explode(sequence(0L, copies - 1, {size}L)) AS first_copy"
+    ).withColumn("copies", F.expr(f"least(copies - first_copy, {size})"))
 
 
 def expand_copies(chunks: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ def numeric_feature_tests(
     """Point-biserial correlation and Cohen's d of each feature, strongest correlation first.
 
     The correlation reads a missing value as the feature's median, while the means and d skip it.
-    With ``within``, each group of those columns is tested on its own.
+    With ``within``, each group of those columns is tested on its own, and its size is reported.
     """
     keys = [*within, "feature"]
     counts = value_counts(melt(members, [*within, LABEL], features), [*keys, LABEL])
@@ -84,7 +84,7 @@ def numeric_feature_tests(
         .selectExpr("*", f"{correlation_p_value('correlation', 'employee_count')} AS p_value")
         .selectExpr(
             *keys,
-            "employee_count",
+            *(["employee_count"] if within else []),
             "correlation",
             "abs(correlation) AS abs_correlation",
             "p_value",
@@ -130,7 +130,8 @@ def binary_feature_tests(
             "min_by(high, level) AS b",
             "max_by(other, level) AS c",
             "min_by(other, level) AS d",
-            "try_divide(sum(level * high_observed), sum(high_observed)) AS high_performer_prevalence",
+            """try_divide(sum(level * high_observed), sum(high_observed))
+               AS high_performer_prevalence""",
             "try_divide(sum(level * other_observed), sum(other_observed)) AS other_prevalence",
         )
     )
@@ -175,7 +176,7 @@ def categorical_feature_tests(
 
 
 def context_crosstab(members: DataFrame, features: Sequence[str] = CONTEXT_COLUMNS) -> DataFrame:
-    """The count and share of each category within each class, with its feature's chi-square test."""
+    """The count and share of each category within each class, with the test of its feature."""
     cells = _contingency(members, features).selectExpr(
         "*",
         f"""stack(2, 1, high, high_total, 0, other, other_total)
@@ -208,7 +209,9 @@ def _contingency(members: DataFrame, features: Sequence[str]) -> DataFrame:
             f"count(*) {feature} AS categories",
         )
         .selectExpr(
-            "*", "high_total + other_total AS n", "int(high_total > 0) + int(other_total > 0) AS classes"
+            "*",
+            "high_total + other_total AS n",
+            "int(high_total > 0) + int(other_total > 0) AS classes",
         )
     )
     degrees = "((categories - 1) * (classes - 1))"

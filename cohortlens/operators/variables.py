@@ -28,15 +28,13 @@ class Assessments:
     variable_map: DataFrame
     catalog: Catalog = field(default_factory=Catalog)
 
-    def scores(self) -> DataFrame:
-        return numeric_variables(self.profiles, self.papi, self.variable_map, self.catalog.papi_test)
-
     def counted_scores(self) -> DataFrame:
-        """`scores` with equal rows folded into ``copies``, which bounds the rows per employee."""
+        """`numeric_variables` with equal rows folded into ``copies``, so that nobody has many."""
         papi = self.papi.groupBy("employee_id", "scale_code", "score").agg(
             *exprs("count(*) AS copies")
         )
-        tests = cognitive_variables(self.profiles, self.variable_map).selectExpr("*", "1L AS copies")
+        tests = cognitive_variables(self.profiles, self.variable_map)
+        tests = tests.selectExpr("*", "1L AS copies")
         return tests.unionByName(papi_variables(papi, self.variable_map, self.catalog.papi_test))
 
     def traits(self) -> DataFrame:
@@ -106,7 +104,8 @@ def decode_personality(profiles: DataFrame) -> DataFrame:
     """
     positions = [
         f"""{literal(code)}, {pos},
-            IF(length(trim({code})) = {len(layout)}, {trait_at(f"trim({code})", pos, traits)}, NULL)"""
+            CASE WHEN length(trim({code})) = {len(layout)}
+                 THEN {trait_at(f"trim({code})", pos, traits)} END"""
         for code, layout in PERSONALITY_CODES.items()
         for pos, traits in enumerate(layout, 1)
     ]

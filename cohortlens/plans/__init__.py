@@ -1 +1 @@
-"""Named queries. Each takes a session and the location of the HR tables, and returns a DataFrame."""
+"""Named queries. Each takes a session and the location of the HR tables, and returns a frame."""

@@ -87,7 +87,8 @@ def strength_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_match_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each employee's mean match per vacancy and variable group, and the tests behind it."""
-    return Scoring(HrTables(spark, data_dir)).group_rates
+    scoring = Scoring(HrTables(spark, data_dir))
+    return rates.group_match_rates(scoring.candidates, scoring.card)
 
 
 def final_match_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +104,7 @@ def modal_match_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def weighted_match_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overall matches in which each vacancy's stored weights say how much a group counts."""
     scoring = Scoring(HrTables(spark, data_dir))
-    return rates.weighted_match_rates(scoring.group_rates, scoring.benchmarks)
+    return rates.weighted_match_rates(scoring.candidates, scoring.benchmarks)
 
 
 def match_report(
@@ -114,7 +115,7 @@ def match_report(
     vacancy = tables[BENCHMARKS].where(f"job_vacancy_id = {literal(vacancy_id)}")
     scoring = Scoring(tables, vacancy, modal)
     report = rankings.match_report(
-        scoring.assessments, scoring.baselines, tables[EMPLOYEES], tables[DIM_VALUES]
+        scoring.items, scoring.card, scoring.groups, tables[EMPLOYEES], tables[DIM_VALUES]
     )
     return report.drop("job_vacancy_id")
 
@@ -131,14 +132,15 @@ def vacancy_shortlists(spark: SparkSession, data_dir: str, k: int = 20) -> DataF
 def best_vacancy_per_employee(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vacancy that suits each employee best, and the group that holds them back there."""
     tables = HrTables(spark, data_dir)
-    return rankings.best_vacancies(Scoring(tables).group_rates, tables[EMPLOYEES])
+    return rankings.best_vacancies(Scoring(tables).candidates, tables[EMPLOYEES])
 
 
 def match_by_org_unit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each directorate, position and grade matches each vacancy."""
     tables = HrTables(spark, data_dir)
     final = Scoring(tables).final_rates
-    return rankings.rates_by_org_unit(final, tables[EMPLOYEES], tables[DIM_VALUES]).drop("stddev_rate")
+    by_unit = rankings.rates_by_org_unit(final, tables[EMPLOYEES], tables[DIM_VALUES])
+    return by_unit.drop("stddev_rate")
 
 
 def match_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from cohortlens.operators import rates
-from cohortlens.operators.baselines import Baselines, cohort_baselines
+from cohortlens.operators.baselines import cohort_baselines
 from cohortlens.operators.cohorts import cohort_members
+from cohortlens.operators.scorecards import assessment_items, scorecard
 from cohortlens.operators.variables import Assessments
 from cohortlens.schemas import BENCHMARKS, PAPI, PROFILES, STRENGTHS, VARIABLE_MAP
 from cohortlens.sources.tables import HrTables
@@ -31,24 +32,30 @@ class Scoring:
         self._modal = modal
 
     @cached_property
-    def baselines(self) -> Baselines:
+    def card(self) -> DataFrame:
+        """The vacancies' baselines as a scorecard."""
         observed = cohort_baselines(self.assessments, self.members)
-        return observed.modal() if self._modal else observed
+        baselines = observed.modal() if self._modal else observed
+        return scorecard(baselines, self.assessments.variable_map)
 
     @cached_property
-    def group_rates(self) -> DataFrame:
-        return rates.group_match_rates(self._scored_groups)
+    def groups(self) -> list[str]:
+        return rates.variable_groups(self.assessments.variable_map)
+
+    @cached_property
+    def items(self) -> DataFrame:
+        return assessment_items(self.assessments)
+
+    @cached_property
+    def candidates(self) -> DataFrame:
+        return rates.rate_candidates(self.items, self.card, self.groups)
 
     @cached_property
     def final_rates(self) -> DataFrame:
-        return rates.final_match_rates(self._scored_groups, self.assessments.variable_map)
+        return rates.final_match_rates(self.candidates)
 
     def final_rates_of(self, employees: DataFrame) -> DataFrame:
         """`final_rates` for some employees only, against the same baselines."""
-        scored = rates.score_groups(self.assessments.narrowed_to(employees), self.baselines)
-        final = rates.final_match_rates(scored, self.assessments.variable_map)
-        return final.join(employees, "employee_id", "semi")
-
-    @cached_property
-    def _scored_groups(self) -> DataFrame:
-        return rates.score_groups(self.assessments, self.baselines)
+        items = assessment_items(self.assessments.narrowed_to(employees))
+        own = items.join(employees, "employee_id", "semi")
+        return rates.final_match_rates(rates.rate_candidates(own, self.card, self.groups))

@@ -1,10 +1,4 @@
--- The master table's numeric columns as one row per member and column, nulls included.
--- uses: master_dataset
+-- The members' cells of the master table, with their class and role.
+-- uses: master_cells
 SELECT employee_id, is_high_performer, position_name, feature, value
-FROM (
-    SELECT employee_id,
-           COLUMNS('^(pauli|faxtor|iq|gtq|tiki|year|rating|is_high_performer|years_of_service_months|tenure_years'
-                   '|competency_avg|(Papi|strength|comp|mbti|disc)_[A-Z0-9].*)$')::DOUBLE
-    FROM master_dataset
-) UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (employee_id))))
-JOIN population USING (employee_id)
+FROM master_cells JOIN population USING (employee_id)

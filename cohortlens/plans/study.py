@@ -115,7 +115,7 @@ class AssessmentStudy:
     @cached_property
     def papi_columns(self) -> DataFrame:
         levels = features.pivot_papi(self.filled_papi, self.tables.catalog.scales)
-        return restrict_to_population(levels, self.papi_respondents)
+        return levels.join(self.papi_respondents, "employee_id", "semi")
 
     @cached_property
     def strength_columns(self) -> DataFrame:
@@ -213,7 +213,9 @@ class Study(AssessmentStudy):
 
     @cached_property
     def probabilities(self) -> DataFrame:
-        return models.out_of_fold_probabilities(self.matrix, self.features.all, self._forest_settings)
+        """Everyone's out-of-fold chance of being a high performer."""
+        settings = self._forest_settings
+        return models.out_of_fold_probabilities(self.matrix, self.features.all, settings)
 
     @cached_property
     def feature_tests(self) -> dict[str, DataFrame]:
@@ -232,5 +234,6 @@ class Study(AssessmentStudy):
     def formula(self) -> DataFrame:
         """Every feature's scores, whether it is selected, and its weight."""
         importances = self.forest.importances(self.tables.spark)
-        scores = formula.blend_feature_scores(importances, **self.feature_tests, groups=self.features)
+        tests = self.feature_tests
+        scores = formula.blend_feature_scores(importances, **tests, groups=self.features)
         return checkpoint_table(formula.variable_weights(formula.select_features(scores)))

@@ -11,8 +11,10 @@ RECOMMENDED_SETTINGS = {
     # that costs another shuffle.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The master table has more columns than the default limit for generated code.
-    "spark.sql.codegen.maxFields": "200",
+    # The JVM never compiles a longer method, and wide feature tables can generate one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A single job generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     # Recording Python call sites costs several JVM calls for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -65,17 +65,24 @@ class PublishedTable:
         return self._current()["progress"]
 
     def folders(self) -> list[str]:
-        """The Parquet folders that hold the current rows."""
+        """The Parquet folders that hold the current rows. Housekeeping may remove all others."""
         return [self._folder / name for name in self._current()["folders"]]
 
-    def read(self) -> DataFrame:
-        """The current version. The frame keeps showing it when later versions are published."""
+    def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
+        """The current version, or only some of its ``partitions``, given by value.
+
+        The frame keeps showing this version when later ones are published.
+        """
         current = self._current()
         if "schema" not in current:
             raise FileNotFoundError(f"No table has been published at {self.path}")
-        schema = StructType.fromJson(current["schema"])
+        schema, names = StructType.fromJson(current["schema"]), current["folders"]
+        if partitions is not None:
+            names = self._holding(partitions, names)
+        if not names:
+            return self._spark.createDataFrame([], schema).limit(0)
         reader = self._spark.read.schema(schema).option("basePath", self._folder / "data")
-        rows = reader.parquet(*(self._folder / name for name in current["folders"]))
+        rows = reader.parquet(*(self._folder / name for name in names))
         return rows.selectExpr(*map(ident, schema.names))
 
     def write(self, rows: DataFrame, progress: Progress | None = None) -> None:
@@ -90,16 +97,19 @@ class PublishedTable:
         current = self._current()
         self._publish(rows, current["folders"], {**current["progress"], **(progress or {})})
 
-    def replace_partitions(
-        self, rows: DataFrame, values: Iterable[object], progress: Progress | None = None
-    ) -> None:
+    def replace_partitions(self, rows: DataFrame, values: Iterable[object]) -> None:
         """Put ``rows`` in the place of the partitions ``values``, without rewriting the others."""
-        replaced = {_NULL_PARTITION if value in (None, "") else str(value) for value in values}
         current = self._current()
-        if any(f"/{self._partition_by}=" not in name for name in current["folders"]):
+        replaced = set(self._holding(values, current["folders"]))
+        kept = [name for name in current["folders"] if name not in replaced]
+        self._publish(rows, kept, current["progress"])
+
+    def _holding(self, values: Iterable[object], names: list[str]) -> list[str]:
+        """Those of the folders ``names`` that belong to the partitions ``values``."""
+        if any(f"/{self._partition_by}=" not in name for name in names):
             raise ValueError(f"{self.path} is not split by {self._partition_by}")
-        kept = [name for name in current["folders"] if unquote(name.split("=")[-1]) not in replaced]
-        self._publish(rows, kept, {**current["progress"], **(progress or {})})
+        wanted = {_NULL_PARTITION if value in (None, "") else str(value) for value in values}
+        return [name for name in names if unquote(name.rpartition("=")[2]) in wanted]
 
     def _publish(self, rows: DataFrame, kept: list[str], progress: Progress) -> None:
         number = self.version() + 1

@@ -9,7 +9,6 @@ and the result is the same for every order and every split into batches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortlens.execution import checkpoint_table, work_folder
 from cohortlens.jobs.benchmarking import apply_requests
@@ -30,7 +29,7 @@ from cohortlens.schemas import (
 )
 from cohortlens.sources.published import PublishedTable
 from cohortlens.sources.tables import HrTables, empty_table
-from cohortlens.streaming.runner import append_once, run_batches
+from cohortlens.streaming.runner import append_once, is_pending, run_batches
 
 ROLE_COHORTS = Table(
     "role_cohorts",
@@ -52,9 +51,20 @@ PROFILE_MATCHES = Table(
         "test_match_rate": "double",
     },
 )
+EXPORT_MONITOR = Table(
+    "export_monitor",
+    {
+        "source_site": "string",
+        "export_date": "date",
+        "line_count": "bigint",
+        "late_count": "bigint",
+        "resent_count": "bigint",
+        "last_received_at": "timestamp_ntz",
+    },
+)
+SEEN_EXPORTS = Table("seen_exports", {"digest": "binary", "week": "date"}, partition_by="week")
 TEST_BASELINES = "test_baselines"
 RATING_QUARANTINE = "rating_quarantine"
-EXPORT_MONITOR = "export_monitor"
 
 
 def stream_role_cohorts(
@@ -69,13 +79,12 @@ def stream_role_cohorts(
     The members are all the state there is: a rating that is not the best can never become so.
     """
     tables = HrTables(spark, data_dir)
-    table = PublishedTable.of(spark, output_dir or work_folder(spark, "stream"), ROLE_COHORTS)
-    table.create_if_absent(empty_table(spark, ROLE_COHORTS))
+    table = _start_empty(spark, output_dir or work_folder(spark, "stream"), ROLE_COHORTS)
     roles = cohorts.employee_roles(tables[EMPLOYEES], tables[DIM_VALUES])
 
     def apply_batch(ratings: DataFrame, _: int) -> None:
-        years = _years_of(ratings)
-        sitting = table.read().where(F.col("year").isin(years))
+        years = _values_of(ratings, "year")
+        sitting = table.read(years)
         members = cohorts.update_top_rated(sitting, cohorts.role_ratings(ratings, roles))
         table.replace_partitions(members.selectExpr(*ROLE_COHORTS.columns), years)
 
@@ -122,8 +131,7 @@ def stream_profile_matches(
     if not baselines.exists():
         scores = cognitive_variables(tables[PROFILES], tables[VARIABLE_MAP])
         baselines.write(numeric_baselines(scores, cohorts.cohort_members(tables[BENCHMARKS])))
-    table = PublishedTable.of(spark, output_dir, PROFILE_MATCHES)
-    table.create_if_absent(empty_table(spark, PROFILE_MATCHES))
+    table = _start_empty(spark, output_dir, PROFILE_MATCHES)
 
     def apply_batch(profiles: DataFrame, batch: int) -> None:
         arrived = cognitive_variables(profiles, tables[VARIABLE_MAP])
@@ -154,8 +162,8 @@ def stream_rating_upserts(
         parsed = checkpoint_table(exports.parse_upserts(lines, PERFORMANCE))
         append_once(quarantine, exports.rejected_lines(parsed), batch)
         records = parsed.where("status IS NULL")
-        if years := _years_of(records):
-            ratings = table.read().where(F.col("year").isin(years))
+        if years := _values_of(records, "year"):
+            ratings = table.read(years)
             table.replace_partitions(exports.upsert_ratings(ratings, records), years)
 
     run_batches(tables.stream(EXPORT_LINES, files_per_batch), apply_batch, table, every)
@@ -171,15 +179,36 @@ def stream_export_monitor(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep count, per site and day, of the lines that arrive, arrive late and are sent again."""
-    tables = HrTables(spark, data_dir)
-    table = PublishedTable(spark, output_dir or work_folder(spark, "stream"), EXPORT_MONITOR)
-    table.create_if_absent(exports.feed_counts(empty_table(spark, EXPORT_LINES)))
-    counts = exports.feed_counts(tables.stream(EXPORT_LINES, files_per_batch))
-    run_batches(counts, lambda totals, _: table.write(totals), table, every, output_mode="complete")
+    """Keep count, per site and day, of the lines that arrive, arrive late and are sent again.
+
+    A line may be sent again at any later time, so what has been seen can never be forgotten. It is
+    kept as a table of digests by week of export, of which a batch reads only its own weeks.
+    """
+    output_dir = output_dir or work_folder(spark, "stream")
+    table, seen = (_start_empty(spark, output_dir, kept) for kept in (EXPORT_MONITOR, SEEN_EXPORTS))
+
+    def apply_batch(lines: DataFrame, batch: int) -> None:
+        arrived = checkpoint_table(
+            exports.distinct_exports(lines).selectExpr("*", "trunc(export_date, 'week') AS week")
+        )
+        earlier = seen.read(_values_of(arrived, "week")).selectExpr("digest", "false AS is_new")
+        arrived = arrived.join(earlier, "digest", "left").fillna({"is_new": True})
+        # The counts go first: until they have this batch, its exports must still look new.
+        if is_pending(table, batch):
+            table.write(exports.add_to_feed_counts(table.read(), arrived), {"batch": batch})
+        append_once(seen, arrived.where("is_new").selectExpr(*SEEN_EXPORTS.columns), batch)
+
+    lines = HrTables(spark, data_dir).stream(EXPORT_LINES, files_per_batch)
+    run_batches(lines, apply_batch, table, every)
     return table.read()
 
 
-def _years_of(rows: DataFrame) -> list[int]:
+def _start_empty(spark: SparkSession, output_dir: str, layout: Table) -> PublishedTable:
+    table = PublishedTable.of(spark, output_dir, layout)
+    table.create_if_absent(empty_table(spark, layout))
+    return table
+
+
+def _values_of(rows: DataFrame, partition_column: str) -> list:
     """The partitions that a batch touches."""
-    return rows.selectExpr("collect_set(year)").first()[0]
+    return [value for (value,) in rows.select(partition_column).distinct().collect()]

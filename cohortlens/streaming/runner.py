@@ -12,7 +12,6 @@ def run_batches(
     apply_batch: Callable[[DataFrame, int], None],
     table: PublishedTable,
     every: str | None = None,
-    output_mode: str = "append",
 ) -> None:
     """Hand each batch and its number to ``apply_batch``, which updates ``table``.
 
@@ -23,7 +22,6 @@ def run_batches(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     query = (
         stream.writeStream.foreachBatch(apply_batch)
-        .outputMode(output_mode)
         .option("checkpointLocation", f"{table.path}/stream")
         .trigger(**trigger)
         .start()
@@ -34,7 +32,12 @@ def run_batches(
         query.stop()
 
 
+def is_pending(table: PublishedTable, batch: int) -> bool:
+    """Whether the table's recorded progress has yet to reach ``batch``."""
+    return batch > table.progress().get("batch", -1)
+
+
 def append_once(table: PublishedTable, rows: DataFrame, batch: int) -> None:
     """Append a batch's rows, unless the table records that it already has them."""
-    if batch > table.progress().get("batch", -1):
+    if is_pending(table, batch):
         table.append(rows, {"batch": batch})

@@ -33,7 +33,8 @@ def assert_same_rows(actual, expected) -> None:
     found, wanted = (sorted(rows_of(rows), key=_order) for rows in (actual, expected))
     assert len(found) == len(wanted), f"{len(found)} rows, expected {len(wanted)}"
     for row, other in zip(found, wanted):
-        assert row == other or (len(row) == len(other) and all(map(_close, row, other))), (row, other)
+        assert len(row) == len(other), (row, other)
+        assert row == other or all(map(_close, row, other)), (row, other)
 
 
 def assert_matches_sql(result: DataFrame, sql: str, connection: duckdb.DuckDBPyConnection) -> None:

@@ -5,21 +5,29 @@ from pathlib import Path
 
 import pytest
 
+from cohortlens.execution import CHUNK_SETTING, SMALL_TABLE_SETTING
 from cohortlens.session import build_session
+from cohortlens.sources.folders import Folder
+from tests.tables import awkward_rows, write_tables
+
+# Short Spark jobs run fastest with only the quick compiler and a simple collector.
+_JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn512m"
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
-    java_options = f"-XX:+UseParallelGC -Xmn512m -Dderby.stream.error.file={scratch}/derby.log"
+    derby_log = f"-Dderby.stream.error.file={scratch / 'derby.log'}"
     session = build_session(
         "cohortlens-tests",
         {
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
-            "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": java_options,
+            "spark.sql.ui.retainedExecutions": "20",
+            "spark.buffer.pageSize": "1m",
+            "spark.driver.memory": "3g",
+            "spark.driver.extraJavaOptions": f"{_JAVA_OPTIONS} {derby_log}",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -39,3 +47,49 @@ def small_dir() -> str:
 def medium_dir() -> str:
     """Sample tables for 2,000 employees."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    """Tables full of nulls, repeats, bad codes and a hot account."""
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_rows())
+
+
+@pytest.fixture
+def as_if_large(spark):
+    """Make the library take its paths for big data: no table is small, and four rows are hot."""
+    settings = {
+        SMALL_TABLE_SETTING: "-1",
+        CHUNK_SETTING: "3",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
+@pytest.fixture(params=["small", "large"])
+def at_either_size(request):
+    """Run a test once as it is and once `as_if_large`."""
+    if request.param == "large":
+        request.getfixturevalue("as_if_large")
+
+
+@pytest.fixture
+def stop_before(monkeypatch):
+    """Arrange for one failure just before a table's given version would become visible."""
+    create_file = Folder.create_file
+
+    def arrange(table: str, version: int = 1) -> None:
+        def failing(folder, name, content):
+            if (folder / name).endswith(f"/{table}/versions/{version}.json"):
+                monkeypatch.setattr(Folder, "create_file", create_file)
+                raise RuntimeError("simulated stop")
+            create_file(folder, name, content)
+
+        monkeypatch.setattr(Folder, "create_file", failing)
+
+    return arrange
