@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import re
 import typing
 from collections.abc import Callable, Mapping, Sequence
 from types import ModuleType, UnionType
@@ -19,6 +20,7 @@ from cohortlens.streaming import feeds
 QUERY_MODULES = (quality, benchmarks, matching, preparation, exploration, explanation)
 JOB_MODULES = (store, lookups, extract, loading, benchmarking, analysis, feeds)
 
+_COMMAND_SIGNATURE = re.compile(r"spark,\w+_(dir|path)")
 _OPTION_STYLES = {
     str: {},
     int: {"type": int},
@@ -29,14 +31,14 @@ _OPTION_STYLES = {
 
 
 def commands(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of ``modules`` that take a session first."""
+    """The public functions of ``modules`` that start with a session and a location."""
     return {
         name: function
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")
-        and next(iter(inspect.signature(function).parameters)) == "spark"
+        and _COMMAND_SIGNATURE.match(",".join(inspect.signature(function).parameters))
     }
 
 

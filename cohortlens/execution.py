@@ -1,15 +1,16 @@
 """Intermediate tables, size-checked broadcasts and concurrent Spark jobs."""
 
 import tempfile
-import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.sources.folders import Folder
+from cohortlens.sources.folders import WorkFolder
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -17,6 +18,8 @@ Result = TypeVar("Result")
 SMALL_TABLE_SETTING, DEFAULT_SMALL_TABLE_BYTES = "spark.cohortlens.smallTableBytes", 8 * 1024**2
 CHUNK_SETTING, DEFAULT_CHUNK_ROWS = "spark.cohortlens.chunkRows", 10_000
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def work_folder(spark: SparkSession, label: str) -> str:
     """Make a new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
@@ -25,11 +28,20 @@ def work_folder(spark: SparkSession, label: str) -> str:
         if not spark.sparkContext.master.startswith("local"):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
         root = tempfile.gettempdir()
-    folder = Folder(spark, f"{root.rstrip('/')}/cohortlens-{label}-{uuid.uuid4().hex}")
-    folder.create_until_exit()
+    folder = WorkFolder(spark, root, label)
+    if cleanup := _cleanup.get():
+        cleanup.callback(folder.remove)
     return folder.path
 
 
+@contextmanager
+def short_lived_work() -> Iterator[None]:
+    """Remove the work folders that are made within the block as soon as it ends."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
 def checkpoint_table(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into shared storage and return it as read from there.
 
@@ -42,10 +54,10 @@ def checkpoint_table(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def is_small(df: DataFrame) -> bool:
-    """Whether ``df`` fits in one task, going by the size of the files that it derives from."""
+def is_small(df: DataFrame, share: float = 1.0) -> bool:
+    """Whether ``df`` is within ``share`` of the small-table limit, going by its input files."""
     limit = int(df.sparkSession.conf.get(SMALL_TABLE_SETTING, str(DEFAULT_SMALL_TABLE_BYTES)))
-    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit * share
 
 
 def with_known_size(df: DataFrame) -> DataFrame:

@@ -57,6 +57,7 @@ def high_performer_report(
         "top_papi_gaps": lambda: comparison.top_papi_gaps(papi_gaps),
         "competency_gap": lambda: comparison.competency_gap(study.repaired_competencies, master),
         "context_crosstab": lambda: significance.context_crosstab(master),
+        "context_chi_square": lambda: significance.context_chi_square(master),
         "tenure_density": lambda: comparison.tenure_density(master),
     }
     written = _publish_all(spark, sections, output_dir or work_folder(spark, "report"))

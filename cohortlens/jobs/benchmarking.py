@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.catalog import RATING_RANGE
 from cohortlens.execution import broadcast_if_small, checkpoint_table, work_folder
 from cohortlens.jobs.loading import ExportLoader
 from cohortlens.operators import cohorts, rankings
@@ -28,10 +29,13 @@ RATES = "match_rates"
 RATE_CHANGES = "match_rate_changes"
 
 
-def apply_requests(benchmarks: DataFrame, requests: DataFrame, tables: HrTables) -> DataFrame:
+def apply_requests(
+    benchmarks: DataFrame, requests: DataFrame, tables: HrTables, valid_ratings_only: bool = False
+) -> DataFrame:
     """``benchmarks`` after ``requests`` have set their cohorts from the ratings in ``tables``."""
     roles = cohorts.employee_roles(tables[EMPLOYEES], tables[DIM_VALUES])
-    members = cohorts.requested_cohorts(requests, tables[PERFORMANCE], roles)
+    valid_ratings = RATING_RANGE if valid_ratings_only else None
+    members = cohorts.requested_cohorts(requests, tables[PERFORMANCE], roles, valid_ratings)
     incoming = cohorts.select_benchmark_cohorts(requests, members)
     return cohorts.upsert_benchmarks(benchmarks, incoming)
 
@@ -41,19 +45,23 @@ def benchmark_refresh(
     data_dir: str,
     output_dir: str | None = None,
     requests_dir: str | None = None,
+    valid_ratings_only: bool = False,
 ) -> DataFrame:
     """Give each requested vacancy the top-rated cohort of its role and year; return all vacancies.
 
     The benchmark table in ``output_dir`` starts as a copy of the one in ``data_dir``, or empty. The
-    requests are read from ``requests_dir`` if it is given. Nothing is recomputed if the table has
-    already been refreshed from the very same files.
+    requests are read from ``requests_dir`` if it is given. Unless ``valid_ratings_only`` is set, a
+    stray rating such as 99 counts as the best. Nothing is recomputed if the table has already been
+    refreshed in the same way from the very same files.
     """
     output_dir = output_dir or work_folder(spark, "benchmarks")
     tables = HrTables(spark, output_dir, requests_dir or data_dir, data_dir)
     stored = PublishedTable.of(spark, output_dir, BENCHMARKS)
-    inputs = {"inputs": tables.fingerprint(REQUESTS, EMPLOYEES, PERFORMANCE, DIM_VALUES)}
+    files = tables.fingerprint(REQUESTS, EMPLOYEES, PERFORMANCE, DIM_VALUES)
+    inputs = {"files": files, "valid_ratings_only": valid_ratings_only}
     if stored.progress() != inputs:
-        refreshed = apply_requests(tables.or_empty(BENCHMARKS), tables[REQUESTS], tables)
+        existing = tables.or_empty(BENCHMARKS)
+        refreshed = apply_requests(existing, tables[REQUESTS], tables, valid_ratings_only)
         stored.write(refreshed.selectExpr(*BENCHMARKS.columns), inputs)
     return stored.read()
 

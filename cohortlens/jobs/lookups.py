@@ -1,17 +1,24 @@
 """Loading the lookup tables and the variable map from their CSV files."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.execution import checkpoint_table, run_concurrently, work_folder
-from cohortlens.functions.sqltext import ident, literal
+from cohortlens.functions.sqltext import literal
 from cohortlens.operators.integrity import check_unique
+from cohortlens.operators.population import stack_dimensions
 from cohortlens.operators.reshape import union_all
-from cohortlens.schemas import DIM_VALUES, DIMENSIONS, PILLARS, VARIABLE_MAP, Table
+from cohortlens.schemas import (
+    DIM_VALUES,
+    DIMENSION_TABLES,
+    PILLARS,
+    VARIABLE_MAP,
+    SchemaError,
+    Table,
+)
 from cohortlens.sources.csv_files import read_csv_table
 from cohortlens.sources.published import publish
-from cohortlens.sources.tables import SchemaError
+
+LOOKUPS = {**DIMENSION_TABLES, "pillar": PILLARS}
 
 # The column titles of the variable map's file, in their order, with the column that each becomes.
 VARIABLE_MAP_TITLES = {
@@ -25,39 +32,29 @@ VARIABLE_MAP_TITLES = {
 VARIABLE_MAP_ENCODING = "ISO-8859-1"
 
 
-def dimension_table(dimension: str) -> Table:
-    """The layout of one dimension's own lookup table."""
-    return Table(f"dim_{dimension}", {f"{dimension}_id": "bigint", "name": "string"})
-
-
 def load_lookup_files(
-    spark: SparkSession,
-    csv_dir: str,
-    output_dir: str | None = None,
-    dimensions: Sequence[str] = DIMENSIONS,
+    spark: SparkSession, csv_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load the lookup files into one typed table each, and list all their entries.
+    """Load the ten lookup files into one typed table each, and list all their entries.
 
-    The files are ``dim_<dimension>.csv`` and ``dim_competency_pillars.csv``. The dimensions are
-    also stacked into ``dim_values``, which is what the queries read.
+    A file's name ends in its table's, as in ``dim_areas.csv``. The nine dimensions are also stacked
+    into ``dim_values``, which is what the queries read.
     """
     output_dir = output_dir or work_folder(spark, "lookups")
-    lookups = {**{name: dimension_table(name) for name in dimensions}, "pillar": PILLARS}
 
-    def load(lookup: str) -> DataFrame:
-        table = lookups[lookup]
-        rows = read_csv_table(spark, f"{csv_dir}/{table.name}.csv", table)
-        key, label = map(ident, table.columns)
-        return publish(rows, output_dir, table.name).selectExpr(
-            f"{literal(lookup)} AS lookup", f"string({key}) AS lookup_key", f"{label} AS label"
-        )
+    def load(table: Table) -> DataFrame:
+        rows = read_csv_table(spark, f"{csv_dir}/*{table.name}.csv", table)
+        return publish(rows, output_dir, table.name)
 
-    entries = union_all(run_concurrently(spark, load, lookups))
-    stacked = entries.where("lookup != 'pillar'").selectExpr(
-        "bigint(lookup_key) AS dim_id", "lookup AS dimension", "label AS name"
-    )
+    loaded = dict(zip(LOOKUPS, run_concurrently(spark, load, LOOKUPS.values())))
+    stacked = stack_dimensions({dimension: loaded[dimension] for dimension in DIMENSION_TABLES})
     publish(stacked, output_dir, DIM_VALUES.name)
-    return entries
+    return union_all(
+        rows.toDF("key", "label").selectExpr(
+            f"{literal(lookup)} AS lookup", "string(key) AS lookup_key", "label"
+        )
+        for lookup, rows in loaded.items()
+    )
 
 
 def load_variable_map(

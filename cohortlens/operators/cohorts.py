@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cohortlens.catalog import RATING_RANGE
 from cohortlens.execution import broadcast_if_small, checkpoint_table, with_known_size
 from cohortlens.functions.sqltext import exprs, within
+from cohortlens.operators.joins import join_skewed
 from cohortlens.operators.population import with_dimension_names
 from cohortlens.operators.reshape import union_all
 
@@ -54,7 +55,7 @@ def top_rated(ratings: DataFrame, keys: Sequence[str] = ROLE_YEAR) -> DataFrame:
             )
         )
     )
-    members = ratings.join(broadcast_if_small(with_known_size(tops)), [*keys, "rating"])
+    members = join_skewed(ratings, with_known_size(tops), [*keys, "rating"])
     return members.withColumnRenamed("rating", "top_rating")
 
 
@@ -104,14 +105,16 @@ def cohort_turnover(members: DataFrame) -> DataFrame:
     )
 
 
-def requested_cohorts(requests: DataFrame, performance: DataFrame, roles: DataFrame) -> DataFrame:
+def requested_cohorts(
+    requests: DataFrame,
+    performance: DataFrame,
+    roles: DataFrame,
+    valid_ratings: tuple[int, int] | None = None,
+) -> DataFrame:
     """The `top_rated` members, worked out only for the roles and years that ``requests`` name."""
     wanted = broadcast_if_small(requests.selectExpr("role_name", "rating_year AS year"))
-    return top_rated(
-        role_ratings(
-            performance.join(wanted, "year", "semi"), roles.join(wanted, "role_name", "semi")
-        )
-    )
+    in_years = performance.join(wanted, "year", "semi")
+    return top_rated(role_ratings(in_years, roles.join(wanted, "role_name", "semi"), valid_ratings))
 
 
 def select_benchmark_cohorts(requests: DataFrame, members: DataFrame) -> DataFrame:

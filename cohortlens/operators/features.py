@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cohortlens.catalog import (
     CONTEXT_DIMENSIONS,
@@ -69,7 +70,7 @@ class FeatureGroups:
 
 def mbti_indicators(profiles: DataFrame) -> DataFrame:
     """Normalise ``mbti`` and add its eight flags, which are all 0 unless it has four letters."""
-    normal = profiles.withColumn("mbti", *exprs(normal_code("mbti")))
+    normal = profiles.withColumn("mbti", F.expr(normal_code("mbti")))
     return normal.selectExpr(
         "*",
         *(
@@ -156,12 +157,17 @@ def encode_categories(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
     lookup, encoded = broadcast_if_small(codes), df
     for name, label in labels.items():
+        known, code = ident(f"_known_{name}"), ident(f"_code_{name}")
         own = lookup.where(f"feature = {literal(name)}").selectExpr(
-            "value AS _label", f"code AS {ident(name)}"
+            f"value AS {known}", f"code AS {code}"
         )
-        labelled = encoded.selectExpr(f"* EXCEPT ({ident(name)})", f"{label} AS _label")
-        encoded = labelled.join(own, "_label", "left").drop("_label")
-    return encoded.selectExpr(*map(ident, df.columns))
+        encoded = encoded.join(own, F.expr(f"{label} = {known}"), "left")
+    return encoded.selectExpr(
+        *(
+            f"{ident(f'_code_{name}')} AS {ident(name)}" if name in labels else ident(name)
+            for name in df.columns
+        )
+    )
 
 
 def model_matrix(master: DataFrame, groups: FeatureGroups) -> DataFrame:

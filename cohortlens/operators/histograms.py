@@ -9,20 +9,31 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from cohortlens.execution import broadcast_if_small, checkpoint_table, is_small, with_known_size
+from cohortlens.execution import (
+    broadcast_if_small,
+    checkpoint_table,
+    is_small,
+    rows_per_chunk,
+    with_known_size,
+)
 from cohortlens.functions.sqltext import exprs, idents, over
 from cohortlens.operators.joins import join_null_safe
 
 MEDIAN = {"median_value": 0.5}
 QUARTILES = {"q1": 0.25, "median_value": 0.5, "q3": 0.75}
 
+_PRESENT = "sum(IF(value IS NULL, 0, n))"
+# ``percentile`` holds a group's values as objects, which take far more room than they do on disk.
+_TINY = 1 / 8
+
 
 def value_counts(
     df: DataFrame, keys: Sequence[str], value: str = "value", weight: str = "1"
 ) -> DataFrame:
     """The histogram of the expression ``value`` in each group. Null is counted as a value."""
-    counts = df.groupBy(*exprs(*keys, f"double({value}) AS value"))
-    return with_known_size(counts.agg(*exprs(f"sum({weight}) AS n")))
+    values = df.groupBy(*exprs(*keys, f"double({value}) AS value"))
+    counts = values.agg(*exprs(f"sum({weight}) AS n"))
+    return counts if is_small(counts, _TINY) else checkpoint_table(counts)
 
 
 def running_totals(
@@ -65,26 +76,21 @@ def quantiles(
 
     Quantiles are linearly interpolated. Null values are ignored, and a group of them gets nulls.
     """
-    present = "sum(IF(value IS NULL, 0, n))"
-    if is_small(counts):
-        columns = [f"percentile(value, {p}D, n) AS {name}" for name, p in wanted.items()]
-    else:
-        distinct = counts.groupBy(*keys, "value").agg(*exprs(f"{present} AS n"))
-        counts = running_totals(distinct, keys, ["value"], "n")
-        columns = [f"{_interpolated(p)} AS {name}" for name, p in wanted.items()]
-    return counts.groupBy(*keys).agg(*exprs(f"{present} AS value_count", *columns))
+    if not _groups_fit_a_task(counts, keys):
+        return _quantiles_by_rank(counts, keys, wanted)
+    columns = [f"percentile(value, {p}D, n) AS {name}" for name, p in wanted.items()]
+    return counts.groupBy(*keys).agg(*exprs(f"{_PRESENT} AS value_count", *columns))
 
 
 def with_quantiles(
     counts: DataFrame, keys: Sequence[str], wanted: Mapping[str, float] = MEDIAN
 ) -> DataFrame:
     """Every row of a histogram with the `quantiles` of its group."""
-    if is_small(counts):
-        group = over(keys)
-        columns = [f"percentile(value, {p}D, n) {group} AS {name}" for name, p in wanted.items()]
-        return counts.selectExpr("*", *columns)
-    found = checkpoint_table(quantiles(counts, keys, wanted).drop("value_count"))
-    return join_null_safe(counts, broadcast_if_small(found), keys)
+    if not _groups_fit_a_task(counts, keys):
+        found = checkpoint_table(_quantiles_by_rank(counts, keys, wanted).drop("value_count"))
+        return join_null_safe(counts, broadcast_if_small(found), keys)
+    columns = [f"percentile(value, {p}D, n) {over(keys)} AS {name}" for name, p in wanted.items()]
+    return counts.selectExpr("*", *columns)
 
 
 def describe(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -95,7 +101,7 @@ def describe(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
         .groupBy(*keys, *QUARTILES)
         .agg(
             *exprs(
-                "sum(IF(value IS NULL, 0, n)) AS value_count",
+                f"{_PRESENT} AS value_count",
                 "sum(n * (value - median_value)) AS shift",
                 "sum(n * pow(value - median_value, 2)) AS squares",
                 "min(value) AS min_value",
@@ -115,6 +121,21 @@ def describe(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _groups_fit_a_task(counts: DataFrame, keys: Sequence[str]) -> bool:
+    if is_small(counts, _TINY):
+        return True
+    return counts.groupBy(*keys).count().where(f"count > {rows_per_chunk(counts)}").isEmpty()
+
+
+def _quantiles_by_rank(
+    counts: DataFrame, keys: Sequence[str], wanted: Mapping[str, float]
+) -> DataFrame:
+    distinct = counts.groupBy(*keys, "value").agg(*exprs(f"{_PRESENT} AS n"))
+    ranked = running_totals(distinct, keys, ["value"], "n")
+    columns = [f"{_interpolated(p)} AS {name}" for name, p in wanted.items()]
+    return ranked.groupBy(*keys).agg(*exprs("sum(n) AS value_count", *columns))
+
+
 def _interpolated(probability: float) -> str:
     position = f"{probability}D * (weight_total - 1)"
     lower, upper = (

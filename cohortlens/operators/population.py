@@ -1,6 +1,6 @@
 """Who is analysed, and the organisation names that describe them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from cohortlens.execution import broadcast_if_small
 from cohortlens.functions.numbers import finite
 from cohortlens.functions.sqltext import exprs, literal, within
 from cohortlens.operators.joins import join_skewed
+from cohortlens.operators.reshape import union_all
 from cohortlens.schemas import DIMENSIONS, PROFILES
 
 
@@ -39,6 +40,14 @@ def restrict_to_population(rows: DataFrame, population: DataFrame) -> DataFrame:
     return join_skewed(rows, population.select("employee_id"), ["employee_id"], "semi")
 
 
+def stack_dimensions(lookups: Mapping[str, DataFrame]) -> DataFrame:
+    """Turn one lookup per dimension, of ``<dimension>_id`` and ``name``, into ``dim_values``."""
+    return union_all(
+        rows.selectExpr(f"{dimension}_id AS dim_id", f"{literal(dimension)} AS dimension", "name")
+        for dimension, rows in lookups.items()
+    )
+
+
 def with_dimension_names(
     employees: DataFrame, dim_values: DataFrame, dimensions: Sequence[str] = DIMENSIONS
 ) -> DataFrame:

@@ -14,6 +14,7 @@ from cohortlens.execution import (
 from cohortlens.functions.numbers import round_rate
 from cohortlens.functions.sqltext import exprs, literals, over
 from cohortlens.operators.histograms import describe, value_counts
+from cohortlens.operators.joins import join_skewed
 from cohortlens.operators.population import with_dimension_names
 from cohortlens.operators.rates import CANDIDATE, rate_candidates
 from cohortlens.operators.reshape import expand_copies, melt, split_copies, top_k
@@ -105,7 +106,7 @@ def rank_workforce(
     )
     roles = with_known_size(benchmarks.select("job_vacancy_id", "role_name"))
     return (
-        candidates.join(broadcast_if_small(with_known_size(ranks)), level)
+        join_skewed(candidates, with_known_size(ranks), level)
         .join(broadcast_if_small(roles), "job_vacancy_id")
         .selectExpr(
             *CANDIDATE,

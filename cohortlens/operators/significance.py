@@ -175,6 +175,11 @@ def categorical_feature_tests(
     )
 
 
+def context_chi_square(members: DataFrame, features: Sequence[str] = CONTEXT_COLUMNS) -> DataFrame:
+    """Just the chi-square test of each text feature, without a minimum number of values."""
+    return categorical_feature_tests(members, features, min_observations=0).drop("cramers_v")
+
+
 def context_crosstab(members: DataFrame, features: Sequence[str] = CONTEXT_COLUMNS) -> DataFrame:
     """The count and share of each category within each class, with the test of its feature."""
     cells = _contingency(members, features).selectExpr(

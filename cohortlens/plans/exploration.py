@@ -105,6 +105,12 @@ def context_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     return significance.context_crosstab(population(HrTables(spark, data_dir), CONTEXT_DIMENSIONS))
 
 
+def context_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per organisation attribute with its test of independence, however few have it."""
+    members = population(HrTables(spark, data_dir), CONTEXT_DIMENSIONS)
+    return significance.context_chi_square(members)
+
+
 def top_mbti_types(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The commonest personality types in each class."""
     return comparison.top_mbti_types(population_profiles(HrTables(spark, data_dir)), k)

@@ -1,12 +1,12 @@
 """The intermediate tables of an analysis, each built when first needed and then shared."""
 
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
 from cohortlens.catalog import LABEL
-from cohortlens.execution import checkpoint_table
+from cohortlens.execution import checkpoint_table, run_concurrently
 from cohortlens.operators import cleaning, comparison, features, formula, models, significance
 from cohortlens.operators.population import (
     rated_population,
@@ -147,6 +147,7 @@ class Study(AssessmentStudy):
         super().__init__(tables)
         self.features = features.FeatureGroups.of(tables.catalog, include_papi)
         self._dimensions = dimensions
+        self._include_papi = include_papi
         self._forest_settings = forest
 
     @cached_property
@@ -197,14 +198,27 @@ class Study(AssessmentStudy):
             "papi": self.clean_papi,
         }
 
+    def wide_table(self, *blocks: str) -> DataFrame:
+        """The master table with only the given ``blocks``: 'papi', 'strength', 'competency'."""
+        # The parts share nothing but the profiles, so their medians can be found side by side.
+        spark = self.profiles.sparkSession
+        parts = ["clean_profiles", *(f"{block}_columns" for block in blocks)]
+        return features.build_master(*run_concurrently(spark, partial(getattr, self), parts))
+
     @cached_property
     def master(self) -> DataFrame:
-        blocks = self.papi_columns, self.strength_columns, self.competency_columns
-        return checkpoint_table(features.build_master(self.clean_profiles, *blocks))
+        return checkpoint_table(self.wide_table("papi", "strength", "competency"))
+
+    @cached_property
+    def feature_table(self) -> DataFrame:
+        """As much of the master table as the tests and models use."""
+        if self._include_papi:
+            return self.master
+        return checkpoint_table(self.wide_table("strength", "competency"))
 
     @cached_property
     def matrix(self) -> DataFrame:
-        return checkpoint_table(features.model_matrix(self.master, self.features))
+        return checkpoint_table(features.model_matrix(self.feature_table, self.features))
 
     @cached_property
     def forest(self) -> models.Forest:
@@ -220,15 +234,14 @@ class Study(AssessmentStudy):
     @cached_property
     def feature_tests(self) -> dict[str, DataFrame]:
         """The results of the three families of tests, by kind of feature."""
-        families = {
-            "numeric": significance.numeric_feature_tests,
-            "binary": significance.binary_feature_tests,
-            "categorical": significance.categorical_feature_tests,
-        }
-        return {
-            kind: checkpoint_table(test(self.master, getattr(self.features, kind)))
-            for kind, test in families.items()
+        table, kinds = self.feature_table, self.features
+        tests = {
+            "numeric": significance.numeric_feature_tests(table, kinds.numeric),
+            "binary": significance.binary_feature_tests(table, kinds.binary),
+            "categorical": significance.categorical_feature_tests(table, kinds.categorical),
         }
+        results = run_concurrently(self.tables.spark, checkpoint_table, tests.values())
+        return dict(zip(tests, results))
 
     @cached_property
     def formula(self) -> DataFrame:

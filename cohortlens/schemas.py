@@ -3,17 +3,23 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-DIMENSIONS = (
-    "company",
-    "area",
-    "position",
-    "department",
-    "division",
-    "directorate",
-    "grade",
-    "education",
-    "major",
-)
+# The organisation attributes of an employee, each with the name of its own lookup table.
+_LOOKUP_NAMES = {
+    "company": "dim_companies",
+    "area": "dim_areas",
+    "position": "dim_positions",
+    "department": "dim_departments",
+    "division": "dim_divisions",
+    "directorate": "dim_directorates",
+    "grade": "dim_grades",
+    "education": "dim_education",
+    "major": "dim_majors",
+}
+DIMENSIONS = tuple(_LOOKUP_NAMES)
+
+
+class SchemaError(ValueError):
+    """An input does not have the columns, types or keys that are declared for it."""
 
 
 @dataclass(frozen=True)
@@ -87,6 +93,10 @@ DIM_VALUES = Table(
     {"dim_id": "bigint", "dimension": "string", "name": "string"},
     unique_keys=(("dimension", "dim_id"), ("dimension", "name")),
 )
+DIMENSION_TABLES = {
+    dimension: Table(name, {f"{dimension}_id": "bigint", "name": "string"})
+    for dimension, name in _LOOKUP_NAMES.items()
+}
 PILLARS = Table(
     "dim_competency_pillars",
     {"pillar_code": "string", "pillar_label": "string"},

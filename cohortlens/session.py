@@ -15,6 +15,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A single job generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Forest training shuffles objects, which Java serialisation handles slowly.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.sql.session.timeZone": "UTC",
     # Recording Python call sites costs several JVM calls for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

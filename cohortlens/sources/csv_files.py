@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.functions.sqltext import ident
-from cohortlens.schemas import Table
+from cohortlens.schemas import SchemaError, Table
 
 
 def read_csv_table(
@@ -14,15 +14,18 @@ def read_csv_table(
     table: Table,
     header: Sequence[str] | None = None,
     encoding: str = "UTF-8",
-    line_end: str = "\r\n",
 ) -> DataFrame:
-    """Read an RFC 4180 file with the columns of ``table``.
+    """Read an RFC 4180 file, with either kind of line end, into the columns of ``table``.
 
     Text stays exactly as written and empty fields are null. Reading fails on a record that does not
     fit, or on a header other than ``header``, which defaults to the column names.
     """
     titles = header or list(table.columns)
     ddl = ", ".join(f"{ident(title)} {kind}" for title, kind in zip(titles, table.columns.values()))
+    # Left to detect the line end itself, Spark would also rewrite line breaks inside quotes.
+    first_line = spark.read.text(path, lineSep="\n").selectExpr("endswith(value, '\\r')").first()
+    if first_line is None:
+        raise SchemaError(f"{path} has no header")
     rows = spark.read.schema(ddl).csv(
         path,
         header=True,
@@ -31,7 +34,7 @@ def read_csv_table(
         multiLine=True,
         escape='"',
         unescapedQuoteHandling="RAISE_ERROR",
-        lineSep=line_end,
+        lineSep="\r\n" if first_line[0] else "\n",
         encoding=encoding,
     )
     return rows.toDF(*table.columns)

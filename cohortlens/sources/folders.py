@@ -42,12 +42,18 @@ class Folder:
         if self.has(name) or not self._files.rename(draft, self._resolve(name)):
             raise FileExistsError(self / name)
 
-    def create_until_exit(self) -> None:
-        """Create this folder, which must be new, and have it removed when the application ends."""
-        if self._files.exists(self._root):
-            raise FileExistsError(self.path)
+    def _resolve(self, name: str):
+        return self._path_class(self / name)
+
+
+class WorkFolder(Folder):
+    """A folder with a new, random name under ``parent``. It goes when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/cohortlens-{label}-{uuid.uuid4().hex}")
         self._files.mkdirs(self._root)
         self._files.deleteOnExit(self._root)
 
-    def _resolve(self, name: str):
-        return self._path_class(self / name)
+    def remove(self) -> None:
+        self._files.delete(self._root, True)
+        self._files.cancelDeleteOnExit(self._root)

@@ -112,14 +112,17 @@ class PublishedTable:
         return [name for name in names if unquote(name.rpartition("=")[2]) in wanted]
 
     def _publish(self, rows: DataFrame, kept: list[str], progress: Progress) -> None:
-        number = self.version() + 1
+        number, schema = self.version() + 1, rows.schema.jsonValue()
+        if kept:
+            earlier = self._current()["schema"]["fields"]
+            schema["fields"] += [field for field in earlier if field["name"] not in rows.columns]
         target = f"data/write={uuid.uuid4()}"
         rows.write.parquet(self._folder / target, partitionBy=self._partition_by)
         if self._partition_by:
             added = [f"{target}/{partition}" for partition in self._folder.subfolders(target)]
         else:
             added = [target]
-        listing = {"schema": rows.schema.jsonValue(), "folders": kept + added, "progress": progress}
+        listing = {"schema": schema, "folders": kept + added, "progress": progress}
         self._folder.create_file(f"versions/{number}.json", json.dumps(listing).encode())
 
     def _has_version(self, number: int) -> bool:

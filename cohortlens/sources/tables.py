@@ -6,17 +6,13 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.catalog import Catalog
-from cohortlens.schemas import Table
+from cohortlens.schemas import SchemaError, Table
 from cohortlens.sources.folders import Folder
 from cohortlens.sources.published import PublishedTable
 
 CATALOG_FILE = "catalog.json"
 
 
-class SchemaError(ValueError):
-    """An input does not have the columns, types or keys that are declared for it."""
-
-
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:
     """A frame with the table's columns and no rows."""
     return spark.createDataFrame([], table.ddl).limit(0)

@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from cohortlens.execution import short_lived_work
 from cohortlens.sources.published import PublishedTable
 
 
@@ -19,9 +20,14 @@ def run_batches(
     as '5 minutes', it keeps looking for new ones. After a stop Spark replays the unfinished batch,
     so applying a batch twice must do no harm.
     """
+
+    def apply_and_tidy(rows: DataFrame, batch: int) -> None:
+        with short_lived_work():
+            apply_batch(rows, batch)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     query = (
-        stream.writeStream.foreachBatch(apply_batch)
+        stream.writeStream.foreachBatch(apply_and_tidy)
         .option("checkpointLocation", f"{table.path}/stream")
         .trigger(**trigger)
         .start()

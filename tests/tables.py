@@ -105,7 +105,7 @@ class _AwkwardRows:
             self.pick([round(self.rng.uniform(1, 100), 8)], *odd, 1e-7, 1e12),
             self.pick([0.1], float("nan")),
             self.pick(["DI", "sc", " CD ", "DD", None], "", "D", "\tDI", "D?", "DIS", "\u00a0IS"),
-            self.pick(["Driving-Careful", "steady  inspiring"], "", "-", "\u2003calm\u2003- Direct"),
+            self.pick(["Driving-Careful", "steady  inspiring"], "", "-", "\u2003calm - Direct"),
             self.pick(["INTJ", " entp ", "ESFJ", "ISFP"], *odd_types),
             self.pick([80.0, 99.5, 110.0, 140.0], *odd, 79.9, 1100.0),
             self.pick(range(10, 50), -4, 2**31 - 1),

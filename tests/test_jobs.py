@@ -8,7 +8,7 @@ from cohortlens import cli, schemas
 from cohortlens.jobs import analysis, benchmarking, loading, store
 from cohortlens.plans.scoring import Scoring
 from cohortlens.sources.published import PublishedTable
-from cohortlens.sources.tables import HrTables, SchemaError
+from cohortlens.sources.tables import HrTables
 from tests.compare import assert_matches_definition, assert_same_rows, rows_of
 from tests.tables import NOON, add_file, export_lines, write_tables
 
@@ -34,7 +34,7 @@ def test_store_writes_nothing_if_a_schema_is_wrong(spark, tmp_path, output):
     for table in schemas.STORE_TABLES:
         wrong = schemas.Table(table.name, {"employee_id": "string", "rank": "bigint"})
         add_file(tmp_path, wrong if table is schemas.STRENGTHS else table, [])
-    with pytest.raises(SchemaError, match="rank is bigint, expected int; theme is missing"):
+    with pytest.raises(schemas.SchemaError, match="rank is bigint, expected int; theme is missing"):
         store.create_hr_store(spark, str(tmp_path), output)
     assert not (tmp_path / "output").exists()
 
@@ -100,9 +100,9 @@ def test_refresh_creates_the_table_and_later_changes_only_role_and_cohort(spark,
     add_file(tmp_path, schemas.PERFORMANCE, zip(roles, [2025] * 5, [4, 4, 3, 5, 99]))
     requests = str(tmp_path / "requests")
 
-    def refresh(*rows):
+    def refresh(*rows, **options):
         add_file(requests, schemas.REQUESTS, rows)
-        return benchmarking.benchmark_refresh(spark, str(tmp_path), output, requests)
+        return benchmarking.benchmark_refresh(spark, str(tmp_path), output, requests, **options)
 
     created = refresh((1, "V", "Clerk", "Entry", "Files", 2025, NOON))
     assert_same_rows(created, [("V", "Clerk", "Entry", "Files", ["A", "B"], None, NOON)])
@@ -110,6 +110,7 @@ def test_refresh_creates_the_table_and_later_changes_only_role_and_cohort(spark,
     without_cohort = 3, "V", "Clerk", "", "", 1999, later
     updated = refresh((2, "V", "Lead", "Head", "", 2025, later), without_cohort)
     assert_same_rows(updated, [("V", "Lead", "Entry", "Files", ["E"], None, NOON)])
+    assert refresh(valid_ratings_only=True).first().selected_talent_ids == ["D"]
 
 
 def test_ranking_resumes_after_the_refresh_and_replaces_single_vacancies(

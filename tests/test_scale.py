@@ -12,6 +12,7 @@ from cohortlens.operators import cleaning, histograms
 from cohortlens.operators.joins import join_skewed
 from cohortlens.operators.reshape import literal_frame
 from cohortlens.plans import matching
+from cohortlens.sources.folders import Folder
 from tests.compare import assert_same_rows
 from tests.tables import write_tables
 
@@ -106,3 +107,11 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     files = execution.checkpoint_table(spark.range(3)).inputFiles()
     assert files and all(shared.removeprefix("file:") in path for path in files)
+
+
+def test_short_lived_work_removes_only_its_own_folders(spark):
+    lasting = execution.work_folder(spark, "lasting")
+    with execution.short_lived_work():
+        passing = execution.work_folder(spark, "passing")
+        assert Folder(spark, passing).has(".")
+    assert Folder(spark, lasting).has(".") and not Folder(spark, passing).has(".")

@@ -10,7 +10,7 @@ from cohortlens.jobs import extract, lookups
 from cohortlens.operators.reshape import literal_frame
 from cohortlens.sources.database import Database
 from cohortlens.sources.published import PublishedTable
-from cohortlens.sources.tables import HrTables, SchemaError
+from cohortlens.sources.tables import HrTables
 from tests.compare import assert_same_rows
 
 LABELS = [" padded ", 'say "hi", twice', "two\r\nlines", "a\nb", "back\\", "#é", '""', None]
@@ -49,22 +49,29 @@ def test_a_stopped_write_leaves_the_old_version(spark, tmp_path, stop_before):
     assert_same_rows(table.read(), [("new", 3)])
 
 
-def test_lookup_files_round_trip(spark, tmp_path):
-    write_csv(tmp_path / "dim_area.csv", [("area_id", "name"), *enumerate(LABELS)])
-    write_csv(tmp_path / "dim_competency_pillars.csv", [schemas.PILLARS.columns, ("ADP", "x, y")])
-    output = str(tmp_path / "out")
-    entries = lookups.load_lookup_files(spark, str(tmp_path), output, dimensions=["area"])
-    areas = [("area", str(key), label) for key, label in enumerate(LABELS)]
-    assert_same_rows(entries, [*areas, ("pillar", "ADP", "x, y")])
+@pytest.fixture
+def lookup_files(tmp_path):
+    """A folder with every lookup's file, each holding only its header."""
+    for table in lookups.LOOKUPS.values():
+        write_csv(tmp_path / f"export - {table.name}.csv", [table.columns])
+    return tmp_path
+
+
+@pytest.mark.parametrize("line_end", ["\r\n", "\n"])
+def test_lookup_files_round_trip(spark, lookup_files, line_end):
+    rows = [("area_id", "name"), *enumerate(LABELS)]
+    write_csv(lookup_files / "export - dim_areas.csv", rows, line_end=line_end)
+    output = str(lookup_files / "output")
+    entries = lookups.load_lookup_files(spark, str(lookup_files), output)
+    assert_same_rows(entries, [("area", str(key), label) for key, label in enumerate(LABELS)])
     stacked = [(key, "area", label) for key, label in enumerate(LABELS)]
     assert_same_rows(HrTables(spark, output)[schemas.DIM_VALUES], stacked)
 
 
-def test_a_wrong_header_is_refused(spark, tmp_path):
-    swapped = [("pillar_label", "pillar_code"), ("a", "b")]
-    write_csv(tmp_path / "dim_competency_pillars.csv", swapped)
+def test_a_wrong_header_is_refused(spark, lookup_files):
+    write_csv(lookup_files / "export - dim_grades.csv", [("area_id", "name"), (1, "Depot")])
     with pytest.raises(Exception, match="CSV header does not conform"):
-        lookups.load_lookup_files(spark, str(tmp_path), dimensions=[])
+        lookups.load_lookup_files(spark, str(lookup_files))
 
 
 def test_variable_map_round_trip(spark, tmp_path):
@@ -75,7 +82,7 @@ def test_variable_map_round_trip(spark, tmp_path):
 
 def test_a_repeated_variable_is_refused(spark, tmp_path):
     rows = [lookups.VARIABLE_MAP_TITLES, *[("IQ", "total", "", "", "Mind", "")] * 2]
-    with pytest.raises(SchemaError, match="'total' more than once"):
+    with pytest.raises(schemas.SchemaError, match="'total' more than once"):
         lookups.load_variable_map(spark, write_csv(tmp_path / "map.csv", rows), str(tmp_path))
     assert not PublishedTable.of(spark, str(tmp_path), schemas.VARIABLE_MAP).exists()
 
@@ -90,9 +97,28 @@ def test_connection_settings_are_required_and_never_shown():
         Database.from_environment({})
 
 
-def test_extracts_hold_exactly_the_populations_rows(spark, tmp_path, monkeypatch):
-    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
-    monkeypatch.setenv("HR_DB_URL", url)
+@pytest.fixture
+def url(monkeypatch) -> str:
+    """An empty in-process database, which the environment names."""
+    address = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    monkeypatch.setenv("HR_DB_URL", address)
+    return address
+
+
+def test_a_database_with_a_table_per_dimension_becomes_a_store(spark, tmp_path, url):
+    for name, table in schemas.DIMENSION_TABLES.items():
+        literal_frame(spark, f"{name}_id int, name string", [(1, name)]).write.jdbc(url, table.name)
+    ratings = [("A", 2025, 5), ("A", None, None), (None, 2024, 99)]
+    literal_frame(spark, schemas.PERFORMANCE.ddl, ratings).write.jdbc(url, "performance_yearly")
+    absent = {table.name for table in schemas.STORE_TABLES} - {"performance_yearly", "dim_values"}
+    extract.import_database(spark, str(tmp_path), skip=sorted(absent), separate_lookups=True)
+    store = HrTables(spark, str(tmp_path))
+    assert_same_rows(store[schemas.PERFORMANCE], ratings)
+    assert_same_rows(store[schemas.DIM_VALUES], [(1, name, name) for name in schemas.DIMENSIONS])
+    store.verify(schemas.DIM_VALUES)
+
+
+def test_extracts_hold_exactly_the_populations_rows(spark, tmp_path, url):
     blanks = [None] * 9
     papi = [("A", "S", score) for score in (None, -1, 5, 5, 10)]
     contents = [
