@@ -14,7 +14,7 @@ import cohortlens
 from cohortlens.jobs import analysis, benchmarking, extract, loading, lookups, store
 from cohortlens.plans import benchmarks, explanation, exploration, matching, preparation, quality
 from cohortlens.session import build_session
-from cohortlens.sources.published import publish
+from cohortlens.sources.published import PublishedTable
 from cohortlens.streaming import feeds
 
 QUERY_MODULES = (quality, benchmarks, matching, preparation, exploration, explanation)
@@ -64,7 +64,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     publish_to, show = options.pop("publish_to"), options.pop("show")
     result = function(spark or build_session(f"cohortlens {name}"), **options)
     if publish_to:
-        result = publish(result, publish_to, name)
+        table = PublishedTable(result.sparkSession, publish_to, name)
+        table.write(result)
+        result = table.read(ordered=True)
     if show:
         result.show(show, truncate=60)
 

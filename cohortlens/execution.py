@@ -75,6 +75,21 @@ def rows_per_chunk(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get(CHUNK_SETTING, str(DEFAULT_CHUNK_ROWS)))
 
 
+def fan_out_partitions(df: DataFrame) -> int:
+    """How many partitions to ask for ahead of a step that multiplies the rows of ``df``.
+
+    Left to itself, adaptive execution merges partitions by their size before that step.
+    """
+    spark = df.sparkSession
+    useful = max(spark.sparkContext.defaultParallelism, len(df.inputFiles()))
+    return min(useful, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys`` into `fan_out_partitions`."""
+    return df.repartition(fan_out_partitions(df), *keys)
+
+
 def run_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], threads: int = 8
 ) -> list[Result]:

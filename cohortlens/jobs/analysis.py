@@ -81,10 +81,17 @@ def success_formula(
     """
     output_dir = output_dir or work_folder(spark, "formula")
     study = Study(HrTables(spark, data_dir), include_papi=include_papi)
-    for kind, tests in study.feature_tests.items():
-        publish(tests, output_dir, f"{kind}_feature_tests")
-    publish(models.cross_validated_auc(study.probabilities), output_dir, "cross_validated_auc")
-    publish_forest(spark, study.forest, output_dir)
+
+    def publish_tests() -> None:
+        for kind, tests in study.feature_tests.items():
+            publish(tests, output_dir, f"{kind}_feature_tests")
+
+    def publish_accuracy() -> None:
+        publish(models.cross_validated_auc(study.probabilities), output_dir, "cross_validated_auc")
+
+    # Once the model matrix is written, the three pieces of evidence are independent.
+    steps = publish_tests, publish_accuracy, lambda: publish_forest(spark, study.forest, output_dir)
+    run_concurrently(study.matrix.sparkSession, lambda step: step(), steps)
     return publish(study.formula, output_dir, "success_formula")
 
 

@@ -131,12 +131,10 @@ def _rescore(
     people = checkpoint_table(
         judged_lines.where(assessed).where("status = 'loaded'").select("employee_id").distinct()
     )
-    benchmarks = tables[BENCHMARKS]
-    in_cohorts = cohorts.cohort_members(benchmarks).join(people, "employee_id", "semi")
+    scoring = Scoring(tables)
+    in_cohorts = scoring.members.join(people, "employee_id", "semi")
     vacancies = broadcast_if_small(checkpoint_table(in_cohorts.select("job_vacancy_id").distinct()))
-    moved = Scoring(tables, benchmarks.join(vacancies, "job_vacancy_id", "semi"))
-    steady = Scoring(tables, benchmarks.join(vacancies, "job_vacancy_id", "anti"))
-    fresh = checkpoint_table(union_all([moved.final_rates, steady.final_rates_of(people)]))
+    fresh = checkpoint_table(scoring.final_rates_involving(vacancies, people))
 
     of_steady = rates.join(vacancies, "job_vacancy_id", "anti")
     stale = union_all(

@@ -1,5 +1,7 @@
 """Bringing the sites' export lines into the HR tables."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.execution import checkpoint_table, run_concurrently, work_folder
@@ -49,25 +51,25 @@ class ExportLoader:
         return self.ledger.read().where(f"load > {load}")
 
     def _catch_up(self) -> None:
-        run_concurrently(self._spark, self._take_lines, [*EXPORT_TARGETS, None])
-
-    def _take_lines(self, target: Table | None) -> None:
-        """Bring a target table, or for None the quarantine, up to the latest load."""
-        if target is None:
-            table = PublishedTable(self._spark, self._output_dir, QUARANTINE)
-        else:
-            table = PublishedTable.of(self._spark, self._output_dir, target)
+        run_concurrently(self._spark, self._fill_target, EXPORT_TARGETS)
+        quarantine = PublishedTable(self._spark, self._output_dir, QUARANTINE)
+        self._append_new_loads(quarantine, exports.rejected_lines)
+
+    def _fill_target(self, target: Table) -> None:
+        table = PublishedTable.of(self._spark, self._output_dir, target)
+
+        def rows_of(lines: DataFrame) -> DataFrame:
+            loaded = exports.loaded_rows(lines, target)
+            return loaded if table.exists() else self.tables()[target].unionByName(loaded)
+
+        self._append_new_loads(table, rows_of)
+
+    def _append_new_loads(
+        self, table: PublishedTable, rows_of: Callable[[DataFrame], DataFrame]
+    ) -> None:
         taken, latest = table.progress().get("load", 0), self.ledger.version()
-        if taken == latest:
-            return
-        lines = self.lines_after(taken)
-        if target is None:
-            rows = exports.rejected_lines(lines)
-        else:
-            rows = exports.loaded_rows(lines, target)
-            if not table.exists():
-                rows = self.tables()[target].unionByName(rows)
-        table.append(rows, {"load": latest})
+        if taken < latest:
+            table.append(rows_of(self.lines_after(taken)), {"load": latest})
 
 
 def load_hr_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

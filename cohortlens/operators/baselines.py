@@ -4,7 +4,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from cohortlens.execution import broadcast_if_small, with_known_size
+from cohortlens.execution import broadcast_if_small, checkpoint_table
 from cohortlens.functions.sqltext import exprs, over
 from cohortlens.operators.histograms import quantiles, value_counts
 from cohortlens.operators.joins import join_skewed
@@ -64,7 +64,7 @@ def cohort_baselines(assessments: Assessments, members: DataFrame) -> Baselines:
     values = counts.selectExpr(*_VARIABLE, "kind", "pos", "n AS holder_count")
     return Baselines(
         numeric=_medians(counts.where("kind = 'score'")),
-        categorical=with_known_size(values.where("kind != 'score'")),
+        categorical=values.where("kind != 'score'"),
     )
 
 
@@ -77,7 +77,7 @@ def numeric_baselines(scores: DataFrame, members: DataFrame) -> DataFrame:
 def categorical_baselines(variables: DataFrame, members: DataFrame) -> DataFrame:
     """Only the values and holder counts of `Baselines`, for a table of traits or themes."""
     held = variables.join(broadcast_if_small(members), "employee_id").groupBy(*_VARIABLE, "pos")
-    return with_known_size(held.agg(*exprs("sum(listings) AS holder_count")))
+    return checkpoint_table(held.agg(*exprs("sum(listings) AS holder_count")))
 
 
 def mark_modal(categorical: DataFrame) -> DataFrame:
@@ -88,4 +88,4 @@ def mark_modal(categorical: DataFrame) -> DataFrame:
 
 def _medians(counts: DataFrame) -> DataFrame:
     medians = quantiles(counts, _SCALE, {"baseline_score": 0.5})
-    return with_known_size(medians.withColumnRenamed("value_count", "score_count"))
+    return medians.withColumnRenamed("value_count", "score_count")

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from cohortlens.catalog import PILLAR_CODE_LENGTH
-from cohortlens.execution import broadcast_if_small, checkpoint_table, with_known_size
+from cohortlens.execution import broadcast_if_small, checkpoint_table, is_small, with_known_size
 from cohortlens.functions.csv_fields import fields_fit, split_record
 from cohortlens.functions.sqltext import choose, exprs, idents, literal, literals
 from cohortlens.operators.integrity import unknown_dimension_ids
@@ -211,12 +211,14 @@ def _first_free_claims(claims: DataFrame, stored: Mapping[str, DataFrame]) -> Da
     firsts = checkpoint_table(
         claims.groupBy("target_table", *key_columns).agg(*exprs("min(line_id) AS line_id"))
     )
-    taken = union_all(
-        join_skewed(
-            stored[table.name].where(_has_key(table)),
-            firsts.where(f"target_table = '{table.name}'").select("line_id", *table.primary_key),
-            table.primary_key,
-        ).select("line_id")
-        for table in EXPORT_TARGETS
-    )
-    return firsts.join(taken.distinct(), "line_id", "anti")
+
+    def taken(table: Table) -> DataFrame:
+        key = list(table.primary_key)
+        own = firsts.where(f"target_table = '{table.name}'").select("line_id", *key)
+        keys = stored[table.name].select(*key)
+        if is_small(own):
+            return keys.join(own.hint("broadcast"), key).select("line_id")
+        # Ahead of a shuffle, the repeats of a stored key are folded into one.
+        return keys.distinct().join(own, key).select("line_id")
+
+    return firsts.join(union_all(map(taken, EXPORT_TARGETS)).distinct(), "line_id", "anti")

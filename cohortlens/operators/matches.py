@@ -4,19 +4,38 @@ Every join here is on the variable, against baselines whose number per vacancy t
 bounds. The output therefore grows in step with the workforce.
 """
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
-from cohortlens.execution import broadcast_if_small
+from cohortlens.execution import checkpoint_table, rows_per_chunk, spread
 from cohortlens.functions.numbers import match_rate
+from cohortlens.operators.reshape import union_all
 
 MATCH_KEY = ("job_vacancy_id", "employee_id", "tgv", "tv", "sub_tv")
 MATCH_RESULT = ("baseline_score", "user_score", "tv_match_rate")
 
+_CHUNKS_PER_BROADCAST = 30
+
+
+def in_vacancy_passes(baselines: DataFrame, match: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Call ``match`` with the baselines as a broadcast of counted size.
+
+    A shuffle is no alternative here, since a few dozen variables would be its only keys. If there
+    are too many baselines, the vacancies are therefore matched in several passes.
+    """
+    passes = math.ceil(baselines.count() / (_CHUNKS_PER_BROADCAST * rows_per_chunk(baselines)))
+    if passes <= 1:
+        return match(baselines.hint("broadcast"))
+    parts = (baselines.where(f"pmod(hash(job_vacancy_id), {passes}) = {n}") for n in range(passes))
+    return union_all(checkpoint_table(match(part.hint("broadcast"))) for part in parts)
+
 
 def numeric_match(scores: DataFrame, baselines: DataFrame) -> DataFrame:
     """Rate every score against each vacancy's median for its variable."""
-    levels = broadcast_if_small(baselines).selectExpr("job_vacancy_id", "sub_tv", "baseline_score")
-    return scores.join(levels, "sub_tv").selectExpr(
+    levels = baselines.selectExpr("job_vacancy_id", "sub_tv", "baseline_score")
+    return in_vacancy_passes(levels, lambda part: scores.join(part, "sub_tv")).selectExpr(
         "* EXCEPT (tv_score, is_inverse)",
         "tv_score AS user_score",
         f"{match_rate('tv_score', 'baseline_score', 'is_inverse')} AS tv_match_rate",
@@ -28,20 +47,18 @@ def trait_match(traits: DataFrame, baselines: DataFrame) -> DataFrame:
 
     The match counts towards the group of the employee's trait, not the baseline's.
     """
-    wanted = broadcast_if_small(baselines).selectExpr(
-        "job_vacancy_id", "tv", "pos", "sub_tv AS baseline_score"
-    )
-    return traits.join(wanted, ["tv", "pos"]).selectExpr(
+    wanted = baselines.selectExpr("job_vacancy_id", "tv", "pos", "sub_tv AS baseline_score")
+    return in_vacancy_passes(wanted, lambda part: traits.join(part, ["tv", "pos"])).selectExpr(
         "*", "sub_tv AS user_score", "IF(sub_tv = baseline_score, 100D, 0D) AS tv_match_rate"
     )
 
 
 def strength_match(top_themes: DataFrame, baselines: DataFrame) -> DataFrame:
     """Give each baseline theme 100 if it is anywhere in the employee's top five, else 0."""
-    listed = top_themes.selectExpr(
+    listed = spread(top_themes, "tv", "employee_id").selectExpr(
         "employee_id", "tv", "top5_themes", "array_join(top5_themes, ', ') AS user_score"
     )
-    return listed.join(broadcast_if_small(baselines), "tv").selectExpr(
+    return in_vacancy_passes(baselines, lambda part: listed.join(part, "tv")).selectExpr(
         "* EXCEPT (top5_themes)",
         "sub_tv AS baseline_score",
         "IF(array_contains(top5_themes, sub_tv), 100D, 0D) AS tv_match_rate",

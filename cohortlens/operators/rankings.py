@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cohortlens.execution import (
     broadcast_if_small,
     checkpoint_table,
+    fan_out_partitions,
     rows_per_chunk,
     with_known_size,
 )
@@ -66,7 +67,7 @@ def match_report(
     # Placing whole candidates in order first leaves the far more numerous lines only a local sort.
     # It would also put all repeats of a shared account in one task, so then the lines are shuffled.
     if sheets.where(f"most_copies > {rows_per_chunk(sheets)}").isEmpty():
-        ranked = ranked.repartitionByRange(*best_first)
+        ranked = ranked.repartitionByRange(fan_out_partitions(ranked), *best_first)
     slots = card.selectExpr("*", f"int(array_position(array({literals(groups)}), tgv)) AS slot")
     lines = all_matches(ranked.selectExpr("*", "inline(items)"), slots).selectExpr(
         "job_vacancy_id",

@@ -6,11 +6,11 @@ of the group rates. A *candidate* is one employee considered for one vacancy.
 
 from pyspark.sql import DataFrame
 
-from cohortlens.execution import broadcast_if_small, with_known_size
+from cohortlens.execution import broadcast_if_small, spread, with_known_size
 from cohortlens.functions.json_numbers import number_entries
 from cohortlens.functions.numbers import count_present, mean_present
 from cohortlens.functions.sqltext import exprs, literal, literals
-from cohortlens.operators.matches import numeric_match
+from cohortlens.operators.matches import in_vacancy_passes, numeric_match
 from cohortlens.operators.scorecards import SCORE_POINTS, merge_lines
 
 CANDIDATE = ("job_vacancy_id", "employee_id")
@@ -27,49 +27,27 @@ def rate_candidates(items: DataFrame, card: DataFrame, groups: list[str]) -> Dat
     ``group_rates`` has the ``tgv_match_rate`` of each of the map's ``groups``, null without a match
     or a baseline. ``group_details`` adds the numbers of matches and tests.
     """
-    # Groups become columns. That makes one aggregate per candidate out of one per group and a
-    # second on top, which is several times faster.
-    slots = dict(enumerate(groups or [""]))
-    lines = merge_lines(card, "sub_tv", "baseline_score").selectExpr(
-        "*",
-        f"array_position(array({literals(slots.values())}), tgv) - 1 AS slot",
-        "shiftleft(1L, dense_rank() OVER (PARTITION BY job_vacancy_id, tgv ORDER BY tv)) AS test",
-    )
     # Items are few per employee, so partitioning by employee is even. It is the last shuffle: all
     # vacancies are scored where the employee's items lie.
-    matched = (
-        items.repartition("employee_id")
-        .join(lines, "item")
-        .selectExpr(
-            *CANDIDATE,
-            "slot",
-            "test",
-            "copies * matches AS matches",
-            f"IF(total_tv_count > 0, copies * coalesce(points, {SCORE_POINTS}), NULL) AS points",
-        )
-    )
-    totals = (
-        f"{total}(IF(slot = {slot}, {column}, NULL)) AS {column}_{slot}"
-        for slot in slots
-        for total, column in (("sum", "points"), ("sum", "matches"), ("bit_or", "test"))
-    )
-    rates = [f"(points_{slot} / matches_{slot})" for slot in slots]
-    named = [f"{literal(slots[slot])} AS tgv, {rates[slot]} AS tgv_match_rate" for slot in slots]
-    counts = "matches_{0} AS match_count, bit_count(test_{0}) AS filled_tv_count"
-    details = [f"{named[slot]}, {counts.format(slot)}" for slot in slots]
-    return (
-        matched.groupBy(*CANDIDATE)
-        .agg(*exprs(*totals))
-        .selectExpr(
-            *CANDIDATE,
-            f"{mean_present(rates)} AS final_match_rate",
-            f"{count_present([f'matches_{slot}' for slot in slots])} AS filled_tgv_count",
-            f"{len(groups)} AS total_tgv_count",
-            f"array({', '.join(f'struct({fields})' for fields in named)}) AS group_rates",
-            f"array({', '.join(f'struct({fields})' for fields in details)}) AS group_details",
-        )
-        .where("final_match_rate IS NOT NULL")
-    )
+    placed = spread(items, "employee_id")
+    names = groups or [""]
+    totals = in_vacancy_passes(card, lambda part: _group_totals(placed, part, names))
+    rates, covered, listed, detailed = [], [], [], []
+    for slot, name in enumerate(names):
+        rates.append(f"(points_{slot} / matches_{slot})")
+        covered.append(f"matches_{slot}")
+        fields = f"{literal(name)} AS tgv, {rates[slot]} AS tgv_match_rate"
+        counts = f"matches_{slot} AS match_count, bit_count(tests_{slot}) AS filled_tv_count"
+        listed.append(f"struct({fields})")
+        detailed.append(f"struct({fields}, {counts})")
+    return totals.selectExpr(
+        *CANDIDATE,
+        f"{mean_present(rates)} AS final_match_rate",
+        f"{count_present(covered)} AS filled_tgv_count",
+        f"{len(groups)} AS total_tgv_count",
+        f"array({', '.join(listed)}) AS group_rates",
+        f"array({', '.join(detailed)}) AS group_details",
+    ).where("final_match_rate IS NOT NULL")
 
 
 def final_match_rates(candidates: DataFrame) -> DataFrame:
@@ -79,9 +57,10 @@ def final_match_rates(candidates: DataFrame) -> DataFrame:
 
 def group_match_rates(candidates: DataFrame, card: DataFrame) -> DataFrame:
     """One row per candidate and group with a rate, with the tests matched and available."""
-    available = card.select("job_vacancy_id", "tgv", "total_tv_count").distinct()
+    group = ["job_vacancy_id", "tgv"]
+    available = broadcast_if_small(card.select(*group, "total_tv_count").distinct())
     groups = candidates.selectExpr(*CANDIDATE, "inline_outer(group_details)")
-    rated = groups.where("tgv_match_rate IS NOT NULL").join(available, ["job_vacancy_id", "tgv"])
+    rated = groups.where("tgv_match_rate IS NOT NULL").join(available, group)
     return rated.selectExpr(*groups.columns, "total_tv_count")
 
 
@@ -123,10 +102,36 @@ def weighted_match_rates(candidates: DataFrame, benchmarks: DataFrame) -> DataFr
 def score_only_rates(scores: DataFrame, baselines: DataFrame) -> DataFrame:
     """The overall rate from numeric scores alone, with the ``score_count`` behind it."""
     groups = (
-        numeric_match(scores.repartition("employee_id"), baselines)
+        numeric_match(spread(scores, "employee_id"), baselines)
         .groupBy(*CANDIDATE, "tgv")
         .agg(*exprs("avg(tv_match_rate) AS rate", "count(*) AS scores"))
     )
     return groups.groupBy(*CANDIDATE).agg(
         *exprs("int(sum(scores)) AS score_count", "avg(rate) AS test_match_rate")
     )
+
+
+def _group_totals(items: DataFrame, card: DataFrame, groups: list[str]) -> DataFrame:
+    """Per candidate, ``points_<n>``, ``matches_<n>`` and a bit set ``tests_<n>`` for group n.
+
+    With the groups as columns, one aggregate per candidate replaces one per group and a second on
+    top of it, which is several times faster.
+    """
+    lines = merge_lines(card, "sub_tv", "baseline_score").selectExpr(
+        "*",
+        f"array_position(array({literals(groups)}), tgv) - 1 AS slot",
+        "shiftleft(1L, dense_rank() OVER (PARTITION BY job_vacancy_id, tgv ORDER BY tv)) AS tests",
+    )
+    matched = items.join(lines, "item").selectExpr(
+        *CANDIDATE,
+        "slot",
+        "tests",
+        "copies * matches AS matches",
+        f"IF(total_tv_count > 0, copies * coalesce(points, {SCORE_POINTS}), NULL) AS points",
+    )
+    totals = (
+        f"{total}(IF(slot = {slot}, {column}, NULL)) AS {column}_{slot}"
+        for slot in range(len(groups))
+        for total, column in (("sum", "points"), ("sum", "matches"), ("bit_or", "tests"))
+    )
+    return matched.groupBy(*CANDIDATE).agg(*exprs(*totals))

@@ -7,7 +7,7 @@ every possible item brings. The variable map bounds both, however dirty the raw
 
 from pyspark.sql import DataFrame
 
-from cohortlens.execution import is_small
+from cohortlens.execution import broadcast_if_small, checkpoint_table
 from cohortlens.functions.numbers import decimal_text, match_rate
 from cohortlens.functions.sqltext import exprs, over
 from cohortlens.operators.baselines import Baselines
@@ -81,8 +81,7 @@ def scorecard(baselines: Baselines, variable_map: DataFrame) -> DataFrame:
     )
     tests = f"collect_set(IF(points = 0, NULL, tv)) {over(['job_vacancy_id', 'tgv'])}"
     card = union_all([scores, traits, themes]).selectExpr("*", f"size({tests}) AS total_tv_count")
-    fits = all(map(is_small, (baselines.numeric, baselines.categorical, variable_map)))
-    return card.hint("broadcast") if fits else card
+    return checkpoint_table(card)
 
 
 def merge_lines(card: DataFrame, *ignored: str) -> DataFrame:
@@ -102,7 +101,7 @@ def all_matches(items: DataFrame, card: DataFrame) -> DataFrame:
     own_text = f"IF(tv_score IS NULL, array_join(top5_themes, ', '), {decimal_text('tv_score')})"
     return (
         items.selectExpr("*", f"{own_text} AS own_text")
-        .join(lines, keys)
+        .join(broadcast_if_small(lines), keys)
         .selectExpr(
             "* EXCEPT (copies)",
             "coalesce(own_text, sub_tv) AS user_score",

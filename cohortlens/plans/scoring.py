@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from cohortlens.operators import rates
 from cohortlens.operators.baselines import cohort_baselines
 from cohortlens.operators.cohorts import cohort_members
+from cohortlens.operators.reshape import union_all
 from cohortlens.operators.scorecards import assessment_items, scorecard
 from cohortlens.operators.variables import Assessments
 from cohortlens.schemas import BENCHMARKS, PAPI, PROFILES, STRENGTHS, VARIABLE_MAP
@@ -54,8 +55,13 @@ class Scoring:
     def final_rates(self) -> DataFrame:
         return rates.final_match_rates(self.candidates)
 
-    def final_rates_of(self, employees: DataFrame) -> DataFrame:
-        """`final_rates` for some employees only, against the same baselines."""
-        items = assessment_items(self.assessments.narrowed_to(employees))
-        own = items.join(employees, "employee_id", "semi")
-        return rates.final_match_rates(rates.rate_candidates(own, self.card, self.groups))
+    def final_rates_involving(self, vacancies: DataFrame, employees: DataFrame) -> DataFrame:
+        """Only the `final_rates` that concern one of ``vacancies`` or one of ``employees``."""
+        narrowed = assessment_items(self.assessments.narrowed_to(employees))
+        own_items = narrowed.join(employees, "employee_id", "semi")
+        chosen = self.card.join(vacancies, "job_vacancy_id", "semi")
+        others = self.card.join(vacancies, "job_vacancy_id", "anti")
+        return union_all(
+            rates.final_match_rates(rates.rate_candidates(items, card, self.groups))
+            for items, card in ((self.items, chosen), (own_items, others))
+        )

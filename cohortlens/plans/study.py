@@ -1,7 +1,7 @@
 """The intermediate tables of an analysis, each built when first needed and then shared."""
 
 from collections.abc import Sequence
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -198,23 +198,26 @@ class Study(AssessmentStudy):
             "papi": self.clean_papi,
         }
 
-    def wide_table(self, *blocks: str) -> DataFrame:
-        """The master table with only the given ``blocks``: 'papi', 'strength', 'competency'."""
-        # The parts share nothing but the profiles, so their medians can be found side by side.
+    def wide_table(self, papi: bool = True, strengths: bool = True) -> DataFrame:
+        """The master table, not yet computed, and optionally without some groups of columns."""
+        parts = [lambda: self.clean_profiles]
+        if papi:
+            parts.append(lambda: self.papi_columns)
+        if strengths:
+            parts.append(lambda: self.strength_columns)
+        parts.append(lambda: self.competency_columns)
+        # Once the profiles are written, the parts can look for their medians side by side.
         spark = self.profiles.sparkSession
-        parts = ["clean_profiles", *(f"{block}_columns" for block in blocks)]
-        return features.build_master(*run_concurrently(spark, partial(getattr, self), parts))
+        return features.build_master(*run_concurrently(spark, lambda build: build(), parts))
 
     @cached_property
     def master(self) -> DataFrame:
-        return checkpoint_table(self.wide_table("papi", "strength", "competency"))
+        return checkpoint_table(self.wide_table())
 
     @cached_property
     def feature_table(self) -> DataFrame:
         """As much of the master table as the tests and models use."""
-        if self._include_papi:
-            return self.master
-        return checkpoint_table(self.wide_table("strength", "competency"))
+        return self.master if self._include_papi else checkpoint_table(self.wide_table(papi=False))
 
     @cached_property
     def matrix(self) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -27,6 +27,14 @@ RECOMMENDED_SETTINGS = {
 def build_session(
     app_name: str = "cohortlens", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session with the recommended settings, overridden by ``settings``."""
-    conf = SparkConf().setAll(list({**RECOMMENDED_SETTINGS, **(settings or {})}.items()))
+    """Start or join a session with ``settings``.
+
+    The recommended settings fill in whatever neither those nor the cluster's configuration set.
+    """
+    chosen = list((settings or {}).items())
+    # The cluster's configuration can only be seen once the JVM is up.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(chosen))
+    conf = SparkConf().setAll(chosen)
+    for name, value in RECOMMENDED_SETTINGS.items():
+        conf.setIfMissing(name, value)
     return SparkSession.builder.config(conf=conf).appName(app_name).getOrCreate()

@@ -68,10 +68,11 @@ class PublishedTable:
         """The Parquet folders that hold the current rows. Housekeeping may remove all others."""
         return [self._folder / name for name in self._current()["folders"]]
 
-    def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
+    def read(self, partitions: Iterable[object] | None = None, ordered: bool = False) -> DataFrame:
         """The current version, or only some of its ``partitions``, given by value.
 
-        The frame keeps showing this version when later ones are published.
+        The frame keeps showing this version when later ones are published. Spark reads files in no
+        particular order, so ask for ``ordered`` to get a sorted result back as it was written.
         """
         current = self._current()
         if "schema" not in current:
@@ -83,6 +84,8 @@ class PublishedTable:
             return self._spark.createDataFrame([], schema).limit(0)
         reader = self._spark.read.schema(schema).option("basePath", self._folder / "data")
         rows = reader.parquet(*(self._folder / name for name in names))
+        if ordered:
+            rows = rows.orderBy("_metadata.file_path", "_metadata.row_index")
         return rows.selectExpr(*map(ident, schema.names))
 
     def write(self, rows: DataFrame, progress: Progress | None = None) -> None:

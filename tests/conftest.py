@@ -1,6 +1,7 @@
 """Fixtures that all tests share."""
 
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -55,8 +56,8 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_rows())
 
 
-@pytest.fixture
-def as_if_large(spark):
+@contextmanager
+def large_table_settings(spark):
     """Make the library take its paths for big data: no table is small, and four rows are hot."""
     settings = {
         SMALL_TABLE_SETTING: "-1",
@@ -66,9 +67,17 @@ def as_if_large(spark):
     }
     for name, value in settings.items():
         spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
+@pytest.fixture
+def as_if_large(spark):
+    with large_table_settings(spark):
+        yield
 
 
 @pytest.fixture(params=["small", "large"])

@@ -6,6 +6,7 @@ import pytest
 from cohortlens.definitions import sql_definition
 from cohortlens.plans import exploration, matching
 from tests.compare import duckdb_over
+from tests.tables import write_tables
 
 SCORE_SERIES = """
 SELECT (table_name, variable), list(value) FROM (
@@ -63,6 +64,10 @@ def test_assessment_coverage(spark, data_dir):
     assert not cells
 
 
+def test_no_reviews_give_no_subtotals(spark, tmp_path):
+    assert exploration.approx_assessment_coverage(spark, write_tables(tmp_path)).collect() == []
+
+
 def test_match_cutoffs(spark, data_dir):
     rates = exact(data_dir, EMPLOYEE_RATES)
     for row in matching.approx_match_cutoffs(spark, data_dir).collect():

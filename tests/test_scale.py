@@ -1,6 +1,7 @@
 """The building blocks that keep large groups and hot keys out of a single task."""
 
 import random
+import re
 from itertools import accumulate
 
 import numpy as np
@@ -12,7 +13,11 @@ from cohortlens.operators import cleaning, histograms
 from cohortlens.operators.joins import join_skewed
 from cohortlens.operators.reshape import literal_frame
 from cohortlens.plans import matching
+from cohortlens.plans.study import population
+from cohortlens.schemas import PERFORMANCE
 from cohortlens.sources.folders import Folder
+from cohortlens.sources.published import PublishedTable
+from cohortlens.sources.tables import HrTables
 from tests.compare import assert_same_rows
 from tests.tables import write_tables
 
@@ -94,6 +99,16 @@ def test_match_report_spreads_a_hot_account(spark, tmp_path):
     assert largest_share(report) < 0.25
 
 
+def test_the_population_reads_only_the_columns_and_year_that_it_needs(spark, small_dir, tmp_path):
+    ratings = HrTables(spark, small_dir)[PERFORMANCE]
+    PublishedTable.of(spark, str(tmp_path), PERFORMANCE).write(ratings)
+    members = population(HrTables(spark, str(tmp_path), small_dir)).select("rating")
+    plan = members._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<employee_id:string>" in plan and "fullname" not in plan
+    assert "GreaterThanOrEqual(rating,1)" in plan
+    assert re.search(r"PartitionFilters: \[[^]]*year#\d+ = Subquery", plan)
+
+
 def test_broadcast_depends_on_size(spark):
     def is_hinted(rows: int) -> bool:
         df = execution.broadcast_if_small(spark.range(rows))

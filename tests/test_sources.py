@@ -38,6 +38,13 @@ def test_partitions_are_replaced_one_by_one(spark, tmp_path):
     assert before.count() == 4
 
 
+def test_a_sorted_result_can_be_read_back_in_order(spark, tmp_path):
+    table = PublishedTable(spark, str(tmp_path), "t")
+    table.write(spark.range(0, 4000, numPartitions=6).where("id < 10 OR id > 1500"))
+    ids = [row.id for row in table.read(ordered=True).collect()]
+    assert ids == [*range(10), *range(1501, 4000)]
+
+
 def test_a_stopped_write_leaves_the_old_version(spark, tmp_path, stop_before):
     table = PublishedTable(spark, str(tmp_path), "t")
     table.write(pairs(spark, ("old", 1)))
