@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.catalog import COMPETENCY_RANGE
-from cohortlens.execution import broadcast_if_small, spread, with_known_size
+from cohortlens.execution import broadcast_if_small, with_known_size
 from cohortlens.functions.sqltext import exprs, ident, number, over, within
 from cohortlens.functions.text import initials
 from cohortlens.operators.histograms import quantiles, value_counts, with_quantiles
 from cohortlens.operators.joins import join_skewed
-from cohortlens.operators.reshape import expand_copies, melt, split_copies
+from cohortlens.operators.reshape import melt, repeat_rows
 
 MAX_MISSING_SCORES = 3
 
@@ -149,7 +149,7 @@ def rerank_present_strengths(strengths: DataFrame, population: DataFrame) -> Dat
     placed = distinct.join(members, "employee_id", "semi").selectExpr(
         "*", f"sum(copies) {by_rank} - copies AS rows_before"
     )
-    return expand_copies(spread(split_copies(placed), "employee_id", "first_copy")).selectExpr(
+    return repeat_rows(placed, "employee_id", "rows_before").selectExpr(
         "employee_id",
         "theme",
         "rank AS old_rank",

@@ -1,91 +1,22 @@
-"""Reports and rankings built on match rates."""
+"""Rankings and summaries built on match rates."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from cohortlens.execution import (
-    broadcast_if_small,
-    checkpoint_table,
-    fan_out_partitions,
-    rows_per_chunk,
-    with_known_size,
-)
+
+from cohortlens.execution import broadcast_if_small, checkpoint_table, with_known_size
 from cohortlens.functions.numbers import round_rate
-from cohortlens.functions.sqltext import exprs, literals, over
+from cohortlens.functions.sqltext import exprs, over
 from cohortlens.operators.histograms import describe, value_counts
 from cohortlens.operators.joins import join_skewed
 from cohortlens.operators.population import with_dimension_names
-from cohortlens.operators.rates import CANDIDATE, rate_candidates
-from cohortlens.operators.reshape import expand_copies, melt, split_copies, top_k
-from cohortlens.operators.scorecards import all_matches
+from cohortlens.operators.rates import CANDIDATE
+from cohortlens.operators.reshape import melt, top_k
 
 ORG_DIMENSIONS = ("directorate", "position", "grade")
 
-_ROUNDED_RATE = f"{round_rate('final_match_rate')} AS final_match_rate"
-_COVERAGE = "concat(filled_tgv_count, '/', total_tgv_count) AS final_data_filled"
-
-
-def match_report(
-    items: DataFrame,
-    card: DataFrame,
-    groups: list[str],
-    employees: DataFrame,
-    dim_values: DataFrame,
-) -> DataFrame:
-    """Every single match of every employee, beside its group rate and the overall rate.
-
-    Groups without a baseline are left out. The best candidate comes first, and a candidate's rows
-    are in order of group and variable.
-    """
-    people = with_dimension_names(employees, dim_values, ORG_DIMENSIONS).selectExpr(
-        "employee_id",
-        "fullname",
-        "directorate_name AS directorate",
-        "position_name AS role",
-        "grade_name AS grade",
-    )
-    sheets = checkpoint_table(
-        items.repartition("employee_id")
-        .groupBy("employee_id")
-        .agg(
-            *exprs(
-                "collect_list((item, tv_score, copies, top5_themes)) AS items",
-                "max(copies) AS most_copies",
-            )
-        )
-        .join(people, "employee_id")
-    )
-    rated = rate_candidates(sheets.selectExpr("employee_id", "inline(items)"), card, groups)
-    rounded = f"transform(group_rates.tgv_match_rate, rate -> {round_rate('rate')})"
-    candidates = checkpoint_table(
-        rated.selectExpr(*CANDIDATE, _ROUNDED_RATE, _COVERAGE, f"{rounded} AS group_rates")
-    )
-    ranked = sheets.join(broadcast_if_small(candidates), "employee_id")
-    best_first = F.desc("final_match_rate"), "employee_id"
-    # Placing whole candidates in order first leaves the far more numerous lines only a local sort.
-    # It would also put all repeats of a shared account in one task, so then the lines are shuffled.
-    if sheets.where(f"most_copies > {rows_per_chunk(sheets)}").isEmpty():
-        ranked = ranked.repartitionByRange(fan_out_partitions(ranked), *best_first)
-    slots = card.selectExpr("*", f"int(array_position(array({literals(groups)}), tgv)) AS slot")
-    lines = all_matches(ranked.selectExpr("*", "inline(items)"), slots).selectExpr(
-        "job_vacancy_id",
-        *people.columns,
-        "tgv",
-        "tv",
-        "sub_tv",
-        "baseline_score",
-        "user_score",
-        f"{round_rate('tv_match_rate')} AS tv_match_rate",
-        "element_at(group_rates, slot) AS tgv_match_rate",
-        "final_match_rate",
-        "final_data_filled",
-        "copies",
-    )
-    # Equal lines are sorted as one row, in chunks, and only then repeated.
-    ordered = split_copies(lines).orderBy(*best_first, "tgv", "sub_tv", "user_score", "first_copy")
-    return expand_copies(ordered).drop("copy")
+ROUNDED_RATE = f"{round_rate('final_match_rate')} AS final_match_rate"
+COVERAGE = "concat(filled_tgv_count, '/', total_tgv_count) AS final_data_filled"
 
 
 def rank_workforce(
@@ -95,7 +26,7 @@ def rank_workforce(
     candidates = checkpoint_table(
         of_employees(rates, employees)
         .join(broadcast_if_small(members), list(CANDIDATE), "left")
-        .selectExpr(*CANDIDATE, "listings IS NOT NULL AS in_cohort", _ROUNDED_RATE, _COVERAGE)
+        .selectExpr(*CANDIDATE, "listings IS NOT NULL AS in_cohort", ROUNDED_RATE, COVERAGE)
     )
     # Ranks come from the head count at each of at most 10,001 rates, not from sorting people.
     level = ["job_vacancy_id", "final_match_rate"]
@@ -133,8 +64,8 @@ def shortlists(
             "fullname",
             "position_name AS role",
             "grade_name AS grade",
-            _ROUNDED_RATE,
-            _COVERAGE,
+            ROUNDED_RATE,
+            COVERAGE,
         )
     )
     best = top_k(candidates, ["job_vacancy_id"], "final_match_rate DESC, employee_id", k)
@@ -186,7 +117,10 @@ def rates_by_rating(rates: DataFrame, members: DataFrame, population: DataFrame)
 def summarise_rates(rates: DataFrame, by: Sequence[str]) -> DataFrame:
     """Count, mean, exact median, deviation and maximum of the rates per vacancy and ``by``."""
     keys = ["job_vacancy_id", *by]
-    return describe(value_counts(rates, keys, "final_match_rate"), keys).selectExpr(
+    # A retried task may add a rate up in another order. Rates become shuffle keys here, so they are
+    # written down first, or their last digit could send a row to two reducers or to none.
+    fixed = checkpoint_table(rates.select(*keys, "final_match_rate"))
+    return describe(value_counts(fixed, keys, "final_match_rate"), keys).selectExpr(
         *keys,
         "value_count AS employee_count",
         *(f"{figure}_value AS {figure}_rate" for figure in ("mean", "median", "stddev", "max")),

@@ -5,10 +5,9 @@ from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortlens.execution import rows_per_chunk
+from cohortlens.execution import rows_per_chunk, spread
 from cohortlens.functions.sqltext import ident, literal, over
 
 
@@ -46,20 +45,14 @@ def top_k(df: DataFrame, keys: Sequence[str], order: str, k: int, name: str = "p
     return df.selectExpr("*", f"row_number() {over(keys, order)} AS {name}").where(f"{name} <= {k}")
 
 
-def split_copies(counted: DataFrame) -> DataFrame:
-    """Cut rows that stand for many ``copies`` into chunks that different tasks can expand.
+def repeat_rows(counted: DataFrame, *keys: str) -> DataFrame:
+    """Repeat each row ``copies`` times, numbering the repeats from 0 in ``copy``.
 
-    ``first_copy`` is the number, from 0, of a chunk's first copy.
+    The work is shared out by ``keys`` and in chunks, so that no task makes all repeats of a row.
     """
     size = rows_per_chunk(counted)
-    return counted.selectExpr(
-        "*", f"explode(sequence(0L, copies - 1, {size}L)) AS first_copy"
-    ).withColumn("copies", F.expr(f"least(copies - first_copy, {size})"))
-
-
-def expand_copies(chunks: DataFrame) -> DataFrame:
-    """Repeat the chunks of `split_copies` where they lie, numbering the rows in ``copy``."""
-    return chunks.selectExpr(
+    chunks = counted.selectExpr("*", f"explode(sequence(0L, copies - 1, {size}L)) AS first_copy")
+    return spread(chunks, *keys, "first_copy").selectExpr(
         "* EXCEPT (first_copy, copies)",
-        "explode(sequence(first_copy, first_copy + copies - 1)) AS copy",
+        f"explode(sequence(first_copy, least(first_copy + {size}, copies) - 1)) AS copy",
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.functions.sqltext import literal
-from cohortlens.operators import baselines, estimates, matches, rankings, rates, variables
+from cohortlens.operators import baselines, estimates, matches, rankings, rates, report, variables
 from cohortlens.operators.cohorts import cohort_members
 from cohortlens.operators.matches import MATCH_KEY, MATCH_RESULT
 from cohortlens.operators.reshape import union_all
@@ -114,10 +114,10 @@ def match_report(
     tables = HrTables(spark, data_dir)
     vacancy = tables[BENCHMARKS].where(f"job_vacancy_id = {literal(vacancy_id)}")
     scoring = Scoring(tables, vacancy, modal)
-    report = rankings.match_report(
+    lines = report.match_report(
         scoring.items, scoring.card, scoring.groups, tables[EMPLOYEES], tables[DIM_VALUES]
     )
-    return report.drop("job_vacancy_id")
+    return lines.drop("job_vacancy_id")
 
 
 def vacancy_shortlists(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:

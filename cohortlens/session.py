@@ -7,10 +7,11 @@ from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
-    # Shared accounts can hold a large part of a table. Split their join partitions even where
-    # that costs another shuffle.
+    # Split skewed join partitions even where that costs another shuffle.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Joining long tables to a list of ids needs no sort once a partition of the ids fits in memory.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The JVM never compiles a longer method, and wide feature tables can generate one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A single job generates more classes than the default cache holds.

@@ -11,8 +11,14 @@ from cohortlens.session import build_session
 from cohortlens.sources.folders import Folder
 from tests.tables import awkward_rows, write_tables
 
-# Short Spark jobs run fastest with only the quick compiler and a simple collector.
-_JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn512m"
+# These make the library take its paths for big data: no table is small, and four rows are hot.
+AS_IF_LARGE = {
+    SMALL_TABLE_SETTING: "-1",
+    CHUNK_SETTING: "3",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+_JAVA_OPTIONS = "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn512m"
 
 
 @pytest.fixture(scope="session")
@@ -57,14 +63,7 @@ def awkward_dir(tmp_path_factory) -> str:
 
 
 @contextmanager
-def large_table_settings(spark):
-    """Make the library take its paths for big data: no table is small, and four rows are hot."""
-    settings = {
-        SMALL_TABLE_SETTING: "-1",
-        CHUNK_SETTING: "3",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
+def spark_settings(spark, settings: dict[str, str]):
     for name, value in settings.items():
         spark.conf.set(name, value)
     try:
@@ -76,7 +75,7 @@ def large_table_settings(spark):
 
 @pytest.fixture
 def as_if_large(spark):
-    with large_table_settings(spark):
+    with spark_settings(spark, AS_IF_LARGE):
         yield
 
 

@@ -19,6 +19,7 @@ from cohortlens.sources.folders import Folder
 from cohortlens.sources.published import PublishedTable
 from cohortlens.sources.tables import HrTables
 from tests.compare import assert_same_rows
+from tests.conftest import spark_settings
 from tests.tables import write_tables
 
 
@@ -77,26 +78,29 @@ def test_skewed_join_equals_a_plain_one_and_spreads_hot_keys(spark, how):
     assert largest_share(joined) < 0.15
 
 
-@pytest.mark.usefixtures("as_if_large")
-def test_reranking_spreads_a_hot_account(spark):
-    strengths = spark.range(3000).selectExpr("'E' AS employee_id", "1 AS rank", "'Host' AS theme")
+@pytest.mark.parametrize("ranks", [1, 100])
+def test_reranking_spreads_a_hot_account(spark, ranks):
+    strengths = spark.range(400_000).selectExpr(
+        "'E' AS employee_id", f"int(id % {ranks}) AS rank", "'Host' AS theme"
+    )
     ranked = cleaning.rerank_present_strengths(strengths, strengths.limit(1))
-    assert_same_rows(ranked.select("new_rank"), [(rank,) for rank in range(1, 3001)])
-    assert largest_share(ranked) < 0.25
+    assert np.array_equal(np.sort(ranked.toArrow()["new_rank"]), np.arange(1, 400_001))
+    assert largest_share(ranked) < 2.5 / execution.fan_out_partitions(strengths)
 
 
-@pytest.mark.usefixtures("as_if_large")
-def test_match_report_spreads_a_hot_account(spark, tmp_path):
+def test_match_report_spreads_a_hot_account_among_ordinary_ones(spark, tmp_path):
+    staff = [f"E{n}" for n in range(3000)]
     data_dir = write_tables(
         tmp_path,
-        employees=[("E",)],
-        papi_scores=[("E", "Papi_01", 5)] * 3000,
+        employees=[(name,) for name in staff],
+        papi_scores=[(name, "Papi_01", 5) for name in staff + ["E0"] * 100_000],
         map_tgv=[{"sub_tv": "Papi_01", "tv": "PAPI", "tgv": "Drive"}],
-        talent_benchmarks=[("JV001", "Clerk", None, None, ["E"])],
+        talent_benchmarks=[("JV001", "Clerk", None, None, ["E0"])],
     )
-    report = matching.match_report(spark, data_dir)
-    assert report.count() == 3000
-    assert largest_share(report) < 0.25
+    with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        report = matching.match_report(spark, data_dir)
+        assert report.count() == 103_000
+        assert largest_share(report) < 0.25
 
 
 def test_the_population_reads_only_the_columns_and_year_that_it_needs(spark, small_dir, tmp_path):

@@ -154,7 +154,7 @@ def test_extracts_hold_exactly_the_populations_rows(spark, tmp_path, url):
     )
 
     def written(name):
-        return PublishedTable(spark, str(tmp_path), name).read()
+        return PublishedTable(spark, str(tmp_path), f"extract_{name}").read()
 
     assert_same_rows(written("papi"), papi)
     assert_same_rows(written("competencies").select("pillar_label"), [("Adapts",), (None,)])
