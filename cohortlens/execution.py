@@ -97,3 +97,8 @@ def run_concurrently(
     with ThreadPoolExecutor(threads) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in pending]
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """`run_concurrently` for steps that take no arguments."""
+    return run_concurrently(spark, lambda step: step(), steps)

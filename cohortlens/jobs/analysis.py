@@ -4,7 +4,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.execution import checkpoint_table, run_concurrently, work_folder
+from cohortlens.execution import checkpoint_table, run_concurrently, side_by_side, work_folder
 from cohortlens.operators import comparison, correlation, formula, models, profiling, significance
 from cohortlens.plans.exploration import IMPUTATION_CONTEXT, IMPUTED_MEASURES
 from cohortlens.plans.study import Study
@@ -21,7 +21,7 @@ def high_performer_report(
 
     The data is cleaned and widened once. Each table is named after, and equals, its query.
     """
-    study = Study(HrTables(spark, data_dir))
+    study = Study(HrTables(spark, data_dir), many_uses=True)
     master, series = study.master, study.clean_series
     raw, final = study.raw_datasets, study.final_datasets
     mentions, papi_gaps = study.theme_mentions, checkpoint_table(study.papi_gaps)
@@ -89,9 +89,11 @@ def success_formula(
     def publish_accuracy() -> None:
         publish(models.cross_validated_auc(study.probabilities), output_dir, "cross_validated_auc")
 
+    def publish_model() -> None:
+        publish_forest(spark, study.forest, output_dir)
+
     # Once the model matrix is written, the three pieces of evidence are independent.
-    steps = publish_tests, publish_accuracy, lambda: publish_forest(spark, study.forest, output_dir)
-    run_concurrently(study.matrix.sparkSession, lambda step: step(), steps)
+    side_by_side(study.matrix.sparkSession, publish_tests, publish_accuracy, publish_model)
     return publish(study.formula, output_dir, "success_formula")
 
 

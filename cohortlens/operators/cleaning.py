@@ -101,6 +101,11 @@ def papi_respondents(
     return with_known_size(population.join(too_sparse, "employee_id", "anti"))
 
 
+def fill_papi(papi: DataFrame, medians: DataFrame) -> DataFrame:
+    """Fill blank work-style scores from the `group_medians` of their scales."""
+    return fill_from_medians(papi, "score", "scale_code", medians)
+
+
 def competency_medians(
     competencies: DataFrame, valid: tuple[int, int] = COMPETENCY_RANGE
 ) -> DataFrame:

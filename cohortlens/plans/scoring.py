@@ -4,6 +4,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from cohortlens.execution import side_by_side
 from cohortlens.operators import rates
 from cohortlens.operators.baselines import cohort_baselines
 from cohortlens.operators.cohorts import cohort_members
@@ -49,7 +50,8 @@ class Scoring:
 
     @cached_property
     def candidates(self) -> DataFrame:
-        return rates.rate_candidates(self.items, self.card, self.groups)
+        inputs = [lambda: self.items, lambda: self.card, lambda: self.groups]
+        return rates.rate_candidates(*side_by_side(self.tables.spark, *inputs))
 
     @cached_property
     def final_rates(self) -> DataFrame:

@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from cohortlens.catalog import LABEL
-from cohortlens.execution import checkpoint_table, run_concurrently
+from cohortlens.execution import checkpoint_table, is_small, run_concurrently, side_by_side
 from cohortlens.operators import cleaning, comparison, features, formula, models, significance
 from cohortlens.operators.population import (
     rated_population,
@@ -53,10 +53,17 @@ def population_profiles(tables: HrTables, dimensions: Sequence[str] = ()) -> Dat
 
 
 class AssessmentStudy:
-    """The population's work-style, strength and competency rows, cleaned and pivoted."""
+    """The population's work-style, strength and competency rows, cleaned and pivoted.
 
-    def __init__(self, tables: HrTables):
+    Args:
+        tables: The HR tables.
+        many_uses: Whether the long tables will be read several times. For a large population they
+            are then written down, instead of being shuffled anew for each use.
+    """
+
+    def __init__(self, tables: HrTables, many_uses: bool = False):
         self.tables = tables
+        self._many_uses = many_uses
 
     @cached_property
     def roster(self) -> DataFrame:
@@ -67,6 +74,22 @@ class AssessmentStudy:
     def papi_respondents(self) -> DataFrame:
         return cleaning.papi_respondents(self.tables[PAPI], self.roster)
 
+    @cached_property
+    def respondents_papi(self) -> DataFrame:
+        return self._shared(restrict_to_population(self.tables[PAPI], self.papi_respondents))
+
+    @cached_property
+    def members_competencies(self) -> DataFrame:
+        return self._shared(restrict_to_population(self.tables[COMPETENCIES], self.roster))
+
+    @cached_property
+    def scale_medians(self) -> DataFrame:
+        return cleaning.group_medians(self.respondents_papi, "score", "scale_code")
+
+    @cached_property
+    def pillar_medians(self) -> DataFrame:
+        return cleaning.competency_medians(self.members_competencies)
+
     @cached_property
     def filled_papi(self) -> DataFrame:
         """Everyone's work-style rows, filled with the respondents' medians.
@@ -74,25 +97,20 @@ class AssessmentStudy:
         Aggregates start from here and drop the other people afterwards. That way rows are combined
         before they are shuffled by employee.
         """
-        papi = self.tables[PAPI]
-        answered = restrict_to_population(papi, self.papi_respondents)
-        medians = cleaning.group_medians(answered, "score", "scale_code")
-        return cleaning.fill_from_medians(papi, "score", "scale_code", medians)
+        return cleaning.fill_papi(self.tables[PAPI], self.scale_medians)
 
     @cached_property
     def repaired_competencies(self) -> DataFrame:
         """Everyone's competency rows, repaired with the members' medians; see `filled_papi`."""
-        competencies = self.tables[COMPETENCIES]
-        medians = cleaning.competency_medians(restrict_to_population(competencies, self.roster))
-        return cleaning.repair_competencies(competencies, medians)
+        return cleaning.repair_competencies(self.tables[COMPETENCIES], self.pillar_medians)
 
     @cached_property
     def clean_papi(self) -> DataFrame:
-        return restrict_to_population(self.filled_papi, self.papi_respondents)
+        return cleaning.fill_papi(self.respondents_papi, self.scale_medians)
 
     @cached_property
     def clean_competencies(self) -> DataFrame:
-        return restrict_to_population(self.repaired_competencies, self.roster)
+        return cleaning.repair_competencies(self.members_competencies, self.pillar_medians)
 
     @cached_property
     def labelled_competencies(self) -> DataFrame:
@@ -102,11 +120,11 @@ class AssessmentStudy:
 
     @cached_property
     def clean_strengths(self) -> DataFrame:
-        return cleaning.rerank_present_strengths(self.tables[STRENGTHS], self.roster)
+        return self._shared(cleaning.rerank_present_strengths(self.tables[STRENGTHS], self.roster))
 
     @cached_property
     def theme_mentions(self) -> DataFrame:
-        return comparison.theme_mentions(self.tables[STRENGTHS], self.roster)
+        return self._shared(comparison.theme_mentions(self.tables[STRENGTHS], self.roster))
 
     @cached_property
     def papi_gaps(self) -> DataFrame:
@@ -125,6 +143,9 @@ class AssessmentStudy:
     def competency_columns(self) -> DataFrame:
         return features.pivot_competencies(self.repaired_competencies, self.tables.catalog.pillars)
 
+    def _shared(self, rows: DataFrame) -> DataFrame:
+        return checkpoint_table(rows) if self._many_uses and not is_small(self.roster) else rows
+
 
 class Study(AssessmentStudy):
     """Adds the profiles, the master table and what is learned from it.
@@ -135,6 +156,7 @@ class Study(AssessmentStudy):
             the context dimensions.
         include_papi: Whether the work-style scales are features of the tests and the model.
         forest: How forests are grown.
+        many_uses: See `AssessmentStudy`.
     """
 
     def __init__(
@@ -143,8 +165,9 @@ class Study(AssessmentStudy):
         dimensions: Sequence[str] = DIMENSIONS,
         include_papi: bool = False,
         forest: models.ForestSettings = models.ForestSettings(),
+        many_uses: bool = False,
     ):
-        super().__init__(tables)
+        super().__init__(tables, many_uses)
         self.features = features.FeatureGroups.of(tables.catalog, include_papi)
         self._dimensions = dimensions
         self._include_papi = include_papi
@@ -165,13 +188,13 @@ class Study(AssessmentStudy):
     @cached_property
     def raw_datasets(self) -> dict[str, DataFrame]:
         """The four datasets of the analysis before cleaning."""
-        competencies, strengths, papi = (
-            restrict_to_population(self.tables[table], self.roster)
-            for table in (COMPETENCIES, STRENGTHS, PAPI)
+        strengths, papi = (
+            self._shared(restrict_to_population(self.tables[table], self.roster))
+            for table in (STRENGTHS, PAPI)
         )
         return {
             "employees": self.profiles.drop(LABEL),
-            "competencies": with_pillar_labels(competencies, self.tables[PILLARS]),
+            "competencies": with_pillar_labels(self.members_competencies, self.tables[PILLARS]),
             "strengths": strengths,
             "papi": papi,
         }
@@ -207,8 +230,7 @@ class Study(AssessmentStudy):
             parts.append(lambda: self.strength_columns)
         parts.append(lambda: self.competency_columns)
         # Once the profiles are written, the parts can look for their medians side by side.
-        spark = self.profiles.sparkSession
-        return features.build_master(*run_concurrently(spark, lambda build: build(), parts))
+        return features.build_master(*side_by_side(self.profiles.sparkSession, *parts))
 
     @cached_property
     def master(self) -> DataFrame:
