@@ -1,6 +1,6 @@
 """Batch jobs that publish tables.
 
 Each takes an ``output_dir`` and returns its main result as read back from there. Without one it
-makes a trial run, into a work folder that lasts until the application ends. Inputs are never
-changed, and a stopped job can simply be started again.
+makes a trial run, into a work folder that lasts until the application ends. No input file is
+ever changed, and a stopped job can simply be started again.
 """

@@ -71,18 +71,23 @@ def benchmark_and_match(
     data_dir: str,
     output_dir: str | None = None,
     vacancy_ids: Sequence[str] = (),
+    valid_ratings_only: bool = False,
+    modal: bool = False,
 ) -> DataFrame:
     """Refresh the benchmarks, then rank the whole workforce against each vacancy.
 
     The rankings are split by vacancy. With ``vacancy_ids``, only those are ranked anew and the
     others stay. A restart finds the refresh done and goes straight on to the matching.
+    ``valid_ratings_only`` is passed to `benchmark_refresh`, and ``modal`` to `Scoring`.
     """
     output_dir = output_dir or work_folder(spark, "rankings")
-    benchmarks = benchmark_refresh(spark, data_dir, output_dir)
+    benchmarks = benchmark_refresh(
+        spark, data_dir, output_dir, valid_ratings_only=valid_ratings_only
+    )
     if vacancy_ids:
         benchmarks = benchmarks.where(F.col("job_vacancy_id").isin(*vacancy_ids))
     tables = HrTables(spark, output_dir, data_dir)
-    scoring = Scoring(tables, benchmarks)
+    scoring = Scoring(tables, benchmarks, modal)
     ranked = rankings.rank_workforce(
         scoring.final_rates, tables[EMPLOYEES], benchmarks, scoring.members
     )

@@ -67,7 +67,8 @@ class HrTables:
         source = self._locate(table)
         if isinstance(source, PublishedTable):
             raise ValueError(f"{table.name} is a published table; streams read raw Parquet files")
-        reader = self.spark.readStream.schema(table.ddl)
+        # By default Spark skips files that are a week older than the newest it has seen.
+        reader = self.spark.readStream.schema(table.ddl).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A stream takes a folder or a pattern. This pattern matches a single file as well.

@@ -32,7 +32,7 @@ from cohortlens.sources.tables import HrTables, empty_table
 from cohortlens.streaming.runner import append_once, is_pending, run_batches
 
 ROLE_COHORTS = Table(
-    "role_cohorts",
+    "role_cohort_members",
     {
         "role_name": "string",
         "year": "int",

@@ -1,5 +1,6 @@
 """Streams give the batch result in any order and any split, and across stops."""
 
+import os
 import random
 
 import pytest
@@ -13,7 +14,7 @@ from tests.tables import NOON, add_file, awkward_rows, write_tables
 
 # Each job with the table that it streams, its SQL definition, and a write at which to stop it.
 JOBS = [
-    (feeds.stream_role_cohorts, schemas.PERFORMANCE, "top_rated_members", "role_cohorts"),
+    (feeds.stream_role_cohorts, schemas.PERFORMANCE, "top_rated_members", "role_cohort_members"),
     (feeds.stream_benchmark_requests, schemas.REQUESTS, "benchmark_refresh", "talent_benchmarks"),
     (feeds.stream_profile_matches, schemas.PROFILES, "profile_matches", "profile_matches"),
     (feeds.stream_rating_upserts, schemas.EXPORT_LINES, "upserted_ratings", "performance_yearly"),
@@ -61,9 +62,11 @@ def test_a_late_older_export_loses_and_other_years_are_not_rewritten(spark, tmp_
     table = PublishedTable.of(spark, output, schemas.PERFORMANCE)
     untouched = table.read([2024]).inputFiles()
 
-    add_file(data_dir, schemas.EXPORT_LINES, [line(3, None, "A,2025,3")])
+    add_file(data_dir, schemas.EXPORT_LINES, [line(3, None, "A,2025,3"), line(4, None, "B,2025,4")])
+    # A file that is moved in long after it was written must still be read.
+    os.utime(max(tmp_path.glob("hr_export_lines.parquet/*")), (1, 1))
     ratings = feeds.stream_rating_upserts(spark, data_dir, output)
-    assert_same_rows(ratings, [("A", 2024, 1, None), ("A", 2025, 5, 1)])
+    assert_same_rows(ratings, [("A", 2024, 1, None), ("A", 2025, 5, 1), ("B", 2025, 4, 4)])
     assert table.read([2024]).inputFiles() == untouched
     quarantine = PublishedTable(spark, output, feeds.RATING_QUARANTINE).read()
     assert_same_rows(quarantine.select("csv_line", "status"), [("A,,5", "invalid")])
