@@ -35,11 +35,14 @@ def work_folder(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def short_lived_work() -> Iterator[None]:
-    """Remove the work folders that are made within the block as soon as it ends."""
+def short_lived_work() -> Iterator[ExitStack]:
+    """Remove the work folders that are made within the block as soon as it ends.
+
+    Calling ``pop_all`` on the yielded stack hands that duty to the caller.
+    """
     with ExitStack() as cleanup:
         cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
-        yield
+        yield cleanup
 
 
 def checkpoint_table(df: DataFrame) -> DataFrame:

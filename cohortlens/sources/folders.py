@@ -17,6 +17,11 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    @property
+    def uri(self) -> str:
+        """The folder's address with its scheme, for readers that lack Hadoop's defaults."""
+        return self._files.makeQualified(self._root).toUri().toString()
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._resolve(name))
 
