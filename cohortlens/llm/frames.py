@@ -1,6 +1,8 @@
 """What the corpus operators share on the Spark side: document keys and intermediate tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from contextlib import ExitStack
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,6 +63,16 @@ def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> D
     return spark.read.schema(result.schema).parquet(path)
 
 
+def run_stages(docs: DataFrame, stages: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """`materialize` each stage's result as the next one's input, and then remove the one before."""
+    previous = ExitStack()
+    for stage in stages:
+        with previous, short_lived_work() as written:
+            docs = materialize_result(docs.sparkSession, partial(stage, docs))
+            previous = written.pop_all()
+    return docs
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` evaluated once, however often ``body`` or its lambdas use it."""
     return F.transform(F.array(value), body)[0]

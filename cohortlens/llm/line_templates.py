@@ -56,13 +56,13 @@ def recurring_lines(
     return materialize_result(docs.sparkSession, find)
 
 
-def drop_recurring_lines(docs: DataFrame, **options) -> DataFrame:
-    """Every input row with the `recurring_lines` taken out of ``text``, and ``n_dropped_lines``.
+def drop_recurring_lines(docs: DataFrame, count_as: str | None = None, **options) -> DataFrame:
+    """Every input row with the `recurring_lines` taken out of ``text``.
 
     The other lines keep their order and bytes. A text that loses all its lines becomes empty; a
     null or empty text stays as it is. Rows with null or repeated ids are cleaned each by its own
-    text. Other columns pass through, except one that is itself named ``n_dropped_lines``. An
-    empty table gives an empty result.
+    text. Other columns pass through, and the column ``count_as``, if named, is set to the number
+    of dropped lines. An empty table gives an empty result.
     """
     found = recurring_lines(docs, **options)
     dropped = materialize(found.groupBy(*DOCUMENT).agg(F.collect_set("line_number").alias("drop")))
@@ -73,8 +73,9 @@ def drop_recurring_lines(docs: DataFrame, **options) -> DataFrame:
 
     text = F.col("doc.text")
     cleaned = F.when(F.isnull("drop"), text).otherwise(bind(F.split(text, "\n"), remainder))
-    count = F.coalesce(F.array_size("drop"), F.lit(0)).cast("long")
-    doc = F.col("doc").withField("text", cleaned).withField("n_dropped_lines", count)
+    doc = F.col("doc").withField("text", cleaned)
+    if count_as:
+        doc = doc.withField(count_as, F.coalesce(F.array_size("drop"), F.lit(0)).cast("long"))
     return join_findings(keyed(docs), dropped, "left").select(doc.alias("doc")).select("doc.*")
 
 

@@ -1,19 +1,27 @@
 """The corpus operators with their production parameters, over the tables of a location."""
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm.decontamination import contamination_report
 from cohortlens.llm.frames import read_table
+from cohortlens.llm.language_model import fit_language_model, score_documents
 from cohortlens.llm.line_templates import drop_recurring_lines
+from cohortlens.llm.packing import pack_documents
 from cohortlens.llm.sharding import assign_shards
+from cohortlens.llm.simhash import near_duplicate_groups
+from cohortlens.llm.substrings import remove_repeated_spans
+from cohortlens.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity, score_toxicity
 
 SHARD_DIMENSIONS = ("lang", "source", "n_chars")
+TOKENIZER_FILE, END_ID = "word_bpe_49k.json", 1
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines whose template recurs across the corpus."""
-    cleaned = drop_recurring_lines(read_table(spark, data_dir, "documents"))
+    cleaned = drop_recurring_lines(read_table(spark, data_dir, "documents"), "n_dropped_lines")
     return cleaned.select("doc_id", "text", "n_dropped_lines")
 
 
@@ -42,3 +50,77 @@ def hilbert_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> Data
         F.lit(None).cast("int").alias("grown_shard"),
         "curve_index",
     )
+
+
+def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash, and the smallest id in its group of near duplicates."""
+    groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    fingerprint = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return groups.select("doc_id", fingerprint.alias("fingerprint"), "component_id")
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document repeat an earlier passage, and a digest of the others."""
+    cleaned = remove_repeated_spans(read_table(spark, data_dir, "documents"))
+    kept_words = F.trim(F.regexp_replace("text", r"\s{2,}|[\t-\r]", " "))
+    digest = F.sha2(kept_words, 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity. A third of the labels is held out, to measure accuracy on."""
+    docs = read_table(spark, data_dir, "documents")
+    return score_toxicity(docs, toxicity_model(docs, data_dir)).select(
+        "doc_id",
+        _in_fold(1, of=3).alias("held_out"),
+        "score",
+        (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a trigram model of six sevenths of the corpus."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, of=7)
+    model = fit_language_model(docs.where(~held_out))
+    return score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Where each piece of every document lies in the training sequences."""
+    return training_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("token_ids")
+
+
+def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
+    """The model of ``docs`` under those of the location's labels that are not held out."""
+    labels = read_table(docs.sparkSession, data_dir, "labels")
+    return fit_toxicity(docs, labels.where(~_in_fold(1, of=3)))
+
+
+def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """``docs`` packed with the tokenizer in ``tokenizer_dir`` or ``$TOKENIZER_DIR``, and checksums."""
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return pack_documents(docs, tokenizer, END_ID).select(
+        "doc_id",
+        "start",
+        "length",
+        F.crc32("token_ids").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+        "token_ids",
+    )
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """A split by id that stays the same as the corpus grows. A null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
