@@ -110,7 +110,7 @@ class CharacterModel:
             source, reading = np.nonzero(odds[starts[token[going]] + step] > -np.inf)
             source = going[source]
             token, at = token[source], starts[token[source]] + step
-            emitted, state, gain = self._advance(state[source], emissions[at, reading])
+            emitted, state, gain = self.advance(state[source], emissions[at, reading])
             score = score[source] + odds[at, reading] + gain
             merged = token * _SYMBOLS ** (_ORDER - 1) + state
             order = np.lexsort((-score, merged))
@@ -124,7 +124,7 @@ class CharacterModel:
             output[starts[token[path]] + step], path = emitted[path], source[path]
         return output[output != _NOTHING].tobytes().decode("utf-32-le").split("\n")[:-1]
 
-    def _advance(self, state: np.ndarray, emitted: np.ndarray) -> tuple[np.ndarray, ...]:
+    def advance(self, state: np.ndarray, emitted: np.ndarray) -> tuple[np.ndarray, ...]:
         """What is written, the next state and the log probability. A second break is silent."""
         symbol = _symbols(emitted)
         gram = state * _SYMBOLS + symbol

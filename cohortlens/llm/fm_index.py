@@ -61,10 +61,10 @@ class FMIndex:
     def long_matches(
         self, symbols: np.ndarray, offsets: np.ndarray, threshold: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The starts and stops of the strings' maximal matches of ``threshold`` or more symbols.
+        """The starts and stops of matching intervals of ``threshold`` or more symbols.
 
-        Each string is searched backward from its end. Where the search fails, no match can hold
-        all that was tried, so it resumes at the last end that a new long match could have.
+        Every window of that length that the index holds lies in exactly one of them. Each string
+        is searched backward from its end, and after a failure from its last undecided window.
         """
         starts, stops = offsets[:-1], offsets[1:]
         found = [np.empty((2, 0), np.int64)]
