@@ -1,10 +1,11 @@
 """Intermediate tables, size-checked broadcasts and concurrent Spark jobs."""
 
+import math
 import tempfile
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -18,22 +19,34 @@ Result = TypeVar("Result")
 SMALL_TABLE_SETTING, DEFAULT_SMALL_TABLE_BYTES = "spark.cohortlens.smallTableBytes", 8 * 1024**2
 CHUNK_SETTING, DEFAULT_CHUNK_ROWS = "spark.cohortlens.chunkRows", 10_000
 
+_FAN_OUT_BYTES = 4 * 1024**2
+_AS_IN_MEMORY = {"compression": "none", "parquet.enable.dictionary": "false"}
+
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
-def work_folder(spark: SparkSession, label: str) -> str:
-    """Make a new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
+def work_folder(spark: SparkSession, label: str, lasting: bool = False) -> str:
+    """Make a new folder under ``spark.checkpoint.dir``.
+
+    It goes with the enclosing `short_lived_work` or, without one or if ``lasting``, when the
+    application ends.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
         root = tempfile.gettempdir()
     folder = WorkFolder(spark, root, label)
-    if cleanup := _cleanup.get():
+    if not lasting and (cleanup := _cleanup.get()):
         cleanup.callback(folder.remove)
     return folder.path
 
 
+def output_folder(spark: SparkSession, output_dir: str | None) -> str:
+    """Where a job publishes: ``output_dir``, or else a work folder that outlives the job."""
+    return output_dir or work_folder(spark, "output", lasting=True)
+
+
 @contextmanager
 def short_lived_work() -> Iterator[ExitStack]:
     """Remove the work folders that are made within the block as soon as it ends.
@@ -45,15 +58,16 @@ def short_lived_work() -> Iterator[ExitStack]:
         yield cleanup
 
 
-def checkpoint_table(df: DataFrame) -> DataFrame:
+def checkpoint_table(df: DataFrame, compressed: bool = True) -> DataFrame:
     """Compute ``df`` once into shared storage and return it as read from there.
 
     The result survives the loss of any executor. Being Parquet, it also has a known size and can
-    be read column by column.
+    be read column by column. Repetitive rows compress to almost nothing, so a table of them whose
+    size will decide on a broadcast should not be ``compressed``.
     """
     spark = df.sparkSession
     path = work_folder(spark, "table")
-    df.write.mode("append").parquet(path)
+    df.write.mode("append").options(**({} if compressed else _AS_IN_MEMORY)).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -81,10 +95,13 @@ def rows_per_chunk(df: DataFrame) -> int:
 def fan_out_partitions(df: DataFrame) -> int:
     """How many partitions to ask for ahead of a step that multiplies the rows of ``df``.
 
-    Left to itself, adaptive execution merges partitions by their size before that step.
+    Left to itself, adaptive execution merges partitions by their size before that step. This asks
+    for one per few megabytes of input, up to ``spark.sql.shuffle.partitions``.
     """
     spark = df.sparkSession
-    useful = max(spark.sparkContext.defaultParallelism, len(df.inputFiles()))
+    inputs = df._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
+    useful = max(spark.sparkContext.defaultParallelism, math.ceil(size / _FAN_OUT_BYTES))
     return min(useful, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
@@ -98,7 +115,10 @@ def run_concurrently(
 ) -> list[Result]:
     """Call ``action`` on every item, so that the Spark jobs it starts share the cluster."""
     with ThreadPoolExecutor(threads) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        pending = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [future.result() for future in pending]
 
 
