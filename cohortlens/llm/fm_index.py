@@ -4,31 +4,44 @@ Only the Burrows-Wheeler transform is kept, in a wavelet tree that is laid out l
 wavelet matrix. The text and its suffix array are discarded once it is built.
 """
 
+from functools import reduce
+
 import numpy as np
 
-from cohortlens.llm.arrays import offsets_of, run_offsets
-from cohortlens.llm.succinct import BitVector
+from cohortlens.llm.arrays import offsets_of, ranges, run_offsets
+from cohortlens.llm.succinct import LOW_BITS, pack_bits
+
+_DIGIT_BITS = 3
 
 
 class WaveletTree:
-    """A sequence of symbols as one bit vector for each bit of a symbol."""
+    """A sequence of symbols, eight children to a node, in about seven bits per symbol and level.
+
+    A level holds one digit of every symbol as bit planes, and each digit's count before each word.
+    """
 
     def __init__(self, symbols: np.ndarray, alphabet: int):
         self._levels = []
-        for bit in range((alphabet - 1).bit_length()):
-            ones = symbols & (1 << bit) != 0
-            zeros = symbols.compress(~ones)
-            self._levels.append((BitVector(BitVector.encode(ones)), len(zeros)))
-            symbols = np.concatenate([zeros, symbols.compress(ones)])
+        for shift in range(0, (alphabet - 1).bit_length(), _DIGIT_BITS):
+            digits = _digit(symbols, shift).astype(np.uint8)
+            planes = [pack_bits(digits & (1 << bit)) for bit in range(_DIGIT_BITS)]
+            counts = np.bitwise_count(_holding(planes, np.arange(2**_DIGIT_BITS)[:, None]))
+            # The spare bits of the last word read as the digit 0.
+            counts[0, -1] -= 64 - len(digits) % 64
+            self._levels.append((shift, planes, offsets_of(counts).astype(np.uint32)))
+            symbols = symbols[np.argsort(digits, kind="stable")]
 
     def sorted_rank(self, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """The number of smaller symbols anywhere, plus that of equal ones before each position.
 
-        The levels go from the lowest bit up, so they sort the sequence like a radix sort.
+        The levels go from the lowest digit up, so they sort the sequence like a radix sort.
         """
-        for bit, (level, zeros) in enumerate(self._levels):
-            ones = level.rank(positions)
-            positions = np.where(symbols & (1 << bit), zeros + ones, positions - ones)
+        symbols = symbols.astype(np.int64)
+        for shift, planes, before in self._levels:
+            digits, word = _digit(symbols, shift), positions >> 6
+            equal = _holding([plane.take(word) for plane in planes], digits)
+            within = np.bitwise_count(equal & LOW_BITS.take(positions & 63))
+            positions = np.add(before.take(digits * len(planes[0]) + word), within, dtype=np.int64)
         return positions
 
 
@@ -64,16 +77,15 @@ class FMIndex:
         """The starts and stops of matching intervals of ``threshold`` or more symbols.
 
         Every window of that length that the index holds lies in exactly one of them. Each string
-        is searched backward from its end, and after a failure from its last undecided window.
+        is searched backward from its end. The windows that this leaves open are then searched each
+        from its own end, all at once.
         """
         starts, stops = offsets[:-1], offsets[1:]
-        found = [np.empty((2, 0), np.int64)]
-        while (room := stops - starts >= threshold).any():
-            starts, stops = starts[room], stops[room]
-            reached = stops - self.matching_statistics(symbols, starts, stops)
-            found.append(np.stack([reached, stops])[:, stops - reached >= threshold])
-            stops = np.minimum(stops, reached + threshold) - 1
-        return tuple(np.hstack(found))
+        reached = stops - self.matching_statistics(symbols, starts, stops)
+        long = stops - reached >= threshold
+        windows = ranges(starts, np.maximum(np.minimum(reached, stops - threshold) - starts, 0))
+        held = windows[self.matching_statistics(symbols, windows, windows + threshold) == threshold]
+        return np.append(reached[long], held), np.append(stops[long], held + threshold)
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
@@ -94,3 +106,13 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
         suffixes = order[tied]
         keys, length = rank[suffixes] * size + rank[suffixes + length], 2 * length
     return order
+
+
+def _digit(symbols: np.ndarray, shift: int) -> np.ndarray:
+    return (symbols >> shift) & (2**_DIGIT_BITS - 1)
+
+
+def _holding(planes: list[np.ndarray], digits: np.ndarray) -> np.ndarray:
+    """The mask of the positions, in words of bit planes, that hold ``digits``."""
+    flips = ((((digits >> bit) & 1) - 1).view(np.uint64) for bit in range(_DIGIT_BITS))
+    return reduce(np.bitwise_and, map(np.bitwise_xor, planes, flips))

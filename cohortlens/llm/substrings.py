@@ -40,6 +40,7 @@ from cohortlens.llm.words import Words
 from cohortlens.operators.joins import join_skewed
 
 _ANCHOR_WORDS = 8
+_GRAM_BASE = np.uint64(1_000_003)
 _PASSAGES_PER_SHARD = 30_000
 
 
@@ -158,12 +159,15 @@ def _passages(words: Words, window: int) -> _Passages:
     size, gram = len(hashes), min(_ANCHOR_WORDS, window)
     hashes, grams = np.pad(hashes, (0, window)), np.zeros(size, np.uint64)
     for shift in range(gram):
-        grams = mix(grams + hashes[shift : shift + size])
-    lowest, best = grams, np.zeros(size, np.int32)
-    grams = np.pad(grams, (0, window))
+        grams *= _GRAM_BASE
+        grams += hashes[shift : shift + size]
+    # The low bits make way for the shift, so one minimum finds the leftmost smallest gram.
+    shift_mask = np.uint64(2 ** window.bit_length() - 1)
+    lowest = grams & ~shift_mask
+    grams = np.pad(lowest, (0, window))
     for shift in range(1, window - gram + 1):
-        np.copyto(best, shift, where=grams[shift : shift + size] < lowest)
-        np.minimum(lowest, grams[shift : shift + size], out=lowest)
+        np.minimum(lowest, grams[shift : shift + size] | shift, out=lowest)
+    lowest, best = lowest & ~shift_mask, (lowest & shift_mask).view(np.int64)
     edges = run_offsets(firsts + best[firsts])
     first, last = firsts[edges[:-1]], firsts[edges[1:] - 1]
     return _Passages(owners(counts)[edges[:-1]], first, last + window, lowest[first].view(np.int64))
@@ -197,22 +201,24 @@ def _cut_passages(window: int, docs: pa.RecordBatch) -> Columns:
 def _search_shards(window: int, batches: Batches) -> Iterator[Columns]:
     """Emit matches as ``start, stop``, and the unsettled passages of salted routes as ``text``."""
     for shard in whole_groups(batches, "unit", _PASSAGES_PER_SHARD):
-        words, starts = Words.of(shard["text"]), shard["start"].to_numpy()
-        routes = run_offsets(shard["route"].to_numpy())
-        ranks = np.arange(len(shard)) - np.repeat(routes[:-1], np.diff(routes))
+        searched, stand_in = _stand_ins(shard["text"])
+        words, starts = Words.of(shard["text"].take(searched)), shard["start"].to_numpy()
+        routes = run_offsets(shard["route"].to_numpy()[searched])
+        ranks = np.arange(len(searched)) - np.repeat(routes[:-1], np.diff(routes))
         repeated, unsettled = _repeated_windows(words, ranks, window)
 
         passage = owners(words.sizes)[repeated]
         runs = run_offsets(repeated - np.arange(len(repeated)) + passage)
-        rows = passage[runs[:-1]]
-        shift = starts[rows] - words.offsets[rows]
+        within = repeated - words.offsets[passage]
+        counts = np.bincount(passage[runs[:-1]], minlength=len(searched))
+        rows, run = owners(counts[stand_in]), ranges(offsets_of(counts)[stand_in], counts[stand_in])
         yield {
             **document_columns(shard, rows),
-            "start": repeated[runs[:-1]] + shift,
-            "stop": repeated[runs[1:] - 1] + shift + window,
+            "start": starts[rows] + within[runs[run]],
+            "stop": starts[rows] + within[runs[run + 1] - 1] + window,
             "text": pa.nulls(len(rows), pa.string()),
         }
-        rows = unsettled[as_numpy(shard["parts"].is_valid())[unsettled]]
+        rows = np.flatnonzero(np.isin(stand_in, unsettled) & as_numpy(shard["parts"].is_valid()))
         yield {
             **document_columns(shard, rows),
             "start": starts[rows],
@@ -221,6 +227,18 @@ def _search_shards(window: int, batches: Batches) -> Iterator[Columns]:
         }
 
 
+def _stand_ins(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows to search, and for every row the one of them whose matches it shares.
+
+    All later copies of a passage would get the same answer, so only the second is streamed.
+    """
+    codes = texts.dictionary_encode().indices.to_numpy()
+    classes = 2 * codes + 1
+    classes[np.unique(codes, return_index=True)[1]] -= 1
+    _, leaders, number = np.unique(classes, return_index=True, return_inverse=True)
+    return np.unique(leaders[number], return_inverse=True)
+
+
 def _repeated_windows(words: Words, ranks: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     """Where the windows start that a passage of lower rank holds, and the passages with others.
 

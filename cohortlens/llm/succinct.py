@@ -34,7 +34,7 @@ def pack_bits(bits: np.ndarray) -> np.ndarray:
 
 
 class BitVector:
-    """Fewer than 2 ** 32 bits, with rank and select."""
+    """Fewer than 2 ** 32 bits, in which the n-th one or zero can be found."""
 
     def __init__(self, encoded: np.ndarray):
         self._words, zeros, ones = unbundle(encoded)
@@ -47,12 +47,6 @@ class BitVector:
         before = (offsets_of(np.bitwise_count(part))[:-1] for part in (~words, words))
         return bundle(words, *(counts.astype(np.uint32).view(np.uint64) for counts in before))
 
-    def rank(self, positions: np.ndarray) -> np.ndarray:
-        """The number of ones before each position."""
-        word = positions >> 6
-        within = np.bitwise_count(self._words.take(word) & LOW_BITS.take(positions & 63))
-        return self._before[1].take(word) + within
-
     def select(self, bit: int, ranks: np.ndarray) -> np.ndarray:
         """The position of each occurrence of ``bit`` that has ``ranks`` such bits before it."""
         ranks = ranks.astype(np.uint32)

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from cohortlens.llm.arrays import offsets_of
 from cohortlens.llm.bit_planes import close_pairs
-from cohortlens.llm.fm_index import FMIndex
+from cohortlens.llm.fm_index import FMIndex, WaveletTree
 from cohortlens.llm.ngram_trie import WORD_BITS, NgramTrie
 from cohortlens.llm.succinct import BitVector, EliasFano, PackedInts
 
@@ -22,10 +22,9 @@ def integers(values) -> np.ndarray:
 
 @patient
 @given(st.integers(0, 500), st.floats(0, 1), st.integers(0, 99))
-def test_rank_and_select(size, density, seed):
+def test_select(size, density, seed):
     bits = np.random.default_rng(seed).random(size) < density
     vector = BitVector(BitVector.encode(bits))
-    assert vector.rank(np.arange(size + 1)).tolist() == offsets_of(bits).tolist()
     for bit in (0, 1):
         positions = np.flatnonzero(bits == bit)
         assert vector.select(bit, np.arange(len(positions))).tolist() == positions.tolist()
@@ -70,6 +69,16 @@ def test_trie_is_compact_and_answers_from_a_mapped_file(tmp_path):
     assert NgramTrie.open((tmp_path / "one.trie").as_uri()).path_sums(queries).tolist() == expected
 
 
+@patient
+@given(st.integers(0, 300), st.integers(2, 700), st.integers(0, 99))
+def test_wavelet_ranks(size, alphabet, seed):
+    pick = np.random.default_rng(seed)
+    sequence = pick.integers(alphabet, size=size)
+    symbols, positions = pick.integers([alphabet, size + 1], size=(50, 2)).T
+    expected = [sum(sequence < s) + sum(sequence[:p] == s) for s, p in zip(symbols, positions)]
+    assert WaveletTree(sequence, alphabet).sorted_rank(symbols, positions).tolist() == expected
+
+
 @patient
 @given(strings, strings, st.integers(1, 5))
 def test_backward_search_finds_each_indexed_window_once(indexed, streamed, threshold):
