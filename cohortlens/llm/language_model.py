@@ -13,8 +13,8 @@ class, within which they are told apart by those counts.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial
-from itertools import groupby
+from functools import cached_property, partial
+from itertools import groupby, repeat
 from operator import itemgetter
 
 import numpy as np
@@ -25,7 +25,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.execution import short_lived_work, work_folder
-from cohortlens.llm.arrays import list_array, mix, offsets_of, owners, run_offsets, run_sums
+from cohortlens.llm.arrays import (
+    as_numpy,
+    list_array,
+    mix,
+    offsets_of,
+    owners,
+    run_offsets,
+    run_sums,
+)
 from cohortlens.llm.frames import DOCUMENT, join_findings, keyed, materialize, materialize_result
 from cohortlens.llm.ngram_trie import WORD_BITS, WORD_MASK, NgramTrie
 from cohortlens.llm.tasks import Batches, Columns, document_columns, map_batches, map_texts
@@ -50,8 +58,8 @@ class FrequentWords:
     backoff: np.ndarray
 
     def ids(self, words: Words) -> np.ndarray:
-        entries = pc.index_in(words.vocabulary, self.words).fill_null(_RARE - _FIRST_WORD)
-        return (entries.to_numpy().astype(np.int64) + _FIRST_WORD)[words.codes]
+        entries = map(self._id_of.get, as_numpy(words.vocabulary), repeat(_RARE))
+        return np.fromiter(entries, np.int64, len(words.vocabulary))[words.codes]
 
     def bigram_probability(
         self, first: np.ndarray, second: np.ndarray, count: np.ndarray
@@ -59,6 +67,10 @@ class FrequentWords:
         backed_off = self.backoff[first] * self.probabilities[second]
         return (count - DISCOUNT) / self.counts[first] + backed_off
 
+    @cached_property
+    def _id_of(self) -> dict[str, int]:
+        return {word: number for number, word in enumerate(as_numpy(self.words), _FIRST_WORD)}
+
 
 @dataclass(frozen=True)
 class LanguageModel:

@@ -3,7 +3,6 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from contextvars import Context
 from functools import cache
 from pathlib import Path
 
@@ -99,8 +98,7 @@ def _ship_package(context: SparkContext) -> None:
         for module in package.rglob("*.py"):
             archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
     spark = SparkSession.active()
-    # An empty context keeps the folder out of any short-lived block that is open.
-    folder = Folder(spark, Context().run(work_folder, spark, "code"))
+    folder = Folder(spark, work_folder(spark, "code", lasting=True))
     name = f"{folder.path.rpartition('/')[2]}.zip"
     folder.create_file(name, content.getvalue())
     context.addPyFile(f"{folder.uri}/{name}")
