@@ -44,7 +44,7 @@ PUNCTUATION = ".,;:?\"'()[]"
 # The channel, as natural logarithms of how likely each kind of reading is.
 _AS_LETTER = -2.0
 _AS_BREAK = -4.0
-_SEPARATOR_DROPPED = -1.0
+_SEPARATOR_EITHER_WAY = -1.0
 _DOUBLE_DROPPED = -7.0
 _STRETCH_DROPPED = -0.5
 
@@ -98,7 +98,7 @@ class CharacterModel:
         return replace(words, vocabulary=vocabulary).texts()
 
     def decode(self, tokens: list[str]) -> list[str]:
-        """The best path through each token's lattice. All tokens advance one character at a time."""
+        """The best path through each token's lattice. All tokens advance in step."""
         emissions, odds = lattice("\n".join([*tokens, ""]))
         lengths = np.array([len(token) + 1 for token in tokens])
         starts = offsets_of(lengths)[:-1]
@@ -147,9 +147,7 @@ def lattice(text: str) -> tuple[np.ndarray, np.ndarray]:
     emissions = np.zeros((len(distinct), _READINGS), np.int32)
     odds = np.full(emissions.shape, -np.inf, np.float32)
     for row, char in enumerate(map(chr, distinct)):
-        readings = {_NOTHING: _SEPARATOR_DROPPED if char in SEPARATORS else -np.inf}
-        readings |= {ord(char): 0.0} if char.isalpha() or char == "\n" else {_BREAK: _AS_BREAK}
-        readings |= {ord(letter): _AS_LETTER for letter in LOOKALIKES.get(char, "")}
+        readings = {_NOTHING: -np.inf} | _readings(char)
         emissions[row, : len(readings)], odds[row, : len(readings)] = zip(*readings.items())
     emissions, odds = emissions[kind], odds[kind]
     runs = run_offsets(points)
@@ -160,6 +158,14 @@ def lattice(text: str) -> tuple[np.ndarray, np.ndarray]:
     return emissions, odds
 
 
+def _readings(char: str) -> dict[int, float]:
+    if char.isalpha() or ord(char) == _END:
+        return {ord(char): 0.0}
+    if char in SEPARATORS:
+        return dict.fromkeys((_NOTHING, _BREAK), _SEPARATOR_EITHER_WAY)
+    return {_BREAK: _AS_BREAK} | dict.fromkeys(map(ord, LOOKALIKES.get(char, "")), _AS_LETTER)
+
+
 def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<i4")
 

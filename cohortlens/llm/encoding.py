@@ -81,7 +81,7 @@ class WordEncoder(TextEncoder):
 
 @lru_cache(maxsize=1)
 def encoder_for(definition: str) -> TextEncoder:
-    """The `WordEncoder` if it encodes a probe text like the tokenizer itself, else the general one."""
+    """The `WordEncoder` if it encodes a probe text as the tokenizer does, else the other."""
     by_word, probe = WordEncoder(definition), pa.array([_PROBE])
     agrees = np.array_equal(by_word.encode(probe).ids, TextEncoder.encode(by_word, probe).ids)
     return by_word if agrees else TextEncoder(definition)

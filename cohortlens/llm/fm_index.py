@@ -46,7 +46,7 @@ class WaveletTree:
 
 
 class FMIndex:
-    """An index of the strings ``symbols[offsets[i]:offsets[i + 1]]``. No match spans two of them."""
+    """An index of the strings ``symbols[offsets[i]:offsets[i + 1]]``. No match spans two."""
 
     def __init__(self, symbols: np.ndarray, offsets: np.ndarray, alphabet: int):
         text = np.insert(symbols.astype(np.int32) + 1, offsets[1:], 0)

@@ -74,7 +74,7 @@ def run_stages(docs: DataFrame, stages: Iterable[Callable[[DataFrame], DataFrame
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` evaluated once, however often ``body`` or its lambdas use it."""
+    """``body(value)`` with ``value`` evaluated once, even if a lambda in ``body`` uses it."""
     return F.transform(F.array(value), body)[0]
 
 

@@ -268,7 +268,7 @@ def _write_tries(ngrams: DataFrame, shared: Broadcast, folder: str, shards: int)
 
     is_bigram = F.expr(f"key & {WORD_MASK} = 0")
     bigrams = ngrams.where(is_bigram)
-    suffixes = bigrams.selectExpr(f"shiftright(key, {WORD_BITS}) AS suffix", "count AS suffix_count")
+    suffixes = bigrams.selectExpr(f"key >> {WORD_BITS} AS suffix", "count AS suffix_count")
     trigrams = ngrams.where(~is_bigram).withColumn("suffix", F.expr(f"key % {4**WORD_BITS}"))
     rows = (
         join_skewed(trigrams, suffixes, ["suffix"])

@@ -97,7 +97,8 @@ def packed_pieces(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Where each piece of every document lies in the training sequences."""
-    return training_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("token_ids")
+    docs = read_table(spark, data_dir, "documents")
+    return training_pieces(docs, tokenizer_dir).drop("token_ids")
 
 
 def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
@@ -107,7 +108,7 @@ def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
 
 
 def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """``docs`` packed with the tokenizer in ``tokenizer_dir`` or ``$TOKENIZER_DIR``, and checksums."""
+    """Packed pieces with checksums. The tokenizer is in ``tokenizer_dir`` or $TOKENIZER_DIR."""
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     return pack_documents(docs, tokenizer, END_ID).select(
         "doc_id",

@@ -83,7 +83,7 @@ def remove_repeated_spans(docs: DataFrame, **options) -> DataFrame:
     def remainder(words: Column) -> Column:
         starts = F.array_prepend(F.col("spans.stop"), 0)
         stops = F.array_append(F.col("spans.start"), F.size(words))
-        kept = F.zip_with(starts, stops, lambda start, stop: F.slice(words, start + 1, stop - start))
+        kept = F.zip_with(starts, stops, lambda at, stop: F.slice(words, at + 1, stop - at))
         return F.concat_ws("", F.regexp_extract("text", r"^\s*", 0), F.flatten(kept))
 
     cleaned = bind(F.regexp_extract_all("text", F.lit(r"\S+\s*"), 0), remainder)
@@ -239,7 +239,9 @@ def _stand_ins(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(leaders[number], return_inverse=True)
 
 
-def _repeated_windows(words: Words, ranks: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+def _repeated_windows(
+    words: Words, ranks: np.ndarray, window: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Where the windows start that a passage of lower rank holds, and the passages with others.
 
     As in a merge sort, blocks of ranks double in size. The earlier half of every block is indexed
@@ -254,8 +256,8 @@ def _repeated_windows(words: Words, ranks: np.ndarray, window: int) -> tuple[np.
         streamed = live[later & np.isin(block_start, block_start[~later])]
         both = np.concatenate([indexed, streamed])
         positions = ranges(words.offsets[both], sizes[both])
-        blocks = np.repeat(ranks[both] >> (level + 1), sizes[both])
-        coded = pa.array(blocks * len(words.vocabulary) + words.codes[positions]).dictionary_encode()
+        bases = np.repeat(ranks[both] >> (level + 1), sizes[both]) * len(words.vocabulary)
+        coded = pa.array(bases + words.codes[positions]).dictionary_encode()
         symbols, split = coded.indices.to_numpy(), sizes[indexed].sum()
 
         index = FMIndex(symbols[:split], offsets_of(sizes[indexed]), len(coded.dictionary))
@@ -272,6 +274,6 @@ def _merged(intervals: Column) -> Column:
         starts, stops = ends[0], ends[1]
         opening = F.filter(starts, lambda at, i: (i == 0) | (at > F.get(stops, i - 1)))
         closing = F.filter(stops, lambda at, i: F.coalesce(F.get(starts, i + 1) > at, F.lit(True)))
-        return F.zip_with(opening, closing, lambda a, b: F.struct(a.alias("start"), b.alias("stop")))
+        return F.arrays_zip(opening, closing).cast("array<struct<start: int, stop: int>>")
 
     return bind(F.array(F.sort_array(intervals["start"]), F.sort_array(intervals["stop"])), unite)

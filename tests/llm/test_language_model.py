@@ -41,7 +41,8 @@ class BruteForceModel:
             return self.unigram(word)
         seen = self.following[context]
         shares = {w: (n - DISCOUNT) / seen.total() for w, n in seen.items() if n >= 2}
-        return shares.get(word, 0) + (1 - sum(shares.values())) * self.probability(context[1:], word)
+        left_over = 1 - sum(shares.values())
+        return shares.get(word, 0) + left_over * self.probability(context[1:], word)
 
     def base_score(self, text) -> float:
         return sum(math.log10(self.unigram(token)) for token in tokens_of(text))

@@ -31,8 +31,8 @@ def test_roots_equal_brute_force_and_tell_texts_apart(spark):
 def test_differing_branches_locate_edits(spark):
     lines = [f"{prose(n, 6)}. {prose(-n - 100, 6)}." for n in range(60)]
     edited = ["inserted", *lines[:20], lines[20] + " More.", *lines[21:40], *lines[41:]]
-    before = [(1, "\n".join(lines)), (2, "same"), (3, "aaa. bbb"), (4, "a\nb"), (5, "x"), (6, None)]
-    after = [(1, "\n".join(edited)), (2, "same"), (3, "aaa. ccc"), (4, "b\na"), (None, "y"), (6, "")]
+    before = [(1, "\n".join(lines)), (2, "so"), (3, "aaa. bbb"), (4, "a\nb"), (5, "x"), (6, None)]
+    after = [(1, "\n".join(edited)), (2, "so"), (3, "aaa. ccc"), (4, "b\na"), (None, "y"), (6, "")]
     trees = (fingerprint_documents(documents(spark, rows * 2)) for rows in (before, after))
     edits = {row.doc_id: row[1:] for row in locate_edits(*trees).collect()}
     assert edits == {

@@ -45,7 +45,8 @@ def test_encoding_by_word_equals_the_tokenizer():
     @patient
     @given(st.lists(awkward | st.text(max_size=30), min_size=1, max_size=20))
     def compare(texts):
-        found, expected = (kind.encode(encoder, pa.array(texts)) for kind in (WordEncoder, TextEncoder))
+        found = encoder.encode(pa.array(texts))
+        expected = TextEncoder.encode(encoder, pa.array(texts))
         assert found.ids.tolist() == expected.ids.tolist()
         assert found.offsets.tolist() == expected.offsets.tolist()
 
@@ -55,7 +56,8 @@ def test_encoding_by_word_equals_the_tokenizer():
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_every_token_lies_in_one_piece_in_order(spark, name):
     rows = [(n, ". ".join(prose(n + k, 5) for k in range(n % 17))) for n in range(200)] + odd_rows()
-    packed = pack_documents(documents(spark, rows), tokenizer_path(name), 1, Packing(256, 4, 16), 48)
+    docs = documents(spark, rows)
+    packed = pack_documents(docs, tokenizer_path(name), 1, Packing(256, 4, 16), rows_per_range=48)
     pieces = packed.orderBy("sequence_id", "offset").collect()
 
     sequences = [list(own) for _, own in groupby(pieces, lambda piece: piece.sequence_id)]

@@ -33,7 +33,7 @@ def brute_force_components(rows) -> list[tuple]:
 
 def drifting_copies(count: int) -> list[tuple[int, str]]:
     """Each text is the one before with a word changed, so components are long chains."""
-    words, pick, rows = prose(1, 500).split(), random.Random(2), []
+    words, pick, rows = prose(1, 220).split(), random.Random(2), []
     for doc_id in pick.sample(range(count), count):
         words[pick.randrange(len(words))] = f"Word{doc_id}"
         rows.append((doc_id, " ".join(words)))
