@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 
 LABEL = "is_high_performer"
 HIGH_RATING = 5
@@ -56,6 +56,10 @@ _BUSINESS_GROUPS = {
 }
 
 
+class CatalogWarning(UserWarning):
+    """The lookup tables hold names that the catalog does not, so their rows go unused."""
+
+
 @dataclass(frozen=True)
 class Catalog:
     """The names that differ from one organisation to the next.
@@ -83,3 +87,29 @@ class Catalog:
     def from_json(cls, text: str) -> "Catalog":
         """Read a JSON object of attributes. Those it leaves out keep their defaults."""
         return cls(**json.loads(text))
+
+    def to_json(self) -> str:
+        return json.dumps(asdict(self), indent=2, ensure_ascii=False)
+
+    @property
+    def names(self) -> dict[str, Sequence[str]]:
+        """The tests that are matched, and the scales, themes and pillars that become features."""
+        codes = (code.upper() for code in PERSONALITY_CODES)
+        tests = (*MATCHED_TESTS.values(), *codes, self.papi_test, self.strengths_test)
+        return {"test": tests, "scale": self.scales, "theme": self.themes, "pillar": self.pillars}
+
+    def left_out(
+        self, variables: Mapping[str, Sequence[str]], pillars: Sequence[str]
+    ) -> list[tuple[str, str]]:
+        """The kind and name of whatever the lookups hold and this catalog does not."""
+        listed = {
+            "test": variables,
+            "scale": variables.get(self.papi_test, ()),
+            "theme": variables.get(self.strengths_test, ()),
+            "pillar": pillars,
+        }
+        return [
+            (kind, name)
+            for kind, known in self.names.items()
+            for name in sorted(set(listed[kind]) - set(known))
+        ]

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.execution import checkpoint_table, run_concurrently, work_folder
+from cohortlens.execution import checkpoint_table, output_folder, run_concurrently
 from cohortlens.functions.sqltext import literal
 from cohortlens.operators.integrity import check_unique
 from cohortlens.operators.population import stack_dimensions
@@ -40,7 +40,7 @@ def load_lookup_files(
     A file's name ends in its table's, as in ``dim_areas.csv``. The nine dimensions are also stacked
     into ``dim_values``, which is what the queries read.
     """
-    output_dir = output_dir or work_folder(spark, "lookups")
+    output_dir = output_folder(spark, output_dir)
 
     def load(table: Table) -> DataFrame:
         rows = read_csv_table(spark, f"{csv_dir}/*{table.name}.csv", table)
@@ -71,4 +71,4 @@ def load_variable_map(
     repeated = check_unique(rows, VARIABLE_MAP.primary_key).first()
     if repeated:
         raise SchemaError(f"{csv_path} lists the variable {repeated.key_value!r} more than once")
-    return publish(rows, output_dir or work_folder(spark, "variable-map"), VARIABLE_MAP.name)
+    return publish(rows, output_folder(spark, output_dir), VARIABLE_MAP.name)

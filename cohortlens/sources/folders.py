@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -62,3 +62,15 @@ class WorkFolder(Folder):
     def remove(self) -> None:
         self._files.delete(self._root, True)
         self._files.cancelDeleteOnExit(self._root)
+
+
+def stored_columns(rows: DataFrame) -> list[str]:
+    """The columns in the footer of the first Parquet file behind ``rows``; none without a file."""
+    spark, files = rows.sparkSession, rows._jdf.inputFiles()
+    if not len(files):
+        return []
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(spark._jvm.java.net.URI(files[0]))
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    footer = reader.readFooter(spark._jsparkSession.sessionState().newHadoopConf(), path)
+    schema = footer.getFileMetaData().getSchema()
+    return [schema.getFieldName(index) for index in range(schema.getFieldCount())]

@@ -1,13 +1,14 @@
 """The HR tables of a location, read under their declared schemas."""
 
+import warnings
 from functools import cached_property
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.catalog import Catalog
-from cohortlens.schemas import SchemaError, Table
-from cohortlens.sources.folders import Folder
+from cohortlens.catalog import Catalog, CatalogWarning
+from cohortlens.schemas import PILLARS, VARIABLE_MAP, SchemaError, Table
+from cohortlens.sources.folders import Folder, stored_columns
 from cohortlens.sources.published import PublishedTable
 
 CATALOG_FILE = "catalog.json"
@@ -31,13 +32,21 @@ class HrTables:
         self._frames: dict[str, DataFrame] = {}
 
     def __getitem__(self, table: Table) -> DataFrame:
-        """The table as it was when this object first read it."""
+        """The table as it was when this object first read it.
+
+        Raises `SchemaError` if it lacks a declared column, which would otherwise read as nulls.
+        """
         if table.name not in self._frames:
             source = self._locate(table)
             if isinstance(source, PublishedTable):
-                self._frames[table.name] = source.read().selectExpr(*table.columns)
+                rows = source.read()
+                found = rows.columns
             else:
-                self._frames[table.name] = self.spark.read.schema(table.ddl).parquet(source)
+                rows = self.spark.read.schema(table.ddl).parquet(source)
+                found = stored_columns(rows) or table.columns
+            if missing := set(table.columns) - {name.lower() for name in found}:
+                raise SchemaError(f"{table.name}: {', '.join(sorted(missing))} is missing")
+            self._frames[table.name] = rows.selectExpr(*table.columns)
         return self._frames[table.name]
 
     def or_empty(self, table: Table) -> DataFrame:
@@ -64,9 +73,7 @@ class HrTables:
 
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
         """The table's raw Parquet files as a stream, including those that are added later."""
-        source = self._locate(table)
-        if isinstance(source, PublishedTable):
-            raise ValueError(f"{table.name} is a published table; streams read raw Parquet files")
+        source = self._locate(table, published=False)
         # By default Spark skips files that are a week older than the newest it has seen.
         reader = self.spark.readStream.schema(table.ddl).option("maxFileAge", "36500d")
         if files_per_batch:
@@ -84,19 +91,38 @@ class HrTables:
 
     @cached_property
     def catalog(self) -> Catalog:
+        """The `stated_catalog`, with a warning if it leaves out names that the lookups hold."""
+        catalog = self.stated_catalog
+        if unknown := catalog.left_out(*self.lookup_names()):
+            listed = ", ".join(f"{kind} {name!r}" for kind, name in unknown)
+            advice = "Run check_catalog to see what is lost, and write_catalog to include them."
+            message = f"The catalog leaves out {listed}. {advice}"
+            warnings.warn(message, CatalogWarning, stacklevel=3)
+        return catalog
+
+    @cached_property
+    def stated_catalog(self) -> Catalog:
         """The vocabulary in the first ``catalog.json`` of the locations, or else the default."""
         for folder in self._folders:
             if folder.has(CATALOG_FILE):
                 return Catalog.from_json(folder.read_bytes(CATALOG_FILE).decode())
         return Catalog()
 
-    def _locate(self, table: Table) -> PublishedTable | str:
+    def lookup_names(self) -> tuple[dict[str, list[str]], list[str]]:
+        """The variables of each test in the variable map, and the codes of the pillars."""
+        pillars = self.or_empty(PILLARS).selectExpr("NULL", "pillar_code")
+        variables, names = self.or_empty(VARIABLE_MAP).select("tv", "sub_tv"), {}
+        for test, name in variables.union(pillars).collect():
+            names.setdefault(test, []).append(name)
+        return {test: own for test, own in names.items() if test is not None}, names.get(None, [])
+
+    def _locate(self, table: Table, published: bool = True) -> PublishedTable | str:
         for folder in self._folders:
-            if folder.has(table.name):
-                published = PublishedTable.of(self.spark, folder.path, table)
-                if published.exists():
-                    return published
+            if published and folder.has(table.name):
+                stored = PublishedTable.of(self.spark, folder.path, table)
+                if stored.exists():
+                    return stored
             if folder.has(f"{table.name}.parquet"):
                 return folder / f"{table.name}.parquet"
         searched = ", ".join(folder.path for folder in self._folders)
-        raise FileNotFoundError(f"No table {table.name} in {searched}")
+        raise FileNotFoundError(f"No {'table' if published else 'feed'} {table.name} in {searched}")
