@@ -4,16 +4,23 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.execution import checkpoint_table, run_concurrently, side_by_side, work_folder
+from cohortlens.execution import (
+    checkpoint_table,
+    output_folder,
+    run_concurrently,
+    short_lived_work,
+    side_by_side,
+)
 from cohortlens.operators import comparison, correlation, formula, models, profiling, significance
 from cohortlens.plans.exploration import IMPUTATION_CONTEXT, IMPUTED_MEASURES
+from cohortlens.plans.fitted import FORMULA_TABLE, publish_model, study_with_formula
 from cohortlens.plans.study import Study
 from cohortlens.schemas import PAPI
-from cohortlens.sources.model_files import publish_forest
-from cohortlens.sources.published import publish
+from cohortlens.sources.published import PublishedTable, publish
 from cohortlens.sources.tables import HrTables
 
 
+@short_lived_work()
 def high_performer_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -60,18 +67,19 @@ def high_performer_report(
         "context_chi_square": lambda: significance.context_chi_square(master),
         "tenure_density": lambda: comparison.tenure_density(master),
     }
-    written = _publish_all(spark, sections, output_dir or work_folder(spark, "report"))
+    written = _publish_all(spark, sections, output_folder(spark, output_dir))
     return profiling.table_shapes(written).withColumnRenamed("dataset", "table_name")
 
 
+@short_lived_work()
 def forest_importance(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Fit the forest on the whole population, save it, and rank the features by importance."""
-    forest = Study(HrTables(spark, data_dir)).forest
-    return publish_forest(spark, forest, output_dir or work_folder(spark, "forest"))
+    return publish_model(Study(HrTables(spark, data_dir)), output_folder(spark, output_dir))
 
 
+@short_lived_work()
 def success_formula(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, include_papi: bool = False
 ) -> DataFrame:
@@ -79,7 +87,7 @@ def success_formula(
 
     Beside the formula it publishes the evidence: the tests, the forest and its cross-validation.
     """
-    output_dir = output_dir or work_folder(spark, "formula")
+    output_dir = output_folder(spark, output_dir)
     study = Study(HrTables(spark, data_dir), include_papi=include_papi)
 
     def publish_tests() -> None:
@@ -89,28 +97,33 @@ def success_formula(
     def publish_accuracy() -> None:
         publish(models.cross_validated_auc(study.probabilities), output_dir, "cross_validated_auc")
 
-    def publish_model() -> None:
-        publish_forest(spark, study.forest, output_dir)
+    def publish_forest() -> None:
+        publish_model(study, output_dir)
 
     # Once the model matrix is written, the three pieces of evidence are independent.
-    side_by_side(study.matrix.sparkSession, publish_tests, publish_accuracy, publish_model)
-    return publish(study.formula, output_dir, "success_formula")
+    side_by_side(study.matrix.sparkSession, publish_tests, publish_accuracy, publish_forest)
+    weights = PublishedTable(spark, output_dir, FORMULA_TABLE)
+    weights.write(study.formula, {"include_papi": include_papi})
+    return weights.read()
 
 
+@short_lived_work()
 def group_success_formula(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     groups: Mapping[str, Sequence[str]] | None = None,
+    formula_dir: str | None = None,
 ) -> DataFrame:
     """Roll the formula's features up into business groups, and publish the groups' weights.
 
-    ``groups`` lists each group's features, and defaults to the catalog's.
+    ``groups`` lists each group's features, and defaults to the catalog's. ``formula_dir`` is where
+    `success_formula` has published; without it the formula is fitted anew.
     """
-    study = Study(HrTables(spark, data_dir))
+    study = study_with_formula(spark, data_dir, formula_dir)
     mapping = study.tables.catalog.business_groups if groups is None else groups
     weights = formula.group_weights(formula.map_business_groups(study.formula, mapping))
-    return publish(weights, output_dir or work_folder(spark, "formula"), "group_success_formula")
+    return publish(weights, output_folder(spark, output_dir), "group_success_formula")
 
 
 def _publish_all(

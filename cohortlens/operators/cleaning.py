@@ -5,26 +5,37 @@ too many rows for one task. Finding them is kept apart from applying them, so th
 learned from the population and then applied to raw rows without a shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.catalog import COMPETENCY_RANGE
-from cohortlens.execution import broadcast_if_small, with_known_size
+from cohortlens.execution import broadcast_if_small, checkpoint_table, with_known_size
 from cohortlens.functions.sqltext import exprs, ident, number, over, within
 from cohortlens.functions.text import initials
 from cohortlens.operators.histograms import quantiles, value_counts, with_quantiles
 from cohortlens.operators.joins import join_skewed
-from cohortlens.operators.reshape import melt, repeat_rows
+from cohortlens.operators.reshape import copies_of, melt, repeat_rows
 
 MAX_MISSING_SCORES = 3
 
 
+def score_counts(scores: DataFrame, key: str, population: DataFrame) -> DataFrame:
+    """The members' rows of a long table, folded into ``employee_id, key, score, copies``.
+
+    This takes one scan, and even a hot account leaves only a row per key and score. Medians,
+    pivots and gaps need no more than this.
+    """
+    counts = scores.groupBy("employee_id", key, "score").agg(*exprs("count(*) AS copies"))
+    members = broadcast_if_small(population.select("employee_id"))
+    return checkpoint_table(counts.join(members, "employee_id", "semi"))
+
+
 def group_medians(df: DataFrame, column: str, by: str) -> DataFrame:
     """The exact ``median_value`` of ``column`` for each non-null value of ``by``."""
     observed = df.where(f"{ident(by)} IS NOT NULL AND {ident(column)} IS NOT NULL")
-    medians = quantiles(value_counts(observed, [by], ident(column)), [by])
+    medians = quantiles(value_counts(observed, [by], ident(column), copies_of(df)), [by])
     return with_known_size(medians.drop("value_count"))
 
 
@@ -45,13 +56,24 @@ def impute_group_median(df: DataFrame, column: str, by: str) -> DataFrame:
     return fill_from_medians(df, column, by, group_medians(df, column, by)).drop("was_imputed")
 
 
-def impute_global_median(
+def global_medians(
     df: DataFrame, columns: Sequence[str], default: float | None = None
-) -> DataFrame:
-    """Fill the nulls of each of ``columns`` with its median, or with ``default`` if it has none."""
+) -> dict[str, float | None]:
+    """The median of each of ``columns``, or ``default`` if it has none."""
     counts = value_counts(melt(df, [], columns).where("value IS NOT NULL"), ["feature"])
     medians = quantiles(counts, ["feature"]).select("feature", "median_value").collect()
-    fills = dict.fromkeys(columns, default) | dict(medians)
+    return dict.fromkeys(columns, default) | dict(medians)
+
+
+def impute_global_median(
+    df: DataFrame, columns: Sequence[str], default: float | None = None
+) -> DataFrame:
+    """Fill the nulls of ``columns`` with their `global_medians`."""
+    return fill_nulls(df, global_medians(df, columns, default))
+
+
+def fill_nulls(df: DataFrame, fills: Mapping[str, float | None]) -> DataFrame:
+    """Fill the nulls of numeric columns with given values. The columns become doubles."""
     return df.selectExpr(
         *(
             f"coalesce({ident(name)}, {number(fills[name])}) AS {ident(name)}"
@@ -90,7 +112,8 @@ def complete_codes(profiles: DataFrame) -> DataFrame:
 
 def missing_scores(papi: DataFrame) -> DataFrame:
     """The number of ``null_scores`` of each employee who has any. Absent rows do not count."""
-    return papi.where("score IS NULL").groupBy("employee_id").agg(*exprs("count(*) AS null_scores"))
+    gaps = papi.where("score IS NULL").groupBy("employee_id")
+    return gaps.agg(*exprs(f"sum({copies_of(papi)}) AS null_scores"))
 
 
 def papi_respondents(
@@ -114,7 +137,8 @@ def competency_medians(
     ``raw_median`` is over all scores. ``valid_median`` is over the scores in range, once the gaps
     have been filled with the first.
     """
-    counts = value_counts(competencies.where("pillar_code IS NOT NULL"), ["pillar_code"], "score")
+    named = competencies.where("pillar_code IS NOT NULL")
+    counts = value_counts(named, ["pillar_code"], "score", copies_of(named))
     filled = "coalesce(value, median_value)"
     in_range = with_quantiles(counts, ["pillar_code"]).selectExpr(
         "pillar_code",

@@ -15,7 +15,7 @@ from cohortlens.functions.sqltext import exprs, ident, literal
 from cohortlens.functions.text import normal_code
 from cohortlens.operators.features import PERSONALITY_COLUMNS
 from cohortlens.operators.histograms import describe, value_counts
-from cohortlens.operators.reshape import top_k
+from cohortlens.operators.reshape import top_k, weighted_mean
 
 COGNITIVE_MEASURES = ("iq", "gtq", "faxtor", "pauli")
 RATING_BIN_EDGES = (1, 2, 3, 4, 5, 6)
@@ -99,7 +99,7 @@ def strength_prevalence_gap(mentions: DataFrame) -> DataFrame:
 
 def competency_gap(competencies: DataFrame, members: DataFrame) -> DataFrame:
     """The class means of the members' mean score in each pillar, largest gap first."""
-    gaps = _level_gaps(competencies, members, "pillar_code", "avg(score)")
+    gaps = _level_gaps(competencies, members, "pillar_code", weighted_mean(competencies, "score"))
     return gaps.orderBy(F.desc_nulls_last("gap"), "pillar_code")
 
 

@@ -1,6 +1,6 @@
 """The wide master table, one row per employee, and the model matrix made from it."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -18,8 +18,8 @@ from cohortlens.execution import broadcast_if_small, checkpoint_table
 from cohortlens.functions.numbers import mean_present
 from cohortlens.functions.sqltext import exprs, ident, literal, over
 from cohortlens.functions.text import normal_code
-from cohortlens.operators.cleaning import impute_global_median
-from cohortlens.operators.reshape import melt
+from cohortlens.operators.cleaning import fill_nulls, global_medians
+from cohortlens.operators.reshape import melt, weighted_mean
 
 # Each flag's column name, with the position and letter that set it.
 MBTI_FLAGS = {
@@ -125,10 +125,8 @@ def strength_indicators(strengths: DataFrame, themes: Sequence[str]) -> DataFram
 def pivot_competencies(competencies: DataFrame, pillars: Sequence[str]) -> DataFrame:
     """``comp_<pillar>`` is the mean score over all years, and ``competency_avg`` their mean."""
     columns = {code: ident(f"comp_{code}") for code in pillars}
-    means = (
-        f"avg(IF(pillar_code = {literal(code)}, score, NULL)) AS {column}"
-        for code, column in columns.items()
-    )
+    scores = {code: f"IF(pillar_code = {literal(code)}, score, NULL)" for code in pillars}
+    means = (f"{weighted_mean(competencies, scores[code])} AS {columns[code]}" for code in pillars)
     return (
         competencies.groupBy("employee_id")
         .agg(*exprs(*means))
@@ -148,13 +146,17 @@ def build_master(profiles: DataFrame, *blocks: DataFrame) -> DataFrame:
     return with_tenure_years(personality_flags(widen(profiles, *blocks)))
 
 
-def encode_categories(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Replace each text column with codes from 0 in sorted order. Missing is a category too."""
-    labels = {name: f"coalesce({ident(name)}, {literal(MISSING_CATEGORY)})" for name in columns}
-    categories = melt(df, [], labels, sql_type="string").distinct()
-    codes = checkpoint_table(
+def category_codes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``feature, value, code``: codes from 0 in sorted order. Missing is a category too."""
+    categories = melt(df, [], _category_labels(columns), sql_type="string").distinct()
+    return checkpoint_table(
         categories.selectExpr("*", f"row_number() {over(['feature'], 'value')} - 1 AS code")
     )
+
+
+def encode_categories(df: DataFrame, columns: Sequence[str], codes: DataFrame) -> DataFrame:
+    """Replace each text column with its `category_codes`; -1 for a category that they lack."""
+    labels = _category_labels(columns)
     lookup, encoded = broadcast_if_small(codes), df
     for name, label in labels.items():
         known, code = ident(f"_known_{name}"), ident(f"_code_{name}")
@@ -164,18 +166,26 @@ def encode_categories(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         encoded = encoded.join(own, F.expr(f"{label} = {known}"), "left")
     return encoded.selectExpr(
         *(
-            f"{ident(f'_code_{name}')} AS {ident(name)}" if name in labels else ident(name)
+            f"coalesce({ident(f'_code_{name}')}, -1) AS {ident(name)}"
+            if name in labels
+            else ident(name)
             for name in df.columns
         )
     )
 
 
-def model_matrix(master: DataFrame, groups: FeatureGroups) -> DataFrame:
-    """The id, the label and every feature as a number without gaps.
+def feature_fills(master: DataFrame, groups: FeatureGroups) -> dict[str, float]:
+    """What a gap in each measured feature becomes: its median, or 0 if nobody has a value."""
+    return global_medians(master, [*groups.numeric, *groups.binary], default=0.0)
 
-    Gaps take the feature's median, or 0 if nobody has a value.
-    """
-    measured = [*groups.numeric, *groups.binary]
+
+def model_matrix(
+    master: DataFrame, groups: FeatureGroups, fills: Mapping[str, float], codes: DataFrame
+) -> DataFrame:
+    """The id, the label and every feature as a number, by `feature_fills` and `category_codes`."""
     features = master.selectExpr("employee_id", LABEL, *map(ident, groups.all))
-    filled = impute_global_median(features, measured, default=0.0)
-    return encode_categories(filled, groups.categorical)
+    return encode_categories(fill_nulls(features, fills), groups.categorical, codes)
+
+
+def _category_labels(columns: Sequence[str]) -> dict[str, str]:
+    return {name: f"coalesce({ident(name)}, {literal(MISSING_CATEGORY)})" for name in columns}

@@ -28,6 +28,7 @@ FOLDS = 5
 # Every partition builds its own split statistics for every open node, so small ones waste work,
 # while large ones no longer fit in an executor's cache.
 _FEWEST_PARTITION_ROWS, _MOST_PARTITION_ROWS = 4_000, 200_000
+_PARTITIONS = 32
 
 
 @dataclass(frozen=True)
@@ -79,9 +80,9 @@ def fit_forest(
     if len(sizes) < 2:
         return Forest(tuple(features), None, only_class=next(iter(sizes), 0))
     rows = sum(sizes.values())
-    cores = matrix.sparkSession.sparkContext.defaultParallelism
-    partition_rows = min(max(rows / cores, _FEWEST_PARTITION_ROWS), _MOST_PARTITION_ROWS)
-    # Bootstrap draws follow the order of the rows, so fixing it makes the seed reproducible.
+    partition_rows = min(max(rows / _PARTITIONS, _FEWEST_PARTITION_ROWS), _MOST_PARTITION_ROWS)
+    # Bootstrap draws follow the partitions and the order within them. Both depend on the rows
+    # alone, so a seed gives the same forest on every cluster.
     training = (
         matrix.repartition(math.ceil(rows / partition_rows), "employee_id")
         .sortWithinPartitions("employee_id")
@@ -108,10 +109,11 @@ def fit_forest(
 
 def assign_folds(matrix: DataFrame, folds: int = FOLDS) -> DataFrame:
     """Add ``fold``: each class is dealt out in turn, in the order of a hash of the id."""
-    shuffled = matrix.selectExpr("*", "xxhash64(employee_id) AS _draw")
-    return running_totals(shuffled, [LABEL], ["_draw", "employee_id"]).selectExpr(
-        "* EXCEPT (_draw, weight_before, weight_total)", f"int(weight_before % {folds}) AS fold"
+    shuffled = matrix.selectExpr("employee_id", LABEL, "xxhash64(employee_id) AS draw")
+    dealt = running_totals(shuffled, [LABEL], ["draw", "employee_id"]).selectExpr(
+        "employee_id", f"int(weight_before % {folds}) AS fold"
     )
+    return matrix.join(dealt, "employee_id")
 
 
 def out_of_fold_probabilities(
@@ -165,18 +167,21 @@ def cross_validated_auc(probabilities: DataFrame, folds: int = FOLDS) -> DataFra
 
 
 def logistic_weights(
-    matrix: DataFrame, features: Sequence[str], penalty: float = 0.01
+    matrix: DataFrame, features: Sequence[str], penalty: float = 0.01, max_iterations: int = 10_000
 ) -> DataFrame:
     """The coefficients of an L2-penalised logistic model on standardised features.
 
-    One row per feature and one for the 'intercept'; no rows unless both classes occur.
+    One row per feature and one for the 'intercept'; no rows unless both classes occur. A fit that
+    has not converged after ``max_iterations`` raises an error.
     """
     weights = []
     if len(_class_sizes(matrix)) == 2:
         rows = matrix.select(LABEL, _vector(features).alias("features"))
         moments = rows.select(Summarizer.metrics("mean", "std").summary(rows.features)).first()[0]
-        learner = LogisticRegression(labelCol=LABEL, regParam=penalty, tol=1e-10, maxIter=1000)
-        model = learner.fit(rows)
+        learner = LogisticRegression(labelCol=LABEL, regParam=penalty, tol=1e-10)
+        model = learner.setMaxIter(max_iterations).fit(rows)
+        if model.summary.totalIterations >= max_iterations:
+            raise ArithmeticError(f"The logistic fit did not converge in {max_iterations} steps")
         # MLlib penalises on the standardised scale, but reports on the original one.
         slopes = model.coefficients.toArray()
         intercept = model.intercept + slopes @ moments.mean.toArray()

@@ -45,6 +45,17 @@ def top_k(df: DataFrame, keys: Sequence[str], order: str, k: int, name: str = "p
     return df.selectExpr("*", f"row_number() {over(keys, order)} AS {name}").where(f"{name} <= {k}")
 
 
+def copies_of(rows: DataFrame) -> str:
+    """SQL for how many rows each row stands for: its ``copies`` if equal rows were folded."""
+    return "copies" if "copies" in rows.columns else "1L"
+
+
+def weighted_mean(rows: DataFrame, value: str) -> str:
+    """SQL for the mean of the expression ``value`` over all the rows that ``rows`` stand for."""
+    copies = copies_of(rows)
+    return f"sum(double({value}) * {copies}) / sum(IF({value} IS NULL, NULL, {copies}))"
+
+
 def repeat_rows(counted: DataFrame, *keys: str) -> DataFrame:
     """Repeat each row ``copies`` times, numbering the repeats from 0 in ``copy``.
 

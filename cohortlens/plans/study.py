@@ -6,7 +6,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from cohortlens.catalog import LABEL
-from cohortlens.execution import checkpoint_table, is_small, run_concurrently, side_by_side
+from cohortlens.execution import (
+    broadcast_if_small,
+    checkpoint_table,
+    is_small,
+    run_concurrently,
+    side_by_side,
+)
 from cohortlens.operators import cleaning, comparison, features, formula, models, significance
 from cohortlens.operators.population import (
     rated_population,
@@ -70,9 +76,22 @@ class AssessmentStudy:
         """The members' ids and labels."""
         return checkpoint_table(population(self.tables).select("employee_id", LABEL))
 
+    @cached_property
+    def papi_counts(self) -> DataFrame:
+        return cleaning.score_counts(self.tables[PAPI], "scale_code", self.roster)
+
+    @cached_property
+    def competency_counts(self) -> DataFrame:
+        return cleaning.score_counts(self.tables[COMPETENCIES], "pillar_code", self.roster)
+
     @cached_property
     def papi_respondents(self) -> DataFrame:
-        return cleaning.papi_respondents(self.tables[PAPI], self.roster)
+        return cleaning.papi_respondents(self.papi_counts, self.roster)
+
+    @cached_property
+    def respondents_counts(self) -> DataFrame:
+        respondents = broadcast_if_small(self.papi_respondents)
+        return self.papi_counts.join(respondents, "employee_id", "semi")
 
     @cached_property
     def respondents_papi(self) -> DataFrame:
@@ -84,25 +103,21 @@ class AssessmentStudy:
 
     @cached_property
     def scale_medians(self) -> DataFrame:
-        return cleaning.group_medians(self.respondents_papi, "score", "scale_code")
+        return cleaning.group_medians(self.respondents_counts, "score", "scale_code")
 
     @cached_property
     def pillar_medians(self) -> DataFrame:
-        return cleaning.competency_medians(self.members_competencies)
+        return cleaning.competency_medians(self.competency_counts)
 
     @cached_property
     def filled_papi(self) -> DataFrame:
-        """Everyone's work-style rows, filled with the respondents' medians.
-
-        Aggregates start from here and drop the other people afterwards. That way rows are combined
-        before they are shuffled by employee.
-        """
-        return cleaning.fill_papi(self.tables[PAPI], self.scale_medians)
+        """`clean_papi` with equal rows folded into ``copies``, for aggregates to start from."""
+        return cleaning.fill_papi(self.respondents_counts, self.scale_medians)
 
     @cached_property
     def repaired_competencies(self) -> DataFrame:
-        """Everyone's competency rows, repaired with the members' medians; see `filled_papi`."""
-        return cleaning.repair_competencies(self.tables[COMPETENCIES], self.pillar_medians)
+        """`clean_competencies` with equal rows folded into ``copies``, and without the year."""
+        return cleaning.repair_competencies(self.competency_counts, self.pillar_medians)
 
     @cached_property
     def clean_papi(self) -> DataFrame:
@@ -132,8 +147,7 @@ class AssessmentStudy:
 
     @cached_property
     def papi_columns(self) -> DataFrame:
-        levels = features.pivot_papi(self.filled_papi, self.tables.catalog.scales)
-        return levels.join(self.papi_respondents, "employee_id", "semi")
+        return features.pivot_papi(self.filled_papi, self.tables.catalog.scales)
 
     @cached_property
     def strength_columns(self) -> DataFrame:
@@ -170,7 +184,7 @@ class Study(AssessmentStudy):
         super().__init__(tables, many_uses)
         self.features = features.FeatureGroups.of(tables.catalog, include_papi)
         self._dimensions = dimensions
-        self._include_papi = include_papi
+        self.include_papi = include_papi
         self._forest_settings = forest
 
     @cached_property
@@ -181,6 +195,10 @@ class Study(AssessmentStudy):
     def roster(self) -> DataFrame:
         return self.profiles.select("employee_id", LABEL)
 
+    @cached_property
+    def major_medians(self) -> DataFrame:
+        return cleaning.group_medians(self.profiles, "iq", "major_name")
+
     @cached_property
     def clean_profiles(self) -> DataFrame:
         return cleaning.complete_codes(cleaning.impute_cognitive(self.profiles))
@@ -239,11 +257,20 @@ class Study(AssessmentStudy):
     @cached_property
     def feature_table(self) -> DataFrame:
         """As much of the master table as the tests and models use."""
-        return self.master if self._include_papi else checkpoint_table(self.wide_table(papi=False))
+        return self.master if self.include_papi else checkpoint_table(self.wide_table(papi=False))
+
+    @cached_property
+    def fills(self) -> dict[str, float]:
+        return features.feature_fills(self.feature_table, self.features)
+
+    @cached_property
+    def category_codes(self) -> DataFrame:
+        return features.category_codes(self.feature_table, self.features.categorical)
 
     @cached_property
     def matrix(self) -> DataFrame:
-        return checkpoint_table(features.model_matrix(self.feature_table, self.features))
+        table, codes = self.feature_table, self.category_codes
+        return checkpoint_table(features.model_matrix(table, self.features, self.fills, codes))
 
     @cached_property
     def forest(self) -> models.Forest:

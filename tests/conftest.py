@@ -44,16 +44,22 @@ def spark(tmp_path_factory):
     return session
 
 
+def sample_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """Sample tables for 200 employees."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
     """Sample tables for 2,000 employees."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -64,13 +70,16 @@ def awkward_dir(tmp_path_factory) -> str:
 
 @contextmanager
 def spark_settings(spark, settings: dict[str, str]):
+    earlier = {name: spark.conf.get(name, None) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in settings:
+        for name, value in earlier.items():
             spark.conf.unset(name)
+            if value is not None:
+                spark.conf.set(name, value)
 
 
 @pytest.fixture

@@ -3,15 +3,19 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 
 from cohortlens.catalog import LABEL
+from cohortlens.jobs import analysis
 from cohortlens.operators import formula, models
 from cohortlens.operators.features import DISC_BLENDS, FeatureGroups
 from cohortlens.operators.reshape import literal_frame
+from cohortlens.plans import explanation
 from cohortlens.plans.study import Study
 from cohortlens.sources.model_files import load_forest, publish_forest
 from cohortlens.sources.tables import HrTables
 from tests.compare import assert_same_rows
+from tests.conftest import spark_settings
 
 SMALL_FOREST = models.ForestSettings(trees=10)
 
@@ -167,3 +171,90 @@ def test_success_scores_match_a_pandas_calculation(study, matrix):
         pd.DataFrame({group: scaled[names].mean(axis=1) for group, names in groups.items()}),
         pd.Series({group: scores[names].sum() for group, names in groups.items()}),
     )
+
+
+def test_the_forest_does_not_depend_on_the_cluster(spark, monkeypatch):
+    noise = [f"pmod(hash(id, {n}), 100) AS f{n}" for n in range(4)]
+    rows = spark.range(20_000).selectExpr("string(id) AS employee_id", *noise)
+    rows = rows.selectExpr("*", f"int(f0 + f1 + f3 > 200) AS {LABEL}")
+
+    def importances(cores: int) -> list:
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        with spark_settings(spark, {"spark.sql.shuffle.partitions": str(cores)}):
+            settings = models.ForestSettings(trees=5, depth=4)
+            forest = models.fit_forest(rows.repartition(cores), ["f0", "f1", "f2"], settings)
+        return forest.importances(spark).collect()
+
+    assert_same_rows(importances(2), importances(8))
+
+
+def test_a_logistic_fit_that_has_not_converged_raises(study):
+    with pytest.raises(ArithmeticError):
+        models.logistic_weights(study.matrix, study.features.numeric, max_iterations=2)
+
+
+def checked(result, columns: str, *key: str) -> pd.DataFrame:
+    assert ", ".join(f"{name} {kind}" for name, kind in result.dtypes) == columns
+    rows = result.toPandas()
+    assert len(rows) and not rows.duplicated(list(key)).any()
+    return rows
+
+
+def test_the_cross_validation_queries_agree(spark, small_dir):
+    scored = checked(
+        explanation.high_performer_probability(spark, small_dir),
+        "employee_id string, is_high_performer int, fold int, probability double",
+        "employee_id",
+    )
+    folds = checked(
+        explanation.cross_validated_auc(spark, small_dir),
+        "fold int, row_count bigint, high_count bigint, "
+        "auc double, mean_auc double, std_auc double",
+        "fold",
+    )
+    assert scored.probability.between(0, 1).all() and np.ptp(folds.high_count) <= 1
+    assert_same_rows(
+        folds[["fold", "row_count", "auc"]].itertuples(index=False),
+        [(n, len(f), pairwise_auc(f[LABEL], f.probability)) for n, f in scored.groupby("fold")],
+    )
+
+
+def test_the_logistic_query_leaves_out_blends_and_categories(spark, small_dir):
+    result = explanation.logistic_success_weights(spark, small_dir)
+    rows = checked(result, "feature string, coefficient double, odds_ratio double", "feature")
+    assert len(rows) == 70 and not {*DISC_BLENDS, "grade_name"} & set(rows.feature)
+    assert np.allclose(rows.odds_ratio, np.exp(rows.coefficient))
+
+
+def test_the_score_queries_apply_the_published_formula(spark, small_dir, tmp_path, monkeypatch):
+    location = str(tmp_path)
+    weights = analysis.success_formula(spark, small_dir, location).where("selected")
+    refitted = explanation.variable_success_score(spark, small_dir)
+    monkeypatch.delattr(models, "fit_forest")
+    by_feature = explanation.variable_success_score(spark, small_dir, location)
+    by_group = explanation.group_success_score(spark, small_dir, location)
+    groups = analysis.group_success_formula(spark, small_dir, formula_dir=location)
+    assert_same_rows(by_feature, refitted)
+    for result, source, name, value in (
+        (by_feature, weights, "feature", "scaled_value"),
+        (by_group, groups, "tgv_name", "group_score"),
+    ):
+        columns = f"{name} string, {value} double, weight double, success_score double"
+        rows = checked(result, f"employee_id string, {columns}", "employee_id", name)
+        assert_same_rows(result.select(name, "weight").distinct(), source.select(name, "weight"))
+        summed = (rows[value] * rows.weight).groupby(rows.employee_id).transform("sum")
+        assert np.allclose(summed, rows.success_score) and rows[value].between(0, 1).all()
+
+
+def test_a_saved_model_scores_everyone_without_a_new_fit(spark, small_dir, tmp_path, monkeypatch):
+    result = analysis.forest_importance(spark, small_dir, str(tmp_path))
+    ranked = checked(result, "feature string, rf_importance double, place int", "feature")
+    assert list(ranked.place) == list(range(1, 80)) and ranked.rf_importance.is_monotonic_decreasing
+    assert ranked.rf_importance.sum() == pytest.approx(1)
+
+    fitted = Study(HrTables(spark, small_dir))
+    in_process = fitted.forest.predict(fitted.matrix).select("employee_id", LABEL, "probability")
+    monkeypatch.delattr(models, "fit_forest")
+    everyone = explanation.score_workforce(spark, small_dir, str(tmp_path))
+    assert_same_rows(everyone.where(f"{LABEL} IS NOT NULL"), in_process)
+    assert in_process.count() < everyone.where("probability BETWEEN 0 AND 1").count() == 200
