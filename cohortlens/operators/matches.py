@@ -19,23 +19,27 @@ MATCH_RESULT = ("baseline_score", "user_score", "tv_match_rate")
 _CHUNKS_PER_BROADCAST = 30
 
 
-def in_vacancy_passes(baselines: DataFrame, match: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Call ``match`` with the baselines as a broadcast of counted size.
+def in_vacancy_passes(
+    rows: DataFrame, baselines: DataFrame, match: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
+    """Call ``match`` with ``rows`` and with the baselines as a broadcast of counted size.
 
     A shuffle is no alternative here, since a few dozen variables would be its only keys. If there
-    are too many baselines, the vacancies are therefore matched in several passes.
+    are too many baselines, the vacancies are therefore matched in several passes over one written
+    copy of ``rows``.
     """
     passes = math.ceil(baselines.count() / (_CHUNKS_PER_BROADCAST * rows_per_chunk(baselines)))
     if passes <= 1:
-        return match(baselines.hint("broadcast"))
+        return match(rows, baselines.hint("broadcast"))
+    rows = checkpoint_table(rows)
     parts = (baselines.where(f"pmod(hash(job_vacancy_id), {passes}) = {n}") for n in range(passes))
-    return union_all(checkpoint_table(match(part.hint("broadcast"))) for part in parts)
+    return union_all(checkpoint_table(match(rows, part.hint("broadcast"))) for part in parts)
 
 
 def numeric_match(scores: DataFrame, baselines: DataFrame) -> DataFrame:
     """Rate every score against each vacancy's median for its variable."""
     levels = baselines.selectExpr("job_vacancy_id", "sub_tv", "baseline_score")
-    return in_vacancy_passes(levels, lambda part: scores.join(part, "sub_tv")).selectExpr(
+    return in_vacancy_passes(scores, levels, _join_on("sub_tv")).selectExpr(
         "* EXCEPT (tv_score, is_inverse)",
         "tv_score AS user_score",
         f"{match_rate('tv_score', 'baseline_score', 'is_inverse')} AS tv_match_rate",
@@ -48,7 +52,7 @@ def trait_match(traits: DataFrame, baselines: DataFrame) -> DataFrame:
     The match counts towards the group of the employee's trait, not the baseline's.
     """
     wanted = baselines.selectExpr("job_vacancy_id", "tv", "pos", "sub_tv AS baseline_score")
-    return in_vacancy_passes(wanted, lambda part: traits.join(part, ["tv", "pos"])).selectExpr(
+    return in_vacancy_passes(traits, wanted, _join_on("tv", "pos")).selectExpr(
         "*", "sub_tv AS user_score", "IF(sub_tv = baseline_score, 100D, 0D) AS tv_match_rate"
     )
 
@@ -58,8 +62,12 @@ def strength_match(top_themes: DataFrame, baselines: DataFrame) -> DataFrame:
     listed = spread(top_themes, "tv", "employee_id").selectExpr(
         "employee_id", "tv", "top5_themes", "array_join(top5_themes, ', ') AS user_score"
     )
-    return in_vacancy_passes(baselines, lambda part: listed.join(part, "tv")).selectExpr(
+    return in_vacancy_passes(listed, baselines, _join_on("tv")).selectExpr(
         "* EXCEPT (top5_themes)",
         "sub_tv AS baseline_score",
         "IF(array_contains(top5_themes, sub_tv), 100D, 0D) AS tv_match_rate",
     )
+
+
+def _join_on(*keys: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    return lambda rows, baselines: rows.join(baselines, list(keys))

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame
 from cohortlens.execution import broadcast_if_small, checkpoint_table, with_known_size
 from cohortlens.functions.numbers import round_rate
 from cohortlens.functions.sqltext import exprs, over
-from cohortlens.operators.histograms import describe, value_counts
-from cohortlens.operators.joins import join_skewed
+from cohortlens.operators.joins import join_null_safe, join_skewed
 from cohortlens.operators.population import with_dimension_names
 from cohortlens.operators.rates import CANDIDATE
 from cohortlens.operators.reshape import melt, top_k
@@ -115,15 +114,39 @@ def rates_by_rating(rates: DataFrame, members: DataFrame, population: DataFrame)
 
 
 def summarise_rates(rates: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Count, mean, exact median, deviation and maximum of the rates per vacancy and ``by``."""
+    """Count, mean, exact median, deviation and maximum of the rates per vacancy and ``by``.
+
+    The rates are first counted in at most 10,001 buckets per group. Only the one or two buckets
+    that hold the middle ranks are then looked into.
+    """
     keys = ["job_vacancy_id", *by]
+    in_bucket = [*keys, "bucket"]
     # A retried task may add a rate up in another order. Rates become shuffle keys here, so they are
     # written down first, or their last digit could send a row to two reducers or to none.
-    fixed = checkpoint_table(rates.select(*keys, "final_match_rate"))
-    return describe(value_counts(fixed, keys, "final_match_rate"), keys).selectExpr(
-        *keys,
-        "value_count AS employee_count",
-        *(f"{figure}_value AS {figure}_rate" for figure in ("mean", "median", "stddev", "max")),
+    fixed = checkpoint_table(rates.selectExpr(*keys, "final_match_rate AS rate"))
+    fixed = fixed.selectExpr("*", "floor(100 * rate) AS bucket")
+    middle = checkpoint_table(
+        fixed.groupBy(*in_bucket)
+        .count()
+        .selectExpr(
+            "*",
+            f"sum(count) {over(keys, 'bucket')} - count AS before",
+            f"(sum(count) {over(keys)} - 1) / 2 AS centre",
+        )
+        .where("before <= ceil(centre) AND floor(centre) < before + count")
+        .drop("count")
+    )
+    values = join_null_safe(fixed, broadcast_if_small(middle), in_bucket)
+    ranked = values.groupBy(*in_bucket, "before", "centre", "rate").count()
+    ranked = ranked.selectExpr("*", f"before + sum(count) {over(in_bucket, 'rate')} AS through")
+    lower, upper = (f"min(IF(through > {edge}(centre), rate, NULL))" for edge in ("floor", "ceil"))
+    medians = ranked.groupBy(*keys).agg(*exprs(f"({lower} + {upper}) / 2 AS median_rate"))
+    figures = ("mean", "stddev", "max")
+    moments = fixed.groupBy(*keys).agg(
+        *exprs("count(*) AS employee_count", *(f"{name}(rate) AS {name}_rate" for name in figures))
+    )
+    return join_null_safe(moments, medians, keys).select(
+        *keys, "employee_count", "mean_rate", "median_rate", "stddev_rate", "max_rate"
     )
 
 

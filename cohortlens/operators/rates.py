@@ -29,9 +29,10 @@ def rate_candidates(items: DataFrame, card: DataFrame, groups: list[str]) -> Dat
     """
     # Items are few per employee, so partitioning by employee is even. It is the last shuffle: all
     # vacancies are scored where the employee's items lie.
-    placed = spread(items, "employee_id")
     names = groups or [""]
-    totals = in_vacancy_passes(card, lambda part: _group_totals(placed, part, names))
+    totals = in_vacancy_passes(
+        items, card, lambda rows, part: _group_totals(spread(rows, "employee_id"), part, names)
+    )
     rates, covered, listed, detailed = [], [], [], []
     for slot, name in enumerate(names):
         rates.append(f"(points_{slot} / matches_{slot})")

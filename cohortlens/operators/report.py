@@ -17,6 +17,8 @@ from cohortlens.operators.rates import CANDIDATE, rate_candidates
 from cohortlens.operators.reshape import repeat_rows, union_all
 from cohortlens.operators.scorecards import all_matches
 
+_COPIES_PER_PART = 200
+
 
 def match_report(
     items: DataFrame,
@@ -27,29 +29,42 @@ def match_report(
 ) -> DataFrame:
     """Every single match of every employee, beside its group rate and the overall rate.
 
-    Groups without a baseline are left out. The best candidate comes first, and a candidate's rows
-    are in order of group and variable.
+    ``card`` is the scorecard of one vacancy. Groups without a baseline are left out. The best
+    candidate comes first, and a candidate's rows are in order of group and variable.
+
+    Candidates are placed in order before their far more numerous lines are made, so that no line
+    is ever shuffled. A hot account is placed as many parts, each about as large as a candidate.
     """
     sheets = checkpoint_table(_employee_sheets(items, employees, dim_values))
     rates = checkpoint_table(_rounded_rates(sheets, card, groups))
-    candidates = sheets.join(broadcast_if_small(rates), "employee_id")
-    best_first = F.desc("final_match_rate"), "employee_id"
     is_hot = f"repeats > {rows_per_chunk(sheets)}"
-
-    if sheets.where(is_hot).isEmpty():
-        # With whole candidates placed in order, their far more numerous lines need no shuffle.
-        placed = candidates.repartitionByRange(fan_out_partitions(candidates), *best_first)
-        ordered = _lines(placed, card, groups).orderBy(*best_first, "tgv", "sub_tv")
-    else:
-        # The sort can only share out a hot account's repeated lines if it sees them one by one.
-        folded = _lines(candidates.where(is_hot), card, groups)
-        hot = repeat_rows(folded, "employee_id", "sub_tv", "user_score")
-        usual = _lines(candidates.where(f"NOT {is_hot}"), card, groups)
-        lines = union_all([usual, hot.selectExpr("*", "1L AS copies")])
-        ordered = lines.orderBy(*best_first, "tgv", "sub_tv", "copy").drop("copy")
+    hot_parts = _split_by_variable(sheets.where(is_hot), card)
+    parts = union_all([sheets.where(f"NOT {is_hot}"), hot_parts])
+    candidates = parts.join(broadcast_if_small(rates), "employee_id")
+    best_first = F.desc("final_match_rate"), "employee_id"
+    placed = candidates.repartitionByRange(
+        fan_out_partitions(candidates), *best_first, "only_tgv", "only_sub_tv", "copy"
+    )
+    ordered = _lines(placed, card, groups).sortWithinPartitions(*best_first, "tgv", "sub_tv")
     return ordered.selectExpr("*", "explode(sequence(1L, copies)) AS copy").drop("copies", "copy")
 
 
+def _split_by_variable(sheets: DataFrame, card: DataFrame) -> DataFrame:
+    """Sheets that each stand for a few hundred copies of one item, and for one of its variables."""
+    variables = card.selectExpr("item", "tgv AS only_tgv", "sub_tv AS only_sub_tv").distinct()
+    counted = (
+        sheets.selectExpr("* EXCEPT (items)", "inline(items)")
+        .join(variables.hint("broadcast"), "item")
+        .withColumnRenamed("copies", "total")
+        .selectExpr("*", f"ceil(total / {_COPIES_PER_PART}) AS copies")
+    )
+    copies = f"least(total - copy * {_COPIES_PER_PART}, {_COPIES_PER_PART}) AS copies"
+    return repeat_rows(counted, "employee_id", "item", "tv_score").selectExpr(
+        "* EXCEPT (item, tv_score, total, top5_themes)",
+        f"array(struct(item, tv_score, {copies}, top5_themes)) AS items",
+    )
+
+
 def _employee_sheets(items: DataFrame, employees: DataFrame, dim_values: DataFrame) -> DataFrame:
     """One row per employee, with their names and the list of their few dozen items."""
     people = with_dimension_names(employees, dim_values, ORG_DIMENSIONS).selectExpr(
@@ -75,7 +90,8 @@ def _rounded_rates(sheets: DataFrame, card: DataFrame, groups: list[str]) -> Dat
 def _lines(candidates: DataFrame, card: DataFrame, groups: list[str]) -> DataFrame:
     """The report's rows, with equal ones folded into ``copies``."""
     slots = card.selectExpr("*", f"int(array_position(array({literals(groups)}), tgv)) AS slot")
-    return all_matches(candidates.selectExpr("*", "inline(items)"), slots).selectExpr(
+    matches = all_matches(candidates.selectExpr("*", "inline(items)"), slots)
+    return matches.where("only_sub_tv IS NULL OR only_sub_tv = sub_tv").selectExpr(
         *CANDIDATE,
         "fullname",
         "directorate_name AS directorate",

@@ -7,7 +7,7 @@ every possible item brings. The variable map bounds both, however dirty the raw
 
 from pyspark.sql import DataFrame
 
-from cohortlens.execution import broadcast_if_small, checkpoint_table
+from cohortlens.execution import checkpoint_table
 from cohortlens.functions.numbers import decimal_text, match_rate
 from cohortlens.functions.sqltext import exprs, over
 from cohortlens.operators.baselines import Baselines
@@ -94,14 +94,15 @@ def merge_lines(card: DataFrame, *ignored: str) -> DataFrame:
 def all_matches(items: DataFrame, card: DataFrame) -> DataFrame:
     """The single matches of ``items`` with their scores as text. A row stands for ``copies``.
 
-    Groups without a baseline are left out. If ``items`` names a vacancy, only that one is matched.
+    ``card`` is the scorecard of one vacancy. The variable map bounds it, so it is broadcast and the
+    items stay where they are. Groups without a baseline are left out.
     """
     lines = merge_lines(card.where("matches > 0 AND total_tv_count > 0"))
     keys = [name for name in ("job_vacancy_id", "item") if name in items.columns]
     own_text = f"IF(tv_score IS NULL, array_join(top5_themes, ', '), {decimal_text('tv_score')})"
     return (
         items.selectExpr("*", f"{own_text} AS own_text")
-        .join(broadcast_if_small(lines), keys)
+        .join(lines.hint("broadcast"), keys)
         .selectExpr(
             "* EXCEPT (copies)",
             "coalesce(own_text, sub_tv) AS user_score",
