@@ -1,15 +1,22 @@
 """Keeping the benchmark table and the match rates that follow from it up to date."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Mapping, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.catalog import RATING_RANGE
-from cohortlens.execution import broadcast_if_small, checkpoint_table, work_folder
+from cohortlens.execution import (
+    broadcast_if_small,
+    checkpoint_table,
+    output_folder,
+    short_lived_work,
+)
 from cohortlens.jobs.loading import ExportLoader
 from cohortlens.operators import cohorts, rankings
-from cohortlens.operators.reshape import union_all
+from cohortlens.operators.reshape import literal_frame, union_all
 from cohortlens.plans.scoring import Scoring
 from cohortlens.schemas import (
     BENCHMARKS,
@@ -21,51 +28,126 @@ from cohortlens.schemas import (
     REQUESTS,
     STRENGTHS,
 )
-from cohortlens.sources.published import PublishedTable
+from cohortlens.sources.published import Progress, PublishedTable
 from cohortlens.sources.tables import HrTables
 
+MEMBERS = "benchmark_member_rows"
 RANKINGS = "vacancy_rankings"
 RATES = "match_rates"
+RATE_BASIS = "match_rate_basis"
 RATE_CHANGES = "match_rate_changes"
 
 
-def apply_requests(
-    benchmarks: DataFrame, requests: DataFrame, tables: HrTables, valid_ratings_only: bool = False
-) -> DataFrame:
-    """``benchmarks`` after ``requests`` have set their cohorts from the ratings in ``tables``."""
-    roles = cohorts.employee_roles(tables[EMPLOYEES], tables[DIM_VALUES])
-    valid_ratings = RATING_RANGE if valid_ratings_only else None
-    members = cohorts.requested_cohorts(requests, tables[PERFORMANCE], roles, valid_ratings)
-    incoming = cohorts.select_benchmark_cohorts(requests, members)
-    return cohorts.upsert_benchmarks(benchmarks, incoming)
+class BenchmarkStore:
+    """The benchmark table of a location, and beside it the same cohorts as member rows.
+
+    Until the location has a table of its own, it shows that of ``tables``, or an empty one. Jobs
+    and streams may take turns on it, since every row remembers its first and last request.
+    """
+
+    def __init__(self, tables: HrTables, location: str):
+        self._tables = tables
+        self._members = PublishedTable(tables.spark, location, MEMBERS)
+        self.table = PublishedTable.of(tables.spark, location, BENCHMARKS)
+
+    def read(self) -> DataFrame:
+        return self._stored().select(*BENCHMARKS.columns)
 
+    def members(self) -> DataFrame:
+        """The member rows. They are taken from the lists if those were written without them."""
+        if self._members.progress() == {"version": self.table.version()}:
+            return self._members.read()
+        return cohorts.cohort_members(self._stored())
 
+    def update_for(
+        self, requests: DataFrame, valid_ratings_only: bool = False
+    ) -> cohorts.BenchmarkUpdate:
+        """What ``requests`` would make of the table, given the present ratings."""
+        tables, valid_ratings = self._tables, RATING_RANGE if valid_ratings_only else None
+        roles = cohorts.employee_roles(tables[EMPLOYEES], tables[DIM_VALUES])
+        members = cohorts.requested_cohorts(requests, tables[PERFORMANCE], roles, valid_ratings)
+        incoming = cohorts.select_benchmark_cohorts(requests, members)
+        return cohorts.BenchmarkUpdate(self._stored(), incoming, members)
+
+    def write(self, update: cohorts.BenchmarkUpdate, progress: Progress | None = None) -> None:
+        earlier = self.members()
+        self.table.write(update.benchmarks(), progress)
+        self._members.write(update.members(earlier), {"version": self.table.version()})
+
+    def _stored(self) -> DataFrame:
+        return self.table.read() if self.table.exists() else self._tables.or_empty(BENCHMARKS)
+
+
+@short_lived_work()
 def benchmark_refresh(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    requests_dir: str | None = None,
+    feed_dir: str | None = None,
     valid_ratings_only: bool = False,
 ) -> DataFrame:
     """Give each requested vacancy the top-rated cohort of its role and year; return all vacancies.
 
     The benchmark table in ``output_dir`` starts as a copy of the one in ``data_dir``, or empty. The
-    requests are read from ``requests_dir`` if it is given. Unless ``valid_ratings_only`` is set, a
+    requests are read from ``feed_dir`` if it is given. Unless ``valid_ratings_only`` is set, a
     stray rating such as 99 counts as the best. Nothing is recomputed if the table has already been
     refreshed in the same way from the very same files.
     """
-    output_dir = output_dir or work_folder(spark, "benchmarks")
-    tables = HrTables(spark, output_dir, requests_dir or data_dir, data_dir)
-    stored = PublishedTable.of(spark, output_dir, BENCHMARKS)
-    files = tables.fingerprint(REQUESTS, EMPLOYEES, PERFORMANCE, DIM_VALUES)
-    inputs = {"files": files, "valid_ratings_only": valid_ratings_only}
-    if stored.progress() != inputs:
-        existing = tables.or_empty(BENCHMARKS)
-        refreshed = apply_requests(existing, tables[REQUESTS], tables, valid_ratings_only)
-        stored.write(refreshed.selectExpr(*BENCHMARKS.columns), inputs)
-    return stored.read()
-
+    output_dir = output_folder(spark, output_dir)
+    tables = HrTables(spark, output_dir, data_dir)
+    feed = HrTables(spark, feed_dir) if feed_dir else tables
+    store = BenchmarkStore(tables, output_dir)
+    inputs = {
+        "requests": feed.fingerprint(REQUESTS),
+        "files": tables.fingerprint(EMPLOYEES, PERFORMANCE, DIM_VALUES),
+        "valid_ratings_only": valid_ratings_only,
+    }
+    if store.table.progress() != inputs:
+        store.write(store.update_for(feed[REQUESTS], valid_ratings_only), inputs)
+    return store.read()
+
+
+@short_lived_work()
+def set_vacancy(
+    spark: SparkSession,
+    data_dir: str,
+    vacancy_id: str,
+    role_name: str,
+    year: int,
+    output_dir: str | None = None,
+    job_level: str | None = None,
+    role_purpose: str | None = None,
+    weights: Mapping[str, float] | None = None,
+    valid_ratings_only: bool = False,
+    clock: Callable[[], datetime] = datetime.now,
+) -> DataFrame:
+    """Give one vacancy the top-rated cohort of a role and year, and return its row.
 
+    This acts like a request that is made now: a known vacancy keeps its level, purpose and time of
+    creation. ``weights``, from variable group to weight, replace the stored ones.
+    """
+    output_dir = output_folder(spark, output_dir)
+    store = BenchmarkStore(HrTables(spark, output_dir, data_dir), output_dir)
+    given = {
+        "request_id": 0,
+        "job_vacancy_id": vacancy_id,
+        "role_name": role_name,
+        "job_level": job_level,
+        "role_purpose": role_purpose,
+        "rating_year": year,
+        "requested_at": clock(),
+    }
+    request = literal_frame(spark, REQUESTS.ddl, [tuple(given[name] for name in REQUESTS.columns)])
+    update = store.update_for(request, valid_ratings_only)
+    if update.renewed.isEmpty():
+        raise ValueError(f"No {role_name} is rated in {year}, or {vacancy_id} has a later request")
+    if weights is not None:
+        update.renewed = update.renewed.withColumn("weights_config", F.lit(json.dumps(weights)))
+    store.write(update)
+    return store.read().where(F.col("job_vacancy_id") == vacancy_id)
+
+
+@short_lived_work()
 def benchmark_and_match(
     spark: SparkSession,
     data_dir: str,
@@ -73,21 +155,20 @@ def benchmark_and_match(
     vacancy_ids: Sequence[str] = (),
     valid_ratings_only: bool = False,
     modal: bool = False,
+    feed_dir: str | None = None,
 ) -> DataFrame:
     """Refresh the benchmarks, then rank the whole workforce against each vacancy.
 
     The rankings are split by vacancy. With ``vacancy_ids``, only those are ranked anew and the
-    others stay. A restart finds the refresh done and goes straight on to the matching.
-    ``valid_ratings_only`` is passed to `benchmark_refresh`, and ``modal`` to `Scoring`.
+    others stay. A restart finds the refresh done and goes straight on to the matching. ``feed_dir``
+    and ``valid_ratings_only`` are passed to `benchmark_refresh`, and ``modal`` to `Scoring`.
     """
-    output_dir = output_dir or work_folder(spark, "rankings")
-    benchmarks = benchmark_refresh(
-        spark, data_dir, output_dir, valid_ratings_only=valid_ratings_only
-    )
-    if vacancy_ids:
-        benchmarks = benchmarks.where(F.col("job_vacancy_id").isin(*vacancy_ids))
+    output_dir = output_folder(spark, output_dir)
+    benchmarks = benchmark_refresh(spark, data_dir, output_dir, feed_dir, valid_ratings_only)
     tables = HrTables(spark, output_dir, data_dir)
-    scoring = Scoring(tables, benchmarks, modal)
+    wanted = F.col("job_vacancy_id").isin(*vacancy_ids) if vacancy_ids else F.lit(True)
+    members = cohorts.sized_members(BenchmarkStore(tables, output_dir).members().where(wanted))
+    scoring = Scoring(tables, benchmarks.where(wanted), modal, members)
     ranked = rankings.rank_workforce(
         scoring.final_rates, tables[EMPLOYEES], benchmarks, scoring.members
     )
@@ -100,45 +181,58 @@ def benchmark_and_match(
     return stored.read().fillna({"job_vacancy_id": ""})
 
 
+@short_lived_work()
 def rematch_after_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed_dir: str | None = None
 ) -> DataFrame:
     """Load new export lines, update the stored match rates, and return the rates that changed.
 
-    The first run stores the rates as they are before the load. The stored rates follow loads only:
-    after a change of cohorts or of the variable map, start again in a new ``output_dir``.
+    The first run stores the rates as they are before the load. Afterwards they equal those of a
+    full run, even if cohorts or the variable map have changed since. Assessments are taken to
+    change through loads only. The lines are read from ``feed_dir`` if it is given.
     """
-    output_dir = output_dir or work_folder(spark, "rematch")
-    loader = ExportLoader(spark, data_dir, output_dir)
-    rates = PublishedTable(spark, output_dir, RATES)
-    changes = PublishedTable(spark, output_dir, RATE_CHANGES)
+    output_dir = output_folder(spark, output_dir)
+    loader = ExportLoader(spark, data_dir, output_dir, feed_dir)
+    rates, bases, changes = (
+        PublishedTable(spark, output_dir, name) for name in (RATES, RATE_BASIS, RATE_CHANGES)
+    )
+
+    def store(rows: DataFrame, basis: DataFrame, load: int) -> None:
+        # The rates name their basis, so a stop between the two writes leaves the old pair in force.
+        bases.write(basis)
+        rates.write(rows, {"load": load, "basis": bases.version()})
+
     if not rates.exists():
-        rates.write(Scoring(loader.tables()).final_rates, {"load": 0})
+        scoring = Scoring(loader.tables())
+        store(scoring.final_rates, scoring.basis, 0)
     loader.run()
-    scored_load, latest_load = rates.progress()["load"], loader.ledger.version()
-    if scored_load < latest_load:
-        lines = loader.lines_after(scored_load)
-        kept, stale, fresh = _rescore(rates.read(), lines, loader.tables())
+    scoring = Scoring(loader.tables())
+    scored, latest_load = rates.progress(), loader.ledger.version()
+    both = scoring.basis.union(bases.read(version=scored["basis"]))
+    redefined = both.groupBy(*both.columns).count().where("count = 1").select("job_vacancy_id")
+    if scored["load"] < latest_load or not redefined.isEmpty():
+        lines = loader.lines_after(scored["load"])
+        kept, stale, fresh = _rescore(rates.read(), lines, redefined, scoring)
         changes.write(rankings.rate_changes(stale, fresh))
-        rates.write(fresh.unionByName(kept), {"load": latest_load})
+        store(fresh.unionByName(kept), scoring.basis, latest_load)
     return changes.read()
 
 
 def _rescore(
-    rates: DataFrame, judged_lines: DataFrame, tables: HrTables
+    rates: DataFrame, judged_lines: DataFrame, redefined: DataFrame, scoring: Scoring
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Split ``rates`` into those that still hold and the stale ones, and recompute the latter.
 
     A new assessment row affects its own employee's rates. If that employee is in a cohort it may
-    also move the baselines, and with them everyone's rate for that vacancy.
+    also move the baselines, and with them everyone's rate for that vacancy. The ``redefined``
+    vacancies are recomputed in any case.
     """
     assessed = F.col("target_table").isin(PROFILES.name, PAPI.name, STRENGTHS.name)
     people = checkpoint_table(
         judged_lines.where(assessed).where("status = 'loaded'").select("employee_id").distinct()
     )
-    scoring = Scoring(tables)
-    in_cohorts = scoring.members.join(people, "employee_id", "semi")
-    vacancies = broadcast_if_small(checkpoint_table(in_cohorts.select("job_vacancy_id").distinct()))
+    moved = scoring.members.join(people, "employee_id", "semi").select("job_vacancy_id")
+    vacancies = broadcast_if_small(checkpoint_table(moved.union(redefined).distinct()))
     fresh = checkpoint_table(scoring.final_rates_involving(vacancies, people))
 
     of_steady = rates.join(vacancies, "job_vacancy_id", "anti")

@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.execution import checkpoint_table, run_concurrently, work_folder
+from cohortlens.execution import checkpoint_table, output_folder, run_concurrently, short_lived_work
 from cohortlens.operators import exports
 from cohortlens.schemas import DIM_VALUES, EMPLOYEES, EXPORT_LINES, EXPORT_TARGETS, PILLARS, Table
 from cohortlens.sources.published import PublishedTable, publish
@@ -22,7 +22,10 @@ class ExportLoader:
     takes its rows from the ledger and records the last load it has taken, in the same write.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str):
+    def __init__(
+        self, spark: SparkSession, data_dir: str, output_dir: str, feed_dir: str | None = None
+    ):
+        self._feed_dir = feed_dir or data_dir
         self._spark = spark
         self._data_dir = data_dir
         self._output_dir = output_dir
@@ -33,7 +36,7 @@ class ExportLoader:
         return HrTables(self._spark, self._output_dir, self._data_dir)
 
     def run(self) -> None:
-        lines = self.tables()[EXPORT_LINES]
+        lines = HrTables(self._spark, self._feed_dir)[EXPORT_LINES]
         if self.ledger.exists():
             # New lines must be judged against complete tables, so finish a stopped load first.
             self._catch_up()
@@ -72,26 +75,32 @@ class ExportLoader:
             table.append(rows_of(self.lines_after(taken)), {"load": latest})
 
 
-def load_hr_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+@short_lived_work()
+def load_hr_exports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed_dir: str | None = None
+) -> DataFrame:
     """Add the export lines that pass the schema's rules to the HR tables; quarantine the others.
 
-    Returns every line's status. ``output_dir`` may be the store itself.
+    Returns every line's status. ``output_dir`` may be the store itself. The lines are read from
+    ``feed_dir`` if it is given.
     """
-    loader = ExportLoader(spark, data_dir, output_dir or work_folder(spark, "load"))
+    loader = ExportLoader(spark, data_dir, output_folder(spark, output_dir), feed_dir)
     loader.run()
     return loader.ledger.read().selectExpr("line_id", "target_table", "employee_id", "status")
 
 
 def merge_employee_exports(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed_dir: str | None = None
 ) -> DataFrame:
     """Upsert exported employee records, the newest for each id, into the employee table.
 
-    Returns the merged table with what happened to each row. Unusable lines are quarantined.
+    Returns the merged table with what happened to each row. Unusable lines are quarantined. The
+    lines are read from ``feed_dir`` if it is given.
     """
-    output_dir = output_dir or work_folder(spark, "merge")
+    output_dir = output_folder(spark, output_dir)
     tables = HrTables(spark, output_dir, data_dir)
-    parsed = checkpoint_table(exports.parse_upserts(tables[EXPORT_LINES], EMPLOYEES))
+    lines = HrTables(spark, feed_dir or data_dir)[EXPORT_LINES]
+    parsed = checkpoint_table(exports.parse_upserts(lines, EMPLOYEES))
     publish(exports.rejected_lines(parsed), output_dir, EMPLOYEE_QUARANTINE)
     records = parsed.where("status IS NULL")
     merged = checkpoint_table(exports.merge_employees(tables[EMPLOYEES], records))

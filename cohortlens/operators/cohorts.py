@@ -11,6 +11,7 @@ from cohortlens.functions.sqltext import exprs, within
 from cohortlens.operators.joins import join_skewed
 from cohortlens.operators.population import with_dimension_names
 from cohortlens.operators.reshape import union_all
+from cohortlens.schemas import BENCHMARKS
 
 ROLE_YEAR = ("role_name", "year")
 
@@ -118,7 +119,7 @@ def requested_cohorts(
 
 
 def select_benchmark_cohorts(requests: DataFrame, members: DataFrame) -> DataFrame:
-    """Turn requests into one benchmark row per vacancy, ready for `upsert_benchmarks`.
+    """Turn requests into one row per vacancy, ready for a `BenchmarkUpdate`.
 
     Requests without a vacancy or a cohort are ignored. Of the others, in order of time and then id,
     the first describes the vacancy and the last sets its role and cohort. Their places in that
@@ -130,7 +131,7 @@ def select_benchmark_cohorts(requests: DataFrame, members: DataFrame) -> DataFra
         .selectExpr("*", "rating_year AS year", "struct(requested_at, request_id) AS request")
         .join(broadcast_if_small(cohorts), list(ROLE_YEAR), "semi")
     )
-    vacancies = effective.groupBy("job_vacancy_id").agg(
+    return effective.groupBy("job_vacancy_id").agg(
         *exprs(
             "min(request) AS first_request",
             "min_by(job_level, request) AS job_level",
@@ -141,37 +142,50 @@ def select_benchmark_cohorts(requests: DataFrame, members: DataFrame) -> DataFra
             "max_by(year, request) AS year",
         )
     )
-    chosen = members.join(broadcast_if_small(vacancies), list(ROLE_YEAR), "semi")
-    return vacancies.join(_as_id_lists(chosen, ROLE_YEAR), list(ROLE_YEAR)).drop("year")
 
 
-def upsert_benchmarks(existing: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Insert new vacancies, and give known ones a new role and cohort but change nothing else.
+class BenchmarkUpdate:
+    """The benchmark table after an upsert of vacancies, each with the ``year`` of its new cohort.
 
-    A row of ``existing`` that no request made counts as older than every request. If the result is
+    New vacancies are inserted. Known ones get a new role and cohort, and nothing else changes. A
+    row of ``existing`` that no request made counts as older than every request. If the result is
     stored with its ``first_request`` and ``last_request``, later upserts may come in any order.
+
+    The upsert itself sees no ids. ``top_members`` holds the new cohorts as `top_rated` rows.
+
+    Attributes:
+        renewed: The vacancies that get a new cohort, with all their other columns.
     """
-    versions = union_all(
-        [existing.selectExpr("*", "false AS is_new"), incoming.selectExpr("*", "true AS is_new")]
-    )
-    latest, earliest = "struct(last_request, is_new)", "struct(first_request, is_new)"
-    return versions.groupBy("job_vacancy_id").agg(
-        *exprs(
-            f"max_by(role_name, {latest}) AS role_name",
-            f"min_by(job_level, {earliest}) AS job_level",
-            f"min_by(role_purpose, {earliest}) AS role_purpose",
-            f"max_by(selected_talent_ids, {latest}) AS selected_talent_ids",
-            f"min_by(weights_config, {earliest}) AS weights_config",
-            f"min_by(created_at, {earliest}) AS created_at",
-            f"min_by(first_request, {earliest}) AS first_request",
-            "max(last_request) AS last_request",
-        )
-    )
+
+    def __init__(self, existing: DataFrame, incoming: DataFrame, top_members: DataFrame):
+        self._existing, self._top_members = existing, top_members
+        vacancies = checkpoint_table(_upsert(existing.drop("selected_talent_ids"), incoming))
+        self.renewed = vacancies.where("year IS NOT NULL")
+        self._unchanged = vacancies.where("year IS NULL")
+
+    def benchmarks(self) -> DataFrame:
+        """The rows to store. Each list of ids is built once, as the last step."""
+        renewed = broadcast_if_small(self.renewed)
+        lists = _as_id_lists(self._top_members.join(renewed, list(ROLE_YEAR), "semi"), ROLE_YEAR)
+        kept = self._existing.select("job_vacancy_id", "selected_talent_ids")
+        rows = [
+            lists.join(renewed, list(ROLE_YEAR)),
+            kept.join(broadcast_if_small(self._unchanged), "job_vacancy_id"),
+        ]
+        return union_all(rows).select(*BENCHMARKS.columns, "first_request", "last_request")
+
+    def members(self, earlier: DataFrame) -> DataFrame:
+        """The `cohort_members` of the new table, from those of the old one and without a list."""
+        vacancies = self.renewed.select("job_vacancy_id", *ROLE_YEAR)
+        renewed = join_skewed(self._top_members, vacancies, ROLE_YEAR)
+        kept = earlier.join(broadcast_if_small(self._unchanged), "job_vacancy_id", "semi")
+        added = renewed.selectExpr("job_vacancy_id", "employee_id", "1L AS listings")
+        return kept.unionByName(added)
 
 
 def cohort_members(benchmarks: DataFrame) -> DataFrame:
     """One row per vacancy and id in its stored cohort, with the number of ``listings``."""
-    return (
+    return sized_members(
         benchmarks.selectExpr("job_vacancy_id", "explode(selected_talent_ids) AS employee_id")
         .where("employee_id IS NOT NULL")
         .groupBy("job_vacancy_id", "employee_id")
@@ -179,6 +193,11 @@ def cohort_members(benchmarks: DataFrame) -> DataFrame:
     )
 
 
+def sized_members(members: DataFrame) -> DataFrame:
+    """Member rows written at their full size, since a small file can list millions of them."""
+    return checkpoint_table(members, compressed=False)
+
+
 def audit_members(benchmarks: DataFrame, employees: DataFrame, dim_values: DataFrame) -> DataFrame:
     """Every entry of every stored cohort, and whether it is an employee in the vacancy's role."""
     entries = benchmarks.selectExpr(
@@ -200,6 +219,19 @@ def audit_members(benchmarks: DataFrame, employees: DataFrame, dim_values: DataF
     )
 
 
+def _upsert(existing: DataFrame, incoming: DataFrame) -> DataFrame:
+    versions = union_all(
+        [existing.selectExpr("*", "false AS is_new"), incoming.selectExpr("*", "true AS is_new")]
+    )
+    latest, earliest = "struct(last_request, is_new)", "struct(first_request, is_new)"
+    from_first = ("job_level", "role_purpose", "weights_config", "created_at", "first_request")
+    from_last = (*ROLE_YEAR, "last_request")
+    return versions.groupBy("job_vacancy_id").agg(
+        *exprs(*(f"min_by({name}, {earliest}) AS {name}" for name in from_first)),
+        *exprs(*(f"max_by({name}, {latest}) AS {name}" for name in from_last)),
+    )
+
+
 def _as_id_lists(members: DataFrame, keys: Sequence[str]) -> DataFrame:
     # The benchmark table holds a cohort as one list. It is built last, from the bare ids.
     return members.groupBy(*keys).agg(

@@ -3,6 +3,7 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cohortlens.execution import side_by_side
 from cohortlens.operators import rates
@@ -22,17 +23,33 @@ class Scoring:
         tables: The HR tables.
         benchmarks: The vacancies to score against; by default all that are stored.
         modal: Whether only a cohort's commonest trait or theme at each position is a baseline.
+        members: The `cohort_members` of ``benchmarks``, if they are at hand.
     """
 
-    def __init__(self, tables: HrTables, benchmarks: DataFrame | None = None, modal: bool = False):
+    def __init__(
+        self,
+        tables: HrTables,
+        benchmarks: DataFrame | None = None,
+        modal: bool = False,
+        members: DataFrame | None = None,
+    ):
         self.tables = tables
         self.benchmarks = tables[BENCHMARKS] if benchmarks is None else benchmarks
-        self.members = cohort_members(self.benchmarks)
+        self.members = cohort_members(self.benchmarks) if members is None else members
         self.assessments = Assessments(
             tables[PROFILES], tables[PAPI], tables[STRENGTHS], tables[VARIABLE_MAP], tables.catalog
         )
         self._modal = modal
 
+    @cached_property
+    def basis(self) -> DataFrame:
+        """For each vacancy, a ``digest`` of what its rates depend on besides the assessments."""
+        variables, catalog = self.assessments.variable_map, self.assessments.catalog
+        rules = variables.selectExpr("bit_xor(xxhash64(sub_tv, tv, tgv, note))").first()[0]
+        shared = F.lit(repr((rules, catalog.papi_test, catalog.strengths_test)))
+        digest = F.xxhash64(F.bit_xor(F.xxhash64("employee_id", "listings")), shared)
+        return self.members.groupBy("job_vacancy_id").agg(digest.alias("digest"))
+
     @cached_property
     def card(self) -> DataFrame:
         """The vacancies' baselines as a scorecard."""

@@ -26,6 +26,8 @@ from cohortlens.sources.folders import Folder
 
 Progress = Mapping[str, int | str]
 
+APPENDS_PER_MERGE = 200
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -68,25 +70,24 @@ class PublishedTable:
         """The Parquet folders that hold the current rows. Housekeeping may remove all others."""
         return [self._folder / name for name in self._current()["folders"]]
 
-    def read(self, partitions: Iterable[object] | None = None, ordered: bool = False) -> DataFrame:
-        """The current version, or only some of its ``partitions``, given by value.
+    def read(
+        self,
+        partitions: Iterable[object] | None = None,
+        ordered: bool = False,
+        version: int | None = None,
+    ) -> DataFrame:
+        """The current or an earlier ``version``, or only some of its ``partitions``, by value.
 
         The frame keeps showing this version when later ones are published. Spark reads files in no
         particular order, so ask for ``ordered`` to get a sorted result back as it was written.
         """
-        current = self._current()
+        current = self._listing(version or self.version())
         if "schema" not in current:
             raise FileNotFoundError(f"No table has been published at {self.path}")
         schema, names = StructType.fromJson(current["schema"]), current["folders"]
         if partitions is not None:
             names = self._holding(partitions, names)
-        if not names:
-            return self._spark.createDataFrame([], schema).limit(0)
-        reader = self._spark.read.schema(schema).option("basePath", self._folder / "data")
-        rows = reader.parquet(*(self._folder / name for name in names))
-        if ordered:
-            rows = rows.orderBy("_metadata.file_path", "_metadata.row_index")
-        return rows.selectExpr(*map(ident, schema.names))
+        return self._read_folders(schema, names, ordered)
 
     def write(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Replace the whole table, and with it all recorded progress."""
@@ -97,8 +98,15 @@ class PublishedTable:
             self.write(rows)
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
+        """Add rows. Now and then the recent appends are merged, so that folders stay few."""
         current = self._current()
-        self._publish(rows, current["folders"], {**current["progress"], **(progress or {})})
+        kept, recent = current["folders"], current.get("recent", [])
+        if len(recent) >= APPENDS_PER_MERGE:
+            merged = [name for name in kept if name.startswith(tuple(recent))]
+            earlier = self._read_folders(StructType.fromJson(current["schema"]), merged, False)
+            rows = rows.unionByName(earlier, allowMissingColumns=True).hint("rebalance")
+            kept, recent = [name for name in kept if name not in merged], None
+        self._publish(rows, kept, {**current["progress"], **(progress or {})}, recent)
 
     def replace_partitions(self, rows: DataFrame, values: Iterable[object]) -> None:
         """Put ``rows`` in the place of the partitions ``values``, without rewriting the others."""
@@ -107,6 +115,15 @@ class PublishedTable:
         kept = [name for name in current["folders"] if name not in replaced]
         self._publish(rows, kept, current["progress"])
 
+    def _read_folders(self, schema: StructType, names: list[str], ordered: bool) -> DataFrame:
+        if not names:
+            return self._spark.createDataFrame([], schema).limit(0)
+        reader = self._spark.read.schema(schema).option("basePath", self._folder / "data")
+        rows = reader.parquet(*(self._folder / name for name in names))
+        if ordered:
+            rows = rows.orderBy("_metadata.file_path", "_metadata.row_index")
+        return rows.selectExpr(*map(ident, schema.names))
+
     def _holding(self, values: Iterable[object], names: list[str]) -> list[str]:
         """Those of the folders ``names`` that belong to the partitions ``values``."""
         if any(f"/{self._partition_by}=" not in name for name in names):
@@ -114,7 +131,10 @@ class PublishedTable:
         wanted = {_NULL_PARTITION if value in (None, "") else str(value) for value in values}
         return [name for name in names if unquote(name.rpartition("=")[2]) in wanted]
 
-    def _publish(self, rows: DataFrame, kept: list[str], progress: Progress) -> None:
+    def _publish(
+        self, rows: DataFrame, kept: list[str], progress: Progress, recent: list[str] | None = None
+    ) -> None:
+        """``recent`` lists the appends that await a merge, if this write is to be one of them."""
         number, schema = self.version() + 1, rows.schema.jsonValue()
         if kept:
             earlier = self._current()["schema"]["fields"]
@@ -126,13 +146,17 @@ class PublishedTable:
         else:
             added = [target]
         listing = {"schema": schema, "folders": kept + added, "progress": progress}
+        if kept and recent is not None:
+            listing["recent"] = [*recent, target]
         self._folder.create_file(f"versions/{number}.json", json.dumps(listing).encode())
 
     def _has_version(self, number: int) -> bool:
         return self._folder.has(f"versions/{number}.json")
 
     def _current(self) -> dict:
-        number = self.version()
+        return self._listing(self.version())
+
+    def _listing(self, number: int) -> dict:
         if number == 0:
             return {"folders": [], "progress": {}}
         return json.loads(self._folder.read_bytes(f"versions/{number}.json"))

@@ -1,8 +1,9 @@
 """The streaming jobs.
 
-Each reads one table of ``data_dir`` as a stream of Parquet files, keeps a table in ``output_dir``
-current and returns it when the files are used up. None has a watermark: a late row always counts,
-and the result is the same for every order and every split into batches.
+Each reads one table as a stream of Parquet files, keeps a table in ``output_dir`` current and
+returns it when the files are used up. The files arrive in ``feed_dir``, or else in ``data_dir``,
+which has the other tables and may be a store. No job has a watermark: a late row always counts, and
+the result is the same for every order and every split into batches.
 
 ``files_per_batch`` limits the size of a batch, and ``every`` keeps the job running; see
 `run_batches`. The stream's checkpoint lies inside its table's folder, so the two stay together.
@@ -10,8 +11,8 @@ and the result is the same for every order and every split into batches.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.execution import checkpoint_table, work_folder
-from cohortlens.jobs.benchmarking import apply_requests
+from cohortlens.execution import checkpoint_table, output_folder
+from cohortlens.jobs.benchmarking import BenchmarkStore
 from cohortlens.operators import cohorts, exports
 from cohortlens.operators.baselines import numeric_baselines
 from cohortlens.operators.rates import score_only_rates
@@ -65,6 +66,7 @@ EXPORT_MONITOR = Table(
 SEEN_EXPORTS = Table("seen_exports", {"digest": "binary", "week": "date"}, partition_by="week")
 TEST_BASELINES = "test_baselines"
 RATING_QUARANTINE = "rating_quarantine"
+MAX_PARTITIONS_PER_BATCH = 5000
 
 
 def stream_role_cohorts(
@@ -73,13 +75,14 @@ def stream_role_cohorts(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
+    feed_dir: str | None = None,
 ) -> DataFrame:
     """Keep the members of every role's top-rated cohort current as ratings arrive.
 
     The members are all the state there is: a rating that is not the best can never become so.
     """
     tables = HrTables(spark, data_dir)
-    table = _start_empty(spark, output_dir or work_folder(spark, "stream"), ROLE_COHORTS)
+    table = _start_empty(spark, output_folder(spark, output_dir), ROLE_COHORTS)
     roles = cohorts.employee_roles(tables[EMPLOYEES], tables[DIM_VALUES])
 
     def apply_batch(ratings: DataFrame, _: int) -> None:
@@ -88,7 +91,8 @@ def stream_role_cohorts(
         members = cohorts.update_top_rated(sitting, cohorts.role_ratings(ratings, roles))
         table.replace_partitions(members.selectExpr(*ROLE_COHORTS.columns), years)
 
-    run_batches(tables.stream(PERFORMANCE, files_per_batch), apply_batch, table, every)
+    feed = HrTables(spark, feed_dir or data_dir).stream(PERFORMANCE, files_per_batch)
+    run_batches(feed, apply_batch, table, every)
     return table.read()
 
 
@@ -98,20 +102,22 @@ def stream_benchmark_requests(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
+    feed_dir: str | None = None,
 ) -> DataFrame:
     """Apply vacancy requests to the benchmark table as they arrive.
 
     Each row remembers its first and last request, so that a late one finds its proper place.
     """
-    tables = HrTables(spark, data_dir)
-    table = PublishedTable.of(spark, output_dir or work_folder(spark, "stream"), BENCHMARKS)
-    table.create_if_absent(tables.or_empty(BENCHMARKS))
+    store = BenchmarkStore(HrTables(spark, data_dir), output_folder(spark, output_dir))
+    table = store.table
+    table.create_if_absent(store.read())
 
     def apply_batch(requests: DataFrame, _: int) -> None:
-        table.write(apply_requests(table.read(), checkpoint_table(requests), tables))
+        store.write(store.update_for(checkpoint_table(requests)))
 
-    run_batches(tables.stream(REQUESTS, files_per_batch), apply_batch, table, every)
-    return table.read().selectExpr(*BENCHMARKS.columns)
+    feed = HrTables(spark, feed_dir or data_dir).stream(REQUESTS, files_per_batch)
+    run_batches(feed, apply_batch, table, every)
+    return store.read()
 
 
 def stream_profile_matches(
@@ -120,12 +126,13 @@ def stream_profile_matches(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
+    feed_dir: str | None = None,
 ) -> DataFrame:
     """Rate arriving profiles against every vacancy on the four numeric tests.
 
     The baselines are stored by the first run and never change, so that all rates are comparable.
     """
-    output_dir = output_dir or work_folder(spark, "stream")
+    output_dir = output_folder(spark, output_dir)
     tables = HrTables(spark, data_dir)
     baselines = PublishedTable(spark, output_dir, TEST_BASELINES)
     if not baselines.exists():
@@ -137,7 +144,8 @@ def stream_profile_matches(
         arrived = cognitive_variables(profiles, tables[VARIABLE_MAP])
         append_once(table, score_only_rates(arrived, baselines.read()), batch)
 
-    run_batches(tables.stream(PROFILES, files_per_batch), apply_batch, table, every)
+    feed = HrTables(spark, feed_dir or data_dir).stream(PROFILES, files_per_batch)
+    run_batches(feed, apply_batch, table, every)
     return table.read()
 
 
@@ -147,12 +155,13 @@ def stream_rating_upserts(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
+    feed_dir: str | None = None,
 ) -> DataFrame:
     """Merge exported ratings into the rating table, where the latest export of a key wins.
 
     A batch rewrites only the years that it touches. Unusable lines are quarantined.
     """
-    output_dir = output_dir or work_folder(spark, "stream")
+    output_dir = output_folder(spark, output_dir)
     tables = HrTables(spark, data_dir)
     quarantine = PublishedTable(spark, output_dir, RATING_QUARANTINE)
     table = PublishedTable.of(spark, output_dir, PERFORMANCE)
@@ -166,7 +175,8 @@ def stream_rating_upserts(
             ratings = table.read(years)
             table.replace_partitions(exports.upsert_ratings(ratings, records), years)
 
-    run_batches(tables.stream(EXPORT_LINES, files_per_batch), apply_batch, table, every)
+    feed = HrTables(spark, feed_dir or data_dir).stream(EXPORT_LINES, files_per_batch)
+    run_batches(feed, apply_batch, table, every)
     return exports.with_origin(table.read()).selectExpr(
         *PERFORMANCE.columns, "line_id AS source_line_id"
     )
@@ -178,13 +188,14 @@ def stream_export_monitor(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
+    feed_dir: str | None = None,
 ) -> DataFrame:
     """Keep count, per site and day, of the lines that arrive, arrive late and are sent again.
 
     A line may be sent again at any later time, so what has been seen can never be forgotten. It is
     kept as a table of digests by week of export, of which a batch reads only its own weeks.
     """
-    output_dir = output_dir or work_folder(spark, "stream")
+    output_dir = output_folder(spark, output_dir)
     table, seen = (_start_empty(spark, output_dir, kept) for kept in (EXPORT_MONITOR, SEEN_EXPORTS))
 
     def apply_batch(lines: DataFrame, batch: int) -> None:
@@ -198,7 +209,7 @@ def stream_export_monitor(
             table.write(exports.add_to_feed_counts(table.read(), arrived), {"batch": batch})
         append_once(seen, arrived.where("is_new").selectExpr(*SEEN_EXPORTS.columns), batch)
 
-    lines = HrTables(spark, data_dir).stream(EXPORT_LINES, files_per_batch)
+    lines = HrTables(spark, feed_dir or data_dir).stream(EXPORT_LINES, files_per_batch)
     run_batches(lines, apply_batch, table, every)
     return table.read()
 
@@ -210,5 +221,8 @@ def _start_empty(spark: SparkSession, output_dir: str, layout: Table) -> Publish
 
 
 def _values_of(rows: DataFrame, partition_column: str) -> list:
-    """The partitions that a batch touches."""
-    return [value for (value,) in rows.select(partition_column).distinct().collect()]
+    """The partitions that a batch touches. A feed that would flood the table stops the stream."""
+    found = rows.select(partition_column).distinct().limit(MAX_PARTITIONS_PER_BATCH + 1).collect()
+    if len(found) > MAX_PARTITIONS_PER_BATCH:
+        raise ValueError(f"Over {MAX_PARTITIONS_PER_BATCH} values of {partition_column} in a batch")
+    return [value for (value,) in found]

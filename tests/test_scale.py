@@ -6,13 +6,15 @@ from itertools import accumulate
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from cohortlens import execution
-from cohortlens.operators import cleaning, histograms
+from cohortlens.jobs import benchmarking
+from cohortlens.operators import cleaning, cohorts, histograms, rankings
 from cohortlens.operators.joins import join_skewed
 from cohortlens.operators.reshape import literal_frame
-from cohortlens.plans import matching
+from cohortlens.plans import exploration, matching, preparation
 from cohortlens.plans.study import population
 from cohortlens.schemas import PERFORMANCE
 from cohortlens.sources.folders import Folder
@@ -101,6 +103,66 @@ def test_match_report_spreads_a_hot_account_among_ordinary_ones(spark, tmp_path)
         report = matching.match_report(spark, data_dir)
         assert report.count() == 103_000
         assert largest_share(report) < 0.25
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"Generate inline\(items|\bExchange", plan)[0].startswith("Generate")
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(
+    ("query", "tables"),
+    [
+        (exploration.competency_gap, ["competencies_yearly"]),
+        (preparation.master_dataset, ["competencies_yearly", "papi_scores"]),
+    ],
+)
+def test_statistics_scan_each_long_table_once(spark, small_dir, monkeypatch, query, tables):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, path):
+        plans.append(writer._df._jdf.queryExecution().sparkPlan().toString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    with spark_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        execution.checkpoint_table(query(spark, small_dir))
+    assert ["".join(plans).count(f"/{table}.parquet") for table in tables] == [1] * len(tables)
+
+
+def test_rate_medians_are_exact_within_and_across_buckets(spark):
+    rng = random.Random(5)
+    groups = {
+        "spread": [rng.uniform(0, 100) for _ in range(200)],
+        "close": [50 + rng.random() / 50 for _ in range(301)],
+        None: [0.0, 100.0, 100.0, 0.0],
+    }
+    rows = [("V", unit, rate) for unit, rates in groups.items() for rate in rates]
+    columns = "job_vacancy_id string, unit string, final_match_rate double"
+    rates = literal_frame(spark, columns, rows)
+    assert_same_rows(
+        rankings.summarise_rates(rates, ["unit"]).drop("job_vacancy_id", "max_rate"),
+        [(unit, len(v), np.mean(v), np.median(v), np.std(v, ddof=1)) for unit, v in groups.items()],
+    )
+
+
+def test_millions_of_members_in_a_small_file_are_not_broadcast(spark):
+    ids = "transform(sequence(1, 5000), n -> concat('E', n)) AS selected_talent_ids"
+    listed = execution.checkpoint_table(spark.range(400).selectExpr("id AS job_vacancy_id", ids))
+    assert execution.is_small(listed)
+    assert not execution.is_small(cohorts.cohort_members(listed).select("employee_id"))
+
+
+def test_a_job_leaves_no_intermediate_tables(spark, small_dir, tmp_path, monkeypatch):
+    made = []
+
+    class Recorded(execution.WorkFolder):
+        def __init__(self, *arguments):
+            super().__init__(*arguments)
+            made.append(self)
+
+    monkeypatch.setattr(execution, "WorkFolder", Recorded)
+    result = benchmarking.benchmark_refresh(spark, small_dir, str(tmp_path))
+    assert made and not any(folder.has(".") for folder in made)
+    assert result.count() > 0
 
 
 def test_the_population_reads_only_the_columns_and_year_that_it_needs(spark, small_dir, tmp_path):
