@@ -12,6 +12,7 @@ from cohortlens.sources.database import Database
 from cohortlens.sources.published import PublishedTable
 from cohortlens.sources.tables import HrTables
 from tests.compare import assert_same_rows
+from tests.test_scale import largest_share
 
 LABELS = [" padded ", 'say "hi", twice', "two\r\nlines", "a\nb", "back\\", "#é", '""', None]
 
@@ -112,11 +113,38 @@ def url(monkeypatch) -> str:
     return address
 
 
+def create_table(spark, url: str, table: schemas.Table, rows: list[tuple]) -> None:
+    keyed = {"createTableColumnTypes": "employee_id VARCHAR(20)"}
+    options = keyed if "employee_id" in table.columns else {}
+    literal_frame(spark, table.ddl, rows).write.jdbc(url, table.name, properties=options)
+
+
+def test_reads_are_split_by_employee_and_filtered_in_the_database(spark, url):
+    ids = [None, "", "O'Neil", "é", *(f"E{n}" for n in range(196))]
+    ratings = [(name, year, 3) for name in ids for year in (2024, 2025)]
+    create_table(spark, url, schemas.PERFORMANCE, ratings)
+    database = Database.from_environment()
+    year = database.latest_year(spark, schemas.PERFORMANCE)
+    latest = database.read_table(spark, schemas.PERFORMANCE).where(f"year = {year}")
+    assert "EqualTo(year,2025)" in latest._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(latest, ratings[1::2])
+    assert largest_share(latest) < 0.15
+
+
+def test_many_appends_are_merged_into_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("cohortlens.sources.published.APPENDS_PER_MERGE", 3)
+    table = PublishedTable(spark, str(tmp_path), "log", partition_by="part")
+    for batch in range(10):
+        table.append(pairs(spark, ("a", batch)), {"batch": batch})
+    assert_same_rows(table.read(), [("a", batch) for batch in range(10)])
+    assert (len(table.folders()), table.version(), table.progress()) == (4, 10, {"batch": 9})
+
+
 def test_a_database_with_a_table_per_dimension_becomes_a_store(spark, tmp_path, url):
     for name, table in schemas.DIMENSION_TABLES.items():
         literal_frame(spark, f"{name}_id int, name string", [(1, name)]).write.jdbc(url, table.name)
     ratings = [("A", 2025, 5), ("A", None, None), (None, 2024, 99)]
-    literal_frame(spark, schemas.PERFORMANCE.ddl, ratings).write.jdbc(url, "performance_yearly")
+    create_table(spark, url, schemas.PERFORMANCE, ratings)
     absent = {table.name for table in schemas.STORE_TABLES} - {"performance_yearly", "dim_values"}
     extract.import_database(spark, str(tmp_path), skip=sorted(absent), separate_lookups=True)
     store = HrTables(spark, str(tmp_path))
@@ -139,7 +167,7 @@ def test_extracts_hold_exactly_the_populations_rows(spark, tmp_path, url):
         (schemas.PILLARS, [("ADP", "Adapts")]),
     ]
     for table, rows in contents:
-        literal_frame(spark, table.ddl, rows).write.jdbc(url, table.name)
+        create_table(spark, url, table, rows)
 
     assert_same_rows(
         extract.extract_analysis_inputs(spark, str(tmp_path)),
