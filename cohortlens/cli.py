@@ -42,11 +42,14 @@ def commands(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(
+    query_modules: Sequence[ModuleType] = QUERY_MODULES,
+    job_modules: Sequence[ModuleType] = JOB_MODULES,
+) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cohortlens", description=cohortlens.__doc__)
     choices = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    queries = commands(*QUERY_MODULES)
-    for name, function in {**commands(*JOB_MODULES), **queries}.items():
+    queries = commands(*query_modules)
+    for name, function in {**commands(*job_modules), **queries}.items():
         description = inspect.getdoc(function)
         command = choices.add_parser(name, help=description.split("\n")[0], description=description)
         for parameter in list(inspect.signature(function).parameters.values())[1:]:
@@ -58,8 +61,12 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    parser: argparse.ArgumentParser | None = None,
+) -> None:
+    options = vars((parser or build_parser()).parse_args(arguments))
     name, function = options.pop("command"), options.pop("function")
     publish_to, show = options.pop("publish_to"), options.pop("show")
     result = function(spark or build_session(f"cohortlens {name}"), **options)
