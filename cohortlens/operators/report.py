@@ -17,8 +17,6 @@ from cohortlens.operators.rates import CANDIDATE, rate_candidates
 from cohortlens.operators.reshape import repeat_rows, union_all
 from cohortlens.operators.scorecards import all_matches
 
-_COPIES_PER_PART = 200
-
 
 def match_report(
     items: DataFrame,
@@ -38,7 +36,8 @@ def match_report(
     sheets = checkpoint_table(_employee_sheets(items, employees, dim_values))
     rates = checkpoint_table(_rounded_rates(sheets, card, groups))
     is_hot = f"repeats > {rows_per_chunk(sheets)}"
-    hot_parts = _split_by_variable(sheets.where(is_hot), card)
+    usual_items = sheets.selectExpr("ceil(avg(size(items)))").first()[0] or 1
+    hot_parts = _split_by_variable(sheets.where(is_hot), card, usual_items)
     parts = union_all([sheets.where(f"NOT {is_hot}"), hot_parts])
     candidates = parts.join(broadcast_if_small(rates), "employee_id")
     best_first = F.desc("final_match_rate"), "employee_id"
@@ -49,16 +48,16 @@ def match_report(
     return ordered.selectExpr("*", "explode(sequence(1L, copies)) AS copy").drop("copies", "copy")
 
 
-def _split_by_variable(sheets: DataFrame, card: DataFrame) -> DataFrame:
-    """Sheets that each stand for a few hundred copies of one item, and for one of its variables."""
+def _split_by_variable(sheets: DataFrame, card: DataFrame, size: int) -> DataFrame:
+    """Sheets that each stand for up to ``size`` copies of one item, and for one variable."""
     variables = card.selectExpr("item", "tgv AS only_tgv", "sub_tv AS only_sub_tv").distinct()
     counted = (
         sheets.selectExpr("* EXCEPT (items)", "inline(items)")
         .join(variables.hint("broadcast"), "item")
         .withColumnRenamed("copies", "total")
-        .selectExpr("*", f"ceil(total / {_COPIES_PER_PART}) AS copies")
+        .selectExpr("*", f"ceil(total / {size}) AS copies")
     )
-    copies = f"least(total - copy * {_COPIES_PER_PART}, {_COPIES_PER_PART}) AS copies"
+    copies = f"least(total - copy * {size}, {size}) AS copies"
     return repeat_rows(counted, "employee_id", "item", "tv_score").selectExpr(
         "* EXCEPT (item, tv_score, total, top5_themes)",
         f"array(struct(item, tv_score, {copies}, top5_themes)) AS items",

@@ -114,9 +114,13 @@ def url(monkeypatch) -> str:
 
 
 def create_table(spark, url: str, table: schemas.Table, rows: list[tuple]) -> None:
-    keyed = {"createTableColumnTypes": "employee_id VARCHAR(20)"}
-    options = keyed if "employee_id" in table.columns else {}
-    literal_frame(spark, table.ddl, rows).write.jdbc(url, table.name, properties=options)
+    """Derby can compare ids only as VARCHAR, into which Spark cannot write an explicit null."""
+    content = literal_frame(spark, table.ddl, rows)
+    if "employee_id" in table.columns:
+        named = content.where("employee_id IS NOT NULL").write
+        named.option("createTableColumnTypes", "employee_id VARCHAR(20)").jdbc(url, table.name)
+        content = content.where("employee_id IS NULL").drop("employee_id")
+    content.write.jdbc(url, table.name, mode="append")
 
 
 def test_reads_are_split_by_employee_and_filtered_in_the_database(spark, url):
