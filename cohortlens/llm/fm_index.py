@@ -91,7 +91,7 @@ class FMIndex:
 def suffix_array(text: np.ndarray) -> np.ndarray:
     """Sort the suffixes of strings that each end in 0, by prefix doubling on the tied ones.
 
-    The zeros count as distinct, so the rounds grow with the longest string and not with the text.
+    The zeros count as distinct, so the steps grow with the longest string and not with the text.
     """
     size = len(text)
     order, rank, tied = np.arange(size), np.zeros(size, np.int64), np.arange(size)

@@ -64,7 +64,7 @@ def repeated_spans(docs: DataFrame, window: int = 20, route_rows: int = 1024) ->
         pending = materialize(_suspect_passages(keyed(docs).drop("doc"), window))
         matches = []
         while pending is not None:
-            searched, pending = _search_round(pending, window, route_rows)
+            searched, pending = _search_pass(pending, window, route_rows)
             matches.append(searched)
         intervals = F.collect_set(F.struct("start", "stop"))
         gathered = reduce(DataFrame.union, matches).groupBy(*DOCUMENT)
@@ -110,14 +110,14 @@ def _suspect_passages(texts: DataFrame, window: int) -> DataFrame:
     return map_texts(wanted, partial(_cut_passages, window), schema)
 
 
-def _search_round(
+def _search_pass(
     passages: DataFrame, window: int, route_rows: int
 ) -> tuple[DataFrame, DataFrame | None]:
     """The matches among the passages of each route, and what is left to search, if anything.
 
     A crowded route is salted, so its windows are compared only within each part. What is still
-    unmatched goes to the next round as single windows, each routed by all its words. That spreads
-    a common anchor, and shrinks the copies of one window by ``route_rows`` in each round.
+    unmatched goes to the next pass as single windows, each routed by all its words. That spreads
+    a common anchor, and shrinks the copies of one window by ``route_rows`` in each pass.
     """
     sizes = passages.groupBy("route").agg(F.ceil(F.count("*") / route_rows).alias("parts"))
     crowded = materialize(sizes.where("parts > 1"))
