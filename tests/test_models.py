@@ -6,6 +6,7 @@ import pytest
 from pyspark import SparkContext
 
 from cohortlens.catalog import LABEL
+from cohortlens.execution import run_concurrently, side_by_side
 from cohortlens.jobs import analysis
 from cohortlens.operators import formula, models
 from cohortlens.operators.features import DISC_BLENDS, FeatureGroups
@@ -201,13 +202,15 @@ def checked(result, columns: str, *key: str) -> pd.DataFrame:
 
 
 def test_the_cross_validation_queries_agree(spark, small_dir):
+    both = (explanation.high_performer_probability, explanation.cross_validated_auc)
+    probabilities, areas = run_concurrently(spark, lambda query: query(spark, small_dir), both)
     scored = checked(
-        explanation.high_performer_probability(spark, small_dir),
+        probabilities,
         "employee_id string, is_high_performer int, fold int, probability double",
         "employee_id",
     )
     folds = checked(
-        explanation.cross_validated_auc(spark, small_dir),
+        areas,
         "fold int, row_count bigint, high_count bigint, "
         "auc double, mean_auc double, std_auc double",
         "fold",
@@ -228,8 +231,11 @@ def test_the_logistic_query_leaves_out_blends_and_categories(spark, small_dir):
 
 def test_the_score_queries_apply_the_published_formula(spark, small_dir, tmp_path, monkeypatch):
     location = str(tmp_path)
-    weights = analysis.success_formula(spark, small_dir, location).where("selected")
-    refitted = explanation.variable_success_score(spark, small_dir)
+    weights, refitted = side_by_side(
+        spark,
+        lambda: analysis.success_formula(spark, small_dir, location).where("selected"),
+        lambda: explanation.variable_success_score(spark, small_dir),
+    )
     monkeypatch.delattr(models, "fit_forest")
     by_feature = explanation.variable_success_score(spark, small_dir, location)
     by_group = explanation.group_success_score(spark, small_dir, location)
