@@ -16,6 +16,7 @@ from cohortlens.llm.words import Words
 
 _SENTENCE_END = r"[.!?。！？][\"')\]]*"
 _PLAIN_WORD = r"^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
+_STEM = re.compile("[a-zß-öø-ÿ]+")
 _PROBE = "  Some Words,\tÉlan.\n\nit's 12x... (so) straße unbelievably\r\nend "
 _CACHED_WORDS = 700_000
 _LONGEST_CACHED_WORD = 40
@@ -94,12 +95,17 @@ class _WordIds(dict):
         super().__init__()
         self._tokenizer, self._merge = tokenizer, tokenizer.model.tokenize
         added = tokenizer.get_added_tokens_decoder().values()
-        self._letters_are_final = not any(token.content.isalpha() for token in added)
+        self._spelling = {}
+        if tokenizer.pre_tokenizer and not any(token.content.isalpha() for token in added):
+            split = tokenizer.pre_tokenizer.pre_tokenize_str
+            letters = filter(_STEM.fullmatch, map(chr, range(256)))
+            self._spelling = {ord(letter): split(letter)[0][0] for letter in letters}
 
     def __missing__(self, word: str) -> bytes:
-        if self._letters_are_final and word.isascii() and word.isalpha():
-            # Normalising and splitting would leave these lower-case letters as they are.
-            ids = [token.id for token in self._merge(word)]
+        if self._spelling and _STEM.fullmatch(word):
+            # Normalising and splitting would only respell these letters, so the model gets them.
+            spelled = word if word.isascii() else word.translate(self._spelling)
+            ids = [token.id for token in self._merge(spelled)]
         else:
             ids = self._tokenizer.encode(word, add_special_tokens=False).ids
         packed = array("I", ids).tobytes()

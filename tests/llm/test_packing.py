@@ -51,6 +51,9 @@ def test_encoding_by_word_equals_the_tokenizer():
         assert found.offsets.tolist() == expected.offsets.tolist()
 
     compare()
+    every_letter = pa.array([" ".join(f"{c} a{c}. {c}{c}z," for c in map(chr, range(400)))])
+    expected = TextEncoder.encode(encoder, every_letter).ids
+    assert encoder.encode(every_letter).ids.tolist() == expected.tolist()
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
