@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm.frames import bind, keyed
 
-_SENTENCE_END = r"(?<=[.!?] )"
+# A sentence that runs on is cut every 256 code points, so unpunctuated text has many leaves too.
+_SENTENCE = r"(?s).{1,256}?(?:(?<=[.!?] )|\z)|.{256}"
 _DIGEST_CHARS = 64
 # Two of the sixteen hex digits that a hash can start with sort below this one.
 _SECTION_END_BELOW = "2"
@@ -102,7 +103,7 @@ def _paragraph(text: Column, number: Column) -> Column:
         digest = _digest("sentences", leaves)
         return F.struct(digest, number.alias("number"), leaves.alias("sentences"))
 
-    return bind(F.transform(F.split(text, _SENTENCE_END), _sentence), node)
+    return bind(F.transform(F.regexp_extract_all(text, F.lit(_SENTENCE), 0), _sentence), node)
 
 
 def _sentence(text: Column) -> Column:
@@ -113,7 +114,7 @@ def _sections(paragraphs: Column) -> Column:
     def closes(paragraph: Column) -> Column:
         return (
             (paragraph["hash"] < _SECTION_END_BELOW)
-            | (paragraph["sentences"][0] == _sentence(F.lit("")))
+            | (F.size(paragraph["sentences"]) == 0)
             | (paragraph["number"] == F.size(paragraphs) - 1)
         )
 

@@ -13,7 +13,8 @@ def brute_force_root(text: str | None) -> str:
     sections, open_section = [], []
     for line in (text or "").split("\n"):
         marked = line.replace(". ", ". \n").replace("! ", "! \n").replace("? ", "? \n")
-        leaves = [f"{digest(sentence)}{len(sentence)}" for sentence in marked.split("\n")]
+        pieces = [s[at : at + 256] for s in marked.split("\n") for at in range(0, len(s), 256)]
+        leaves = [f"{digest(piece)}{len(piece)}" for piece in pieces]
         open_section.append(digest("sentences", *leaves))
         if not line or open_section[-1][0] in "01":
             sections, open_section = [*sections, open_section], []
