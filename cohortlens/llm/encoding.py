@@ -3,7 +3,6 @@
 import re
 from array import array
 from functools import lru_cache
-from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -18,8 +17,7 @@ _SENTENCE_END = r"[.!?。！？][\"')\]]*"
 _PLAIN_WORD = r"^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
 _STEM = re.compile("[a-zß-öø-ÿ]+")
 _PROBE = "  Some Words,\tÉlan.\n\nit's 12x... (so) straße unbelievably\r\nend "
-_CACHED_WORDS = 700_000
-_LONGEST_CACHED_WORD = 40
+_CACHE_BYTES = 24 * 1024**2
 
 
 class Encoded(NamedTuple):
@@ -66,11 +64,10 @@ class WordEncoder(TextEncoder):
         plain = pc.match_substring_regex(spelled, _PLAIN_WORD)
         stems = pc.if_else(plain, pc.utf8_lower(pc.ascii_rtrim(spelled, ".,")), spelled)
         stems = stems.dictionary_encode()
-        self._ids.make_room()
-        stem_ids = pa.array(map(self._ids.__getitem__, as_numpy(stems.dictionary)), pa.binary())
-        marks = pa.scalar(b"")
+        stem_ids, marks = self._ids.of(stems.dictionary), pa.scalar(b"")
         for mark in ".,":
-            marks = pc.if_else(pc.and_(plain, pc.ends_with(spelled, mark)), self._ids[mark], marks)
+            marked = pc.and_(plain, pc.ends_with(spelled, mark))
+            marks = pc.if_else(marked, self._ids.encode(mark), marks)
         word_ids = pc.binary_join_element_wise(stem_ids.take(stems.indices), marks, b"")
 
         in_order = word_ids.take(words.codes)
@@ -88,11 +85,14 @@ def encoder_for(definition: str) -> TextEncoder:
     return by_word if agrees else TextEncoder(definition)
 
 
-class _WordIds(dict):
-    """The packed ids of words, asked of the tokenizer on first use."""
+class _WordIds:
+    """The packed ids of words, asked of the tokenizer on first use.
+
+    They are remembered in arrays, which take a fifth of a dictionary's memory, until those hold
+    `_CACHE_BYTES`. The common words are among the first to be seen.
+    """
 
     def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
         self._tokenizer, self._merge = tokenizer, tokenizer.model.tokenize
         added = tokenizer.get_added_tokens_decoder().values()
         self._spelling = {}
@@ -100,20 +100,32 @@ class _WordIds(dict):
             split = tokenizer.pre_tokenizer.pre_tokenize_str
             letters = filter(_STEM.fullmatch, map(chr, range(256)))
             self._spelling = {ord(letter): split(letter)[0][0] for letter in letters}
-
-    def __missing__(self, word: str) -> bytes:
+        self._known = pa.record_batch({"word": [""], "ids": [b""]})
+        self._hashes, self._rows = np.array([hash("")]), np.zeros(1, np.int32)
+
+    def of(self, words: pa.StringArray) -> pa.BinaryArray:
+        spelled = as_numpy(words)
+        hashes = np.fromiter(map(hash, spelled), np.int64, len(spelled))
+        found = self._known.take(self._rows[np.searchsorted(self._hashes, hashes, "right") - 1])
+        is_new = pc.not_equal(found["word"], words)
+        new = np.flatnonzero(as_numpy(is_new))
+        ids = pa.array(map(self.encode, spelled[new]), pa.binary())
+        if self._known.nbytes < _CACHE_BYTES:
+            self._remember(pa.record_batch({"word": words.take(new), "ids": ids}), hashes[new])
+        return pc.replace_with_mask(found["ids"], is_new, ids)
+
+    def encode(self, word: str) -> bytes:
         if self._spelling and _STEM.fullmatch(word):
             # Normalising and splitting would only respell these letters, so the model gets them.
             spelled = word if word.isascii() else word.translate(self._spelling)
             ids = [token.id for token in self._merge(spelled)]
         else:
             ids = self._tokenizer.encode(word, add_special_tokens=False).ids
-        packed = array("I", ids).tobytes()
-        if len(word) <= _LONGEST_CACHED_WORD:
-            self[word] = packed
-        return packed
-
-    def make_room(self) -> None:
-        """Forget the newest words beyond the limit; the common ones were seen first."""
-        for word in list(islice(reversed(self), max(len(self) - _CACHED_WORDS, 0))):
-            del self[word]
+        return array("I", ids).tobytes()
+
+    def _remember(self, entries: pa.RecordBatch, hashes: np.ndarray) -> None:
+        order = np.argsort(hashes)
+        slots = np.searchsorted(self._hashes, hashes[order])
+        self._hashes = np.insert(self._hashes, slots, hashes[order])
+        self._rows = np.insert(self._rows, slots, len(self._known) + order)
+        self._known = pa.concat_batches([self._known, entries])

@@ -22,17 +22,27 @@ Columns = dict[str, pa.Array | np.ndarray | list]
 
 SLICE_BYTES = 3 * 1024**2
 _ROW_BYTES = 256
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
 
 
 def map_batches(
     df: DataFrame, process: Callable[[Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:
-    """``mapInArrow`` for a function of this package that yields dictionaries of columns."""
-    _ship_package(df.sparkSession.sparkContext)
+    """``mapInArrow`` for a function of this package that yields dictionaries of columns.
+
+    Unless the session has its own limit on the bytes of an Arrow batch, it is given a small one.
+    """
+    spark = df.sparkSession
+    _ship_package(spark.sparkContext)
+    spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, _BATCH_BYTES))
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
-        return (pa.RecordBatch.from_pydict(columns, layout) for columns in process(batches))
+        for columns in process(batches):
+            yield pa.RecordBatch.from_pydict(columns, layout)
+        # Workers are reused, and the allocators would otherwise keep their peak for good.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)
 
