@@ -206,13 +206,7 @@ def _count_ngrams(
 
     def count_slice(docs: pa.RecordBatch) -> Columns:
         keys, counts = np.unique(_trigram_keys(shared.value, _tokenize(docs)), return_counts=True)
-        order, bucket = _sorted_by_part(keys, buckets)
-        edges = run_offsets(bucket)
-        return {
-            "part": bucket[edges[:-1]],
-            "keys": list_array(edges, keys[order]),
-            "counts": list_array(edges, counts[order].astype(np.int32)),
-        }
+        return _bundled(_pair_hash(keys) % buckets, keys=keys, counts=counts.astype(np.int32))
 
     def merge_buckets(batches: Batches) -> Iterator[Columns]:
         for _, pieces in _parts(batches):
@@ -224,9 +218,8 @@ def _count_ngrams(
             keys, counts = keys[counts >= min_count], counts[counts >= min_count]
             yield {"key": keys, "count": counts, "pair_hash": _pair_hash(keys)}
 
-    partial_counts = map_texts(texts, count_slice, "part int, keys array<long>, counts array<int>")
-    gathered = partial_counts.repartition("part").sortWithinPartitions("part")
-    return map_batches(gathered, merge_buckets, "key long, count long, pair_hash int")
+    counted = map_texts(texts, count_slice, "part int, keys array<long>, counts array<int>")
+    return map_batches(_by_part(counted), merge_buckets, "key long, count long, pair_hash int")
 
 
 def _merge_counts(pieces: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
@@ -270,8 +263,9 @@ def _write_tries(ngrams: DataFrame, shared: Broadcast, folder: str, shards: int)
     bigrams = ngrams.where(is_bigram)
     suffixes = bigrams.selectExpr(f"key >> {WORD_BITS} AS suffix", "count AS suffix_count")
     trigrams = ngrams.where(~is_bigram).withColumn("suffix", F.expr(f"key % {4**WORD_BITS}"))
+    # No key is hot here: a suffix has at most one trigram for each frequent word.
     rows = (
-        join_skewed(trigrams, suffixes, ["suffix"])
+        trigrams.join(suffixes, "suffix")
         .drop("suffix")
         .unionByName(bigrams.withColumn("suffix_count", F.lit(0)))
         .selectExpr(f"pair_hash % {shards} AS part", "key", "count", "suffix_count")
@@ -323,45 +317,66 @@ def _score_frequent(shared: Broadcast, docs: pa.RecordBatch) -> Columns:
 
 
 def _trie_terms(texts: DataFrame, model: LanguageModel) -> DataFrame:
-    """The quantised terms of each document's stored n-grams, summed as ``steps``."""
+    """The quantised terms of each document's stored n-grams, summed as ``steps``.
+
+    Questions and answers travel as arrays, one row for each batch and destination. A destination
+    depends only on the n-gram and the document, so a repeated task sends the same content there.
+    """
     shared, folder, shards = model.frequent, model.tries, model.shards
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Any task can map any trie, so each is served by several, and a busy one holds nobody up.
+    salts = max(16, 4 * partitions // shards)
 
     def route(docs: pa.RecordBatch) -> Columns:
         words = _tokenize(docs)
-        keys = _trigram_keys(shared.value, words)
-        order, shard = _sorted_by_part(keys, shards)
-        doc = owners(words.sizes + 1)[order]
-        edges = run_offsets(shard * len(docs) + doc)
-        return {
-            **document_columns(docs, doc[edges[:-1]]),
-            "part": shard[edges[:-1]],
-            "keys": list_array(edges, keys[order]),
-        }
+        keys, doc = _trigram_keys(shared.value, words), owners(words.sizes + 1)
+        part = _pair_hash(keys) % shards * salts + (docs["doc_key"].to_numpy() % salts)[doc]
+        order = _stable_order(part)
+        part, doc = part[order], doc[order]
+        edges = run_offsets(part * len(docs) + doc)
+        askers = document_columns(docs, doc[edges[:-1]])
+        asked = list_array(run_offsets(part), keys[order])
+        return {**_bundled(part[edges[:-1]], **askers, sizes=np.diff(edges)), "keys": asked}
 
     def look_up(batches: Batches) -> Iterator[Columns]:
-        for shard, pieces in _parts(batches):
-            trie = NgramTrie.open(f"{folder}/{shard}.trie")
+        for part, pieces in _parts(batches):
+            trie = NgramTrie.open(f"{folder}/{part // salts}.trie")
             for rows in pieces:
-                keys = rows["keys"].flatten().to_numpy()
+                keys, sizes = (rows[name].flatten().to_numpy() for name in ("keys", "sizes"))
                 chunks = np.array_split(keys, 2 * len(keys) // _KEYS_AT_ONCE + 1)
-                steps = np.concatenate([trie.path_sums(chunk) for chunk in chunks])
-                edges = offsets_of(rows["keys"].value_lengths().to_numpy())
-                yield {**document_columns(rows), "steps": run_sums(steps, edges)}
+                terms = np.concatenate([trie.path_sums(chunk) for chunk in chunks])
+                askers = {name: rows[name].flatten() for name in DOCUMENT}
+                home = askers["doc_key"].to_numpy() % (4 * partitions)
+                yield _bundled(home, **askers, steps=run_sums(terms, offsets_of(sizes)))
 
-    requests = map_texts(texts, route, "doc_id long, doc_key long, part int, keys array<long>")
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Any task can map any trie, so a busy one is read by many.
-    salt = F.pmod("doc_key", F.lit(max(16, 4 * partitions // shards)))
-    ordered = requests.repartition("part", salt).sortWithinPartitions("part")
-    found = map_batches(ordered, look_up, "doc_id long, doc_key long, steps long")
-    return found.groupBy(*DOCUMENT).agg(F.sum("steps").alias("steps"))
-
-
-def _sorted_by_part(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
-    """The stable order that groups keys by their part, and the parts in that order."""
-    part = _pair_hash(keys) % parts
-    order = np.argsort(part.astype(np.min_scalar_type(parts)), kind="stable")
-    return order, part[order]
+    def add_up(batches: Batches) -> Iterator[Columns]:
+        for rows in batches:
+            answers = pa.table({name: rows[name].flatten() for name in (*DOCUMENT, "steps")})
+            sums = answers.group_by(DOCUMENT, use_threads=False).aggregate([("steps", "sum")])
+            for piece in sums.to_batches():
+                yield {**document_columns(piece), "steps": piece["steps_sum"]}
+
+    bundle = "part long, doc_id array<long>, doc_key array<long>"
+    questions = map_texts(texts, route, f"{bundle}, sizes array<long>, keys array<long>")
+    answers = map_batches(_by_part(questions), look_up, f"{bundle}, steps array<long>")
+    sums = map_batches(_by_part(answers), add_up, "doc_id long, doc_key long, steps long")
+    return sums.groupBy(*DOCUMENT).agg(F.sum("steps").alias("steps"))
+
+
+def _stable_order(part: np.ndarray) -> np.ndarray:
+    return np.argsort(part.astype(np.min_scalar_type(part.max())), kind="stable")
+
+
+def _bundled(part: np.ndarray, **columns: np.ndarray | pa.Array) -> Columns:
+    """One row for each distinct ``part``, with its values of every column as an array."""
+    order = _stable_order(part)
+    edges = run_offsets(part[order])
+    arrays = {name: list_array(edges, values.take(order)) for name, values in columns.items()}
+    return {"part": part[order[edges[:-1]]], **arrays}
+
+
+def _by_part(rows: DataFrame) -> DataFrame:
+    return rows.repartition("part").sortWithinPartitions("part")
 
 
 def _parts(batches: Batches) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
