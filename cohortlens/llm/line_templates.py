@@ -22,23 +22,36 @@ from cohortlens.operators.joins import join_skewed
 WILDCARD = "<*>"
 
 _TOKEN_WITH_DIGIT = r"(?<!\S)[^\s\d]*+\d\S*"
+# Less shared text than this is a notice or a log record, even if the document has nothing else.
+_MIN_BODY_BYTES = 200
+# A template belongs to a body once near copies are this share of the texts that hold it.
+_MIN_NEAR_COPIES = 0.25
 
 
 def recurring_lines(
-    docs: DataFrame, min_documents: int = 5, depth: int = 2, similarity: float = 0.7
+    docs: DataFrame,
+    min_documents: int = 5,
+    depth: int = 2,
+    similarity: float = 0.7,
+    body_share: float = 0.5,
 ) -> DataFrame:
     """The lines whose template occurs in at least ``min_documents`` different texts.
 
     Returns ``doc_id, doc_key, line_number`` (from 0) and ``template``. Lines share a template if
     they have equally many tokens, the same first ``depth`` tokens, and the same tokens at
     ``similarity`` of their positions. Tokens with a digit are variable from the start, unless that
-    would leave the line without a letter.
+    would leave the line without a letter. A rare variant of a frequent line has a template of its
+    own, which has to recur by itself.
 
     Exact copies of a text count once, so copying a document does not turn it into boilerplate.
     Nor does repeating a line within one document. Blank lines never recur.
+
+    Near copies would erase each other, leaving the corpus without their content. So where more than
+    ``body_share`` of a text recurs, the lines that are typical of such texts are left for
+    near-duplicate removal, and only its boilerplate is listed. A share of 1 spares nothing.
     """
-    if min_documents < 2 or depth < 0 or not 0 < similarity <= 1:
-        raise ValueError("Need min_documents of 2 or more, a depth, and a similarity in (0, 1]")
+    if min_documents < 2 or depth < 0 or not (0 < similarity <= 1 and 0 < body_share <= 1):
+        raise ValueError("Need min_documents of 2 or more, a depth, and shares in (0, 1]")
 
     def keep_recurring(lines: DataFrame, key: str) -> DataFrame:
         texts = lines.groupBy(key).agg(F.count_distinct("version").alias("texts"))
@@ -51,7 +64,8 @@ def recurring_lines(
         suspects = materialize(shaped.withColumn("shape", F.xxhash64("line")))
         templates = materialize(_learn_templates(suspects, min_documents, similarity))
         parsed = materialize(join_skewed(suspects.drop("line"), templates, ["leaf", "shape"]))
-        return keep_recurring(parsed, "template").select(*DOCUMENT, "line_number", "template")
+        recurring = materialize(keep_recurring(parsed, "template"))
+        return _without_bodies(recurring, body_share).select(*DOCUMENT, "line_number", "template")
 
     return materialize_result(docs.sparkSession, find)
 
@@ -81,12 +95,32 @@ def drop_recurring_lines(docs: DataFrame, count_as: str | None = None, **options
 
 def _descend(docs: DataFrame, depth: int) -> DataFrame:
     """One row per line that is not blank, with the ``leaf`` that its path leads to."""
-    lines = docs.select(*DOCUMENT, F.xxhash64("text").alias("version"), "text").select(
-        *DOCUMENT, "version", F.posexplode(F.split("text", "\n")).alias("line_number", "line")
-    )
+    texts = docs.withColumns({"version": F.xxhash64("text"), "text_bytes": F.octet_length("text")})
+    numbered = F.posexplode(F.split("text", "\n")).alias("line_number", "line")
+    lines = texts.select(*DOCUMENT, "version", "text_bytes", numbered)
     leading = F.regexp_extract("line", rf"^(?:\s*+\S++){{0,{depth}}}", 0)
     leaf = F.xxhash64(word_count("line"), _mask(_single_spaced(leading)))
-    return lines.where(F.col("line").rlike(r"\S")).withColumn("leaf", leaf)
+    worded = lines.where(F.col("line").rlike(r"\S"))
+    return worded.withColumns({"leaf": leaf, "bytes": F.octet_length("line")})
+
+
+def _without_bodies(recurring: DataFrame, body_share: float) -> DataFrame:
+    """The ``recurring`` lines other than those that make up the body of a near copy."""
+    shared = F.sum("bytes")
+    mostly_shared = (shared > F.col("text_bytes") * body_share) & (shared >= _MIN_BODY_BYTES)
+    texts = (
+        recurring.select("version", "text_bytes", "line_number", "bytes")
+        .distinct()
+        .groupBy("version", "text_bytes")
+        .agg(mostly_shared.alias("near_copy"))
+    )
+    near_copies = materialize(texts.where("near_copy").drop("text_bytes"))
+    marked = join_skewed(recurring, near_copies, ["version"], "left").fillna(False, "near_copy")
+    marked = materialize(marked.withColumn("template_key", F.xxhash64("template")))
+    holders = marked.select("template_key", "version", "near_copy").distinct()
+    typical = F.avg(F.col("near_copy").cast("int")) >= _MIN_NEAR_COPIES
+    bodies = holders.groupBy("template_key").agg(typical.alias("near_copy")).where("near_copy")
+    return join_skewed(marked, materialize(bodies), ["template_key", "near_copy"], "anti")
 
 
 def _learn_templates(lines: DataFrame, min_documents: int, similarity: float) -> DataFrame:

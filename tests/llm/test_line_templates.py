@@ -33,5 +33,26 @@ def test_only_different_texts_count_and_fields_are_generalised(spark):
     assert_same_rows(found, [(30 + n, 0, "Sent from <*> at <*>") for n in range(5)])
 
 
+def near_copies(count: int) -> list[str]:
+    """Versions of one article of four paragraphs, each with another word replaced."""
+    article = "\n".join(prose(700 + line, 30) for line in range(4)).split(" ")
+    return [" ".join([*article[:at], "edited", *article[at + 1 :]]) for at in range(5, 5 + count)]
+
+
+def test_near_copies_keep_their_body_and_lose_their_boilerplate(spark, at_either_size):
+    bodies = near_copies(6) + [prose(800 + n, 40) for n in range(24)]
+    rows = [(n, f"{body}\nAll rights reserved") for n, body in enumerate(bodies)]
+    cleaned = drop_recurring_lines(documents(spark, rows + rows[-1:] * 30))
+    expected = list(enumerate(bodies))
+    assert_same_rows(cleaned.select("doc_id", "text"), expected + expected[-1:] * 30)
+
+
+def test_a_body_share_of_one_spares_nothing(spark):
+    rows = list(enumerate(near_copies(6)))
+    cleaned = drop_recurring_lines(documents(spark, rows), body_share=1)
+    edited_paragraphs = [(n, text.split("\n")[0]) for n, text in rows]
+    assert_same_rows(cleaned.select("doc_id", "text"), edited_paragraphs)
+
+
 def test_empty_table(spark):
     assert drop_recurring_lines(documents(spark, [])).count() == 0
