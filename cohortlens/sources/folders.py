@@ -64,6 +64,11 @@ class WorkFolder(Folder):
         self._files.cancelDeleteOnExit(self._root)
 
 
+def has_files(rows: DataFrame) -> bool:
+    """Whether any file is behind ``rows``. The names stay in the JVM."""
+    return len(rows._jdf.inputFiles()) > 0
+
+
 def stored_columns(rows: DataFrame) -> list[str]:
     """The columns in the footer of the first Parquet file behind ``rows``; none without a file."""
     spark, files = rows.sparkSession, rows._jdf.inputFiles()

@@ -1,18 +1,22 @@
 """The HR tables of a location, read under their declared schemas."""
 
 import warnings
-from functools import cached_property
-from urllib.parse import unquote
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.catalog import Catalog, CatalogWarning
 from cohortlens.schemas import PILLARS, VARIABLE_MAP, SchemaError, Table
-from cohortlens.sources.folders import Folder, stored_columns
+from cohortlens.sources.folders import Folder, has_files, stored_columns
 from cohortlens.sources.published import PublishedTable
 
 CATALOG_FILE = "catalog.json"
 
+_ROW_ORIGIN = ", ".join(
+    f"_metadata.{field}"
+    for field in ("file_path", "file_size", "file_modification_time", "row_index")
+)
+
 
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:
     """A frame with the table's columns and no rows."""
@@ -82,12 +86,18 @@ class HrTables:
         return reader.parquet(source.removesuffix("parquet") + "{parquet}")
 
     def fingerprint(self, *tables: Table) -> str:
-        """A digest of the names, sizes and times of the tables' files. It reads no content."""
-        paths = [path for table in tables for path in self.or_empty(table).inputFiles()]
-        if not paths:
+        """A digest of the names, sizes and times of the files that hold the tables' rows.
+
+        The tasks compute it from their files' metadata, and read no column.
+        """
+        origins = [
+            rows.selectExpr(f"xxhash64({_ROW_ORIGIN}) AS origin")
+            for rows in map(self.or_empty, tables)
+            if has_files(rows)
+        ]
+        if not origins:
             return ""
-        files = self.spark.read.format("binaryFile").load([unquote(path) for path in paths])
-        return str(files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0])
+        return str(reduce(DataFrame.union, origins).selectExpr("bit_xor(origin)").first()[0])
 
     @cached_property
     def catalog(self) -> Catalog:

@@ -197,3 +197,17 @@ def test_extracts_hold_exactly_the_populations_rows(spark, tmp_path, url):
         schemas.Table("latest_year", {"latest": "bigint"}),
     )
     assert latest.dtypes == [("latest", "bigint")] and latest.first().latest == 2025
+
+
+def test_the_fingerprint_follows_the_files_of_a_table(spark, tmp_path):
+    location = tmp_path / "with a space"
+    rows = literal_frame(spark, schemas.PILLARS.ddl, [("ADP", "Adapts"), ("OWN", "Owns")])
+
+    def fingerprint() -> str:
+        return HrTables(spark, str(location)).fingerprint(schemas.PILLARS, schemas.VARIABLE_MAP)
+
+    seen = [fingerprint()]
+    for _ in range(2):
+        rows.coalesce(1).write.mode("append").parquet(f"{location}/{schemas.PILLARS.name}.parquet")
+        seen.append(fingerprint())
+    assert len(set(seen)) == 3 and seen[-1] == fingerprint()
