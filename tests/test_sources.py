@@ -8,6 +8,7 @@ import pytest
 from cohortlens import schemas
 from cohortlens.jobs import extract, lookups
 from cohortlens.operators.reshape import literal_frame
+from cohortlens.sources.csv_files import read_csv_table
 from cohortlens.sources.database import Database
 from cohortlens.sources.published import PublishedTable
 from cohortlens.sources.tables import HrTables
@@ -76,6 +77,15 @@ def test_lookup_files_round_trip(spark, lookup_files, line_end):
     assert_same_rows(HrTables(spark, output)[schemas.DIM_VALUES], stacked)
 
 
+@pytest.mark.parametrize("line_end", ["\r\n", "\n"])
+def test_the_last_line_needs_no_line_end(spark, tmp_path, line_end):
+    path = tmp_path / "dim_areas.csv"
+    for last, name in [("2,Yard", "Yard"), ('2,"Yard, east"', "Yard, east"), ("2,", None)]:
+        path.write_bytes(line_end.join(["area_id,name", "1,Depot", last]).encode())
+        rows = read_csv_table(spark, str(path), lookups.LOOKUPS["area"])
+        assert_same_rows(rows, [(1, "Depot"), (2, name)])
+
+
 def test_a_wrong_header_is_refused(spark, lookup_files):
     write_csv(lookup_files / "export - dim_grades.csv", [("area_id", "name"), (1, "Depot")])
     with pytest.raises(Exception, match="CSV header does not conform"):
