@@ -6,8 +6,9 @@ then its unigram score plus one term for each stored n-gram in it: the logarithm
 n-gram's smoothed probability exceeds what backing off would give, times its own backoff weight.
 These terms are quantised, and as they just add up, the n-grams can be spread over many tries.
 
-Every word has its own unigram count. In longer n-grams, words outside the most frequent share one
-class, within which they are told apart by those counts.
+Every word has its own unigram count, and every word that occurs often enough to be in a stored
+n-gram has its own id. The most frequent ids are broadcast and the others are found by a join. Words
+below that count share one class with the unknown ones, and are told apart by their unigram counts.
 """
 
 import math
@@ -21,10 +22,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.execution import short_lived_work, work_folder
+from cohortlens.execution import broadcast_if_small, short_lived_work, work_folder
 from cohortlens.llm.arrays import (
     as_numpy,
     list_array,
@@ -34,7 +35,7 @@ from cohortlens.llm.arrays import (
     run_offsets,
     run_sums,
 )
-from cohortlens.llm.frames import DOCUMENT, join_findings, keyed, materialize, materialize_result
+from cohortlens.llm.frames import DOCUMENT, keyed, materialize, materialize_result
 from cohortlens.llm.ngram_trie import WORD_BITS, WORD_MASK, NgramTrie
 from cohortlens.llm.tasks import Batches, Columns, document_columns, map_batches, map_texts
 from cohortlens.llm.words import Words
@@ -46,6 +47,7 @@ STEPS_PER_DECADE = 128
 
 _BOUNDARY, _RARE, _FIRST_WORD = 1, 2, 3
 _KEYS_AT_ONCE = 1_000_000
+_WORDS_PER_BUCKET = 200
 
 
 @dataclass(frozen=True)
@@ -61,12 +63,6 @@ class FrequentWords:
         entries = map(self._id_of.get, as_numpy(words.vocabulary), repeat(_RARE))
         return np.fromiter(entries, np.int64, len(words.vocabulary))[words.codes]
 
-    def bigram_probability(
-        self, first: np.ndarray, second: np.ndarray, count: np.ndarray
-    ) -> np.ndarray:
-        backed_off = self.backoff[first] * self.probabilities[second]
-        return (count - DISCOUNT) / self.counts[first] + backed_off
-
     @cached_property
     def _id_of(self) -> dict[str, int]:
         return {word: number for number, word in enumerate(as_numpy(self.words), _FIRST_WORD)}
@@ -93,34 +89,54 @@ def fit_language_model(
     """Count all n-grams of ``docs``, and store those that occur ``min_count`` times or more.
 
     The probability of rarer n-grams goes to the backoff weights, so the model stays normalised.
-    At most ``frequent_words`` words are broadcast; words that tie at that limit all stay outside.
-    ``ngrams_per_shard`` bounds the memory for building a trie and never changes a score.
+    ``frequent_words`` bounds the words that are broadcast, and ``ngrams_per_shard`` the memory for
+    building a trie. Neither changes a score. If the word ids outgrow 31 bits, fitting fails.
 
     A null text is empty, and repeated rows count as often as they occur. A model of an empty table
     knows one unknown token, with probability 1.
     """
-    if min_count < 1 or not 0 <= frequent_words <= WORD_MASK - _FIRST_WORD:
-        raise ValueError("Need a min_count of at least 1, and at most two million frequent words")
-    spark, texts = docs.sparkSession, keyed(docs).select("text")
-    counted = map_texts(texts, _count_words, "word string, count long")
+    if min_count < 1 or frequent_words < 0:
+        raise ValueError("Need a min_count of at least 1, and no negative number of frequent words")
+    spark, texts = docs.sparkSession, keyed(docs).drop("doc")
+    counted = map_texts(texts.select("text"), _count_words, "word string, count long")
     vocabulary = materialize(counted.groupBy("word").agg(F.sum("count").alias("count")))
     ends = texts.count()
     tokens, distinct, lowest = ends, min(ends, 1), min_count
+    class_tokens = class_words = 0
     # There are fewer distinct counts than the square root of twice the tokens.
     for count, words in sorted(vocabulary.groupBy("count").agg(F.count("*")).collect())[::-1]:
         tokens, distinct = tokens + count * words, distinct + words
         if distinct - 1 > frequent_words:
             lowest = max(lowest, count + 1)
-    is_frequent = F.col("count") >= lowest
-    frequent = _collect_frequent(vocabulary.where(is_frequent), ends, tokens, distinct)
+        if count < min_count:
+            class_tokens, class_words = class_tokens + count * words, class_words + words
+    is_frequent, denominator = F.col("count") >= lowest, tokens + distinct + 1
+    frequent = _collect_frequent(
+        vocabulary.where(is_frequent), ends, class_tokens, class_words, denominator
+    )
 
     tries = Folder(spark, work_folder(spark, "tries")).uri
+    rare = materialize(_number_words(vocabulary.where(~is_frequent), frequent, min_count))
+    if not rare.where(F.col("id") > WORD_MASK).isEmpty():
+        raise ValueError(f"The ids of the recurring words do not fit in {WORD_BITS} bits")
+    numbered = rare.where(F.col("id") != _RARE)
+
+    def count_ngrams() -> DataFrame:
+        known, others = spark.sparkContext.broadcast(frequent), numbered.select("word", "id")
+        encoded = materialize_result(
+            spark, lambda: _encode(texts, known, others).select("text", "joined_ids")
+        )
+        return _count_ngrams(encoded, tokens, min_count)
+
+    ngrams = materialize_result(spark, count_ngrams)
+    unigrams = materialize(_unigrams(frequent, numbered, ngrams, denominator))
+    shared = spark.sparkContext.broadcast(_with_backoff(frequent, unigrams))
+    shards = math.ceil(ngrams.count() / ngrams_per_shard) or 1
     with short_lived_work():
-        ngrams = materialize(_count_ngrams(texts, frequent, tokens, min_count))
-        shared = spark.sparkContext.broadcast(_with_backoff(frequent, ngrams))
-        shards = math.ceil(ngrams.count() / ngrams_per_shard) or 1
-        _write_tries(ngrams, shared, tries, shards)
-    return LanguageModel(tokens, distinct, shared, vocabulary.where(~is_frequent), tries, shards)
+        _write_tries(ngrams, unigrams, tries, shards)
+    in_class = rare.where(F.col("id") == _RARE).withColumn("backoff", F.lit(None).cast("double"))
+    rare = materialize(numbered.join(unigrams.select("id", "backoff"), "id").unionByName(in_class))
+    return LanguageModel(tokens, distinct, shared, rare, tries, shards)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -134,31 +150,35 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     the score of its own text. Other columns are ignored, and an empty table gives an empty result.
     """
     texts = keyed(docs).drop("doc")
-
-    def score() -> DataFrame:
-        in_tries = materialize(_trie_terms(texts, model))
-        schema = (
-            "doc_id long, doc_key long, n_tokens long, known long, unigrams double, "
-            "backoffs double, rare array<string>"
+    unseen = -math.log10(model.train_tokens + model.distinct_tokens + 1)
+    class_backoff = float(model.frequent.value.backoff[_RARE])
+
+    def score_words() -> DataFrame:
+        sums = (
+            F.count("*").alias("seen"),
+            F.sum(F.log10(F.col("count") + 1)).alias("gain"),
+            F.sum(F.log10(F.col("backoff") / class_backoff)).alias("own_backoffs"),
         )
-        rows = materialize(map_texts(texts, partial(_score_frequent, model.frequent), schema))
-        rare = rows.select(*DOCUMENT, F.explode("rare").alias("word"))
-        in_vocabulary = join_skewed(rare, model.rare, ["word"])
-        terms = (
-            rows.selectExpr(*DOCUMENT, "1 AS copies", "0 AS seen", "0D AS gain", "0L AS steps")
-            .union(in_vocabulary.selectExpr(*DOCUMENT, "0", "1", "log10(count + 1)", "0"))
-            .union(in_tries.selectExpr(*DOCUMENT, "0", "0", "0", "steps"))
+        return _encode(texts, model.frequent, model.rare, *sums).select(
+            *DOCUMENT,
+            "row",
+            "text",
+            "joined_ids",
+            "n_tokens",
+            F.expr("known + coalesce(seen, 0) AS n_known"),
+            (F.expr("unigrams + coalesce(gain, 0)") + F.col("n_rare") * unseen).alias("base_score"),
+            F.expr("backoffs + coalesce(own_backoffs, 0) AS backoffs"),
         )
-        sums = (F.sum(name).alias(name) for name in ("copies", "seen", "gain", "steps"))
-        totals = materialize(terms.groupBy(*DOCUMENT).agg(*sums))
-        unseen = -math.log10(model.train_tokens + model.distinct_tokens + 1)
-        base = F.expr("unigrams + gain / copies") + F.size("rare") * unseen
-        return join_findings(rows, totals, "inner").select(
+
+    def score() -> DataFrame:
+        rows = materialize_result(docs.sparkSession, score_words)
+        in_tries = materialize(_trie_terms(rows.select("row", "text", "joined_ids"), model))
+        return rows.join(broadcast_if_small(in_tries), "row").selectExpr(
             *DOCUMENT,
             "n_tokens",
-            F.expr("known + seen DIV copies AS n_known"),
-            base.alias("base_score"),
-            (base + F.expr(f"backoffs + steps / copies / {STEPS_PER_DECADE}")).alias("score"),
+            "n_known",
+            "base_score",
+            f"base_score + backoffs + steps / {STEPS_PER_DECADE} AS score",
         )
 
     return materialize_result(docs.sparkSession, score)
@@ -173,128 +193,198 @@ def _count_words(docs: pa.RecordBatch) -> Columns:
     return {"word": words.vocabulary, "count": np.bincount(words.codes)}
 
 
-def _collect_frequent(words: DataFrame, ends: int, tokens: int, distinct: int) -> FrequentWords:
+def _collect_frequent(
+    words: DataFrame, ends: int, class_tokens: int, class_words: int, denominator: int
+) -> FrequentWords:
     table = words.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
-    counts = np.concatenate([[0, ends, 0], table["count"].to_numpy()])
-    counts[_RARE] = tokens - counts.sum()
+    counts = np.concatenate([[0, ends, class_tokens], table["count"].to_numpy()])
     added = np.ones(len(counts))
-    added[_RARE] += distinct - len(table) - min(ends, 1)
-    probabilities = (counts + added) / (tokens + distinct + 1)
+    added[_RARE] += class_words
+    probabilities = (counts + added) / denominator
     backoff = np.ones(len(counts))
     return FrequentWords(table["word"].combine_chunks(), counts, probabilities, backoff)
 
 
-def _trigram_keys(frequent: FrequentWords, words: Words) -> np.ndarray:
-    """For each token, the key of the token before it, itself and the one after it, if any."""
-    first = np.insert(frequent.ids(words), words.offsets[:-1], _BOUNDARY)
-    second = np.append(first[1:], _BOUNDARY)
+def _number_words(words: DataFrame, frequent: FrequentWords, min_count: int) -> DataFrame:
+    """Add an ``id`` after the frequent words' ids. Hash buckets take turns, so few are unused."""
+    recurring = words.where(F.col("count") >= min_count)
+    buckets = recurring.count() // _WORDS_PER_BUCKET + 1
+    turn = F.row_number().over(Window.partitionBy("bucket").orderBy("word")).cast("long") - 1
+    return (
+        recurring.withColumn("bucket", F.pmod(F.xxhash64("word"), F.lit(buckets)))
+        .withColumn("id", turn * buckets + F.col("bucket") + len(frequent.counts))
+        .drop("bucket")
+        .unionByName(words.where(F.col("count") < min_count).withColumn("id", F.lit(_RARE)))
+    )
+
+
+def _encode(texts: DataFrame, frequent: Broadcast, others: DataFrame, *sums: Column) -> DataFrame:
+    """Number each ``row``, and turn its ``text`` into 32-bit word ids.
+
+    Words that are not ``frequent`` stand there as the rare class. Those with an id in ``others``
+    are listed in ``joined_ids``, by their place among the row's rare words. ``sums`` aggregate the
+    rows of ``others`` that a text's words meet, and are null if there are none.
+    """
+    schema = (
+        "doc_id long, doc_key long, text binary, n_tokens long, known long, unigrams double, "
+        "backoffs double, n_rare long, rare array<string>"
+    )
+    split = map_texts(texts, partial(_score_frequent, frequent), schema)
+    rows = materialize(split.withColumn("row", F.monotonically_increasing_id()))
+    rare = rows.select("row", F.posexplode("rare").alias("place", "word"))
+    placed = F.expr(f"shiftleft(bigint(place), {WORD_BITS}) | nullif(id, {_RARE})")
+    # A text's words are scattered after the join, so combining them before the shuffle is no gain.
+    by_row = join_skewed(rare, others, ["word"]).repartition("row").groupBy("row")
+    found = materialize(by_row.agg(F.collect_list(placed).alias("joined_ids"), *sums))
+    joined = rows.join(broadcast_if_small(found), "row", "left")
+    return joined.withColumn("joined_ids", F.coalesce("joined_ids", F.array()))
+
+
+def _trigrams(docs: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each encoded token: the one before and itself as a pair, any next one, and its text."""
+    ids = np.frombuffer(bytearray().join(docs["text"].to_pylist()), "<i4")
+    sizes = pc.binary_length(docs["text"]).to_numpy() // ids.itemsize
+    starts, rare = offsets_of(sizes)[:-1], np.flatnonzero(ids == _RARE)
+    joined = docs["joined_ids"].flatten().to_numpy()
+    before = np.repeat(np.searchsorted(rare, starts), docs["joined_ids"].value_lengths().to_numpy())
+    ids[rare[before + (joined >> WORD_BITS)]] = joined & WORD_MASK
+
+    first = np.insert(ids, starts, _BOUNDARY)
+    second = np.roll(first, -1)
     third = np.where(second == _BOUNDARY, 0, np.roll(second, -1))
-    return (first << 2 * WORD_BITS) | (second << WORD_BITS) | third
+    return (first.astype(np.int64) << WORD_BITS) | second, third, owners(sizes + 1)
 
 
-def _pair_hash(keys: np.ndarray) -> np.ndarray:
-    """N-grams are spread by their first two words, so a common word is not in one place."""
-    return (mix(keys >> WORD_BITS) >> np.uint64(33)).view(np.int64)
+def _hash(values: np.ndarray) -> np.ndarray:
+    """Spreads rows, and n-grams by their first two words, so a common word is not in one place."""
+    return (mix(mix(values)) >> np.uint64(33)).view(np.int64)
 
 
-def _count_ngrams(
-    texts: DataFrame, frequent: FrequentWords, tokens: int, min_count: int
-) -> DataFrame:
-    """``key, count, pair_hash`` of the bigrams and trigrams that are frequent enough."""
-    shared = texts.sparkSession.sparkContext.broadcast(frequent)
+def _id_rows(pairs: np.ndarray, thirds: np.ndarray) -> np.ndarray:
+    return np.stack([pairs >> WORD_BITS, pairs & WORD_MASK, thirds])
+
+
+def _count_ngrams(encoded: DataFrame, tokens: int, min_count: int) -> DataFrame:
+    """``pair, third, count, pair_hash`` of the n-grams to store. A bigram's ``third`` is 0."""
     buckets = tokens // _KEYS_AT_ONCE + 1
 
     def count_slice(docs: pa.RecordBatch) -> Columns:
-        keys, counts = np.unique(_trigram_keys(shared.value, _tokenize(docs)), return_counts=True)
-        return _bundled(_pair_hash(keys) % buckets, keys=keys, counts=counts.astype(np.int32))
+        pairs, thirds, _ = _trigrams(docs)
+        pairs, thirds, counts = _sum_counts(pairs, thirds, np.ones_like(thirds))
+        part = _hash(pairs) % buckets
+        return _bundled(part, pairs=pairs, thirds=thirds, counts=counts.astype(np.int32))
+
+    def stored(pairs: np.ndarray, thirds: np.ndarray, counts: np.ndarray) -> Columns:
+        pairs, thirds, counts = (values[counts >= min_count] for values in (pairs, thirds, counts))
+        return {"pair": pairs, "third": thirds, "count": counts, "pair_hash": _hash(pairs)}
 
     def merge_buckets(batches: Batches) -> Iterator[Columns]:
         for _, pieces in _parts(batches):
-            trigrams, counts = _merge_counts(pieces)
-            edges = run_offsets(trigrams >> WORD_BITS)
-            complete = trigrams & WORD_MASK > 0
-            keys = np.concatenate([trigrams[edges[:-1]] & ~WORD_MASK, trigrams[complete]])
-            counts = np.concatenate([run_sums(counts, edges), counts[complete]])
-            keys, counts = keys[counts >= min_count], counts[counts >= min_count]
-            yield {"key": keys, "count": counts, "pair_hash": _pair_hash(keys)}
-
-    counted = map_texts(texts, count_slice, "part int, keys array<long>, counts array<int>")
-    return map_batches(_by_part(counted), merge_buckets, "key long, count long, pair_hash int")
-
-
-def _merge_counts(pieces: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
-    def merged(held: list[np.ndarray]) -> np.ndarray:
-        keys, counts = np.hstack(held)
-        order = np.argsort(keys)
-        keys = keys[order]
-        edges = run_offsets(keys)
-        return np.stack([keys[edges[:-1]], run_sums(counts[order], edges)])
+            pairs, thirds, counts = _merge_counts(pieces)
+            edges, complete = run_offsets(pairs), thirds > 0
+            bigrams = pairs[edges[:-1]]
+            yield stored(bigrams, np.zeros(len(bigrams), np.int32), run_sums(counts, edges))
+            yield stored(pairs[complete], thirds[complete], counts[complete])
+
+    bundle = "part int, pairs array<long>, thirds array<int>, counts array<int>"
+    counted = _by_part(map_texts(encoded, count_slice, bundle))
+    return map_batches(counted, merge_buckets, "pair long, third int, count long, pair_hash int")
+
+
+def _sum_counts(pairs: np.ndarray, thirds: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+    """The distinct trigrams in ascending order, and the total count of each."""
+    order = np.argsort(pairs)
+    # Three ids do not fit in one integer, but the pair's rank and the third id do.
+    keys = (owners(np.diff(run_offsets(pairs[order]))) << WORD_BITS) | thirds[order]
+    finer = np.argsort(keys)
+    order, edges = order[finer], run_offsets(keys[finer])
+    leaders = order[edges[:-1]]
+    return [pairs[leaders], thirds[leaders], run_sums(counts[order], edges)]
+
+
+def _merge_counts(pieces: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
+    def merged(held: list[list[np.ndarray]]) -> list[np.ndarray]:
+        return _sum_counts(*map(np.concatenate, zip(*held)))
 
     held, waiting = [], 0
     for piece in pieces:
-        held.append(np.stack([piece[name].flatten().to_numpy() for name in ("keys", "counts")]))
-        waiting += held[-1].shape[1]
+        held.append(_flat(piece, "pairs", "thirds", "counts"))
+        waiting += len(held[-1][0])
         if waiting > 2 * _KEYS_AT_ONCE:
             held, waiting = [merged(held)], 0
-    return tuple(merged(held))
+    return merged(held)
+
+
+def _unigrams(
+    frequent: FrequentWords, numbered: DataFrame, ngrams: DataFrame, denominator: int
+) -> DataFrame:
+    """Each id's ``total``, ``probability``, and the ``backoff`` that its stored bigrams leave."""
+    columns = [np.arange(len(frequent.counts)), frequent.counts, frequent.probabilities]
+    head = ngrams.sparkSession.createDataFrame(pa.table(columns, ["id", "total", "probability"]))
+    words = head.union(numbered.select("id", "count", (F.col("count") + 1) / denominator))
+    by_first = ngrams.where("third = 0").groupBy(F.shiftright("pair", WORD_BITS).alias("id"))
+    taken = by_first.agg((F.sum("count") - DISCOUNT * F.count("*")).alias("taken"))
+    backoff = F.expr("1 - coalesce(try_divide(taken, total), 0)")
+    return words.join(taken, "id", "left").withColumn("backoff", backoff).drop("taken")
+
 
+def _with_backoff(frequent: FrequentWords, unigrams: DataFrame) -> FrequentWords:
+    own = unigrams.where(F.col("id") < len(frequent.counts)).select("id", "backoff")
+    return replace(frequent, backoff=own.toArrow().sort_by("id")["backoff"].to_numpy())
 
-def _with_backoff(frequent: FrequentWords, ngrams: DataFrame) -> FrequentWords:
-    """Give each word the probability that its stored bigrams leave over."""
-    bigrams = ngrams.where(f"key & {WORD_MASK} = 0")
-    by_first = bigrams.groupBy(F.shiftright("key", 2 * WORD_BITS)).agg(F.sum("count"), F.count("*"))
-    first, total, kinds = (column.to_numpy() for column in by_first.toArrow().columns)
-    backoff = frequent.backoff.copy()
-    backoff[first] -= (total - DISCOUNT * kinds) / frequent.counts[first]
-    return replace(frequent, backoff=backoff)
 
+def _write_tries(ngrams: DataFrame, unigrams: DataFrame, folder: str, shards: int) -> None:
+    columns = ["pair", "third", "count", "shorter", "gain"]
 
-def _write_tries(ngrams: DataFrame, shared: Broadcast, folder: str, shards: int) -> None:
     def build(batches: Batches) -> Iterator[Columns]:
         for shard, pieces in _parts(batches):
-            table = pa.Table.from_batches(pieces).select(["key", "count", "suffix_count"])
-            keys, counts, suffix_counts = (column.to_numpy() for column in table.drop_null())
-            terms = _log_terms(shared.value, keys, counts, suffix_counts)
-            encoded = NgramTrie.encode(keys, np.rint(terms * STEPS_PER_DECADE).astype(np.int64))
+            table = pa.Table.from_batches(pieces).select(columns)
+            pairs, thirds, *statistics = (column.to_numpy() for column in table.drop_null())
+            steps = np.rint(_log_terms(thirds > 0, *statistics) * STEPS_PER_DECADE)
+            encoded = NgramTrie.encode(_id_rows(pairs, thirds), steps.astype(np.int64))
             NgramTrie.save(encoded, f"{folder}/{shard}.trie")
             yield {"part": [shard]}
 
-    is_bigram = F.expr(f"key & {WORD_MASK} = 0")
-    bigrams = ngrams.where(is_bigram)
-    suffixes = bigrams.selectExpr(f"key >> {WORD_BITS} AS suffix", "count AS suffix_count")
-    trigrams = ngrams.where(~is_bigram).withColumn("suffix", F.expr(f"key % {4**WORD_BITS}"))
-    # No key is hot here: a suffix has at most one trigram for each frequent word.
+    by_first = ngrams.where("third = 0").withColumn("id", F.shiftright("pair", WORD_BITS))
+    by_second = join_skewed(by_first, unigrams.drop("probability"), ["id"]).withColumn(
+        "id", F.expr(f"pair & {WORD_MASK}")
+    )
+    bigrams = materialize(
+        join_skewed(materialize(by_second), unigrams.select("id", "probability"), ["id"])
+        .withColumn("backed_off", F.expr("backoff * probability"))
+        .withColumn("shorter", (F.col("count") - DISCOUNT) / F.col("total") + F.col("backed_off"))
+        .selectExpr(*ngrams.columns, "shorter", "shorter / backed_off AS gain")
+    )
+    suffix = F.expr(f"shiftleft(pair & {WORD_MASK}, {WORD_BITS}) | third")
+    trigrams = ngrams.where("third > 0").withColumns({"suffix": suffix, "gain": F.lit(1.0)})
     rows = (
-        trigrams.join(suffixes, "suffix")
+        join_skewed(trigrams, bigrams.selectExpr("pair AS suffix", "shorter"), ["suffix"])
         .drop("suffix")
-        .unionByName(bigrams.withColumn("suffix_count", F.lit(0)))
-        .selectExpr(f"pair_hash % {shards} AS part", "key", "count", "suffix_count")
+        .unionByName(bigrams)
+        .selectExpr(f"pair_hash % {shards} AS part", *columns)
     )
     # A row of nulls makes sure that even a shard without n-grams gets its file.
     every_shard = ngrams.sparkSession.range(shards).selectExpr("int(id) AS part")
     rows = rows.unionByName(every_shard, allowMissingColumns=True)
-    ordered = rows.repartition("part").sortWithinPartitions("part", "key")
+    ordered = rows.repartition("part").sortWithinPartitions("part", "pair", "third")
     materialize(map_batches(ordered, build, "part int"))
 
 
 def _log_terms(
-    frequent: FrequentWords, keys: np.ndarray, counts: np.ndarray, suffix_counts: np.ndarray
+    is_trigram: np.ndarray, counts: np.ndarray, shorter: np.ndarray, gains: np.ndarray
 ) -> np.ndarray:
-    """The term of each n-gram. Keys ascend, so a bigram is followed by its trigrams."""
-    is_trigram = keys & WORD_MASK > 0
-    context = (np.cumsum(~is_trigram) - 1)[is_trigram]
-    pairs, pair_counts = keys[~is_trigram] >> WORD_BITS, counts[~is_trigram]
-    first, second = pairs >> WORD_BITS, pairs & WORD_MASK
+    """The term of each n-gram. They ascend, so a bigram is followed by its trigrams.
+
+    ``shorter`` is the bigram probability of the last two words, and a bigram's gain is the factor
+    by which that exceeds backing off.
+    """
+    context, pair_counts = (np.cumsum(~is_trigram) - 1)[is_trigram], counts[~is_trigram]
     own_share = (counts[is_trigram] - DISCOUNT) / pair_counts[context]
-    backoff = 1 - np.bincount(context, own_share, len(pairs))
-
-    ratios = np.empty(len(keys))
-    smoothed = frequent.bigram_probability(first, second, pair_counts)
-    backed_off = frequent.backoff[first] * frequent.probabilities[second]
-    ratios[~is_trigram] = smoothed / backed_off * backoff
-    third = keys[is_trigram] & WORD_MASK
-    shorter = frequent.bigram_probability(second[context], third, suffix_counts[is_trigram])
-    ratios[is_trigram] = 1 + own_share / (backoff[context] * shorter)
+    backoff = 1 - np.bincount(context, own_share, len(pair_counts))
+
+    ratios = np.empty(len(counts))
+    ratios[~is_trigram] = gains[~is_trigram] * backoff
+    ratios[is_trigram] = 1 + own_share / (backoff[context] * shorter[is_trigram])
     return np.log10(ratios)
 
 
@@ -306,61 +396,70 @@ def _score_frequent(shared: Broadcast, docs: pa.RecordBatch) -> Columns:
     tokens, doc = np.insert(ids, words.offsets[1:], _BOUNDARY), owners(words.sizes + 1)
     own = tokens != _RARE
     rare_words = words.vocabulary.take(words.codes[is_rare])
+    rare_offsets = offsets_of(is_rare)[words.offsets]
     return {
         **document_columns(docs),
+        "text": [text.tobytes() for text in np.split(ids.astype("<i4"), words.offsets[1:-1])],
         "n_tokens": words.sizes + 1,
         "known": np.bincount(doc[own & (frequent.counts[tokens] > 0)], minlength=len(docs)),
         "unigrams": np.bincount(doc, np.log10(frequent.probabilities[tokens]) * own),
         "backoffs": np.bincount(doc, np.log10(frequent.backoff[tokens])),
-        "rare": list_array(offsets_of(is_rare)[words.offsets], rare_words),
+        "n_rare": np.diff(rare_offsets),
+        "rare": list_array(rare_offsets, rare_words),
     }
 
 
-def _trie_terms(texts: DataFrame, model: LanguageModel) -> DataFrame:
-    """The quantised terms of each document's stored n-grams, summed as ``steps``.
+def _trie_terms(encoded: DataFrame, model: LanguageModel) -> DataFrame:
+    """The quantised terms of each row's stored n-grams, summed as ``steps``.
 
     Questions and answers travel as arrays, one row for each batch and destination. A destination
-    depends only on the n-gram and the document, so a repeated task sends the same content there.
+    depends only on the n-gram and the written row, so a repeated task sends the same content there.
     """
-    shared, folder, shards = model.frequent, model.tries, model.shards
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    folder, shards = model.tries, model.shards
+    partitions = int(encoded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Any task can map any trie, so each is served by several, and a busy one holds nobody up.
     salts = max(16, 4 * partitions // shards)
 
     def route(docs: pa.RecordBatch) -> Columns:
-        words = _tokenize(docs)
-        keys, doc = _trigram_keys(shared.value, words), owners(words.sizes + 1)
-        part = _pair_hash(keys) % shards * salts + (docs["doc_key"].to_numpy() % salts)[doc]
+        (pairs, thirds, doc), rows = _trigrams(docs), docs["row"].to_numpy()
+        part = _hash(pairs) % shards * salts + (_hash(rows) % salts)[doc]
         order = _stable_order(part)
         part, doc = part[order], doc[order]
-        edges = run_offsets(part * len(docs) + doc)
-        askers = document_columns(docs, doc[edges[:-1]])
-        asked = list_array(run_offsets(part), keys[order])
-        return {**_bundled(part[edges[:-1]], **askers, sizes=np.diff(edges)), "keys": asked}
+        edges, part_edges = run_offsets(part * len(docs) + doc), run_offsets(part)
+        return {
+            **_bundled(part[edges[:-1]], row=rows[doc[edges[:-1]]], sizes=np.diff(edges)),
+            "pairs": list_array(part_edges, pairs[order]),
+            "thirds": list_array(part_edges, thirds[order]),
+        }
 
     def look_up(batches: Batches) -> Iterator[Columns]:
         for part, pieces in _parts(batches):
             trie = NgramTrie.open(f"{folder}/{part // salts}.trie")
-            for rows in pieces:
-                keys, sizes = (rows[name].flatten().to_numpy() for name in ("keys", "sizes"))
-                chunks = np.array_split(keys, 2 * len(keys) // _KEYS_AT_ONCE + 1)
+            for piece in pieces:
+                rows, sizes, pairs, thirds = _flat(piece, "row", "sizes", "pairs", "thirds")
+                count = 2 * len(pairs) // _KEYS_AT_ONCE + 1
+                chunks = map(_id_rows, np.array_split(pairs, count), np.array_split(thirds, count))
                 terms = np.concatenate([trie.path_sums(chunk) for chunk in chunks])
-                askers = {name: rows[name].flatten() for name in DOCUMENT}
-                home = askers["doc_key"].to_numpy() % (4 * partitions)
-                yield _bundled(home, **askers, steps=run_sums(terms, offsets_of(sizes)))
+                home = _hash(rows) % (4 * partitions)
+                yield _bundled(home, row=rows, steps=run_sums(terms, offsets_of(sizes)))
 
     def add_up(batches: Batches) -> Iterator[Columns]:
         for rows in batches:
-            answers = pa.table({name: rows[name].flatten() for name in (*DOCUMENT, "steps")})
-            sums = answers.group_by(DOCUMENT, use_threads=False).aggregate([("steps", "sum")])
+            answers = pa.table({name: rows[name].flatten() for name in ("row", "steps")})
+            sums = answers.group_by("row", use_threads=False).aggregate([("steps", "sum")])
             for piece in sums.to_batches():
-                yield {**document_columns(piece), "steps": piece["steps_sum"]}
+                yield {"row": piece["row"], "steps": piece["steps_sum"]}
 
-    bundle = "part long, doc_id array<long>, doc_key array<long>"
-    questions = map_texts(texts, route, f"{bundle}, sizes array<long>, keys array<long>")
+    bundle = "part long, row array<long>"
+    asked = "sizes array<long>, pairs array<long>, thirds array<int>"
+    questions = map_texts(encoded, route, f"{bundle}, {asked}")
     answers = map_batches(_by_part(questions), look_up, f"{bundle}, steps array<long>")
-    sums = map_batches(_by_part(answers), add_up, "doc_id long, doc_key long, steps long")
-    return sums.groupBy(*DOCUMENT).agg(F.sum("steps").alias("steps"))
+    sums = map_batches(_by_part(answers), add_up, "row long, steps long")
+    return sums.groupBy("row").agg(F.sum("steps").alias("steps"))
+
+
+def _flat(rows: pa.RecordBatch, *names: str) -> list[np.ndarray]:
+    return [rows[name].flatten().to_numpy() for name in names]
 
 
 def _stable_order(part: np.ndarray) -> np.ndarray:

@@ -1,9 +1,9 @@
 """An n-gram trie in Elias-Fano form (Pibiri and Venturini, 2017).
 
-An n-gram is one integer *key*: its word ids, which start at 1, in fields of `WORD_BITS`, the first
-word highest and unused fields zero. Each level of the trie is three sequences. *Pointers* say where
-each parent's children start. *Words* are made monotone by adding to each id the last value before
-its siblings. *Values* are small integers.
+N-grams are the columns of an array of three rows: their word ids, which start at 1 and fit in
+`WORD_BITS`, and then zeros. Each level of the trie is three sequences. *Pointers* say where each
+parent's children start. *Words* are made monotone by adding to each id the last value before its
+siblings. *Values* are small integers.
 """
 
 import uuid
@@ -12,14 +12,12 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 
-from cohortlens.llm.arrays import offsets_of, run_offsets
+from cohortlens.llm.arrays import offsets_of, owners, run_offsets
 from cohortlens.llm.succinct import EliasFano, PackedInts, bundle, unbundle
 
-ORDER, WORD_BITS = 3, 21
+WORD_BITS = 31
 WORD_MASK = 2**WORD_BITS - 1
 
-_SHIFTS = range(WORD_BITS * (ORDER - 1), -1, -WORD_BITS)
-
 
 class NgramTrie:
     def __init__(self, encoded: np.ndarray):
@@ -29,20 +27,21 @@ class NgramTrie:
         ]
 
     @staticmethod
-    def encode(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
-        """Build from ascending, distinct keys. A prefix that is not among them gets the value 0."""
-        levels, parents = [], np.zeros(1, np.int64)
-        for shift in _SHIFTS:
-            deep_enough = np.flatnonzero((keys >> shift) & WORD_MASK)
-            leaders = deep_enough[run_offsets(keys[deep_enough] >> shift)[:-1]]
-            nodes = keys[leaders] >> shift
-            pointers = np.append(np.searchsorted(nodes >> WORD_BITS, parents), len(nodes))
+    def encode(ngrams: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """Build from ascending, distinct n-grams. A prefix that is not among them has value 0."""
+        levels, parents, parent_count = [], np.zeros(len(values), np.int64), 1
+        for depth, ids in enumerate(ngrams):
+            deep_enough = np.flatnonzero(ids)
+            prefixes = (parents[deep_enough] << WORD_BITS) | ids[deep_enough]
+            edges = run_offsets(prefixes)
+            leaders, nodes = deep_enough[edges[:-1]], prefixes[edges[:-1]]
+            pointers = np.searchsorted(nodes >> WORD_BITS, np.arange(parent_count + 1))
             # The gap to the previous sibling, or for a first child its whole id.
             gaps = np.minimum(np.diff(nodes, prepend=0), nodes & WORD_MASK)
-            own = np.where(keys[leaders] == nodes << shift, values[leaders], 0)
+            own = np.where(ngrams[depth + 1 :, leaders].any(axis=0), 0, values[leaders])
             words = EliasFano.encode(offsets_of(gaps))
             levels.append(bundle(EliasFano.encode(pointers), words, PackedInts.encode(own)))
-            parents = nodes
+            parents[deep_enough], parent_count = owners(np.diff(edges)), len(nodes)
         return bundle(*levels)
 
     @staticmethod
@@ -62,13 +61,13 @@ class NgramTrie:
         with pa.memory_map(path) if mapped else files.open_input_file(path) as source:
             return cls(np.frombuffer(source.read_buffer(), np.uint64))
 
-    def path_sums(self, keys: np.ndarray) -> np.ndarray:
-        """For each key, the sum of the values of those of its prefixes that the trie holds."""
-        order = np.argsort(keys)
-        keys, sums = keys[order], np.zeros(len(keys), np.int64)
-        rows, nodes = np.arange(len(keys)), np.zeros(len(keys), np.int64)
-        for shift, (pointers, words, values) in zip(_SHIFTS, self._levels):
-            prefixes = keys[rows] >> shift
+    def path_sums(self, ngrams: np.ndarray) -> np.ndarray:
+        """For each n-gram, the sum of the values of those of its prefixes that the trie holds."""
+        order = np.argsort((ngrams[0] << WORD_BITS) | ngrams[1])
+        sums = np.zeros(len(order), np.int64)
+        rows, nodes = np.arange(len(order)), np.zeros(len(order), np.int64)
+        for ids, (pointers, words, values) in zip(ngrams, self._levels):
+            prefixes = (nodes << WORD_BITS) | ids[order[rows]]
             edges = run_offsets(prefixes)
             leaders, sizes = edges[:-1], np.diff(edges)
             children, found = _children(pointers, words, nodes[leaders], prefixes[leaders])

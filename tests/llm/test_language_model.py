@@ -69,10 +69,11 @@ def chain(seed: int) -> str:
 def test_scores_equal_the_definition(spark, request, sharded):
     training = [(n, chain(n)) for n in range(120)] + [(None, None), (3, chain(3))]
     scored = [(n, chain(n)) for n in range(100, 140)] + odd_rows()
-    expected, options = BruteForceModel([text for _, text in training], 9 if sharded else 2), {}
+    expected, options = BruteForceModel([text for _, text in training]), {}
     if sharded:
         request.getfixturevalue("as_if_large")
-        options = {"ngrams_per_shard": 20, "frequent_words": len(expected.frequent) - 1}
+        broadcast = sum(count >= 9 for count in expected.counts.values()) - 1
+        options = {"ngrams_per_shard": 20, "frequent_words": broadcast}
     model = fit_language_model(documents(spark, training), **options)
     assert model.train_tokens == expected.counts.total()
     assert (model.shards > 5) == sharded
@@ -90,6 +91,16 @@ def test_scores_equal_the_definition(spark, request, sharded):
     assert sum(row.score for row in held_out) > 0.7 * sum(row.base_score for row in held_out)
 
 
+def test_words_outside_the_broadcast_keep_their_own_ngrams(spark):
+    training = [*["red fox runs", "blue owl sleeps"] * 5, "red once fox", "red sole owl"]
+    texts = ["red fox runs", "red owl runs", "new blue once owl sleeps"]
+    model = fit_language_model(documents(spark, list(enumerate(training))), frequent_words=1)
+    found = score_documents(documents(spark, list(enumerate(texts))), model).sort("doc_id")
+    expected = list(map(BruteForceModel(training).score, texts))
+    scores = [row.score for row in found.collect()]
+    assert scores == pytest.approx(expected, abs=4 / STEPS_PER_DECADE)
+
+
 def test_the_definition_is_normalised():
     model = BruteForceModel([chain(n) for n in range(50)])
     for context in [(END,), ("w0", "w1"), (RARE, "w4"), ("w9", "w9")]:

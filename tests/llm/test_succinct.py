@@ -52,23 +52,30 @@ def test_elias_fano_access_and_successor(values, others):
 def test_trie_is_compact_and_answers_from_a_mapped_file(tmp_path):
     pick = np.random.default_rng(1)
 
-    def random_keys(count):
+    def random_ngrams(count):
         first, second, third = pick.integers([1, 0, 0], 60, (count, 3)).T
-        return (first << 2 * WORD_BITS) | (second << WORD_BITS) | (third * (second > 0))
+        return np.stack([first, second, third * (second > 0)])
 
-    keys = np.unique(random_keys(40_000))
-    values = pick.integers(-100, 100, len(keys))
-    NgramTrie.save(NgramTrie.encode(keys, values), (tmp_path / "one.trie").as_uri())
-    assert (tmp_path / "one.trie").stat().st_size < 2.5 * len(keys)
+    ngrams = np.unique(random_ngrams(40_000), axis=1)
+    values = pick.integers(-100, 100, ngrams.shape[1])
+    NgramTrie.save(NgramTrie.encode(ngrams, values), (tmp_path / "one.trie").as_uri())
+    assert (tmp_path / "one.trie").stat().st_size < 2.5 * len(values)
 
-    stored, queries = dict(zip(keys.tolist(), values.tolist())), random_keys(5000)
+    stored, queries = dict(zip(zip(*ngrams.tolist()), values.tolist())), random_ngrams(5000)
     expected = [
-        sum(stored.get(prefix, 0) for prefix in {key >> cut << cut for cut in (0, 21, 42)})
-        for key in queries.tolist()
+        sum(stored.get(prefix, 0) for prefix in {(a, 0, 0), (a, b, 0), (a, b, c)})
+        for a, b, c in queries.T.tolist()
     ]
     assert NgramTrie.open((tmp_path / "one.trie").as_uri()).path_sums(queries).tolist() == expected
 
 
+def test_trie_tells_large_word_ids_apart():
+    ids = [1, 2**21 + 1, 2**WORD_BITS - 1]
+    ngrams = np.array([(a, b, c) for a in ids for b in ids for c in ids]).T
+    trie = NgramTrie(NgramTrie.encode(ngrams, np.arange(27)))
+    assert trie.path_sums(ngrams).tolist() == list(range(27))
+
+
 @patient
 @given(st.integers(0, 300), st.integers(2, 700), st.integers(0, 99))
 def test_wavelet_ranks(size, alphabet, seed):
