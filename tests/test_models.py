@@ -8,7 +8,7 @@ from pyspark import SparkContext
 from cohortlens.catalog import LABEL
 from cohortlens.execution import run_concurrently, side_by_side
 from cohortlens.jobs import analysis
-from cohortlens.operators import formula, models
+from cohortlens.operators import formula, models, trees
 from cohortlens.operators.features import DISC_BLENDS, FeatureGroups
 from cohortlens.operators.reshape import literal_frame
 from cohortlens.plans import explanation
@@ -189,6 +189,61 @@ def test_the_forest_does_not_depend_on_the_cluster(spark, monkeypatch):
     assert_same_rows(importances(2), importances(8))
 
 
+def noisy_rows(spark, size: int):
+    noise = [f"pmod(hash(id, {n}), {values}) AS f{n}" for n, values in enumerate((20, 7, 30))]
+    rows = spark.range(size).selectExpr("string(id) AS employee_id", *noise)
+    return rows.selectExpr("*", f"int(f0 + 2 * f1 + f2 > 38) AS {LABEL}")
+
+
+def test_every_node_takes_the_split_that_brute_force_finds(spark, monkeypatch):
+    monkeypatch.setattr(trees, "_SHARD_ROWS", 100)
+    rows, settings = noisy_rows(spark, 600), models.ForestSettings(trees=3, depth=5)
+    forest = models.fit_forest(rows, ["f0", "f1"], settings)
+    table = forest.predict(rows).selectExpr("*", "xxhash64(employee_id) AS draw").toPandas()
+    balance = len(table) / (2 * table.groupby(LABEL)[LABEL].transform("size"))
+    expected = pd.Series(0.0, table.index)
+
+    def impurity(part: pd.DataFrame) -> float:
+        share = np.average(part[LABEL], weights=part.weight)
+        return 2 * share * (1 - share) * part.weight.sum()
+
+    def walk(tree, node: int, part: pd.DataFrame, depth: int) -> None:
+        weights = part.weight if node else balance
+        assert tree.share[node] == pytest.approx(np.average(part[LABEL], weights=weights))
+        cuts = [part[name] <= value for name in forest.features for value in set(part[name])]
+        gains = [
+            impurity(part) - impurity(part[cut]) - impurity(part[~cut])
+            for cut in cuts
+            if depth < settings.depth and min(part.copies[cut].sum(), part.copies[~cut].sum()) >= 10
+        ]
+        assert tree.gain[node] == pytest.approx(max(gains, default=0), abs=1e-9)
+        if tree.left[node] == node:
+            expected[part.index] += tree.share[node] / settings.trees
+        else:
+            cut = part[forest.features[tree.feature[node]]] <= tree.threshold[node]
+            walk(tree, tree.left[node], part[cut], depth + 1)
+            walk(tree, tree.left[node] + 1, part[~cut], depth + 1)
+
+    for number, tree in enumerate(forest.trees):
+        copies = trees.bootstrap_copies(table.draw.to_numpy(), settings.seed, number)
+        walk(tree, 0, table.assign(copies=copies, weight=copies * balance), 0)
+    assert np.allclose(table.probability, expected)
+
+
+def test_bootstrap_samples_are_poisson_and_independent(spark):
+    draws = spark.range(50_000).selectExpr("xxhash64(string(id))").toArrow()[0].to_numpy()
+    copies = np.array([trees.bootstrap_copies(draws, 42, number) for number in range(200)])
+    assert (copies.mean(), copies.var()) == pytest.approx((1, 1), abs=0.01)
+    assert np.abs(np.corrcoef(copies) - np.eye(200)).max() < 0.03
+    assert copies.any(axis=0).all()
+
+
+def test_bins_keep_rare_values_and_share_out_the_others(spark):
+    rows = spark.range(64_000).selectExpr("id AS even", "int(id = 7) AS rare")
+    even, rare = trees.bin_edges(rows, ["even", "rare"])
+    assert list(even) == list(range(1999, 64_000, 2000)) and list(rare) == [0, 1]
+
+
 def test_a_logistic_fit_that_has_not_converged_raises(study):
     with pytest.raises(ArithmeticError):
         models.logistic_weights(study.matrix, study.features.numeric, max_iterations=2)
