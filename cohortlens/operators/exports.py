@@ -8,6 +8,7 @@ from cohortlens.catalog import PILLAR_CODE_LENGTH
 from cohortlens.execution import broadcast_if_small, checkpoint_table, is_small, with_known_size
 from cohortlens.functions.csv_fields import fields_fit, split_record
 from cohortlens.functions.sqltext import choose, exprs, idents, literal, literals
+from cohortlens.operators.grouping import aggregate_by_key
 from cohortlens.operators.integrity import unknown_dimension_ids
 from cohortlens.operators.joins import join_skewed
 from cohortlens.operators.reshape import union_all
@@ -218,7 +219,8 @@ def _first_free_claims(claims: DataFrame, stored: Mapping[str, DataFrame]) -> Da
         keys = stored[table.name].select(*key)
         if is_small(own):
             return keys.join(own.hint("broadcast"), key).select("line_id")
-        # Ahead of a shuffle, the repeats of a stored key are folded into one.
-        return keys.distinct().join(own, key).select("line_id")
+        # Ahead of the join, the repeats of a stored key are folded into one.
+        distinct = aggregate_by_key(keys.where(_has_key(table)), key, lambda rows: rows.distinct())
+        return distinct.join(own, key).select("line_id")
 
     return firsts.join(union_all(map(taken, EXPORT_TARGETS)).distinct(), "line_id", "anti")

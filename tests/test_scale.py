@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cohortlens import execution
 from cohortlens.jobs import benchmarking
 from cohortlens.operators import cleaning, cohorts, histograms, rankings
+from cohortlens.operators.grouping import aggregate_by_key
 from cohortlens.operators.joins import join_skewed
 from cohortlens.operators.reshape import literal_frame
 from cohortlens.plans import exploration, matching, preparation
@@ -196,3 +197,30 @@ def test_short_lived_work_removes_only_its_own_folders(spark):
         passing = execution.work_folder(spark, "passing")
         assert Folder(spark, passing).has(".")
     assert Folder(spark, lasting).has(".") and not Folder(spark, passing).has(".")
+
+
+@pytest.fixture
+def small_tasks(spark):
+    with spark_settings(spark, {execution.TASK_SETTING: "1000"}):
+        yield
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_grouping_bounds_its_tasks_and_leaves_hot_keys_in_place(spark):
+    rows = spark.range(0, 20_000, numPartitions=10).selectExpr(
+        "CASE id % 4 WHEN 0 THEN NULL WHEN 1 THEN -1 ELSE id END AS key"
+    )
+    counted = aggregate_by_key(rows, ["key"], lambda part: part.groupBy("key").count())
+    assert_same_rows(counted, rows.groupBy("key").count())
+    assert largest_share(aggregate_by_key(rows, ["key"], lambda part: part)) <= 0.05
+
+
+def test_a_table_is_split_by_year_without_sorting(spark, tmp_path):
+    rows = spark.range(0, 100, numPartitions=1).selectExpr("id", "int(2020 + id % 5) AS year")
+    table = PublishedTable(spark, str(tmp_path), "yearly", "year")
+    table.write(rows)
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plan = runs.last().physicalPlanDescription()
+    assert "WriteFiles" in plan and not re.search(r"\bSort\b", plan)
+    assert_same_rows(table.read(), rows)
