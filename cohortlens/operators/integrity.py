@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from cohortlens.execution import broadcast_if_small
 from cohortlens.functions.numbers import finite
 from cohortlens.functions.sqltext import exprs, ident, idents, literal, within
+from cohortlens.operators.grouping import aggregate_by_key
 from cohortlens.operators.reshape import melt
 from cohortlens.schemas import DIMENSIONS
 
@@ -58,14 +59,15 @@ def check_unique(df: DataFrame, key: Sequence[str]) -> DataFrame:
 
     ``distinct_rows`` is 1 for plain repeats, and more where the rows contradict each other.
     """
-    variants = (
-        df.where(" AND ".join(f"{ident(column)} IS NOT NULL" for column in key))
-        .groupBy(*exprs(*map(ident, df.columns)))
-        .agg(*exprs("count(*) AS _copies"))
-    )
+
+    def count(rows: DataFrame) -> DataFrame:
+        variants = rows.groupBy(*exprs(*map(ident, df.columns))).agg(*exprs("count(*) AS _copies"))
+        totals = exprs("sum(_copies) AS row_count", "count(*) AS distinct_rows")
+        return variants.groupBy(*key).agg(*totals)
+
+    keyed = df.where(" AND ".join(f"{ident(column)} IS NOT NULL" for column in key))
     return (
-        variants.groupBy(*key)
-        .agg(*exprs("sum(_copies) AS row_count", "count(*) AS distinct_rows"))
+        aggregate_by_key(keyed, key, count)
         .where("row_count > 1")
         .selectExpr(
             f"{literal(','.join(key))} AS key_columns",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortlens import execution
 from cohortlens.jobs import benchmarking
-from cohortlens.operators import cleaning, cohorts, histograms, rankings
+from cohortlens.operators import cleaning, cohorts, histograms, integrity, rankings
 from cohortlens.operators.grouping import aggregate_by_key
 from cohortlens.operators.joins import join_skewed
 from cohortlens.operators.reshape import literal_frame
@@ -224,3 +224,11 @@ def test_a_table_is_split_by_year_without_sorting(spark, tmp_path):
     plan = runs.last().physicalPlanDescription()
     assert "WriteFiles" in plan and not re.search(r"\bSort\b", plan)
     assert_same_rows(table.read(), rows)
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_unique_keys_are_checked_in_bounded_tasks(spark):
+    rows = spark.range(20_000).selectExpr("id DIV 2 AS key", "id % 4 = 0 AS odd_one")
+    repeated = integrity.check_unique(rows, ["key"])
+    assert_same_rows(repeated, [("key", str(n), 2, 2 - n % 2) for n in range(10_000)])
+    assert largest_share(repeated) < 0.07
