@@ -232,3 +232,14 @@ def test_unique_keys_are_checked_in_bounded_tasks(spark):
     repeated = integrity.check_unique(rows, ["key"])
     assert_same_rows(repeated, [("key", str(n), 2, 2 - n % 2) for n in range(10_000)])
     assert largest_share(repeated) < 0.07
+
+
+@pytest.mark.usefixtures("small_tasks", "at_either_size")
+def test_scores_are_folded_in_bounded_tasks(spark):
+    scores = spark.range(20_000).selectExpr(
+        "id DIV 4 AS employee_id", "id % 2 AS k", "id % 2 + 3 AS score"
+    )
+    members = spark.range(0, 5000, 2).selectExpr("id AS employee_id")
+    counts = cleaning.score_counts(scores, "k", members)
+    assert_same_rows(counts, [(n, k, k + 3, 2) for n in range(0, 5000, 2) for k in (0, 1)])
+    assert len(counts.inputFiles()) >= 20
