@@ -22,7 +22,7 @@ from cohortlens.sources.folders import Folder
 from cohortlens.sources.published import PublishedTable
 from cohortlens.sources.tables import HrTables
 from tests.compare import assert_same_rows
-from tests.conftest import spark_settings
+from tests.conftest import AS_IF_LARGE, spark_settings
 from tests.tables import write_tables
 
 
@@ -243,3 +243,13 @@ def test_scores_are_folded_in_bounded_tasks(spark):
     counts = cleaning.score_counts(scores, "k", members)
     assert_same_rows(counts, [(n, k, k + 3, 2) for n in range(0, 5000, 2) for k in (0, 1)])
     assert len(counts.inputFiles()) >= 20
+
+
+def test_competencies_are_cleaned_without_sorting_or_folding_them(spark, awkward_dir, monkeypatch):
+    expected = preparation.clean_competencies(spark, awkward_dir).collect()
+    monkeypatch.delattr(cleaning, "score_counts")
+    with spark_settings(spark, AS_IF_LARGE):
+        cleaned = preparation.clean_competencies(spark, awkward_dir)
+        plan = cleaned._jdf.queryExecution().executedPlan().toString()
+        assert "ShuffledHashJoin [employee_id" in plan
+        assert_same_rows(cleaned, expected)
