@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortlens import execution
 from cohortlens.jobs import benchmarking
-from cohortlens.operators import cleaning, cohorts, histograms, integrity, rankings
+from cohortlens.operators import cleaning, cohorts, histograms, integrity, profiling, rankings
 from cohortlens.operators.grouping import aggregate_by_key
 from cohortlens.operators.joins import join_skewed
 from cohortlens.operators.reshape import literal_frame
@@ -253,3 +253,9 @@ def test_competencies_are_cleaned_without_sorting_or_folding_them(spark, awkward
         plan = cleaned._jdf.queryExecution().executedPlan().toString()
         assert "ShuffledHashJoin [employee_id" in plan
         assert_same_rows(cleaned, expected)
+
+
+def test_series_count_folded_rows_by_their_copies(spark):
+    folded = literal_frame(spark, "score int, copies long", [(1, 3), (2, 1), (1, 4)])
+    counts = profiling.series_counts({"scores": folded}).where("value IS NOT NULL")
+    assert_same_rows(counts, [("scores", "score", 1.0, 7), ("scores", "score", 2.0, 1)])
