@@ -1,11 +1,11 @@
-"""Benchmark decontamination: SimHash windows find candidates, and weighted shingles decide.
-
-Windows slide over every document, so short and so dense that each shingle holds one. However a copy
-was edited, every shingle that it keeps thus yields a fingerprint that the item has too. These probe
-a multi-index over the items' fingerprints (Norouzi et al., 2012): two fingerprints within
-``radius`` bits differ by at most ``radius // 4`` bits in one of their four blocks. A document with
-enough hits to reach the threshold is then verified on the actual shingles. Windows are made and
-probed in one stage, and only the hits are shuffled.
+"""Benchmark decontamination by SimHash over item-sized windows.
+
+Windows of the items' sizes slide over every document. Their fingerprints probe a multi-index over
+the items' fingerprints (Norouzi et al., 2012): two fingerprints within ``radius`` bits differ by at
+most ``radius // 4`` bits in one of their four blocks, so no such pair is missed. An edit can push a
+copy beyond any useful radius. Those copies are found by windows so short and so dense that each
+shingle holds one. Every candidate is verified on the actual shingles. Windows are made and probed
+in one stage, and only the hits are shuffled.
 """
 
 import math
@@ -36,10 +36,10 @@ def find_leaks(
     benchmark: DataFrame,
     similarity: float = 0.8,
     shingle_words: int = 5,
-    radius: int = 0,
+    radius: int = 7,
     index_rows: int = 1_000_000,
 ) -> DataFrame:
-    """``doc_id, doc_key, item_id, similarity, start`` for each item that a document contains.
+    """``doc_id, doc_key, item_id, similarity, start, distance`` for each item in a document.
 
     Words are runs of letters and digits, in lower case. The similarity is the weighted share of
     the item's shingles that occur in one span of the item's size, with a margin of
@@ -47,9 +47,10 @@ def find_leaks(
     reaches ``similarity`` is missed. Of several the most similar, then the first, is reported, and
     ``start`` is the word where the item would begin, going by the span's first shared shingle.
 
-    A shared shingle gives equal fingerprints, so a ``radius`` above 0 only adds candidates and
-    never changes the result. The index is broadcast about ``index_rows`` rows at a time, with one
-    scan of the corpus for each part.
+    ``distance`` is the fewest bits by which item-sized windows of the document and the item differ:
+    0 for a verbatim copy, and null beyond ``radius`` or if the item is too short for such a window.
+    Items over `MAX_WIDTH` words use windows of that width. An index is broadcast about
+    ``index_rows`` rows at a time, with one scan of the corpus for each part.
 
     Null texts are empty. Items with fewer than ``shingle_words`` words match nothing. Null ids are
     kept, repeated rows count once, other columns are ignored, and an empty table finds nothing.
@@ -60,15 +61,18 @@ def find_leaks(
     def find() -> DataFrame:
         items = materialize(_weighted_items(benchmark, shingle_words))
         telling = materialize(_telling_shingles(items, similarity, shingle_words))
-        candidates = materialize(
-            _candidates(keyed(docs), telling, shingle_words, radius, index_rows)
+        candidates = materialize_result(
+            docs.sparkSession,
+            lambda: _candidates(keyed(docs), items, telling, shingle_words, radius, index_rows),
         )
         scored = _verify(keyed(docs), candidates, items, shingle_words)
         best = F.max(F.struct("similarity", (-F.col("start")).alias("earliness")))
         return (
             scored.groupBy(*DOCUMENT, "item_id")
-            .agg(best.alias("best"))
-            .selectExpr(*DOCUMENT, "item_id", "best.similarity", "-best.earliness AS start")
+            .agg(best.alias("best"), F.min("distance").alias("distance"))
+            .selectExpr(
+                *DOCUMENT, "item_id", "best.similarity", "-best.earliness AS start", "distance"
+            )
             .where(F.col("similarity") >= similarity)
         )
 
@@ -171,37 +175,82 @@ def _telling_shingles(items: DataFrame, similarity: float, shingle_words: int) -
 
 
 def _candidates(
-    docs: DataFrame, telling: DataFrame, shingle_words: int, radius: int, index_rows: int
+    docs: DataFrame,
+    items: DataFrame,
+    telling: DataFrame,
+    shingle_words: int,
+    radius: int,
+    index_rows: int,
 ) -> DataFrame:
     """For each document, the ``places``: ranges of words outside which an item has no leak."""
+    hashed = materialize(docs.select(*DOCUMENT, _hashes(_words())))
+    near = _near_windows(hashed, items, radius, index_rows)
+    kept = _kept_shingles(hashed, telling, shingle_words, index_rows)
+    reach = F.col("length") + 2 * shingle_words
+    return (
+        near.unionByName(kept, allowMissingColumns=True)
+        .groupBy(*DOCUMENT, "item")
+        .agg(
+            F.greatest(F.min(F.col("first") - reach), F.lit(0)).alias("first"),
+            F.max(F.col("last") + reach).alias("stop"),
+            F.min("distance").alias("distance"),
+        )
+        .groupBy(*DOCUMENT)
+        .agg(F.collect_list(F.struct("item", "first", "stop", "distance")).alias("places"))
+    )
+
+
+def _near_windows(hashed: DataFrame, items: DataFrame, radius: int, index_rows: int) -> DataFrame:
+    """The ``first`` and ``last`` item-sized window within ``radius``, and the least ``distance``.
+
+    Document windows start at every fourth word. An item is indexed under all its windows of a width
+    just below its length, so a verbatim copy always holds one of them exactly.
+    """
+    fitting = f"int(least((length + 1 - {MIN_WIDTH}) DIV {MIN_WIDTH} * {MIN_WIDTH}, {MAX_WIDTH}))"
+    sized = items.select("item", "length", F.expr(fitting).alias("own"), _hashes(F.col("words")))
+    sizes = sized.select("own").where("own > 0").distinct().collect()
+    widths = sorted(row.own for row in sizes) or [MIN_WIDTH]
+    own = window_fingerprints(sized, ["item", "length", "own"], widths, 1).where("width = own")
+    windows = window_fingerprints(hashed, DOCUMENT, widths, MIN_WIDTH)
+    hits = _search(windows, own.withColumnRenamed("start", "within"), radius, index_rows)
+    return hits.groupBy(*DOCUMENT, "item", "length").agg(
+        F.min("start").alias("first"),
+        F.max("start").alias("last"),
+        F.expr("min(bit_count(fingerprint ^ indexed)) AS distance"),
+    )
+
+
+def _kept_shingles(
+    hashed: DataFrame, telling: DataFrame, shingle_words: int, index_rows: int
+) -> DataFrame:
+    """The ``first`` and ``last`` shared short window, where there are enough of them for a leak."""
     width = min(shingle_words // 2 * 2, MAX_WIDTH)
     stride = shingle_words - width + 1
     item = ["item", "length", "needed"]
     split = telling.select(*item, "position", _hashes(F.split("shingle", " ")))
     own = window_fingerprints(split, [*item, "position"], [width], 1)
     own = own.selectExpr(*item, "position + start AS within", "width", "fingerprint").distinct()
-    index = materialize(hamming_index(own, radius))
-
-    hashed = docs.select(*DOCUMENT, _hashes(_words()))
-    windows = window_fingerprints(hashed, DOCUMENT, [width], stride)
-    passes = max(math.ceil(index.count() / index_rows), 1)
-    part = F.pmod(F.xxhash64("item", "within", "block_key"), F.lit(passes))
-    hits = (probe(windows, F.broadcast(index.where(part == n)), radius) for n in range(passes))
-    reach = F.col("length") + 2 * shingle_words
-    first = F.greatest(F.array_min("starts") - reach, F.lit(0)).alias("first")
-    stop = (F.array_max("starts") + reach).alias("stop")
     # In the document as in the item, one window lies in at most ``stride`` shingles.
     enough = F.least(F.size("starts"), F.size("withins")) * stride >= F.col("needed")
+    ends = ("array_min(starts) AS first", "array_max(starts) AS last")
     return (
-        reduce(DataFrame.unionByName, hits)
+        _search(window_fingerprints(hashed, DOCUMENT, [width], stride), own, 0, index_rows)
         .groupBy(*DOCUMENT, *item)
         .agg(F.collect_set("start").alias("starts"), F.collect_set("within").alias("withins"))
         .where(enough)
-        .groupBy(*DOCUMENT)
-        .agg(F.collect_list(F.struct("item", first, stop)).alias("places"))
+        .selectExpr(*DOCUMENT, "item", "length", *ends)
     )
 
 
+def _search(windows: DataFrame, own: DataFrame, radius: int, index_rows: int) -> DataFrame:
+    """The pairs of a document's window and one of the items' ``own`` within ``radius`` bits."""
+    index = materialize(hamming_index(own, radius))
+    passes = max(math.ceil(index.count() / index_rows), 1)
+    part = F.pmod(F.xxhash64("item", "within", "block_key"), F.lit(passes))
+    hits = (probe(windows, F.broadcast(index.where(part == n)), radius) for n in range(passes))
+    return reduce(DataFrame.unionByName, hits)
+
+
 def _verify(
     docs: DataFrame, candidates: DataFrame, items: DataFrame, shingle_words: int
 ) -> DataFrame:
@@ -211,7 +260,7 @@ def _verify(
         join_findings(docs, candidates, "inner")
         .select(*DOCUMENT, "places", _words().alias("words"))
         .select(*DOCUMENT, "words", F.inline("places"))
-        .select(*DOCUMENT, "item", "first", passage.alias("passage"))
+        .select(*DOCUMENT, "item", "first", "distance", passage.alias("passage"))
     )
 
     def span_at(shingle: Column, offset: Column) -> Column:
@@ -221,11 +270,12 @@ def _verify(
         start = F.greatest(F.col("first") + offset - within, F.lit(0))
         return F.when(within >= 0, F.struct(start.alias("start"), share.alias("similarity")))
 
+    spans = F.inline(F.array_compact(F.transform("found", span_at)))
     return (
         join_skewed(passages, items, ["item"])
         .withColumn("own", _shingles(F.col("words"), shingle_words))
         .withColumn("found", _shingles(F.col("passage"), shingle_words))
-        .select(*DOCUMENT, "item_id", F.inline(F.array_compact(F.transform("found", span_at))))
+        .select(*DOCUMENT, "item_id", "distance", spans)
     )
 
 

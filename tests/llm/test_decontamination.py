@@ -132,6 +132,28 @@ def test_every_edited_copy_that_reaches_the_threshold_is_found(spark, options):
     assert_same_rows(leaks.select("doc_id", "item_id", "similarity"), expected)
 
 
+def test_item_sized_windows_are_searched_up_to_seven_bits_away(spark):
+    # The item and its corrupted copies are made up for the test.
+    item = prose(1, 59).split()
+    rows = [
+        (n, " ".join(item[:n] + prose(100 + n, 6).split()[: n % 7] + item[n + n % 7 :]))
+        for n in range(42)
+    ]
+    docs = documents(spark, rows)
+    hashed = docs.selectExpr("doc_id", "transform(split(text, ' '), w -> xxhash64(w)) AS hashes")
+    windows = window_fingerprints(hashed, ["doc_id"], [56], 1).collect()
+    own = [row.fingerprint for row in windows if row.doc_id == 0]
+    nearest = {
+        row.doc_id: min(((row.fingerprint ^ other) % 2**64).bit_count() for other in own)
+        for row in windows
+        if row.start == 0
+    }
+    assert {0, 7} <= set(nearest.values()) and max(nearest.values()) > 7
+    leaks = find_leaks(docs, benchmark(spark, [(1, " ".join(item))]))
+    expected = [(n, bits if bits <= 7 else None) for n, bits in nearest.items()]
+    assert_same_rows(leaks.select("doc_id", "distance"), expected)
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [(1, prose(1, 20)), (None, None)])
     assert_same_rows(drop_contaminated(docs, benchmark(spark, [])), docs)
