@@ -34,6 +34,30 @@ def run_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.diff(offsets_of(values)[offsets])
 
 
+def sorting_order(*keys: np.ndarray) -> np.ndarray:
+    """The stable order by several non-negative integer ``keys``, the first one leading.
+
+    Numpy sorts values much faster than it finds their order, so each position is sorted along in
+    the low bits. Keys that do not fit beside it take further passes.
+    """
+    positions, order = np.arange(len(keys[0])), None
+    shift = len(positions).bit_length()
+    waiting = [(key, int(key.max(initial=0)).bit_length()) for key in keys]
+    if any(shift + width > 63 for _, width in waiting):
+        return np.lexsort(keys[::-1])
+    while waiting:
+        packed, used = np.zeros(len(positions), np.int64), shift
+        while waiting and used + waiting[-1][1] <= 63:
+            key, width = waiting.pop()
+            packed |= np.left_shift(key, used, dtype=np.int64)
+            used += width
+        packed = (packed if order is None else packed.take(order)) | positions
+        packed.sort()
+        packed &= (1 << shift) - 1
+        order = packed if order is None else order.take(packed)
+    return order
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers, one to one."""
     mixed = values.astype(np.uint64) * _GOLDEN_RATIO
@@ -44,6 +68,26 @@ def list_array(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArr
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
 
 
+def byte_planes(offsets: np.ndarray, *columns: np.ndarray) -> list[bytes]:
+    """Each run of some 32-bit ``columns``, with bytes of equal significance together.
+
+    The high bytes of small integers then form runs of zeros, which compression removes.
+    """
+    values = np.array(columns, "<i4").view(np.uint8).reshape(len(columns), -1, 4)
+    planes = values.transpose(0, 2, 1)
+    return [planes[:, :, start:stop].copy().tobytes() for start, stop in zip(offsets, offsets[1:])]
+
+
+def from_byte_planes(runs: pa.BinaryArray, columns: int) -> np.ndarray:
+    """The values of all ``runs`` of `byte_planes`, with a line per column."""
+    parts = [np.frombuffer(run.as_buffer(), np.uint8).reshape(columns, 4, -1) for run in runs]
+    planes = np.concatenate(parts, axis=2)
+    values = np.empty((columns, planes.shape[2], 4), np.uint8)
+    for byte in range(4):
+        values[:, :, byte] = planes[:, byte]
+    return values.view("<i4")[:, :, 0]
+
+
 def as_numpy(values: pa.Array) -> np.ndarray:
     """Booleans and strings too, which Arrow has to copy."""
     return values.to_numpy(zero_copy_only=False)

@@ -25,15 +25,18 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.execution import broadcast_if_small, short_lived_work, work_folder
+from cohortlens.execution import broadcast_if_small, work_folder
 from cohortlens.llm.arrays import (
     as_numpy,
+    byte_planes,
+    from_byte_planes,
     list_array,
     mix,
     offsets_of,
     owners,
     run_offsets,
     run_sums,
+    sorting_order,
 )
 from cohortlens.llm.frames import DOCUMENT, keyed, materialize, materialize_result
 from cohortlens.llm.ngram_trie import WORD_BITS, WORD_MASK, NgramTrie
@@ -49,6 +52,8 @@ _BOUNDARY, _RARE, _FIRST_WORD = 1, 2, 3
 _KEYS_AT_ONCE = 1_000_000
 _WORDS_PER_BUCKET = 200
 
+Counted = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class FrequentWords:
@@ -128,12 +133,19 @@ def fit_language_model(
         )
         return _count_ngrams(encoded, tokens, min_count)
 
-    ngrams = materialize_result(spark, count_ngrams)
-    unigrams = materialize(_unigrams(frequent, numbered, ngrams, denominator))
-    shared = spark.sparkContext.broadcast(_with_backoff(frequent, unigrams))
-    shards = math.ceil(ngrams.count() / ngrams_per_shard) or 1
-    with short_lived_work():
+    shards = 1
+
+    def store_ngrams() -> DataFrame:
+        nonlocal shards
+        ngrams = materialize_result(spark, count_ngrams)
+        unigrams = materialize(_unigrams(frequent, numbered, ngrams, denominator))
+        shards = math.ceil(ngrams.count() / ngrams_per_shard) or 1
         _write_tries(ngrams, unigrams, tries, shards)
+        return unigrams
+
+    # The tables of n-grams go as soon as the tries hold them.
+    unigrams = materialize_result(spark, store_ngrams)
+    shared = spark.sparkContext.broadcast(_with_backoff(frequent, unigrams))
     in_class = rare.where(F.col("id") == _RARE).withColumn("backoff", F.lit(None).cast("double"))
     rare = materialize(numbered.join(unigrams.select("id", "backoff"), "id").unionByName(in_class))
     return LanguageModel(tokens, distinct, shared, rare, tries, shards)
@@ -261,7 +273,11 @@ def _hash(values: np.ndarray) -> np.ndarray:
 
 
 def _id_rows(pairs: np.ndarray, thirds: np.ndarray) -> np.ndarray:
-    return np.stack([pairs >> WORD_BITS, pairs & WORD_MASK, thirds])
+    return np.array([pairs >> WORD_BITS, pairs & WORD_MASK, thirds], np.int32)
+
+
+def _pairs(ids: np.ndarray) -> np.ndarray:
+    return np.left_shift(ids[0], WORD_BITS, dtype=np.int64) | ids[1]
 
 
 def _count_ngrams(encoded: DataFrame, tokens: int, min_count: int) -> DataFrame:
@@ -270,9 +286,12 @@ def _count_ngrams(encoded: DataFrame, tokens: int, min_count: int) -> DataFrame:
 
     def count_slice(docs: pa.RecordBatch) -> Columns:
         pairs, thirds, _ = _trigrams(docs)
-        pairs, thirds, counts = _sum_counts(pairs, thirds, np.ones_like(thirds))
-        part = _hash(pairs) % buckets
-        return _bundled(part, pairs=pairs, thirds=thirds, counts=counts.astype(np.int32))
+        ids, counts = _sum_counts(_id_rows(pairs, thirds))
+        part = _hash(_pairs(ids)) % buckets
+        order = _stable_order(part)
+        edges = run_offsets(part[order])
+        trigrams = byte_planes(edges, *(values.take(order) for values in (*ids, counts)))
+        return {"part": part[order[edges[:-1]]], "trigrams": trigrams}
 
     def stored(pairs: np.ndarray, thirds: np.ndarray, counts: np.ndarray) -> Columns:
         pairs, thirds, counts = (values[counts >= min_count] for values in (pairs, thirds, counts))
@@ -280,36 +299,36 @@ def _count_ngrams(encoded: DataFrame, tokens: int, min_count: int) -> DataFrame:
 
     def merge_buckets(batches: Batches) -> Iterator[Columns]:
         for _, pieces in _parts(batches):
-            pairs, thirds, counts = _merge_counts(pieces)
+            ids, counts = _merge_counts(pieces)
+            pairs, thirds = _pairs(ids), ids[2]
             edges, complete = run_offsets(pairs), thirds > 0
             bigrams = pairs[edges[:-1]]
             yield stored(bigrams, np.zeros(len(bigrams), np.int32), run_sums(counts, edges))
             yield stored(pairs[complete], thirds[complete], counts[complete])
 
-    bundle = "part int, pairs array<long>, thirds array<int>, counts array<int>"
-    counted = _by_part(map_texts(encoded, count_slice, bundle))
+    counted = _by_part(map_texts(encoded, count_slice, "part int, trigrams binary"))
     return map_batches(counted, merge_buckets, "pair long, third int, count long, pair_hash int")
 
 
-def _sum_counts(pairs: np.ndarray, thirds: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
-    """The distinct trigrams in ascending order, and the total count of each."""
-    order = np.argsort(pairs)
-    # Three ids do not fit in one integer, but the pair's rank and the third id do.
-    keys = (owners(np.diff(run_offsets(pairs[order]))) << WORD_BITS) | thirds[order]
-    finer = np.argsort(keys)
-    order, edges = order[finer], run_offsets(keys[finer])
-    leaders = order[edges[:-1]]
-    return [pairs[leaders], thirds[leaders], run_sums(counts[order], edges)]
+def _sum_counts(ids: np.ndarray, counts: np.ndarray | None = None) -> Counted:
+    """The distinct trigrams in ascending order, and the total ``counts`` or number of each."""
+    order = sorting_order(*ids)
+    ids, starts = ids.take(order, axis=1), np.ones(len(order) + 1, bool)
+    starts[1:-1] = (ids[:, 1:] != ids[:, :-1]).any(axis=0)
+    edges = np.flatnonzero(starts)
+    totals = np.diff(edges) if counts is None else run_sums(counts.take(order), edges)
+    return ids.take(edges[:-1], axis=1), totals
 
 
-def _merge_counts(pieces: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
-    def merged(held: list[list[np.ndarray]]) -> list[np.ndarray]:
-        return _sum_counts(*map(np.concatenate, zip(*held)))
+def _merge_counts(pieces: Iterator[pa.RecordBatch]) -> Counted:
+    def merged(held: list[Counted]) -> Counted:
+        return _sum_counts(*(np.concatenate(parts, axis=-1) for parts in zip(*held)))
 
     held, waiting = [], 0
     for piece in pieces:
-        held.append(_flat(piece, "pairs", "thirds", "counts"))
-        waiting += len(held[-1][0])
+        values = from_byte_planes(piece["trigrams"], 4)
+        held.append((values[:3], values[3]))
+        waiting += values.shape[1]
         if waiting > 2 * _KEYS_AT_ONCE:
             held, waiting = [merged(held)], 0
     return merged(held)
@@ -340,8 +359,11 @@ def _write_tries(ngrams: DataFrame, unigrams: DataFrame, folder: str, shards: in
         for shard, pieces in _parts(batches):
             table = pa.Table.from_batches(pieces).select(columns)
             pairs, thirds, *statistics = (column.to_numpy() for column in table.drop_null())
-            steps = np.rint(_log_terms(thirds > 0, *statistics) * STEPS_PER_DECADE)
-            encoded = NgramTrie.encode(_id_rows(pairs, thirds), steps.astype(np.int64))
+            ids = _id_rows(pairs, thirds)
+            order = sorting_order(*ids)
+            ids, *statistics = (values.take(order, axis=-1) for values in (ids, *statistics))
+            steps = np.rint(_log_terms(ids[2] > 0, *statistics) * STEPS_PER_DECADE)
+            encoded = NgramTrie.encode(ids, steps.astype(np.int64))
             NgramTrie.save(encoded, f"{folder}/{shard}.trie")
             yield {"part": [shard]}
 
@@ -357,8 +379,11 @@ def _write_tries(ngrams: DataFrame, unigrams: DataFrame, folder: str, shards: in
     )
     suffix = F.expr(f"shiftleft(pair & {WORD_MASK}, {WORD_BITS}) | third")
     trigrams = ngrams.where("third > 0").withColumns({"suffix": suffix, "gain": F.lit(1.0)})
+    suffixes = bigrams.selectExpr("pair AS suffix", "shorter")
+    # A bigram ends no more trigrams than it has occurrences.
+    sizes = bigrams.selectExpr("pair AS suffix", "count")
     rows = (
-        join_skewed(trigrams, bigrams.selectExpr("pair AS suffix", "shorter"), ["suffix"])
+        join_skewed(trigrams, suffixes, ["suffix"], hashed=True, sizes=sizes)
         .drop("suffix")
         .unionByName(bigrams)
         .selectExpr(f"pair_hash % {shards} AS part", *columns)
@@ -366,8 +391,7 @@ def _write_tries(ngrams: DataFrame, unigrams: DataFrame, folder: str, shards: in
     # A row of nulls makes sure that even a shard without n-grams gets its file.
     every_shard = ngrams.sparkSession.range(shards).selectExpr("int(id) AS part")
     rows = rows.unionByName(every_shard, allowMissingColumns=True)
-    ordered = rows.repartition("part").sortWithinPartitions("part", "pair", "third")
-    materialize(map_batches(ordered, build, "part int"))
+    materialize(map_batches(_by_part(rows), build, "part int"))
 
 
 def _log_terms(
@@ -428,17 +452,16 @@ def _trie_terms(encoded: DataFrame, model: LanguageModel) -> DataFrame:
         edges, part_edges = run_offsets(part * len(docs) + doc), run_offsets(part)
         return {
             **_bundled(part[edges[:-1]], row=rows[doc[edges[:-1]]], sizes=np.diff(edges)),
-            "pairs": list_array(part_edges, pairs[order]),
-            "thirds": list_array(part_edges, thirds[order]),
+            "trigrams": byte_planes(part_edges, *_id_rows(pairs.take(order), thirds.take(order))),
         }
 
     def look_up(batches: Batches) -> Iterator[Columns]:
         for part, pieces in _parts(batches):
             trie = NgramTrie.open(f"{folder}/{part // salts}.trie")
             for piece in pieces:
-                rows, sizes, pairs, thirds = _flat(piece, "row", "sizes", "pairs", "thirds")
-                count = 2 * len(pairs) // _KEYS_AT_ONCE + 1
-                chunks = map(_id_rows, np.array_split(pairs, count), np.array_split(thirds, count))
+                rows, sizes = _flat(piece, "row", "sizes")
+                ids = from_byte_planes(piece["trigrams"], 3)
+                chunks = np.array_split(ids, 2 * ids.shape[1] // _KEYS_AT_ONCE + 1, axis=1)
                 terms = np.concatenate([trie.path_sums(chunk) for chunk in chunks])
                 home = _hash(rows) % (4 * partitions)
                 yield _bundled(home, row=rows, steps=run_sums(terms, offsets_of(sizes)))
@@ -451,8 +474,7 @@ def _trie_terms(encoded: DataFrame, model: LanguageModel) -> DataFrame:
                 yield {"row": piece["row"], "steps": piece["steps_sum"]}
 
     bundle = "part long, row array<long>"
-    asked = "sizes array<long>, pairs array<long>, thirds array<int>"
-    questions = map_texts(encoded, route, f"{bundle}, {asked}")
+    questions = map_texts(encoded, route, f"{bundle}, sizes array<long>, trigrams binary")
     answers = map_batches(_by_part(questions), look_up, f"{bundle}, steps array<long>")
     sums = map_batches(_by_part(answers), add_up, "row long, steps long")
     return sums.groupBy("row").agg(F.sum("steps").alias("steps"))

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 
-from cohortlens.llm.arrays import offsets_of, owners, run_offsets
+from cohortlens.llm.arrays import offsets_of, owners, run_offsets, sorting_order
 from cohortlens.llm.succinct import EliasFano, PackedInts, bundle, unbundle
 
 WORD_BITS = 31
@@ -63,7 +63,7 @@ class NgramTrie:
 
     def path_sums(self, ngrams: np.ndarray) -> np.ndarray:
         """For each n-gram, the sum of the values of those of its prefixes that the trie holds."""
-        order = np.argsort((ngrams[0] << WORD_BITS) | ngrams[1])
+        order = sorting_order(*ngrams[:2])
         sums = np.zeros(len(order), np.int64)
         rows, nodes = np.arange(len(order)), np.zeros(len(order), np.int64)
         for ids, (pointers, words, values) in zip(ngrams, self._levels):

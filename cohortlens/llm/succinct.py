@@ -12,6 +12,8 @@ LOW_BITS = np.array([(1 << count) - 1 for count in range(65)], np.uint64)
 
 _BYTE_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
 _SELECT_IN_BYTE = np.argsort(1 - _BYTE_BITS, axis=1, kind="stable").ravel()
+# From this many queries per word, one sweep over all bits costs less than a search for each.
+_QUERIES_PER_WORD = 2
 
 
 def bundle(*parts: np.ndarray) -> np.ndarray:
@@ -49,6 +51,10 @@ class BitVector:
 
     def select(self, bit: int, ranks: np.ndarray) -> np.ndarray:
         """The position of each occurrence of ``bit`` that has ``ranks`` such bits before it."""
+        if len(ranks) >= _QUERIES_PER_WORD * len(self._words):
+            words = self._words if bit else ~self._words
+            bits = np.unpackbits(words.view(np.uint8), bitorder="little")
+            return np.flatnonzero(bits.view(bool)).take(ranks)
         ranks = ranks.astype(np.uint32)
         word = np.searchsorted(self._before[bit], ranks, side="right") - 1
         left = (ranks - self._before[bit].take(word)).astype(np.uint8)
@@ -115,15 +121,19 @@ class EliasFano:
     def successor(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The index of the first value that is at least each target, and whether it is equal."""
         bucket = np.minimum(targets >> self._low_bits, self._buckets)
-        start, stop = (self._high.select(0, edge) - edge for edge in (bucket, bucket + 1))
+        edges = np.concatenate([bucket, bucket + 1])
+        start, stop = np.split(self._high.select(0, edges) - edges, 2)
         wanted = targets & ((1 << self._low_bits) - 1)
         equal = np.zeros(len(targets), bool)
         active = np.flatnonzero(start < stop)
+        first, stop, wanted = start.take(active), stop.take(active), wanted.take(active)
         while len(active):
-            middle = (start[active] + stop[active]) >> 1
-            difference = self._low[middle] - wanted[active]
+            middle = (first + stop) >> 1
+            difference = self._low[middle] - wanted
             below = difference < 0
-            equal[active[difference == 0]] = True
-            start[active[below]], stop[active[~below]] = middle[below] + 1, middle[~below]
-            active = active[start[active] < stop[active]]
+            equal[active.compress(difference == 0)] = True
+            first, stop = first + below * (middle + 1 - first), middle + below * (stop - middle)
+            start[active] = first
+            going = np.flatnonzero(first < stop)
+            active, first, stop, wanted = (own.take(going) for own in (active, first, stop, wanted))
         return start, equal

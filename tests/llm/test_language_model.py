@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from cohortlens import execution
 from cohortlens.llm.language_model import (
     DISCOUNT,
     STEPS_PER_DECADE,
@@ -101,6 +102,20 @@ def test_words_outside_the_broadcast_keep_their_own_ngrams(spark):
     assert scores == pytest.approx(expected, abs=4 / STEPS_PER_DECADE)
 
 
+def test_a_fitted_model_keeps_its_ngrams_only_in_the_tries(spark, monkeypatch):
+    made = []
+
+    class Recorded(execution.WorkFolder):
+        def __init__(self, *arguments):
+            super().__init__(*arguments)
+            made.append(self)
+
+    monkeypatch.setattr(execution, "WorkFolder", Recorded)
+    fit_language_model(documents(spark, [(n, chain(n)) for n in range(20)]))
+    kept = [folder.path for folder in made if "-table-" in folder.path and folder.has(".")]
+    assert kept and not any("pair" in spark.read.parquet(path).columns for path in kept)
+
+
 def test_the_definition_is_normalised():
     model = BruteForceModel([chain(n) for n in range(50)])
     for context in [(END,), ("w0", "w1"), (RARE, "w4"), ("w9", "w9")]:

@@ -3,10 +3,11 @@
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cohortlens.llm.arrays import offsets_of
+from cohortlens.llm.arrays import byte_planes, from_byte_planes, offsets_of, sorting_order
 from cohortlens.llm.bit_planes import close_pairs
 from cohortlens.llm.fm_index import FMIndex, WaveletTree
 from cohortlens.llm.ngram_trie import WORD_BITS, NgramTrie
@@ -114,3 +115,31 @@ def test_bit_planes_find_the_pairs_within_the_radius(sizes, radius, seed):
     distances = np.bitwise_count((prints[:, None] ^ prints).view(np.uint64))
     expected = [(i, j) for i, j in np.argwhere(distances <= radius) if i < j < stops[i]]
     assert sorted(zip(*close_pairs(prints, stops, radius))) == expected
+
+
+@patient
+@given(st.integers(0, 500), st.floats(0, 1), st.integers(0, 99))
+def test_select_for_too_few_queries_to_sweep(size, density, seed):
+    bits = np.random.default_rng(seed).random(size) < density
+    vector = BitVector(BitVector.encode(bits))
+    for bit in (0, 1):
+        positions = np.flatnonzero(bits == bit)
+        for ranks in np.array_split(np.arange(len(positions)), len(positions) // 3 + 1):
+            assert vector.select(bit, ranks).tolist() == positions[ranks].tolist()
+
+
+@patient
+@given(st.integers(0, 300), st.lists(st.integers(0, 60), min_size=1, max_size=4))
+def test_sorting_order_is_stable_for_keys_of_any_width(size, shifts):
+    rng = np.random.default_rng(size)
+    keys = [rng.integers(4, size=size) << shift for shift in shifts]
+    assert sorting_order(*keys).tolist() == np.lexsort(keys[::-1]).tolist()
+
+
+@patient
+@given(st.lists(st.lists(st.integers(0, 2**31 - 1), min_size=1), min_size=1))
+def test_byte_planes_round_trip(runs):
+    values = integers(value for run in runs for value in run)
+    packed = byte_planes(offsets_of(list(map(len, runs))), values, values // 3)
+    assert len(packed) == len(runs)
+    assert np.array_equal(from_byte_planes(pa.array(packed), 2), [values, values // 3])
