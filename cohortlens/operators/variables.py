@@ -13,6 +13,7 @@ from cohortlens.execution import broadcast_if_small, is_small
 from cohortlens.functions.numbers import finite
 from cohortlens.functions.sqltext import exprs, literal, within
 from cohortlens.functions.text import trait_at
+from cohortlens.operators.grouping import aggregate_by_key
 from cohortlens.operators.reshape import melt, top_k
 
 TOP_THEMES = 5
@@ -30,9 +31,8 @@ class Assessments:
 
     def counted_scores(self) -> DataFrame:
         """`numeric_variables` with equal rows folded into ``copies``, so that nobody has many."""
-        papi = self.papi.groupBy("employee_id", "scale_code", "score").agg(
-            *exprs("count(*) AS copies")
-        )
+        keys, copies = ["employee_id", "scale_code", "score"], exprs("count(*) AS copies")
+        papi = aggregate_by_key(self.papi, keys, lambda rows: rows.groupBy(*keys).agg(*copies))
         tests = cognitive_variables(self.profiles, self.variable_map)
         tests = tests.selectExpr("*", "1L AS copies")
         return tests.unionByName(papi_variables(papi, self.variable_map, self.catalog.papi_test))
@@ -128,12 +128,16 @@ def strength_variables(
 ) -> DataFrame:
     """Each employee's first ``k`` mapped themes, renumbered from 1 in ``pos``."""
     themes = mapped_variables(variable_map).where(f"tv = {literal(test)}")
-    mapped = (
-        strengths.where("employee_id IS NOT NULL")
-        .withColumnRenamed("theme", "sub_tv")
-        .join(themes, "sub_tv", "semi")
-    )
-    first = top_k(mapped, ["employee_id"], "rank NULLS LAST, sub_tv", k, name="pos")
+
+    def first_of(rows: DataFrame) -> DataFrame:
+        mapped = (
+            rows.where("employee_id IS NOT NULL")
+            .withColumnRenamed("theme", "sub_tv")
+            .join(themes, "sub_tv", "semi")
+        )
+        return top_k(mapped, ["employee_id"], "rank NULLS LAST, sub_tv", k, name="pos")
+
+    first = aggregate_by_key(strengths, ["employee_id"], first_of)
     return first.drop("rank").join(themes, "sub_tv")
 
 
