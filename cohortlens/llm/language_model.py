@@ -15,7 +15,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
-from itertools import groupby, repeat
+from itertools import groupby, islice
 from operator import itemgetter
 
 import numpy as np
@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 
 from cohortlens.execution import broadcast_if_small, work_folder
 from cohortlens.llm.arrays import (
-    as_numpy,
     byte_planes,
     from_byte_planes,
     list_array,
@@ -40,7 +39,14 @@ from cohortlens.llm.arrays import (
 )
 from cohortlens.llm.frames import DOCUMENT, keyed, materialize, materialize_result
 from cohortlens.llm.ngram_trie import WORD_BITS, WORD_MASK, NgramTrie
-from cohortlens.llm.tasks import Batches, Columns, document_columns, map_batches, map_texts
+from cohortlens.llm.tasks import (
+    Batches,
+    Columns,
+    document_columns,
+    map_batches,
+    map_texts,
+    text_slices,
+)
 from cohortlens.llm.words import Words
 from cohortlens.operators.joins import join_skewed
 from cohortlens.sources.folders import Folder
@@ -50,6 +56,7 @@ STEPS_PER_DECADE = 128
 
 _BOUNDARY, _RARE, _FIRST_WORD = 1, 2, 3
 _KEYS_AT_ONCE = 1_000_000
+_SLICES_AT_ONCE = 8
 _WORDS_PER_BUCKET = 200
 
 Counted = tuple[np.ndarray, np.ndarray]
@@ -65,12 +72,20 @@ class FrequentWords:
     backoff: np.ndarray
 
     def ids(self, words: Words) -> np.ndarray:
-        entries = map(self._id_of.get, as_numpy(words.vocabulary), repeat(_RARE))
-        return np.fromiter(entries, np.int64, len(words.vocabulary))[words.codes]
+        places = pc.index_in(self.words, words.vocabulary).fill_null(-1).to_numpy()
+        entries, found = np.full(len(words.vocabulary), _RARE), np.flatnonzero(places >= 0)
+        entries[places[found]] = found + _FIRST_WORD
+        return entries.take(words.codes)
 
     @cached_property
-    def _id_of(self) -> dict[str, int]:
-        return {word: number for number, word in enumerate(as_numpy(self.words), _FIRST_WORD)}
+    def terms(self) -> dict[str, np.ndarray]:
+        """What a token adds to each of the sums over its text, by id."""
+        own = np.arange(len(self.counts)) != _RARE
+        return {
+            "known": own & (self.counts > 0),
+            "unigrams": np.log10(self.probabilities) * own,
+            "backoffs": np.log10(self.backoff),
+        }
 
 
 @dataclass(frozen=True)
@@ -103,8 +118,9 @@ def fit_language_model(
     if min_count < 1 or frequent_words < 0:
         raise ValueError("Need a min_count of at least 1, and no negative number of frequent words")
     spark, texts = docs.sparkSession, keyed(docs).drop("doc")
-    counted = map_texts(texts.select("text"), _count_words, "word string, count long")
-    vocabulary = materialize(counted.groupBy("word").agg(F.sum("count").alias("count")))
+    counted = map_batches(texts.select("text"), _count_words, "word string, count long")
+    by_word = counted.repartition("word").groupBy("word")
+    vocabulary = materialize(by_word.agg(F.sum("count").alias("count")))
     ends = texts.count()
     tokens, distinct, lowest = ends, min(ends, 1), min_count
     class_tokens = class_words = 0
@@ -140,7 +156,7 @@ def fit_language_model(
         ngrams = materialize_result(spark, count_ngrams)
         unigrams = materialize(_unigrams(frequent, numbered, ngrams, denominator))
         shards = math.ceil(ngrams.count() / ngrams_per_shard) or 1
-        _write_tries(ngrams, unigrams, tries, shards)
+        _write_tries(ngrams, unigrams, len(frequent.counts), tries, shards)
         return unigrams
 
     # The tables of n-grams go as soon as the tries hold them.
@@ -200,9 +216,19 @@ def _tokenize(docs: pa.RecordBatch) -> Words:
     return Words.of(pc.ascii_lower(docs["text"]))
 
 
-def _count_words(docs: pa.RecordBatch) -> Columns:
-    words = _tokenize(docs)
-    return {"word": words.vocabulary, "count": np.bincount(words.codes)}
+def _count_words(batches: Batches) -> Iterator[Columns]:
+    """Word counts, added up over several slices, which costs far less here than row by row."""
+
+    def counted(docs: pa.RecordBatch) -> tuple[pa.StringArray, np.ndarray]:
+        words = _tokenize(docs)
+        return words.vocabulary, np.bincount(words.codes)
+
+    slices = map(counted, text_slices(batches))
+    while held := list(islice(slices, _SLICES_AT_ONCE)):
+        vocabularies, counts = zip(*held)
+        merged = pa.concat_arrays(vocabularies).dictionary_encode()
+        totals = np.bincount(merged.indices.to_numpy(), np.concatenate(counts))
+        yield {"word": merged.dictionary, "count": totals.astype(np.int64)}
 
 
 def _collect_frequent(
@@ -231,7 +257,7 @@ def _number_words(words: DataFrame, frequent: FrequentWords, min_count: int) ->
 
 
 def _encode(texts: DataFrame, frequent: Broadcast, others: DataFrame, *sums: Column) -> DataFrame:
-    """Number each ``row``, and turn its ``text`` into 32-bit word ids.
+    """Number each ``row``, and turn its ``text`` into the `byte_planes` of 32-bit word ids.
 
     Words that are not ``frequent`` stand there as the rare class. Those with an id in ``others``
     are listed in ``joined_ids``, by their place among the row's rare words. ``sums`` aggregate the
@@ -246,7 +272,7 @@ def _encode(texts: DataFrame, frequent: Broadcast, others: DataFrame, *sums: Col
     rare = rows.select("row", F.posexplode("rare").alias("place", "word"))
     placed = F.expr(f"shiftleft(bigint(place), {WORD_BITS}) | nullif(id, {_RARE})")
     # A text's words are scattered after the join, so combining them before the shuffle is no gain.
-    by_row = join_skewed(rare, others, ["word"]).repartition("row").groupBy("row")
+    by_row = join_skewed(rare, others, ["word"], hashed=True).repartition("row").groupBy("row")
     found = materialize(by_row.agg(F.collect_list(placed).alias("joined_ids"), *sums))
     joined = rows.join(broadcast_if_small(found), "row", "left")
     return joined.withColumn("joined_ids", F.coalesce("joined_ids", F.array()))
@@ -254,7 +280,7 @@ def _encode(texts: DataFrame, frequent: Broadcast, others: DataFrame, *sums: Col
 
 def _trigrams(docs: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each encoded token: the one before and itself as a pair, any next one, and its text."""
-    ids = np.frombuffer(bytearray().join(docs["text"].to_pylist()), "<i4")
+    ids = from_byte_planes(docs["text"], 1)[0]
     sizes = pc.binary_length(docs["text"]).to_numpy() // ids.itemsize
     starts, rare = offsets_of(sizes)[:-1], np.flatnonzero(ids == _RARE)
     joined = docs["joined_ids"].flatten().to_numpy()
@@ -352,7 +378,30 @@ def _with_backoff(frequent: FrequentWords, unigrams: DataFrame) -> FrequentWords
     return replace(frequent, backoff=own.toArrow().sort_by("id")["backoff"].to_numpy())
 
 
-def _write_tries(ngrams: DataFrame, unigrams: DataFrame, folder: str, shards: int) -> None:
+def _smoothed_bigrams(bigrams: DataFrame, unigrams: DataFrame, frequent_ids: int) -> DataFrame:
+    """Add each bigram's probability, as ``shorter``, and its ``gain`` over backing off.
+
+    Most bigrams consist of two frequent words. These meet a broadcast and are not shuffled.
+    """
+    first, second = F.shiftright("pair", WORD_BITS), F.expr(f"pair & {WORD_MASK}")
+    contexts, words = unigrams.drop("probability"), unigrams.select("id", "probability")
+    both_frequent = F.greatest(first, second) < frequent_ids
+    common, others = bigrams.where(both_frequent), bigrams.where(~both_frequent)
+    for word, lookup in ((first, contexts), (second, words)):
+        head = lookup.where(F.col("id") < frequent_ids).hint("broadcast")
+        common = common.withColumn("id", word).join(head, "id")
+    others = materialize(join_skewed(others.withColumn("id", first), contexts, ["id"]))
+    return (
+        common.unionByName(join_skewed(others.withColumn("id", second), words, ["id"]))
+        .withColumn("backed_off", F.expr("backoff * probability"))
+        .withColumn("shorter", (F.col("count") - DISCOUNT) / F.col("total") + F.col("backed_off"))
+        .selectExpr(*bigrams.columns, "shorter", "shorter / backed_off AS gain")
+    )
+
+
+def _write_tries(
+    ngrams: DataFrame, unigrams: DataFrame, frequent_ids: int, folder: str, shards: int
+) -> None:
     columns = ["pair", "third", "count", "shorter", "gain"]
 
     def build(batches: Batches) -> Iterator[Columns]:
@@ -367,16 +416,10 @@ def _write_tries(ngrams: DataFrame, unigrams: DataFrame, folder: str, shards: in
             NgramTrie.save(encoded, f"{folder}/{shard}.trie")
             yield {"part": [shard]}
 
-    by_first = ngrams.where("third = 0").withColumn("id", F.shiftright("pair", WORD_BITS))
-    by_second = join_skewed(by_first, unigrams.drop("probability"), ["id"]).withColumn(
-        "id", F.expr(f"pair & {WORD_MASK}")
-    )
-    bigrams = materialize(
-        join_skewed(materialize(by_second), unigrams.select("id", "probability"), ["id"])
-        .withColumn("backed_off", F.expr("backoff * probability"))
-        .withColumn("shorter", (F.col("count") - DISCOUNT) / F.col("total") + F.col("backed_off"))
-        .selectExpr(*ngrams.columns, "shorter", "shorter / backed_off AS gain")
-    )
+    # Unlike the hash, a shard's number takes next to no room in tables and shuffles.
+    ngrams = ngrams.selectExpr("pair", "third", "count", f"pair_hash % {shards} AS part")
+    smooth = partial(_smoothed_bigrams, ngrams.where("third = 0"), unigrams, frequent_ids)
+    bigrams = materialize_result(ngrams.sparkSession, smooth)
     suffix = F.expr(f"shiftleft(pair & {WORD_MASK}, {WORD_BITS}) | third")
     trigrams = ngrams.where("third > 0").withColumns({"suffix": suffix, "gain": F.lit(1.0)})
     suffixes = bigrams.selectExpr("pair AS suffix", "shorter")
@@ -386,7 +429,7 @@ def _write_tries(ngrams: DataFrame, unigrams: DataFrame, folder: str, shards: in
         join_skewed(trigrams, suffixes, ["suffix"], hashed=True, sizes=sizes)
         .drop("suffix")
         .unionByName(bigrams)
-        .selectExpr(f"pair_hash % {shards} AS part", *columns)
+        .select("part", *columns)
     )
     # A row of nulls makes sure that even a shard without n-grams gets its file.
     every_shard = ngrams.sparkSession.range(shards).selectExpr("int(id) AS part")
@@ -417,17 +460,14 @@ def _score_frequent(shared: Broadcast, docs: pa.RecordBatch) -> Columns:
     frequent, words = shared.value, _tokenize(docs)
     ids = frequent.ids(words)
     is_rare = ids == _RARE
-    tokens, doc = np.insert(ids, words.offsets[1:], _BOUNDARY), owners(words.sizes + 1)
-    own = tokens != _RARE
+    tokens, starts = np.insert(ids, words.offsets[1:], _BOUNDARY), offsets_of(words.sizes + 1)[:-1]
     rare_words = words.vocabulary.take(words.codes[is_rare])
-    rare_offsets = offsets_of(is_rare)[words.offsets]
+    rare_offsets = np.flatnonzero(is_rare).searchsorted(words.offsets)
     return {
         **document_columns(docs),
-        "text": [text.tobytes() for text in np.split(ids.astype("<i4"), words.offsets[1:-1])],
+        "text": byte_planes(words.offsets, ids),
         "n_tokens": words.sizes + 1,
-        "known": np.bincount(doc[own & (frequent.counts[tokens] > 0)], minlength=len(docs)),
-        "unigrams": np.bincount(doc, np.log10(frequent.probabilities[tokens]) * own),
-        "backoffs": np.bincount(doc, np.log10(frequent.backoff[tokens])),
+        **{name: np.add.reduceat(own.take(tokens), starts) for name, own in frequent.terms.items()},
         "n_rare": np.diff(rare_offsets),
         "rare": list_array(rare_offsets, rare_words),
     }

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from cohortlens import execution
+from cohortlens.llm import language_model
 from cohortlens.llm.language_model import (
     DISCOUNT,
     STEPS_PER_DECADE,
@@ -116,6 +117,20 @@ def test_a_fitted_model_keeps_its_ngrams_only_in_the_tries(spark, monkeypatch):
     assert kept and not any("pair" in spark.read.parquet(path).columns for path in kept)
 
 
+def test_only_bigrams_with_an_infrequent_word_go_through_a_shuffle_join(spark, monkeypatch):
+    joined, join = [], language_model.join_skewed
+
+    def recording(rows, lookup, keys, **options):
+        if keys == ["id"]:
+            joined.append(rows.count())
+        return join(rows, lookup, keys, **options)
+
+    monkeypatch.setattr(language_model, "join_skewed", recording)
+    training = ["red fox runs"] * 5 + ["red owl runs"] * 2
+    fit_language_model(documents(spark, list(enumerate(training))), frequent_words=3)
+    assert joined == [2, 2]
+
+
 def test_the_definition_is_normalised():
     model = BruteForceModel([chain(n) for n in range(50)])
     for context in [(END,), ("w0", "w1"), (RARE, "w4"), ("w9", "w9")]:
