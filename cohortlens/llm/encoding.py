@@ -2,7 +2,6 @@
 
 import re
 from array import array
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -77,7 +76,6 @@ class WordEncoder(TextEncoder):
         return Encoded(ids, edges[words.offsets], edges[1:][closes])
 
 
-@lru_cache(maxsize=1)
 def encoder_for(definition: str) -> TextEncoder:
     """The `WordEncoder` if it encodes a probe text as the tokenizer does, else the other."""
     by_word, probe = WordEncoder(definition), pa.array([_PROBE])

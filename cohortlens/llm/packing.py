@@ -15,7 +15,7 @@ from cohortlens.llm.arrays import ranges
 from cohortlens.llm.encoding import Encoded, encoder_for
 from cohortlens.llm.frames import keyed
 from cohortlens.llm.ordering import DocumentRanges
-from cohortlens.llm.tasks import Batches, Columns, map_batches, text_slices
+from cohortlens.llm.tasks import Batches, Columns, map_batches, once_per_worker, text_slices
 
 _SEQUENCES_PER_RANGE = 2**32
 _PIECES = (
@@ -69,7 +69,7 @@ def pack_documents(
         for number, runs in groupby(text_slices(batches, "range"), lambda run: run["range"][0]):
             sequence_id = number.as_py() * _SEQUENCES_PER_RANGE
             for run in runs:
-                encoded = encoder_for(definition.value).encode(run["text"])
+                encoded = once_per_worker(encoder_for, definition.value).encode(run["text"])
                 pieces = _pack_run(run["doc_id"], encoded, end_id, packing, sequence_id)
                 sequence_id = pieces["sequence_id"][-1] + 1
                 yield pieces
